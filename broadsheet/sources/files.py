@@ -1,0 +1,62 @@
+"""The few file operations that the jobs need, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        location = self._as_path(str(path))
+        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._fs.makeQualified(location)
+        self.path: str = self._location.toString()
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._location)
+
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for a folder that this run has just made."""
+        self._fs.deleteOnExit(self._location)
+
+    def contains(self, other: Folder) -> bool:
+        return f"{other.path}/".startswith(f"{self.path.rstrip('/')}/")
+
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._as_path(self._location, name))
+
+    def names(self, pattern: str) -> list[str]:
+        """The names in the folder that match a glob, in order."""
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among those matching a glob, if there is any."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._as_path(self._location, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a new small file, which readers see whole or not at all. An existing one is never replaced."""
+        draft = self._as_path(self._location, f"_draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self.holds(name) or not self._fs.rename(draft, self._as_path(self._location, name)):
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._as_path(self._location, pattern)) or []
