@@ -1,0 +1,32 @@
+"""Size the tasks of a fit, and add up the matrices that they return."""
+
+from __future__ import annotations
+
+import math
+import pickle
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from broadsheet.kernels import lda
+
+# A task is not worth starting for fewer entries, and should not hold more.
+MIN_TASK_ENTRIES = 400_000
+MAX_TASK_ENTRIES = 10_000_000
+COLLECT_BYTES = 256 << 20
+FAN_IN = 16
+
+
+def task_count(spark: SparkSession, n_entries: int) -> int:
+    """How many tasks should share this many (article, term) entries."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_entries / MIN_TASK_ENTRIES))
+    return max(1, worthwhile, math.ceil(n_entries / MAX_TASK_ENTRIES))
+
+
+def total(state: DataFrame, n_tasks: int, like: np.ndarray) -> np.ndarray:
+    """The sum of the tasks' ``sums``, merged on the executors level by level until few enough are left to fetch."""
+    sums = state.select("sums")
+    while n_tasks > 1 and n_tasks * like.nbytes > COLLECT_BYTES:
+        n_tasks = math.ceil(n_tasks / FAN_IN)
+        sums = sums.dropna().repartition(n_tasks).mapInArrow(lda.add_up, lda.STATE_SCHEMA).select("sums")
+    return sum((pickle.loads(packed) for (packed,) in sums.collect() if packed), np.zeros_like(like))
