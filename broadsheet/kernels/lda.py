@@ -1,13 +1,14 @@
 """The per-block arithmetic of latent Dirichlet allocation.
 
 Matrices have one row per topic. A *slot* is a term's column. Models that are fitted together use separate
-slots, so a task never needs to know which model an article belongs to.
+slots, so the arithmetic never needs to know which model an article belongs to.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,42 +17,40 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 
 Batches = Iterator[pa.RecordBatch]
+# The distinct terms; each slot's code, ``model * len(terms) + term``, in ascending order; and each slot's idf.
+Lexicon = tuple[pa.Array, np.ndarray, np.ndarray]
 
-# Rows hold either a packed block of articles, or the sums of one task.
+# A row holds either a packed block of articles or the term totals of one task.
 STATE_SCHEMA = "block binary, sums binary"
 FOLD_IN_SCHEMA = "shares array<double>, n_known int, mass double, log_likelihood double"
 # A block's working matrices should stay within the processor's cache.
 BLOCK_CELLS = 200_000
 
 
-class Lexicon(NamedTuple):
-    """Distinct ``terms``; and for each slot its ``idf`` and its code, ``model * len(terms) + term``, ascending."""
-
-    terms: pa.Array
-    codes: np.ndarray
-    idf: np.ndarray
-
-
 class Block(NamedTuple):
-    """Sparse TF-IDF vectors: how many entries each article has, and all the entries' slots and values."""
+    """Sparse count vectors: how many entries each article has, and all the entries' slots and counts."""
 
     lengths: np.ndarray
     slots: np.ndarray
-    values: np.ndarray
+    counts: np.ndarray
 
-    def split(self, article_side: np.ndarray, entry_side: np.ndarray) -> np.ndarray:
+    def tfidf(self, idf: np.ndarray) -> np.ndarray:
+        return self.counts * idf.take(self.slots)
+
+    def split(self, values: np.ndarray, article_side: np.ndarray, entry_side: np.ndarray) -> np.ndarray:
         """Share out every entry's value among the topics, in proportion to the product of the two sides."""
         parts = np.repeat(article_side, self.lengths, axis=1)
         parts *= entry_side
-        parts *= self.values / parts.sum(axis=0)
+        parts *= values / parts.sum(axis=0)
         return parts
 
     def per_article(self, parts: np.ndarray) -> np.ndarray:
         return np.add.reduceat(parts, np.cumsum(self.lengths) - self.lengths, axis=-1)
 
     def add_per_slot(self, parts: np.ndarray, sums: np.ndarray) -> None:
+        slots = self.slots.astype(np.intp)
         for topic, values in enumerate(parts):
-            np.add.at(sums[topic], self.slots, values)
+            np.add.at(sums[topic], slots, values)
 
 
 def article_smoothing(n_topics: int) -> float:
@@ -59,121 +58,142 @@ def article_smoothing(n_topics: int) -> float:
     return 50 / n_topics
 
 
-def vectorise(
-    term_lists: pa.ListArray, models: np.ndarray, lexicon: Lexicon, n_topics: int
-) -> Iterator[tuple[np.ndarray, Block]]:
-    """Blocks of the articles that have positive TF-IDF, each with the row numbers of its articles."""
-    if not len(lexicon.terms):
+def vectorise(texts: pa.Array, models: np.ndarray, lexicon: Lexicon, n_topics: int) -> Iterator[tuple[np.ndarray, Block]]:
+    """Blocks of the lower-cased texts that have positive TF-IDF, each with the row numbers of its texts."""
+    terms, codes, idf = lexicon
+    words = pc.ascii_split_whitespace(texts)
+    term = pc.index_in(words.flatten(), terms).fill_null(-1).to_numpy()
+    pairs = (words.value_parent_indices().to_numpy() * len(terms) + term)[term >= 0]
+    if not len(pairs):
         return
-    width = len(lexicon.terms)
-    term = pc.index_in(term_lists.flatten(), lexicon.terms).fill_null(-1).to_numpy()
-    pairs, counts = np.unique((term_lists.value_parent_indices().to_numpy() * width + term)[term >= 0], return_counts=True)
-    row, term = np.divmod(pairs, width)
-    code = models[row].astype(np.int64) * width + term
-    slots = np.searchsorted(lexicon.codes, code).clip(max=len(lexicon.codes) - 1).astype(np.int32)
-    values = counts * lexicon.idf[slots] * (lexicon.codes[slots] == code)
-    row, slots, values = (column[values > 0] for column in (row, slots, values))
-
-    rows, starts, lengths = np.unique(row, return_index=True, return_counts=True)
-    cuts = [*np.unique(starts * n_topics // BLOCK_CELLS, return_index=True)[1], len(rows)]
-    for first, last in zip(cuts, cuts[1:], strict=False):
+    pairs, counts = np.unique(pairs, return_counts=True)
+    row, term = np.divmod(pairs, len(terms))
+    code = models[row].astype(np.int64) * len(terms) + term
+    slots = code if len(codes) == codes[-1] + 1 == len(terms) else np.searchsorted(codes[:-1], code)
+    known = (codes[slots] == code) & (idf[slots] > 0)
+    slots, counts = _narrowed(slots[known]), _narrowed(counts[known])
+
+    rows, starts, lengths = np.unique(row[known], return_index=True, return_counts=True)
+    for first, last in pairwise([*np.unique(starts * n_topics // BLOCK_CELLS, return_index=True)[1], len(rows)]):
         entries = slice(starts[first], starts[last - 1] + lengths[last - 1])
-        yield rows[first:last], Block(lengths[first:last], slots[entries], values[entries])
+        yield rows[first:last], Block(lengths[first:last], slots[entries], counts[entries])
 
 
-def em_start(batches: Batches, lexicon: Broadcast, leanings: Broadcast) -> Batches:
-    """Pack articles (``model``, ``n_topics``, ``terms``) into blocks and make the first split.
+def em_start(batches: Batches, shared: Broadcast) -> Batches:
+    """Pack articles (``model``, ``n_topics``, ``text``) into blocks and make the first split.
 
     Each term leans towards some topics, unless a column ``first_topic`` gives each article wholly to one.
     """
-    sums = np.zeros_like(leanings.value)
+    lexicon, leanings = shared.value
+    sums = np.zeros(leanings.shape)
     for n_topics, batch in _grouped(batches, "n_topics"):
-        for rows, block in vectorise(batch["terms"], batch["model"].to_numpy(), Lexicon(*lexicon.value), n_topics):
+        for rows, block in vectorise(batch["text"], batch["model"].to_numpy(), lexicon, n_topics):
             if "first_topic" in batch.schema.names:
                 article_side = np.eye(n_topics)[:, batch["first_topic"].to_numpy()[rows]]
             else:
                 article_side = np.ones((n_topics, len(rows)))
-            yield _em_update(block, article_side, leanings.value, sums)
-    yield _state_row(sums=sums)
+            yield _em_update(block, lexicon[-1], article_side, leanings, sums)
+    yield _sums_row(sums)
 
 
-def em_iteration(batches: Batches, term_side: Broadcast) -> Batches:
-    """Split every block anew, from its articles' previous totals and the smoothed topics in ``term_side``."""
-    sums = np.zeros_like(term_side.value)
-    for *vectors, totals in unpacked(batches, "block"):
-        yield _em_update(Block(*vectors), totals + article_smoothing(len(totals)), term_side.value, sums)
-    yield _state_row(sums=sums)
+def em_iteration(batches: Batches, shared: Broadcast) -> Batches:
+    """Split every block anew, from its articles' previous totals and the smoothed topics."""
+    idf, term_side = shared.value
+    sums = np.zeros(term_side.shape)
+    for *vectors, totals in _unpacked(batches, "block"):
+        yield _em_update(Block(*vectors), idf, totals + article_smoothing(len(totals)), term_side, sums)
+    yield _sums_row(sums)
 
 
-def _em_update(block: Block, article_side: np.ndarray, term_side: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-    parts = block.split(article_side, term_side[: len(article_side)].take(block.slots, axis=1))
+def _em_update(
+    block: Block, idf: np.ndarray, article_side: np.ndarray, term_side: np.ndarray, sums: np.ndarray
+) -> pa.RecordBatch:
+    parts = block.split(block.tfidf(idf), article_side, term_side[: len(article_side)].take(block.slots, axis=1))
     block.add_per_slot(parts, sums)
-    return _state_row(block=(*block, block.per_article(parts)))
+    return pa.record_batch({"block": _packed((*block, block.per_article(parts))), "sums": _packed(None)})
 
 
-def pack_mini_batches(batches: Batches, lexicon: Broadcast, n_topics: int) -> Batches:
-    """Pack articles (``mini_batch``, ``terms``) into blocks that each belong to one mini-batch."""
+def pack_mini_batches(batches: Batches, shared: Broadcast, n_topics: int) -> Batches:
+    """Pack articles (``mini_batch``, ``text``) into blocks that each belong to one mini-batch."""
     for number, batch in _grouped(batches, "mini_batch"):
-        for _, block in vectorise(batch["terms"], np.zeros(len(batch)), Lexicon(*lexicon.value), n_topics):
+        for _, block in vectorise(batch["text"], np.zeros(len(batch)), shared.value, n_topics):
             yield pa.record_batch({"mini_batch": [number], "block": _packed(tuple(block))})
 
 
-def variational_step(batches: Batches, term_side: Broadcast, prior: float, iterations: int) -> Batches:
+def variational_step(batches: Batches, shared: Broadcast, prior: float, iterations: int) -> Batches:
     """The expected term totals of a mini-batch, with each article's topics inferred from scratch."""
-    sums = np.zeros_like(term_side.value)
-    for vectors in unpacked(batches, "block"):
-        block = Block(*vectors)
-        entry_side = term_side.value.take(block.slots, axis=1)
-        parts = block.split(np.ones((len(sums), len(block.lengths))), entry_side)
+    idf, term_side = shared.value
+    sums = np.zeros(term_side.shape)
+    for block in map(Block._make, _unpacked(batches, "block")):
+        values, entry_side = block.tfidf(idf), term_side.take(block.slots, axis=1)
+        parts = block.split(values, np.ones((len(sums), len(block.lengths))), entry_side)
         for _ in range(iterations):
-            parts = block.split(exp_digamma(block.per_article(parts) + prior), entry_side)
+            parts = block.split(values, exp_digamma(block.per_article(parts) + prior), entry_side)
         block.add_per_slot(parts, sums)
-    yield _state_row(sums=sums)
+    yield _sums_row(sums)
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
     """``exp(digamma(x))`` for positive ``x``: three steps of the recurrence, then the asymptotic series."""
     y = x + 3
-    return y * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2) - 1 / (2 * y) - 1 / (12 * y**2) + 1 / (120 * y**4))
+    return y * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2) - (0.5 + (1 / 12 - 1 / (120 * y * y)) / y) / y)
 
 
-def fold_in(batches: Batches, lexicon: Broadcast, term_side: Broadcast, iterations: int) -> Batches:
-    """Replace ``terms`` with ``shares``, ``n_known``, ``mass`` and ``log_likelihood`` under fixed topics."""
-    n_topics, known = len(term_side.value), Lexicon(*lexicon.value)
+def fold_in(batches: Batches, shared: Broadcast, iterations: int) -> Batches:
+    """Replace ``text`` with the columns of ``FOLD_IN_SCHEMA``, inferred under fixed topics."""
+    lexicon, term_side = shared.value
+    n_topics = len(term_side)
     for batch in batches:
         shares = np.full((len(batch), n_topics), 1 / n_topics)
         n_known, mass, log_likelihood = np.zeros((3, len(batch)))
-        for rows, block in vectorise(batch["terms"], np.zeros(len(batch)), known, n_topics):
-            entry_side = term_side.value.take(block.slots, axis=1)
+        for rows, block in vectorise(batch["text"], np.zeros(len(batch)), lexicon, n_topics):
+            values, entry_side = block.tfidf(lexicon[-1]), term_side.take(block.slots, axis=1)
             totals = np.zeros((n_topics, len(rows)))
             for _ in range(iterations):
-                totals = block.per_article(block.split(totals + article_smoothing(n_topics), entry_side))
-            mass[rows] = totals.sum(axis=0)
+                totals = block.per_article(block.split(values, totals + article_smoothing(n_topics), entry_side))
+            n_known[rows], mass[rows] = block.per_article(block.counts), totals.sum(axis=0)
             shares[rows] = (totals / mass[rows]).T
             chance = (np.repeat(shares[rows].T, block.lengths, axis=1) * entry_side).sum(axis=0)
-            log_likelihood[rows] = block.per_article(block.values * np.log(chance))
-            n_known[rows] = block.per_article(np.rint(block.values / known.idf[block.slots]))
-        kept = {name: batch[name] for name in batch.schema.names if name != "terms"}
-        share_lists = pa.ListArray.from_arrays(np.arange(0, shares.size + 1, n_topics, np.int32), shares.ravel())
+            log_likelihood[rows] = block.per_article(values * np.log(chance))
+        kept = {name: batch[name] for name in batch.schema.names if name != "text"}
         measures = {"n_known": n_known.astype(np.int32), "mass": mass, "log_likelihood": log_likelihood}
-        yield pa.record_batch({**kept, "shares": share_lists, **measures})
+        yield pa.record_batch({**kept, "shares": row_lists(shares), **measures})
 
 
-def add_up(batches: Batches) -> Batches:
-    """Merge several tasks' sums into one row, holding only one of them at a time."""
-    yield _state_row(sums=sum(unpacked(batches, "sums")))
+def row_lists(matrix: np.ndarray) -> pa.ListArray:
+    """One list for each row of a matrix."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], np.int32), matrix.ravel())
 
 
-def unpacked(batches: Iterable[pa.RecordBatch], column: str) -> Iterator:
-    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch[column] if cell.is_valid)
+def summed(batches: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> np.ndarray:
+    """The total of the tasks' term totals in these rows."""
+    total = np.zeros(shape)
+    for first_slot, sums in _unpacked(batches, "sums"):
+        total[:, first_slot : first_slot + sums.shape[1]] += sums
+    return total
+
 
+def add_up(batches: Batches, shape: tuple[int, int]) -> Batches:
+    yield _sums_row(summed(batches, shape))
 
-def _packed(value: object) -> pa.Array:
+
+def _sums_row(sums: np.ndarray) -> pa.RecordBatch:
+    """Only the span of slots that the task touched is sent: with many models, that is a small part."""
+    touched = np.flatnonzero(sums.any(axis=0))
+    span = (touched[0], sums[:, touched[0] : touched[-1] + 1]) if len(touched) else None
+    return pa.record_batch({"block": _packed(None), "sums": _packed(span)})
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+def _packed(value: tuple | None) -> pa.Array:
     return pa.array([None if value is None else pickle.dumps(value, pickle.HIGHEST_PROTOCOL)], pa.binary())
 
 
-def _state_row(block: tuple | None = None, sums: np.ndarray | None = None) -> pa.RecordBatch:
-    return pa.record_batch({"block": _packed(block), "sums": _packed(sums)})
+def _unpacked(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple]:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch[column] if cell.is_valid)
 
 
 def _grouped(batches: Batches, column: str) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -92,17 +92,18 @@ def phrase_hits(articles: DataFrame, requests: DataFrame, context: int = 3) -> D
     """The articles that hold each request's text most often as consecutive tokens, and its first occurrence."""
     searches = Searches.of_phrases(requests)
     body, phrase, starts = F.col("tokens"), F.col("words"), F.col("starts")
-    tokenised = articles.select("id", "published_date", tokens().alias("tokens"))
+    tokenised = articles.select("id", "published_date", tokens().alias("tokens")).withColumn("line", _spaced(body))
     anchors = tokenised.withColumn("term", F.explode(F.array_distinct(only_words(body, searches.vocabulary))))
+    holders = searches.pair(anchors).where(F.col("line").contains(_spaced(phrase)))
 
     def position_if_start(token: Column, place: Column) -> Column:
         return F.when((token == F.get(phrase, 0)) & (F.slice(body, place + 1, F.size(phrase)) == phrase), place + 1)
 
-    located = searches.pair(anchors).withColumn("starts", F.array_compact(F.transform(body, position_if_start)))
+    located = holders.withColumn("starts", F.array_compact(F.transform(body, position_if_start)))
     first = F.get(starts, 0)
     shown_from = F.greatest(first - context, F.lit(1))
     snippet = F.array_join(F.slice(body, shown_from, first + F.size(phrase) + context - shown_from), " ")
-    found = located.where(F.size(starts) > 0).select(
+    found = located.select(
         "search_id", "id", F.size(starts).alias("n_occurrences"), first.alias("first_position"), snippet.alias("snippet")
     )
     limits, longest = _row_limits(requests)
@@ -139,6 +140,11 @@ def nearly_best_hits(
     return best_hits(_summed(contenders.unionByName(top_ups), key), [key], n_articles)
 
 
+def _spaced(words: Column) -> Column:
+    """The words with a space on both sides of each, so that a substring match is a match of whole words."""
+    return F.concat_ws(" ", F.lit(""), words, F.lit(""))
+
+
 def _index_for(searches: Searches, articles: DataFrame, open_index: IndexOpener | None) -> SearchIndex:
     return open_index(searches.vocabulary) if open_index else index_articles(articles, searches.vocabulary)
 

@@ -86,21 +86,25 @@ class Vocabulary:
     ) -> Vocabulary:
         """Choose each group's terms and number them from 0, by occurrences descending and then by term."""
         candidates = materialize(statistics.where(F.col("doc_freq") >= min_doc_freq))
-        groups = candidates.groupBy(*by).agg(F.count("*").alias("rows"), F.sum(row_bytes(candidates)).alias("bytes"))
-        most_rows, n_bytes = groups.agg(F.max("rows"), F.sum("bytes")).first()
+        groups = candidates.groupBy(*by).agg(
+            F.count("*").alias("rows"), F.sum(row_bytes(candidates)).alias("bytes"), F.max("doc_freq").alias("docs")
+        )
+        n_groups, most_rows, n_bytes, most_docs = groups.agg(
+            F.count("*"), F.max("rows"), F.sum("bytes"), F.max("docs")
+        ).first()
         order = [is_article_total().desc(), F.desc("term_count"), "term"]
         if (most_rows or 0) > max_terms + 1:
             candidates = materialize(top_per_group(candidates, by, order, max_terms + 1, "_rank").drop("_rank"))
             n_bytes = candidates.agg(F.sum(row_bytes(candidates))).first()[0]
 
-        # Each window now holds the row of the article total and at most max_terms others.
+        # Each window now holds the row of the article total and at most max_terms others. A single group's total
+        # is already known, so Spark skips the window altogether for a caller that needs no term ids.
         in_order = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        numbered = candidates.withColumns(
-            {"term_id": F.row_number().over(in_order) - 2, "n_docs": F.first("doc_freq").over(in_order)}
-        ).where(~is_article_total())
+        n_docs = F.first("doc_freq").over(in_order) if n_groups > 1 else F.lit(most_docs).cast("bigint")
+        numbered = candidates.withColumns({"term_id": F.row_number().over(in_order) - 2, "n_docs": n_docs})
         weight = idf(F.col("n_docs"), F.col("doc_freq")).alias("idf")
         chosen = numbered.select(*by, "term_id", "term", "term_count", "doc_freq", weight, "n_docs")
-        return cls(chosen, tuple(by), within_broadcast_limit(n_bytes or 0))
+        return cls(chosen.where(~is_article_total()), tuple(by), within_broadcast_limit(n_bytes or 0))
 
     def weigh(self, articles: DataFrame, words: Column, keep: Sequence[str] = ("id",)) -> DataFrame:
         """One row per article and vocabulary term among its ``words``: ``term_id``, ``term_count``, ``tfidf``."""

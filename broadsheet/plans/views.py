@@ -22,6 +22,7 @@ from broadsheet.operators.searches import Searches
 from broadsheet.operators.term_reports import by_month
 from broadsheet.operators.vocabulary import MIN_DOC_FREQ, term_statistics, with_article_totals
 from broadsheet.options import DEFAULT_SIZES, Period
+from broadsheet.runtime import tuned
 from broadsheet.sources.collection import Changes, Collection
 from broadsheet.sources.store import Store, month_label
 
@@ -82,16 +83,25 @@ class StoredIndex(CollectionView):
         return index.term_stats.select("term", "df", "total_tf", "last_date").withColumns(corpus)
 
     def _build(self, articles: DataFrame) -> None:
-        self._write(postings_of(counted_bodies(articles)), months=None)
+        self._write(self._postings(articles), months=None)
 
     def _apply(self, changes: Changes) -> None:
         kept = self.store.read("postings", changes.months).join(changes.ids, "id", "left_anti")
-        self._write(postings_of(counted_bodies(changes.added)).unionByName(kept), changes.months)
+        self._write(self._postings(changes.added).unionByName(kept), changes.months)
+
+    @staticmethod
+    def _postings(articles: DataFrame) -> DataFrame:
+        """Articles are arranged by date before they are tokenised, so their many postings need no shuffle."""
+        bodies = articles.select("id", "published_date", "body_text")
+        return postings_of(counted_bodies(bodies.repartitionByRange("published_date", "id")))
 
     def _write(self, postings: DataFrame, months: list[str] | None) -> None:
         """Statistics are also kept by month, because a term's last date cannot be found by subtracting."""
         store = self.store
-        store.write_months("postings", postings, "published_date", months, sort_by=["term"])
+        in_term_order = postings.sortWithinPartitions("term").withColumn("month", month_label("published_date"))
+        # With a file open for each of a task's few months, Spark does not sort the postings again by month.
+        with tuned(store.spark, {"spark.sql.maxConcurrentOutputFileWriters": "48"}):
+            store.write_parts("postings", in_term_order, "month", months)
         monthly = (
             store.read("postings", months)
             .groupBy(F.trunc("published_date", "month").alias("month_start"), "term")

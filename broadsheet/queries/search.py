@@ -19,7 +19,7 @@ _HIT_COLUMNS = ("topic_id", "hit_rank", "id", "score")
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of a newly stored index, with each term's document frequency."""
     index = StoredIndex(spark, scratch_folder(spark, "index"))
-    index.rebuild(Tables(spark, data_dir).texts)
+    index.rebuild(Tables(spark, data_dir).articles)
     return index.postings_with_frequencies()
 
 

@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.dates import written_day
 from broadsheet.operators.ranking import number_in_read_order
-from broadsheet.sources.feed import CSV_DIALECT
+from broadsheet.sources.feed import CSV_DIALECT, NON_CHARACTER
 from broadsheet.sources.schemas import ARTICLE_COLUMNS, DELIVERY_COLUMNS, require_columns
 
-# Spark reads "" as null unless some other text stands for null. No article consists of these non-characters.
-_NULL_TEXT = "\ufdd0\ufdd1"
-
 
 def newest_first() -> list[Column]:
     return [F.desc("published_date"), F.asc("id")]
@@ -43,7 +40,8 @@ def read_article_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Fails if an article column is missing or the files' headers differ.
     """
-    cells = spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, nullValue=_NULL_TEXT, enforceSchema=False)
+    # Spark would read "" as null too, unless some other text stands for null.
+    cells = spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, nullValue=NON_CHARACTER, enforceSchema=False)
     require_columns(cells, ARTICLE_COLUMNS)
     numbers = {name: F.col(name).cast("bigint") for name in DELIVERY_COLUMNS if name in cells.columns}
     return cells.withColumns({"published_date": written_day("published_date"), **numbers})

@@ -20,6 +20,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A code point that Unicode reserves as no character, so it occurs in no text.
+NON_CHARACTER = "\ufdd0"
+
 # Possessive quantifiers keep the match linear, and off the stack, for bodies of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
@@ -45,18 +48,23 @@ def typed_feed(cells: DataFrame) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read feed files whose quoted fields may span lines. Each file is read by one task."""
+    """Read feed files whose quoted fields may span lines. Each file is read by one task.
+
+    In a file whose records end in CR LF, Spark reads a CR LF inside quotes as a line feed.
+    """
     return typed_feed(spark.read.options(**CSV_DIALECT).csv(path, FEED_TEXT_SCHEMA, multiLine=True))
 
 
 def read_feed_by_line(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """Read feed files with one record on each physical line, so that many tasks can share a huge file.
 
-    A quoted line break splits its record. ``is_fragment`` marks the lines that do not have 14 fields.
+    A quoted line break splits its record. ``is_fragment`` marks the lines that are not 14 well-formed fields.
     """
-    reader = spark.read.options(**CSV_DIALECT, columnNameOfCorruptRecord="fragment")
-    lines = reader.csv(path, f"{FEED_TEXT_SCHEMA}, fragment string", header=header)
-    return typed_feed(lines).select(*FEED_COLUMNS, F.col("fragment").isNotNull().alias("is_fragment"))
+    # Unlike the text reader, the CSV reader can skip each file's header. With this separator it gives whole lines.
+    lines = spark.read.csv(path, "line string", header=header, sep=NON_CHARACTER, quote="")
+    is_whole = F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(FEED_COLUMNS) - 1}}}\z")
+    cells = F.from_csv("line", FEED_TEXT_SCHEMA, CSV_DIALECT).alias("cells")
+    return typed_feed(lines.select(cells, (~is_whole).alias("is_fragment")).select("cells.*", "is_fragment"))
 
 
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

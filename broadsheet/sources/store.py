@@ -17,11 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from broadsheet.runtime import local_frame
+from broadsheet.runtime import local_frame, tuned
 from broadsheet.sources.files import Folder
 
 UNDATED = "undated"
 
+# A few years of monthly folders are listed faster than a Spark job to list them starts.
+_DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "64"}
+
 
 def month_label(day: Column | str) -> Column:
     """The name of the partition that holds a day: ``yyyy-MM``, or ``undated``."""
@@ -66,7 +69,10 @@ class Store:
         schema = StructType.fromJson(self._tables[table]["schema"])
         folders = self.folders(table)
         wanted = [folders[part] for part in (folders if parts is None else parts) if part in folders]
-        return self.spark.read.schema(schema).parquet(*wanted) if wanted else local_frame(self.spark, [], schema)
+        if not wanted:
+            return local_frame(self.spark, [], schema)
+        with tuned(self.spark, _DIRECT_LISTING):
+            return self.spark.read.schema(schema).parquet(*wanted)
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Replace a whole table."""

@@ -29,7 +29,7 @@ class GroupTerms:
 
 
 class Corpus:
-    """Articles with a non-null text column ``group``. Without one they form the single group ``WHOLE``."""
+    """Articles with a non-null text column ``group``. Without that column they form the single group ``WHOLE``."""
 
     def __init__(self, articles: DataFrame, stop_words: Collection[str]) -> None:
         self.spark = articles.sparkSession

@@ -1,8 +1,8 @@
 """Fit LDA topics to TF-IDF by expectation maximisation (MAP form; Asuncion et al., 2009).
 
 The articles stay on the executors as packed sparse blocks, together with their own topic totals. Each iteration
-broadcasts the topics, splits every block anew and adds up the tasks' term totals, so no article is ever shuffled
-and no term or group can overload a task. Many models, such as one for each month, share the same iterations.
+broadcasts the topics, splits every block anew and adds up the tasks' term totals, so no iteration shuffles an
+article and no term or group can overload a task. Many models, such as one for each month, share the same iterations.
 
 The random start belongs to the terms rather than to the rows, so the topics do not depend on the data's layout.
 """
@@ -14,6 +14,7 @@ import time
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from broadsheet.functions.tokens import tokens
 from broadsheet.kernels import lda
 from broadsheet.operators.vocabulary import number_documents
 from broadsheet.options import DEFAULT_SIZES, require_size
-from broadsheet.runtime import local_frame, materialize
+from broadsheet.runtime import local_frame, materialize, tuned
 from broadsheet.topics.corpus import WHOLE, Corpus, GroupTerms
 from broadsheet.topics.model import TopicModel, smoothed
-from broadsheet.topics.sums import task_count, total
+from broadsheet.topics.tasks import BLOCK_TRANSFER, task_count, total
 
 logger = logging.getLogger(__name__)
 
@@ -97,7 +97,7 @@ def fit_together(corpus: Corpus, fits: Sequence[Fit], iterations: int = ITERATIO
         return {}
     started = time.perf_counter()
     layout = _Layout(members)
-    totals = _iterate(layout.articles(corpus), layout, iterations)
+    totals = _iterate(corpus, layout, iterations)
     seconds = time.perf_counter() - started
     n_articles = sum(terms.n_docs for terms in vocabularies.values())
     logger.info("Trained %d topic model(s) on %d articles in %.2f s", len(members), n_articles, seconds)
@@ -120,28 +120,38 @@ class _Layout:
     def __init__(self, members: dict[Fit, GroupTerms]) -> None:
         self.members = members
         ends = np.cumsum([len(terms.terms) for terms in members.values()])
-        self.shape = (max(fit.n_topics for fit in members), ends[-1])
+        self.shape = (max(fit.n_topics for fit in members), int(ends[-1]))
         self.cells = [
             np.s_[: fit.n_topics, end - len(terms.terms) : end]
             for (fit, terms), end in zip(members.items(), ends, strict=True)
         ]
-        self.n_entries = sum(terms.n_entries for terms in members.values())
-
-    def articles(self, corpus: Corpus) -> DataFrame:
-        """Each article once for every model of its group. Stop words need no removing: no vocabulary has any."""
-        models = [(fit.group, number, fit.n_topics) for number, fit in enumerate(self.members)]
-        table = local_frame(corpus.spark, models, "`group` string, model int, n_topics int")
-        start = ["first_topic"] if "first_topic" in corpus.articles.columns else []
-        joined = corpus.articles.join(F.broadcast(table), "group")
-        return joined.select("model", "n_topics", tokens().alias("terms"), *start)
-
-    def lexicon(self) -> tuple:
-        vocabularies = self.members.values()
-        listed = pa.concat_arrays([terms.terms for terms in vocabularies])
+        self.idf = np.concatenate([terms.idf for terms in members.values()])
+        self.work = [fit.n_topics * terms.n_entries for fit, terms in members.items()]
+
+    def articles(self, corpus: Corpus, n_tasks: int) -> DataFrame:
+        """Each article once for every model of its group. Stop words need no removing: no vocabulary has any.
+
+        Several models are laid end to end and cut into equal tasks, so that a large one is split among many tasks,
+        small ones share a task, and each task returns the totals of its own few models only.
+        """
+        rows = [
+            (fit.group, number, fit.n_topics, end - work, work)
+            for number, (fit, work, end) in enumerate(zip(self.members, self.work, accumulate(self.work), strict=True))
+        ]
+        models = local_frame(corpus.spark, rows, "`group` string, model int, n_topics int, before bigint, work bigint")
+        joined = corpus.articles.join(F.broadcast(models), "group")
+        if len(rows) > 1:
+            place = (F.col("before") + F.pmod(F.xxhash64("id"), "work")) / sum(self.work)
+            joined = joined.repartitionById(n_tasks, F.floor(place * n_tasks).cast("int"))
+        start = ["first_topic"] if "first_topic" in joined.columns else []
+        return joined.select("model", "n_topics", F.lower("body_text").alias("text"), *start)
+
+    def lexicon(self) -> lda.Lexicon:
+        vocabularies = [terms.terms for terms in self.members.values()]
+        listed = pa.concat_arrays(vocabularies)
         distinct = listed.unique().sort()
-        model = np.repeat(np.arange(len(vocabularies)), [len(terms.terms) for terms in vocabularies])
-        codes = model * len(distinct) + pc.index_in(listed, distinct).to_numpy()
-        return distinct, codes, np.concatenate([terms.idf for terms in vocabularies])
+        model = np.repeat(np.arange(len(vocabularies)), [len(terms) for terms in vocabularies])
+        return distinct, model * len(distinct) + pc.index_in(listed, distinct).to_numpy(), self.idf
 
     def leanings(self) -> np.ndarray:
         members = self.members.items()
@@ -157,33 +167,27 @@ class _Layout:
         return whole
 
 
-def _iterate(articles: DataFrame, layout: _Layout, iterations: int) -> np.ndarray:
+def _iterate(corpus: Corpus, layout: _Layout, iterations: int) -> np.ndarray:
     """The term totals after the last iteration.
 
     Each iteration's blocks are cached. A lost executor's blocks are recomputed from the last checkpoint, which
-    is why the broadcasts since then are only dropped from the executors and never destroyed.
+    is why the broadcasts are only dropped from the executors and never destroyed.
     """
-    context = articles.sparkSession.sparkContext
-    schema = StructType.fromDDL(lda.STATE_SCHEMA)
-    n_tasks = task_count(articles.sparkSession, layout.n_entries)
-    leanings = layout.leanings()
-    in_use = [context.broadcast(layout.lexicon()), context.broadcast(leanings)]
-    start = partial(lda.em_start, lexicon=in_use[0], leanings=in_use[1])
-    packed = materialize(articles.mapInArrow(start, schema))
+    spark, schema = corpus.spark, StructType.fromDDL(lda.STATE_SCHEMA)
+    n_tasks = task_count(spark, sum(layout.work))
+    shared = spark.sparkContext.broadcast((layout.lexicon(), layout.leanings()))
+    packed = materialize(layout.articles(corpus, n_tasks).mapInArrow(partial(lda.em_start, shared=shared), schema))
     n_packed = packed.rdd.getNumPartitions()
-    totals = total(packed, n_packed, leanings)
-    state = packed.coalesce(n_tasks) if n_tasks <= n_packed else packed.select("block").repartition(n_tasks)
-    try:
+    totals = total(packed, n_packed, layout.shape)
+    state = packed.coalesce(n_tasks) if n_tasks <= n_packed else packed.select("block").dropna().repartition(n_tasks)
+    with tuned(spark, BLOCK_TRANSFER):
         for iteration in range(1, iterations + 1):
-            while in_use:
-                in_use.pop().unpersist()
-            in_use.append(context.broadcast(layout.smoothed(totals)))
-            previous = state
-            state = previous.select("block").mapInArrow(partial(lda.em_iteration, term_side=in_use[0]), schema)
+            shared.unpersist()
+            shared = spark.sparkContext.broadcast((layout.idf, layout.smoothed(totals)))
+            previous, state = state, state.select("block").mapInArrow(partial(lda.em_iteration, shared=shared), schema)
             if iteration < iterations:
                 state = state.persist() if iteration % CHECKPOINT_INTERVAL else materialize(state)
-            totals = total(state, n_tasks, totals)
+            totals = total(state, n_tasks, layout.shape)
             previous.unpersist()
-    finally:
-        state.unpersist()
+    shared.unpersist()
     return totals

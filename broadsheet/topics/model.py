@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from broadsheet.functions.tokens import tokens
 from broadsheet.kernels import lda
 from broadsheet.options import Period
 from broadsheet.runtime import local_frame
@@ -66,7 +65,7 @@ class TopicModel:
         return self.totals / self.totals.sum(axis=1, keepdims=True)
 
     @property
-    def lexicon(self) -> tuple:
+    def lexicon(self) -> lda.Lexicon:
         return self.terms, np.arange(len(self.terms)), self.idf
 
     def topics(self, n_words: int) -> list[Topic]:
@@ -84,7 +83,7 @@ class TopicModel:
 
     def term_weights(self, spark: SparkSession) -> DataFrame:
         """Every ``topic``'s ``weight`` for every ``term``, and the ``topic_share`` of all TF-IDF."""
-        table = pa.table({"term": self.terms, "weights": per_term_lists(self.weights)})
+        table = pa.table({"term": self.terms, "weights": lda.row_lists(self.weights.T)})
         shares = F.lit((self.totals.sum(axis=1) / (self.totals.sum() or 1.0)).tolist())
         cells = spark.createDataFrame(table).select("term", F.posexplode("weights").alias("place", "weight"))
         return cells.select(
@@ -97,20 +96,15 @@ class TopicModel:
         ``body_text`` gives way to ``shares`` (one per topic, equal if nothing is known), ``n_known`` (occurrences
         of terms with a positive weight), ``mass`` (their TF-IDF) and the TF-IDF-weighted ``log_likelihood``.
         """
-        context = articles.sparkSession.sparkContext
+        shared = articles.sparkSession.sparkContext.broadcast((self.lexicon, smoothed(self.totals)))
         kept = articles.drop("body_text")
         schema = StructType([*kept.schema, *StructType.fromDDL(lda.FOLD_IN_SCHEMA)])
-        infer = partial(
-            lda.fold_in,
-            lexicon=context.broadcast(self.lexicon),
-            term_side=context.broadcast(smoothed(self.totals)),
-            iterations=INFERENCE_ITERATIONS,
-        )
-        return articles.select(*kept.columns, tokens().alias("terms")).mapInArrow(infer, schema)
+        texts = articles.select(*kept.columns, F.lower("body_text").alias("text"))
+        return texts.mapInArrow(partial(lda.fold_in, shared=shared, iterations=INFERENCE_ITERATIONS), schema)
 
     def save(self, store: Store) -> None:
         """Write the vocabulary, its inverse document frequencies and the topics, as part of ``store.change``."""
-        table = pa.table({"term": self.terms, "idf": self.idf, "totals": per_term_lists(self.totals)})
+        table = pa.table({"term": self.terms, "idf": self.idf, "totals": lda.row_lists(self.totals.T)})
         store.write("model", store.spark.createDataFrame(table))
         store.notes.update(n_topics=self.n_topics, n_fitted=self.n_fitted)
 
@@ -125,8 +119,3 @@ def smoothed(totals: np.ndarray) -> np.ndarray:
     """Each topic's distribution over the terms under the prior, which gives every term some chance."""
     padded = totals + TERM_SMOOTHING
     return padded / padded.sum(axis=1, keepdims=True)
-
-
-def per_term_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The columns of a topics-by-terms matrix as one list per term."""
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, len(matrix), np.int32), matrix.T.ravel())

@@ -16,15 +16,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.tokens import tokens
 from broadsheet.kernels import lda
 from broadsheet.operators.articles import with_body
 from broadsheet.options import DEFAULT_SIZES, require_size
-from broadsheet.runtime import scratch_folder
+from broadsheet.runtime import scratch_folder, tuned
 from broadsheet.topics.corpus import WHOLE, Corpus
 from broadsheet.topics.em import DEFAULT_SEED, random_leanings
 from broadsheet.topics.model import TopicModel
-from broadsheet.topics.sums import task_count, total
+from broadsheet.topics.tasks import BLOCK_TRANSFER, task_count, total
 
 logger = logging.getLogger(__name__)
 
@@ -63,15 +62,15 @@ def fit_online(
     packed.write.partitionBy("mini_batch").parquet(folder)
     stored = spark.read.schema(packed.schema).parquet(folder)
 
-    n_tasks = task_count(spark, ARTICLE_ITERATIONS * vocabulary.n_entries // n_batches)
+    n_tasks = task_count(spark, ARTICLE_ITERATIONS * n_topics * vocabulary.n_entries // n_batches)
     for update in range(updates):
-        observed = _expected_totals(stored.where(F.col("mini_batch") == update % n_batches), totals, n_tasks)
+        observed = _expected_totals(stored.where(F.col("mini_batch") == update % n_batches), model, n_tasks)
         if observed.any():
-            rate = (update + 1) ** -LEARNING_DECAY
-            totals = (1 - rate) * totals + rate * observed * (vocabulary.mass.sum() / observed.sum())
+            rate, scale = (update + 1) ** -LEARNING_DECAY, vocabulary.mass.sum() / observed.sum()
+            model = replace(model, totals=(1 - rate) * model.totals + rate * scale * observed)
     seconds = time.perf_counter() - started
     logger.info("Trained a topic model online on %d articles in %.2f s", vocabulary.n_docs, seconds)
-    return replace(model, totals=totals, training_seconds=seconds)
+    return replace(model, training_seconds=seconds)
 
 
 def update_online(model: TopicModel, articles: DataFrame, retention: float = 1.0) -> TopicModel:
@@ -83,22 +82,24 @@ def update_online(model: TopicModel, articles: DataFrame, retention: float = 1.0
     n_new = bodies.count()
     if model.is_empty or not n_new:
         return model
-    observed = _expected_totals(_blocks(bodies, model, F.lit(0)), model.totals, bodies.rdd.getNumPartitions())
+    observed = _expected_totals(_blocks(bodies, model, F.lit(0)), model, bodies.rdd.getNumPartitions())
     return replace(model, totals=retention * model.totals + observed, n_fitted=model.n_fitted + n_new)
 
 
 def _blocks(articles: DataFrame, model: TopicModel, mini_batch: Column) -> DataFrame:
-    lexicon = articles.sparkSession.sparkContext.broadcast(model.lexicon)
-    pack = partial(lda.pack_mini_batches, lexicon=lexicon, n_topics=model.n_topics)
-    labelled = articles.select(mini_batch.alias("mini_batch"), tokens().alias("terms"))
+    shared = articles.sparkSession.sparkContext.broadcast(model.lexicon)
+    pack = partial(lda.pack_mini_batches, shared=shared, n_topics=model.n_topics)
+    labelled = articles.select(mini_batch.alias("mini_batch"), F.lower("body_text").alias("text"))
     return labelled.mapInArrow(pack, "mini_batch bigint, block binary")
 
 
-def _expected_totals(blocks: DataFrame, totals: np.ndarray, n_tasks: int) -> np.ndarray:
-    posterior = totals + TERM_PRIOR
-    expected = lda.exp_digamma(posterior) / lda.exp_digamma(posterior.sum(axis=1, keepdims=True))
-    term_side = blocks.sparkSession.sparkContext.broadcast(expected)
-    step = partial(lda.variational_step, term_side=term_side, prior=ARTICLE_PRIOR, iterations=ARTICLE_ITERATIONS)
-    observed = total(blocks.select("block").coalesce(n_tasks).mapInArrow(step, lda.STATE_SCHEMA), n_tasks, totals)
-    term_side.destroy()
+def _expected_totals(blocks: DataFrame, model: TopicModel, n_tasks: int) -> np.ndarray:
+    spark, posterior = blocks.sparkSession, model.totals + TERM_PRIOR
+    term_side = lda.exp_digamma(posterior) / lda.exp_digamma(posterior.sum(axis=1, keepdims=True))
+    shared = spark.sparkContext.broadcast((model.idf, term_side))
+    step = partial(lda.variational_step, shared=shared, prior=ARTICLE_PRIOR, iterations=ARTICLE_ITERATIONS)
+    with tuned(spark, BLOCK_TRANSFER):
+        sums = blocks.select("block").coalesce(n_tasks).mapInArrow(step, lda.STATE_SCHEMA)
+        observed = total(sums, n_tasks, model.totals.shape)
+    shared.destroy()
     return observed
