@@ -75,8 +75,9 @@ def _index(spark: SparkSession, collection: str, index: str) -> None:
 def _search(spark: SparkSession, collection: str, index: str | None, **request) -> None:
     """Print the articles that best match some words."""
     row = (1, " ".join(request["words"]), request["start"], request["end"], request["n_articles"])
-    open_index = StoredIndex(spark, index).open if index else None
-    hits = keyword_hits(read_collection(spark, collection), local_frame(spark, [row], SEARCH_REQUEST_SCHEMA), open_index)
+    open_index = StoredIndex.current_for(spark, index, collection).open if index else None
+    requests = local_frame(spark, [row], SEARCH_REQUEST_SCHEMA)
+    hits = keyword_hits(read_collection(spark, collection), requests, open_index)
     _print_rows(hits.orderBy("hit_rank").select("score", *DISPLAY_COLUMNS))
 
 

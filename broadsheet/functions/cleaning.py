@@ -15,19 +15,19 @@ def empty_as_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def delete_unwanted(text: Column | str) -> Column:
-    """Keep ASCII letters, digits, spaces and line feeds. Nothing is put in their place: well-known, wellknown."""
-    return F.regexp_replace(text, UNWANTED_CHARACTERS, "")
+def delete_unwanted(text: Column | str, unwanted: str = UNWANTED_CHARACTERS) -> Column:
+    """Keep ASCII letters, digits, spaces and line feeds. The rest leaves no gap: well-known gives wellknown."""
+    return F.regexp_replace(text, unwanted, "")
 
 
-def clean_title(title: Column | str) -> Column:
+def clean_title(title: Column | str, unwanted: str = UNWANTED_CHARACTERS) -> Column:
     """The cleaned, untrimmed headline. Only a null one gets the placeholder."""
-    return F.coalesce(delete_unwanted(title), F.lit(MISSING_TITLE))
+    return F.coalesce(delete_unwanted(title, unwanted), F.lit(MISSING_TITLE))
 
 
-def clean_body(body: Column | str) -> Column:
+def clean_body(body: Column | str, unwanted: str = UNWANTED_CHARACTERS) -> Column:
     """The cleaned body without outer spaces and line feeds."""
-    return F.btrim(delete_unwanted(body), F.lit(" \n"))
+    return F.btrim(delete_unwanted(body, unwanted), F.lit(" \n"))
 
 
 def cut_body(body: Column | str, max_chars: int = MAX_BODY_CHARS) -> Column:

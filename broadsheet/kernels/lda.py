@@ -58,7 +58,9 @@ def article_smoothing(n_topics: int) -> float:
     return 50 / n_topics
 
 
-def vectorise(texts: pa.Array, models: np.ndarray, lexicon: Lexicon, n_topics: int) -> Iterator[tuple[np.ndarray, Block]]:
+def vectorise(
+    texts: pa.Array, models: np.ndarray, lexicon: Lexicon, n_topics: int
+) -> Iterator[tuple[np.ndarray, Block]]:
     """Blocks of the lower-cased texts that have positive TF-IDF, each with the row numbers of its texts."""
     terms, codes, idf = lexicon
     words = pc.ascii_split_whitespace(texts)

@@ -22,11 +22,13 @@ def top_per_group(
     if limit < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         return ranked.where(F.col(rank) <= limit)
-    numbered = number_rows(rows, [*keys, *order], "_place").withColumn("_group", F.struct(F.lit(0), *keys))
-    starts = materialize(numbered.groupBy("_group").agg(F.min("_place").alias("_start")))
-    place_in_group = F.col("_place") - F.col("_start") + 1
-    kept = lookup(numbered, starts, ["_group"]).where(place_in_group <= limit)
-    return kept.select(*rows.columns, place_in_group.cast("int").alias(rank))
+    numbered, place = number_rows(rows, [*keys, *order], "_place"), F.col("_place") + 1
+    if keys:
+        # Unlike bare keys, structs are equal even where they hold nulls.
+        numbered = numbered.withColumn("_group", F.struct(*keys))
+        starts = materialize(numbered.groupBy("_group").agg(F.min("_place").alias("_start")))
+        numbered, place = lookup(numbered, starts, ["_group"]), place - F.col("_start")
+    return numbered.where(place <= limit).select(*rows.columns, place.cast("int").alias(rank))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

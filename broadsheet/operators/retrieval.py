@@ -46,7 +46,11 @@ def explained_scores(index: SearchIndex, searches: Searches) -> DataFrame:
     """``scores`` with the words that earned each."""
     parts = _word_scores(index, searches, _weighted_terms(index, searches))
     return _summed(parts, searches.key, F.sort_array(F.collect_list("term")).alias("words")).select(
-        searches.key, "id", F.array_join("words", " ").alias("matched_words"), F.size("words").alias("n_matched"), "score"
+        searches.key,
+        "id",
+        F.array_join("words", " ").alias("matched_words"),
+        F.size("words").alias("n_matched"),
+        "score",
     )
 
 
@@ -59,7 +63,8 @@ def with_details(hits: DataFrame, articles: DataFrame, searches: Searches, n_art
     """Add what a report shows of each hit. It runs after the cut, and never reads the bodies."""
     hits = hits.drop("published_date")
     is_bounded = searches.is_small and searches.n_terms * n_articles <= MAX_BROADCAST_HITS
-    shown = articles.select("id", *DISPLAY_COLUMNS).join(F.broadcast(hits) if is_bounded else hits, "id")
+    details = articles.where(searches.in_span).select("id", *DISPLAY_COLUMNS)
+    shown = details.join(F.broadcast(hits) if is_bounded else hits, "id")
     return shown.select(searches.key, "hit_rank", "id", "score", *DISPLAY_COLUMNS)
 
 
@@ -104,7 +109,11 @@ def phrase_hits(articles: DataFrame, requests: DataFrame, context: int = 3) -> D
     shown_from = F.greatest(first - context, F.lit(1))
     snippet = F.array_join(F.slice(body, shown_from, first + F.size(phrase) + context - shown_from), " ")
     found = located.select(
-        "search_id", "id", F.size(starts).alias("n_occurrences"), first.alias("first_position"), snippet.alias("snippet")
+        "search_id",
+        "id",
+        F.size(starts).alias("n_occurrences"),
+        first.alias("first_position"),
+        snippet.alias("snippet"),
     )
     limits, longest = _row_limits(requests)
     ranked = top_per_group(found, ["search_id"], [F.desc("n_occurrences"), "id"], longest, "hit_rank")

@@ -16,19 +16,21 @@ from broadsheet.operators.joins import lookup, row_bytes, within_broadcast_limit
 MAX_FILTER_WORDS = 20_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Searches:
     """Searches that are answered together, in one pass over the articles.
 
     ``terms`` has one row per search (named by the column ``key``) and distinct word: ``term``, ``boost``, all the
     search's ``words`` in order, and its ``first_day`` and ``last_day``, where null is open. ``vocabulary`` is
     every word of a batch that was measured to be small. A larger batch has ``None`` and is joined by shuffle.
+    ``in_span`` is a constant filter on ``published_date`` that every hit passes, which lets scans skip other days.
     """
 
     key: str
     terms: DataFrame
     vocabulary: frozenset[str] | None
     n_terms: int
+    in_span: Column
 
     @classmethod
     def of_topics(cls, topics: DataFrame, end_inclusive: bool = True) -> Searches:
@@ -66,9 +68,18 @@ class Searches:
 
     @classmethod
     def _measured(cls, key: str, terms: DataFrame) -> Searches:
-        sample = terms.select("term", row_bytes(terms)).limit(MAX_FILTER_WORDS + 1).collect()
-        is_small = len(sample) <= MAX_FILTER_WORDS and within_broadcast_limit(sum(size for _, size in sample))
-        return cls(key, terms, frozenset(term for term, _ in sample) if is_small else None, len(sample))
+        day = F.col("published_date")
+        days = F.unix_date("first_day"), F.unix_date("last_day")
+        listed = terms.select("term", row_bytes(terms), *days).limit(MAX_FILTER_WORDS + 1).collect()
+        words, sizes, first_days, last_days = ([row[place] for row in listed] for place in range(4))
+        if len(listed) > MAX_FILTER_WORDS or not within_broadcast_limit(sum(sizes)):
+            return cls(key, terms, None, len(listed), day.isNotNull())
+        in_span = day.isNotNull()
+        if listed and None not in first_days:
+            in_span &= day >= F.date_from_unix_date(F.lit(min(first_days)))
+        if listed and None not in last_days:
+            in_span &= day <= F.date_from_unix_date(F.lit(max(last_days)))
+        return cls(key, terms, frozenset(words), len(listed), in_span)
 
     @property
     def is_small(self) -> bool:
@@ -77,12 +88,14 @@ class Searches:
     def pair(self, postings: DataFrame, terms: DataFrame | None = None, any_day: bool = False) -> DataFrame:
         """Join rows with a ``term`` and a ``published_date`` to the searches for that term on that day."""
         terms = self.terms if terms is None else terms
+        postings = postings if any_day else postings.where(self.in_span)
         if postings.isStreaming and not self.is_small:
             paired = postings.join(terms, "term")
         else:
             paired = lookup(postings, terms, ["term"], small=self.is_small)
         day = F.col("published_date")
-        return paired if any_day else paired.where(day.between(F.coalesce("first_day", day), F.coalesce("last_day", day)))
+        in_days = day.between(F.coalesce("first_day", day), F.coalesce("last_day", day))
+        return paired if any_day else paired.where(in_days)
 
     def matches(
         self, articles: DataFrame, keep: Sequence[str] = (), words: Column | None = None, any_day: bool = False
@@ -92,7 +105,9 @@ class Searches:
         An article meets a search once for each shared word, and only the meeting on the first word is kept.
         That needs no aggregation, so it neither shuffles the articles nor holds state on a stream.
         """
-        held = F.array_distinct(only_words(tokens() if words is None else words, self.vocabulary))
+        wanted = only_words(tokens() if words is None else words, self.vocabulary)
+        # If the list could be null, Spark would add a null check to the scan and tokenise every body twice.
+        held = F.coalesce(F.array_distinct(wanted), F.array())
         listed = articles.select(*dict.fromkeys([*keep, "published_date"]), held.alias("held"))
         paired = self.pair(listed.withColumn("term", F.explode_outer("held")), any_day=any_day)
         matched = paired.withColumn("matched_words", F.array_intersect("words", "held"))
@@ -101,7 +116,7 @@ class Searches:
 
 def weighted_words() -> Column:
     """A topic's words paired by position with their weights, without pairs that hold a null or no finite weight."""
-    pairs = F.transform("words", lambda word, place: F.struct(word.alias("word"), F.get("weights", place).alias("weight")))
+    pairs = F.zip_with("words", "weights", lambda word, weight: F.struct(word.alias("word"), weight.alias("weight")))
     return F.filter(pairs, lambda pair: pair["word"].isNotNull() & is_finite(pair["weight"]))
 
 

@@ -1,8 +1,8 @@
 """Learn sections from article text, and suggest one for other articles.
 
 The classifier is multinomial naive Bayes, with each section's word distribution mixed with that of all sections
-(Jelinek-Mercer smoothing). A word that a section never uses then adds nothing to its score, so the model is a
-sparse table and both learning and predicting are joins, for any number of words and sections.
+(Jelinek-Mercer smoothing). Only the words that a section uses clearly more than the rest count for it, so the model
+is a sparse table and both learning and predicting are joins, for any number of words and sections.
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ from broadsheet.operators.joins import lookup
 from broadsheet.operators.vocabulary import is_article_total, term_statistics
 from broadsheet.runtime import materialize
 
+# A section's own part of the mixture, and how many times the others' rate makes a word one of its features.
+OWN_WEIGHT = 0.3
+MIN_LIFT = 2.0
+
 
 @dataclass(frozen=True)
 class SectionClassifier:
@@ -30,8 +34,8 @@ class SectionClassifier:
     stop_words: Collection[str]
 
     @classmethod
-    def learn(cls, articles: DataFrame, stop_words: Collection[str], own_weight: float = 0.3) -> SectionClassifier:
-        """Learn from the articles that have a section. ``own_weight`` is the section's part of the mixture."""
+    def learn(cls, articles: DataFrame, stop_words: Collection[str]) -> SectionClassifier:
+        """Learn from the articles that have a section and a term."""
         counts = materialize(term_statistics(articles.where(F.col("section") != ""), terms(stop_words), ["section"]))
         sections = counts.groupBy("section").agg(F.sum("term_count").alias("section_total"))
         sections = materialize(sections.where(F.col("section_total") > 0))
@@ -41,9 +45,13 @@ class SectionClassifier:
 
         used = counts.where(~is_article_total())
         term_totals = used.groupBy("term").agg(F.sum("term_count").alias("term_total"))
-        lift = cross_ratio(F.col("term_count"), F.lit(total or 0), F.col("section_total"), F.col("term_total"))
-        weight = _fixed_point(F.log1p(own_weight / (1 - own_weight) * lift)).alias("evidence")
-        evidence = lookup(used.join(term_totals, "term"), sections, ["section"]).select("term", "section", weight)
+        shares = lookup(used.join(term_totals, "term"), sections, ["section"])
+        count, size = F.col("term_count"), F.col("section_total")
+        lift = cross_ratio(count, F.lit(total or 0), size, F.col("term_total"))
+        # Compared with the other sections, not with all, so that a section holding most of the text has features too.
+        is_feature = count / size >= MIN_LIFT * F.try_divide(F.col("term_total") - count, (total or 0) - size)
+        weight = _fixed_point(F.log(1 - OWN_WEIGHT + OWN_WEIGHT * lift))
+        evidence = shares.where(is_feature).select("term", "section", weight.alias("evidence"))
         priors = sections.select("section", _fixed_point(F.log("section_total")).alias("prior"))
         return cls(materialize(evidence), priors, commonest, stop_words)
 

@@ -45,7 +45,7 @@ def stories(
 
 def _runs(tagged: DataFrame, max_gap_days: int) -> DataFrame:
     """Each ``article`` with every ``run`` of two or more articles that it lies in, named by one of them."""
-    firsts = tagged.select("article", "published_date", "keywords", F.posexplode("keywords").alias("place", "first_term"))
+    firsts = tagged.select("*", F.posexplode("keywords").alias("place", "first_term"))
     later = F.slice("keywords", F.col("place") + 2, F.size("keywords"))
     pairs = firsts.select("article", "published_date", "first_term", F.explode(later).alias("second_term"))
     days = pairs.groupBy(*_PAIR, "published_date").agg(F.count("*").alias("n"), F.min("article").alias("leader"))

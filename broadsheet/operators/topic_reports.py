@@ -113,7 +113,8 @@ def coherence(articles: DataFrame, topics: DataFrame) -> DataFrame:
     """The mean NPMI of each topic's word pairs in the articles of its period; a pair that never meets has -1."""
     ranges = topic_ranges(topics, end_inclusive=False)
     sizes = _articles_in_days(with_body(articles), ranges)
-    pairs = _co_occurrences(Searches.of_topics(topics, end_inclusive=False).matches(articles), ["topic_id"], "matched_words")
+    matches = Searches.of_topics(topics, end_inclusive=False).matches(articles)
+    pairs = _co_occurrences(matches, ["topic_id"], "matched_words")
     described = ranges.select("topic_id", F.size("words").alias("n_words")).join(sizes, "topic_id", "left")
     value = npmi(F.col("n_shared"), F.col("n_a"), F.col("n_b"), F.col("n_articles"))
     summed = (
@@ -176,10 +177,14 @@ def successors(articles: DataFrame, topics: DataFrame, stop_words: Collection[st
 
     norms = profiles.groupBy("topic_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
     sized = topics.select("topic_id", "start_date", "end_date").join(norms, "topic_id")
-    units = lookup(profiles, sized, ["topic_id"], small=searches.is_small).withColumn("unit", F.col("value") / F.col("norm"))
+    units = lookup(profiles, sized, ["topic_id"], small=searches.is_small)
+    units = units.withColumn("unit", F.col("value") / F.col("norm"))
     ending = units.select("topic_id", "term", "unit", F.col("end_date").alias("boundary"))
     starting = units.select(
-        F.col("topic_id").alias("successor_id"), "term", F.col("unit").alias("next_unit"), F.col("start_date").alias("boundary")
+        F.col("topic_id").alias("successor_id"),
+        "term",
+        F.col("unit").alias("next_unit"),
+        F.col("start_date").alias("boundary"),
     )
     cosines = (
         ending.join(starting.hint("merge"), ["boundary", "term"])

@@ -91,12 +91,13 @@ def find_trends(
     over the collection. ``fit_options`` are the keyword options of ``discover_topics``.
     """
     sizes = TrendSizes(n_topics, n_words, n_articles)
+    open_index = StoredIndex.current_for(spark, index, collection).open if index else None
     found = discover_topics(spark, collection, start, end, sizes.n_topics, sizes.n_words, **fit_options)
     topics = found.rows.withColumns(
         {"topic": F.col("topic_id").cast("int"), "n_fitted": F.lit(found.n_fitted).cast("bigint")}
     )
     articles = spread(read_collection(spark, collection), "id")
-    listed = _with_articles(topics, articles, sizes.n_articles, StoredIndex(spark, index).open if index else None)
+    listed = _with_articles(topics, articles, sizes.n_articles, open_index)
     return Report(listed.select(*_TREND_COLUMNS), found.n_fitted, found.training_seconds)
 
 
@@ -106,7 +107,7 @@ def serve_requests(requests: DataFrame, articles: DataFrame, stop_words: Collect
     valid = materialize(valid.withColumn("group", F.concat_ws("/", "start_date", "end_date")))
     n_words, n_articles = valid.agg(F.max("n_words"), F.max("n_articles")).first()
     ranges = valid.select("group", F.col("start_date").alias("first_day"), F.date_sub("end_date", 1).alias("last_day"))
-    corpus = Corpus(join_day_ranges(articles, ranges.distinct()), stop_words)
+    corpus = Corpus.of(join_day_ranges(articles, ranges.distinct()), stop_words, F.col("group"))
 
     fitted = topics_of_waves(corpus.spark, fit_in_waves(corpus, _requested_fits(valid, corpus)), n_words)
     topics = valid.join(fitted, ["group", "n_topics"]).withColumns(

@@ -63,6 +63,14 @@ class CollectionView(ABC):
 class StoredIndex(CollectionView):
     """A search index: postings by month and in order of term, term statistics, and corpus statistics."""
 
+    @classmethod
+    def current_for(cls, spark: SparkSession, path: str, collection: str) -> StoredIndex:
+        """The index at ``path``. Raises if it was never built, or if the collection has changed since."""
+        index = cls(spark, path)
+        if not index.store.version or index.store.notes.get("source_version", 0) != Store(spark, collection).version:
+            raise ValueError(f"the index at {path} does not reflect {collection}; refresh it first")
+        return index
+
     def open(self, words: Iterable[str] | None = None) -> SearchIndex:
         """The index, narrowed to some words by a filter that lets Parquet skip the others."""
         postings, term_stats = self.store.read("postings"), self.store.read("terms")
@@ -136,7 +144,8 @@ class TermCounts(CollectionView):
         """Each month's terms that occur in enough of its articles, without a cap, and their ``idf``."""
         shared = self._stored().where(F.col("doc_freq") >= MIN_DOC_FREQ)
         weight = idf(F.col("n_docs"), F.col("doc_freq")).alias("idf")
-        return with_article_totals(shared, ["month_start"]).select("month_start", "term", "term_count", "doc_freq", weight)
+        sized = with_article_totals(shared, ["month_start"])
+        return sized.select("month_start", "term", "term_count", "doc_freq", weight)
 
     def _stored(self, months: list[str] | None = None) -> DataFrame:
         schema = "month_start date, term string, term_count bigint, doc_freq bigint"
@@ -149,7 +158,8 @@ class TermCounts(CollectionView):
         self.store.write_months("counts", self._counted(articles), "month_start")
 
     def _apply(self, changes: Changes) -> None:
-        withdrawn = self._counted(changes.removed).withColumns({name: -F.col(name) for name in ("term_count", "doc_freq")})
+        negated = {name: -F.col(name) for name in ("term_count", "doc_freq")}
+        withdrawn = self._counted(changes.removed).withColumns(negated)
         entries = self._stored(changes.months).unionByName(withdrawn).unionByName(self._counted(changes.added))
         remaining = _summed(entries, "month_start", "term").where(F.col("doc_freq") > 0)
         self.store.write_months("counts", remaining, "month_start", changes.months)
@@ -186,7 +196,8 @@ class RelatedLists(CollectionView):
         self._write(added.unionByName(kept), changes.months)
 
     def _scored(self, postings: DataFrame) -> DataFrame:
-        index = SearchIndex(postings, self.store.read("term_stats"), self.store.notes["n_docs"], self.store.notes["avgdl"])
+        notes = self.store.notes
+        index = SearchIndex(postings, self.store.read("term_stats"), notes["n_docs"], notes["avgdl"])
         return scores(index, self._searches).where(F.lit(index.n_docs > 0))
 
     def _write(self, matches: DataFrame, months: list[str] | None) -> None:

@@ -65,7 +65,8 @@ def extract_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after the feed's articles of 2018 are extracted and loaded, with what happened to each."""
     tables = Tables(spark, data_dir)
     extract_folder = f"{scratch_folder(spark, 'extract')}/articles"
-    return ingest.extract_and_load(spark, tables.feed_as_csv(), extract_folder, tables.articles_as_collection().store.path)
+    collection = tables.articles_as_collection().store.path
+    return ingest.extract_and_load(spark, tables.feed_as_csv(), extract_folder, collection)
 
 
 def backfill_collection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,8 @@ FROM stored WHERE {IS_DATED}"""
 LOAD_CHANGE_REPORT = f"""
 WITH {STORED}, {DELIVERIES},
 placed AS (
-    SELECT *, row_number() OVER (PARTITION BY batch_id, id ORDER BY published_date DESC NULLS LAST, row_id DESC) AS place
+    SELECT *, row_number() OVER (
+        PARTITION BY batch_id, id ORDER BY published_date DESC NULLS LAST, row_id DESC) AS place
     FROM deliveries),
 history AS (
     SELECT batch_id, id, (published_date, title, body_text, url, section) AS content, {MONTH} AS month_start,
@@ -156,7 +157,8 @@ judged AS (
                 WHEN least(n_topics, n_words, n_articles) < 1 THEN 'bad_size' ELSE 'ok' END AS status
     FROM filled),
 inputs AS (
-    SELECT 'trend' AS run_mode, published_date FROM stored UNION ALL SELECT 'extract', published_date FROM feed_articles),
+    SELECT 'trend' AS run_mode, published_date FROM stored
+    UNION ALL SELECT 'extract', published_date FROM feed_articles),
 sized AS (
     SELECT *, 'ok' AS status,
            (SELECT count(*) FROM inputs

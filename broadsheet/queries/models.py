@@ -35,7 +35,7 @@ def find_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five topics of 2018, each with its seven heaviest words."""
     tables, period = Tables(spark, data_dir), EXTRACT_PERIOD
-    found = trends.discover_topics(spark, tables.path("articles"), period.start, period.end, stop_words=tables.stop_words)
+    found = trends.discover_topics(spark, tables.path("articles"), **asdict(period), stop_words=tables.stop_words)
     return reports.word_rows(found.rows).select(
         F.col("topic_id").cast("int").alias("topic"),
         "word_rank",

@@ -11,10 +11,12 @@ splits(iteration, doc_no, term_id, topic, tfidf, part) AS (
     UNION ALL
     SELECT iteration + 1, doc_no, term_id, topic, tfidf, tfidf * claim / sum(claim) OVER (PARTITION BY doc_no, term_id)
     FROM (SELECT *,
-                 (sum(part) OVER (PARTITION BY topic, doc_no) + 10) * (sum(part) OVER (PARTITION BY topic, term_id) + 0.1)
+                 (sum(part) OVER (PARTITION BY topic, doc_no) + 10)
+                 * (sum(part) OVER (PARTITION BY topic, term_id) + 0.1)
                  / (sum(part) OVER (PARTITION BY topic) + 0.1 * (SELECT count(*) FROM vocabulary)) AS claim
           FROM splits WHERE iteration < 20)),
 topics AS (
     SELECT topic, term, sum(part) / sum(sum(part)) OVER (PARTITION BY topic) AS weight
     FROM splits JOIN vocabulary USING (term_id) WHERE iteration = 20 AND part > 0 GROUP BY topic, term)
-SELECT topic, word_rank, term, weight FROM ({top("FROM topics", "topic", "round(weight, 9) DESC, term", "word_rank", 7)})"""
+SELECT topic, word_rank, term, weight
+FROM ({top("FROM topics", "topic", "round(weight, 9) DESC, term", "word_rank", 7)})"""

@@ -141,7 +141,8 @@ shares AS (
     JOIN weeks USING (week_start) LEFT JOIN mentions USING (topic_id, week_start))
 SELECT this.*, previous.share AS previous_share,
        this.n_mentioning > 0
-       AND row_number() OVER (PARTITION BY this.topic_id ORDER BY this.n_mentioning DESC, this.week_start) = 1 AS is_peak
+       AND row_number() OVER (PARTITION BY this.topic_id ORDER BY this.n_mentioning DESC, this.week_start) = 1
+       AS is_peak
 FROM shares this
 LEFT JOIN shares previous ON previous.topic_id = this.topic_id AND previous.week_start = this.week_start - 7"""
 
@@ -162,14 +163,17 @@ sizes AS (
 holders AS (
     SELECT topic_id, topic_words.term, coalesce(list(id) FILTER (id IS NOT NULL), []) AS ids
     FROM topic_words
-    LEFT JOIN postings ON postings.term = topic_words.term AND published_date >= start_date AND published_date < end_date
+    LEFT JOIN postings
+        ON postings.term = topic_words.term AND published_date >= start_date AND published_date < end_date
     GROUP BY ALL),
 pairs AS (
     SELECT topic_id, len(x.ids) AS a, len(y.ids) AS b, len(list_intersect(x.ids, y.ids)) AS c
     FROM holders x JOIN holders y USING (topic_id) WHERE x.term < y.term)
-SELECT topic_id, n AS n_articles, (SELECT count(*) FROM holders WHERE holders.topic_id = sizes.topic_id)::INT AS n_words,
+SELECT topic_id, n AS n_articles,
+       (SELECT count(*) FROM holders WHERE holders.topic_id = sizes.topic_id)::INT AS n_words,
        count(*) FILTER (c > 0)::INT AS n_pairs_seen,
-       avg(CASE WHEN c = 0 THEN -1 WHEN c = n THEN 1 ELSE ln((c * n) / (a * b)) / ln(n / c) END) FILTER (n > 0) AS coherence
+       avg(CASE WHEN c = 0 THEN -1 WHEN c = n THEN 1 ELSE ln((c * n) / (a * b)) / ln(n / c) END)
+           FILTER (n > 0) AS coherence
 FROM sizes LEFT JOIN pairs USING (topic_id) GROUP BY topic_id, n"""
 
 TOPIC_OVERLAP = f"""
@@ -188,11 +192,13 @@ profiles AS (
     SELECT topic_id, term, count(*) * idf AS weight
     FROM matches JOIN postings USING (id) JOIN rarity USING (term) WHERE idf > 0 GROUP BY topic_id, term, idf),
 units AS (
-    SELECT topic_id, start_date, end_date, term, weight / sqrt(sum(weight * weight) OVER (PARTITION BY topic_id)) AS unit
+    SELECT topic_id, start_date, end_date, term,
+           weight / sqrt(sum(weight * weight) OVER (PARTITION BY topic_id)) AS unit
     FROM profiles JOIN tracked_topics USING (topic_id)),
 cosines AS (
     SELECT a.topic_id, b.topic_id AS successor_id, sum(a.unit * b.unit) AS similarity
-    FROM units a JOIN units b ON a.term = b.term AND a.end_date = b.start_date AND a.topic_id <> b.topic_id GROUP BY ALL)
+    FROM units a JOIN units b ON a.term = b.term AND a.end_date = b.start_date AND a.topic_id <> b.topic_id
+    GROUP BY ALL)
 SELECT topic_id, successor_id, similarity
 FROM tracked_topics
 LEFT JOIN ({top("FROM cosines", "topic_id", "round(similarity, 6) DESC, successor_id", "place", 1)}) USING (topic_id)"""

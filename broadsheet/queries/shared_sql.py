@@ -44,7 +44,8 @@ MERGED = f"""{STORED},
 winners AS (
     SELECT id, published_date, title, body_text, url, section, batch_id, row_id
     FROM article_loads WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, published_date DESC NULLS LAST, row_id DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY batch_id DESC, published_date DESC NULLS LAST, row_id DESC) = 1),
 merged AS (FROM winners UNION ALL SELECT *, NULL, NULL FROM stored ANTI JOIN winners USING (id))"""
 
 DELIVERIES = "deliveries AS (SELECT DISTINCT * FROM article_loads)"

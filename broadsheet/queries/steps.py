@@ -163,4 +163,5 @@ def top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     searches = Searches.of_topics(tables.topics)
     scored = retrieval.scores(index_articles(tables.texts, searches.vocabulary), searches)
-    return retrieval.best_hits(scored, ["topic_id"], DEFAULT_SIZES.n_articles).select("topic_id", "hit_rank", "id", "score")
+    hits = retrieval.best_hits(scored, ["topic_id"], DEFAULT_SIZES.n_articles)
+    return hits.select("topic_id", "hit_rank", "id", "score")

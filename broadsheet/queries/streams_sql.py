@@ -35,7 +35,8 @@ months AS (SELECT {MONTH} AS month_start, count(body_text) AS m FROM winners GRO
 monthly AS (
     SELECT {MONTH} AS month_start, term, sum(tf)::BIGINT AS term_count, count(*) AS doc_freq
     FROM ({term_counts("winners")}) GROUP BY ALL)
-SELECT monthly.*, ln((m + 1) / (doc_freq + 1)) AS idf FROM monthly JOIN months USING (month_start) WHERE doc_freq >= 2"""
+SELECT monthly.*, ln((m + 1) / (doc_freq + 1)) AS idf
+FROM monthly JOIN months USING (month_start) WHERE doc_freq >= 2"""
 
 STREAM_SECTION_COUNTS = f"""
 WITH {DELIVERIES}

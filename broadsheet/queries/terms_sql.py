@@ -67,17 +67,20 @@ ARTICLE_KEYWORDS = f"WITH {corpus()} SELECT id, word_rank, term, tfidf FROM ({_K
 
 STOP_WORD_CANDIDATES = f"""
 WITH {corpus()},
-shares AS (SELECT term, count(*) AS doc_freq, count(*) / (SELECT count(*) FROM docs) AS doc_share FROM counts GROUP BY term)
+shares AS (
+    SELECT term, count(*) AS doc_freq, count(*) / (SELECT count(*) FROM docs) AS doc_share FROM counts GROUP BY term)
 FROM (SELECT term,
              CASE WHEN term IN (SELECT replace(lower(word), '''', '') FROM stop_words WHERE list_name = 'english')
                   THEN 'contraction' WHEN doc_freq >= 2 AND doc_share >= 0.2 THEN 'common' END AS reason,
-             doc_freq, doc_share, term IN (SELECT lower(word) FROM stop_words WHERE list_name = 'house') AS in_house_list
+             doc_freq, doc_share,
+             term IN (SELECT lower(word) FROM stop_words WHERE list_name = 'house') AS in_house_list
       FROM shares)
 WHERE reason IS NOT NULL"""
 
 _MONTHLY = f"""{corpus()},
 months AS (SELECT {MONTH} AS month_start, count(*) AS m FROM docs GROUP BY ALL),
-monthly AS (SELECT {MONTH} AS month_start, term, sum(tf) AS term_count, count(*) AS doc_freq FROM counts GROUP BY ALL)"""
+monthly AS (
+    SELECT {MONTH} AS month_start, term, sum(tf) AS term_count, count(*) AS doc_freq FROM counts GROUP BY ALL)"""
 
 MONTHLY_TOP_TERMS = f"""
 WITH {_MONTHLY},
@@ -91,7 +94,8 @@ FROM ({top("FROM shares", "month_start", "round(weight, 9) DESC, term", "word_ra
 
 SECTION_TOP_TERMS = f"""
 WITH {corpus(stop_list="(SELECT lower(word) FROM stop_words)")},
-sums AS (SELECT section, term, sum(tfidf) AS tfidf_sum, count(*) AS n_articles FROM weights WHERE tfidf > 0 GROUP BY ALL)
+sums AS (
+    SELECT section, term, sum(tfidf) AS tfidf_sum, count(*) AS n_articles FROM weights WHERE tfidf > 0 GROUP BY ALL)
 SELECT section, word_rank, term, tfidf_sum, n_articles
 FROM ({top("FROM sums", "section", "round(tfidf_sum, 6) DESC, term", "word_rank", 7)})"""
 
@@ -130,7 +134,8 @@ FROM bursting GROUP BY term, run"""
 MONTHLY_KEY_PHRASES = f"""
 WITH {STORED},
 neighbours AS (
-    SELECT id, {MONTH} AS month_start, unnest({tokens()}) AS a, unnest({tokens()}[2:]) AS b FROM stored WHERE {IS_DATED}),
+    SELECT id, {MONTH} AS month_start, unnest({tokens()}) AS a, unnest({tokens()}[2:]) AS b
+    FROM stored WHERE {IS_DATED}),
 pairs AS (
     SELECT month_start, a, b, count(*) AS n, count(DISTINCT id) AS doc_freq FROM neighbours
     WHERE b IS NOT NULL AND a NOT IN {ENGLISH} AND b NOT IN {ENGLISH} GROUP BY ALL),

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,14 +54,15 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without that setting gets a temporary folder that goes when the session's process ends.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            root = tempfile.mkdtemp(prefix="broadsheet-")
-            Folder(spark, root).discard_at_exit()
-        context.setCheckpointDir(root)
+    root, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if current and (not root or urlparse(root).path.rstrip("/") in current):
+        return current
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = Path(tempfile.mkdtemp(prefix="broadsheet-")).as_uri()
+        Folder(spark, root).discard_at_exit()
+    context.setCheckpointDir(root)
     return context.getCheckpointDir()
 
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.keys import digest
 from broadsheet.operators.articles import dated, decode_articles
-from broadsheet.operators.joins import broadcast_if_small
+from broadsheet.operators.joins import broadcast_if_small, row_bytes, within_broadcast_limit
 from broadsheet.operators.loads import delivery_order, latest_versions
 from broadsheet.options import Period
 from broadsheet.runtime import materialize
+from broadsheet.sources.files import Folder
 from broadsheet.sources.schemas import ARTICLE_COLUMNS, ARTICLE_SCHEMA, CONTENT_COLUMNS, DELIVERY_COLUMNS
 from broadsheet.sources.store import UNDATED, Store, month_label
 
-_STORED_COLUMNS = (*ARTICLE_COLUMNS, *DELIVERY_COLUMNS, "digest")
 _STORED_SCHEMA = f"{ARTICLE_SCHEMA}, batch_id bigint, row_id bigint, digest string"
 
 
@@ -62,31 +62,36 @@ class Collection:
         stored = _as_stored(articles)
         with self.store.change():
             self.store.clear()
-            self.store.write_months("articles", stored, "published_date", sort_by=["published_date"])
+            self._write(stored)
 
     def upsert(self, batch: DataFrame, **notes: Any) -> None:
-        """Merge a batch by id, rewrite only the months that change, and commit ``notes`` along with them.
+        """Merge a batch by id, rewrite only the months that change, and publish ``notes`` along with them.
 
         Rows with a ``batch_id`` never undo a later delivery, so they may come in any order and any number of
         times. Rows without one replace whatever is stored. Rows without an id are set aside.
         """
+        if not self.store.version and Folder(self.spark, self.store.path).holds_visible_data():
+            raise ValueError(f"{self.store.path} holds other data; import it into a new collection with replace")
         delivered = _as_stored(batch)
-        incoming = materialize(
-            self._effective(delivered).unionByName(self._newly_keyless(delivered), allowMissingColumns=True)
-        )
         has_id = F.col("id").isNotNull()
-        new_months, old_months, n_keyless = incoming.agg(
-            F.collect_set(F.when(has_id, month_label("published_date"))),
-            F.collect_set("old_month"),
-            F.count_if(~has_id),
-        ).first()
-        if self.store.version and not (new_months or n_keyless or notes):
+        newly_keyless = delivered.where(~has_id).subtract(self._read("keyless"))
+        incoming = materialize(latest_versions(delivered).unionByName(newly_keyless))
+        n_keyless, id_bytes = incoming.agg(F.count_if(~has_id), F.sum(row_bytes(incoming.select("id")))).first()
+
+        def ids_of(rows: DataFrame) -> DataFrame:
+            return F.broadcast(rows.select("id")) if within_broadcast_limit(id_bytes or 0) else rows.select("id")
+
+        named = self._read("articles").join(ids_of(incoming), "id", "left_semi")
+        moves = materialize(_moves(incoming.where(has_id), named))
+        months = sorted(month for (month,) in moves.select(F.explode("months")).distinct().collect())
+        if self.store.version and not (months or n_keyless or notes):
             return
         with self.store.change(**notes):
             if n_keyless:
-                self.store.append("keyless", incoming.where(~has_id).select(*_STORED_COLUMNS))
-            if new_months:
-                self._rewrite(sorted({*new_months, *old_months}), incoming.where(has_id).select(*_STORED_COLUMNS))
+                self.store.append("keyless", incoming.where(~has_id))
+            if months:
+                kept = self._read("articles", months).join(ids_of(moves), "id", "left_anti")
+                self._write(kept.unionByName(incoming.join(ids_of(moves), "id", "left_semi")), months)
 
     def changes_since(self, version: int) -> Changes:
         """The articles whose content differs from an earlier version. Only rewritten months are compared."""
@@ -102,28 +107,8 @@ class Collection:
     def _read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         return self.store.read(table, parts, if_absent=_STORED_SCHEMA)
 
-    def _effective(self, delivered: DataFrame) -> DataFrame:
-        """Each id's winning row if it changes anything, with the month that it leaves. No stored text is read."""
-        stored = self._read("articles").select(
-            "id",
-            month_label("published_date").alias("old_month"),
-            delivery_order().alias("old_order"),
-            F.col("digest").alias("old_digest"),
-        )
-        supersedes = F.when(F.col("batch_id").isNull(), F.col("digest") != F.col("old_digest")).otherwise(
-            delivery_order() > F.col("old_order")
-        )
-        paired = latest_versions(delivered).join(stored, "id", "left")
-        return paired.where(F.col("old_month").isNull() | supersedes).select(*_STORED_COLUMNS, "old_month")
-
-    def _newly_keyless(self, delivered: DataFrame) -> DataFrame:
-        return delivered.where(F.col("id").isNull()).subtract(self._read("keyless"))
-
-    def _rewrite(self, months: list[str], winners: DataFrame) -> None:
-        kept = self._read("articles", months).join(broadcast_if_small(winners.select("id")), "id", "left_anti")
-        self.store.write_months(
-            "articles", kept.unionByName(winners), "published_date", months, sort_by=["published_date"]
-        )
+    def _write(self, stored: DataFrame, months: list[str] | None = None) -> None:
+        self.store.write_months("articles", stored, "published_date", months, sort_by=["published_date"])
 
 
 def read_collection(spark: SparkSession, path: str, period: Period | None = None) -> DataFrame:
@@ -146,5 +131,19 @@ def _as_stored(articles: DataFrame) -> DataFrame:
     return decode_articles(articles).select(*ARTICLE_COLUMNS, *delivery, digest(*CONTENT_COLUMNS).alias("digest"))
 
 
+def _moves(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids whose winning row changes anything, with the ``months`` that it enters and leaves. No text is read."""
+    before = stored.select(
+        "id",
+        month_label("published_date").alias("old_month"),
+        delivery_order().alias("old_order"),
+        F.col("digest").alias("old_digest"),
+    )
+    is_later, differs = delivery_order() > F.col("old_order"), F.col("digest") != F.col("old_digest")
+    supersedes = F.when(F.col("batch_id").isNull(), differs).otherwise(is_later)
+    changing = winners.join(before, "id", "left").where(F.col("old_month").isNull() | supersedes)
+    return changing.select("id", F.array_compact(F.array(month_label("published_date"), "old_month")).alias("months"))
+
+
 def _overlaps(month: str, period: Period) -> bool:
     return month != UNDATED and period.start.replace(day=1).isoformat() <= f"{month}-01" < period.end.isoformat()

@@ -31,6 +31,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._as_path(self._location, name))
 
+    def holds_visible_data(self) -> bool:
+        """Whether a plain Spark read of this path would find files."""
+        return self._fs.isFile(self._location) or bool(self._matches("[!_.]*"))
+
     def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a glob, in order."""
         return [match.getPath().getName() for match in self._matches(pattern)]

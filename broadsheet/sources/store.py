@@ -119,13 +119,24 @@ class Store:
             raise
         self.version += 1
 
+    def unused_folders(self, oldest_needed: int | None = None) -> list[str]:
+        """The folders that only versions before ``oldest_needed``, or before this one, use: for a retention job."""
+
+        def used_by(versions: range) -> set[str]:
+            stores = (Store(self.spark, self.path, version) for version in versions)
+            return {at for store in stores for table in store._tables for at in store.folders(table).values()}
+
+        boundary = min(oldest_needed or self.version, self.version)
+        return sorted(used_by(range(boundary)) - used_by(range(boundary, self.version + 1)))
+
     def _restore(self) -> None:
         saved = json.loads(self._versions.read_text(_version_file(self.version))) if self.version else {}
         self._tables: dict[str, dict[str, Any]] = saved.get("tables", {})
         self.notes: dict[str, Any] = saved.get("notes", {})
 
     def _new_folder(self, table: str) -> str:
-        return f"{table}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        """The underscore keeps a plain Parquet read of the whole path from mixing up versions."""
+        return f"_tables/{table}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
     def _register(
         self, table: str, schema: StructType, parts: dict[str, str], replacing: Iterable[str] | None

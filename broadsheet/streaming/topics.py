@@ -24,7 +24,9 @@ class LiveTopicModel:
     on how the deliveries were cut into batches. ``retention`` below 1 lets earlier batches fade.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sizes: TrendSizes = DEFAULT_SIZES, retention: float = 1.0) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, sizes: TrendSizes = DEFAULT_SIZES, retention: float = 1.0
+    ) -> None:
         self.store = Store(spark, path)
         self._sizes, self._retention = sizes, retention
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.tokens import sql_is_among
@@ -28,22 +28,32 @@ class GroupTerms:
     n_entries: int
 
 
+@dataclass(frozen=True)
 class Corpus:
-    """Articles with a non-null text column ``group``. Without that column they form the single group ``WHOLE``."""
+    """The ``articles`` that have a body, and the vocabulary ``terms`` of each ``group`` of them."""
 
-    def __init__(self, articles: DataFrame, stop_words: Collection[str]) -> None:
-        self.spark = articles.sparkSession
-        self.articles = with_body(articles if "group" in articles.columns else articles.withColumn("group", F.lit(WHOLE)))
-        self._terms = Vocabulary.of_articles(self.articles, stop_words, ["group"]).terms
+    articles: DataFrame
+    terms: DataFrame
+
+    @classmethod
+    def of(cls, articles: DataFrame, stop_words: Collection[str], group: Column | None = None) -> Corpus:
+        """Group articles by a text that is never null. Without one they form the single group ``WHOLE``."""
+        name = F.lit(WHOLE) if group is None else group
+        grouped = with_body(articles).select("id", "body_text", name.alias("group"))
+        return cls(grouped, Vocabulary.of_articles(grouped, stop_words, ["group"]).terms)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.articles.sparkSession
 
     def vocabulary_sizes(self) -> DataFrame:
         """Each ``group`` that has positive TF-IDF, with the ``size`` of its vocabulary."""
-        groups = self._terms.groupBy("group").agg(F.count("*").alias("size"), F.max("idf").alias("greatest_idf"))
+        groups = self.terms.groupBy("group").agg(F.count("*").alias("size"), F.max("idf").alias("greatest_idf"))
         return groups.where(F.col("greatest_idf") > 0).select("group", "size")
 
     def fetch(self, groups: Iterable[str]) -> dict[str, GroupTerms]:
         """The capped vocabularies of a few groups, without those that have no positive TF-IDF."""
-        table = self._terms.where(sql_is_among("`group`", set(groups))).drop("term_id").toArrow()
+        table = self.terms.where(sql_is_among("`group`", set(groups))).drop("term_id").toArrow()
         table = table.sort_by([("group", "ascending"), ("term", "ascending")])
         fetched, offset = {}, 0
         for tally in table["group"].value_counts().to_pylist():

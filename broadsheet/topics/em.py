@@ -59,17 +59,16 @@ def fit_topics(
 ) -> TopicModel:
     """Fit one model to the articles that have a body. It is empty if they have no positive TF-IDF."""
     fit = Fit(WHOLE, n_topics, seed)
-    return _fit_whole(Corpus(articles.select("body_text"), stop_words), fit)
+    return _fit_whole(Corpus.of(articles, stop_words), fit)
 
 
 def fit_from_fixed_start(
     articles: DataFrame, stop_words: Collection[str], n_topics: int = DEFAULT_SIZES.n_topics
 ) -> TopicModel:
     """``fit_topics`` without any randomness: the articles, in order of id, are dealt out to the topics in turn."""
-    fit, corpus = Fit(WHOLE, n_topics), Corpus(articles.select("id", "body_text"), stop_words)
+    fit, corpus = Fit(WHOLE, n_topics), Corpus.of(articles, stop_words)
     dealt = number_documents(articles).select("id", (F.col("doc_no") % n_topics).alias("first_topic"))
-    corpus.articles = corpus.articles.join(dealt, "id")
-    return _fit_whole(corpus, fit)
+    return _fit_whole(Corpus(corpus.articles.join(dealt, "id"), corpus.terms), fit)
 
 
 def _fit_whole(corpus: Corpus, fit: Fit) -> TopicModel:
@@ -138,8 +137,7 @@ class _Layout:
             (fit.group, number, fit.n_topics, end - work, work)
             for number, (fit, work, end) in enumerate(zip(self.members, self.work, accumulate(self.work), strict=True))
         ]
-        models = local_frame(corpus.spark, rows, "`group` string, model int, n_topics int, before bigint, work bigint")
-        joined = corpus.articles.join(F.broadcast(models), "group")
+        joined = _with_models(corpus.articles, rows)
         if len(rows) > 1:
             place = (F.col("before") + F.pmod(F.xxhash64("id"), "work")) / sum(self.work)
             joined = joined.repartitionById(n_tasks, F.floor(place * n_tasks).cast("int"))
@@ -167,6 +165,17 @@ class _Layout:
         return whole
 
 
+def _with_models(articles: DataFrame, models: list[tuple]) -> DataFrame:
+    """Pair articles with the models of their group. The models of a single group are constants and need no join."""
+    names = ("model", "n_topics", "before", "work")
+    groups = {group for group, *_ in models}
+    if len(groups) == 1:
+        constants = F.array(*(F.struct(*map(F.lit, numbers)) for _, *numbers in models))
+        return articles.where(F.col("group") == groups.pop()).select("*", F.inline(constants).alias(*names))
+    schema = ", ".join(["`group` string", *(f"{name} bigint" for name in names)])
+    return articles.join(F.broadcast(local_frame(articles.sparkSession, models, schema)), "group")
+
+
 def _iterate(corpus: Corpus, layout: _Layout, iterations: int) -> np.ndarray:
     """The term totals after the last iteration.
 

@@ -1,4 +1,4 @@
-"""Judge topic models: how many topics to fit, which topics come back, and when to fit again."""
+"""Assess topic models: how many topics to fit, which topics come back, and when to fit again."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from broadsheet.topics.reports import topics_of_waves
 
 def _topics_of_fits(articles: DataFrame, stop_words: Collection[str], fits: Sequence[Fit], n_words: int) -> DataFrame:
     """The topics of several fits to the same articles, which share one vocabulary and their passes."""
-    corpus = Corpus(articles.select("id", "body_text"), stop_words)
+    corpus = Corpus.of(articles, stop_words)
     sized_fits = [(fit, size) for _, size in corpus.vocabulary_sizes().collect() for fit in fits]
     topics = topics_of_waves(corpus.spark, fit_in_waves(corpus, sized_fits), n_words)
     return topics.withColumn("keywords", F.array_join("words", " "))

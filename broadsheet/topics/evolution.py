@@ -20,7 +20,7 @@ PROFILE_WORDS = 100
 
 def monthly_corpus(articles: DataFrame, stop_words: Collection[str]) -> Corpus:
     """The dated articles grouped by month. A group is named by its first day."""
-    return Corpus(dated(articles).withColumn("group", month_start().cast("string")), stop_words)
+    return Corpus.of(dated(articles), stop_words, month_start().cast("string"))
 
 
 def topic_evolution(
@@ -51,11 +51,11 @@ def trace_topics(topics: DataFrame, min_similarity: float) -> DataFrame:
     backward = links.groupBy("month_start", F.col("child").alias("topic")).agg(
         _listed("parent").alias("parents"),
         F.max("similarity").alias("similarity"),
-        F.when(F.count("*") > 1, "merge").when(F.max("n_children") > 1, "split").otherwise("continuation").alias("origin"),
+        _link_kind(several="merge", shared="split", sharers="n_children").alias("origin"),
     )
     forward = links.groupBy(F.add_months("month_start", -1).alias("month_start"), F.col("parent").alias("topic")).agg(
         _listed("child").alias("children"),
-        F.when(F.count("*") > 1, "split").when(F.max("n_parents") > 1, "merge").otherwise("continuation").alias("fate"),
+        _link_kind(several="split", shared="merge", sharers="n_parents").alias("fate"),
     )
     is_latest = F.col("month_start") == topics.agg(F.max("month_start")).scalar()
     traced = topics.join(backward, ["month_start", "topic"], "left").join(forward, ["month_start", "topic"], "left")
@@ -66,7 +66,7 @@ def trace_topics(topics: DataFrame, min_similarity: float) -> DataFrame:
 def _links(topics: DataFrame, min_similarity: float) -> DataFrame:
     """Each ``child`` of a month with each similar ``parent`` of the month before, and how many links both have."""
     norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)).alias("norm")
-    entries = topics.select("month_start", "topic", norm, F.inline(F.arrays_zip("words", "weights")).alias("word", "weight"))
+    entries = topics.select("*", norm, F.inline(F.arrays_zip("words", "weights")).alias("word", "weight"))
     unit = F.col("weight") / F.col("norm")
     children = entries.select("month_start", "word", F.col("topic").alias("child"), unit.alias("child_unit"))
     parents = entries.select(
@@ -85,5 +85,10 @@ def _links(topics: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
+def _link_kind(several: str, shared: str, sharers: str) -> Column:
+    """Name a topic's links in one direction: it has several, or shares its only partner, or simply continues."""
+    return F.when(F.count("*") > 1, several).when(F.max(sharers) > 1, shared).otherwise("continuation")
+
+
 def _listed(topic: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(topic)), " ")

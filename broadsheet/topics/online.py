@@ -47,7 +47,7 @@ def fit_online(
     """Fit one model in ``updates`` steps. Every article is used; those of a small corpus several times."""
     require_size("n_topics", n_topics)
     spark = articles.sparkSession
-    corpus = Corpus(articles.select("id", "body_text"), stop_words)
+    corpus = Corpus.of(articles, stop_words)
     vocabulary = corpus.fetch([WHOLE]).get(WHOLE)
     if vocabulary is None:
         return TopicModel.empty(n_topics, corpus.articles.count())

@@ -53,7 +53,7 @@ def word_rows(topics: DataFrame) -> DataFrame:
 
 def topics_by_section(articles: DataFrame, stop_words: Collection[str], n_topics: int, n_words: int) -> DataFrame:
     """The topics inside every section, each section fitted alone. A null section is one too."""
-    corpus = Corpus(articles.withColumn("group", F.to_json(F.array("section"))), stop_words)
+    corpus = Corpus.of(articles, stop_words, F.to_json(F.array("section")))
     topics = topics_of_waves(corpus.spark, fit_each_group(corpus, n_topics), n_words)
     return topics.withColumn("section", F.get(F.from_json("group", "array<string>"), 0))
 

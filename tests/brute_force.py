@@ -24,7 +24,8 @@ def table(data_dir: str, name: str) -> list[dict]:
 
 
 def articles(data_dir: str, period: Period | None = None) -> list[dict]:
-    rows = [{**row, "published_date": row["published_date"] and row["published_date"].date()} for row in table(data_dir, "articles")]
+    stored = table(data_dir, "articles")
+    rows = [{**row, "published_date": row["published_date"] and row["published_date"].date()} for row in stored]
     return within(rows, period) if period else rows
 
 

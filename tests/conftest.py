@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         }

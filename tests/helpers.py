@@ -60,7 +60,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     def sort_key(row: dict) -> str:
         return repr(sorted(row.values(), key=lambda value: isinstance(value, float)))
 
-    actual, expected = (sorted(side if isinstance(side, list) else records(side), key=sort_key) for side in (actual, expected))
+    sides = (side if isinstance(side, list) else records(side) for side in (actual, expected))
+    actual, expected = (sorted(side, key=sort_key) for side in sides)
     for got, wanted in zip(actual, expected, strict=False):
         close = {name: pytest.approx(value, rel=1e-9) for name, value in wanted.items() if isinstance(value, float)}
         assert list(got.items()) == list({**wanted, **close}.items())

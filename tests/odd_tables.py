@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -151,7 +152,7 @@ def _feed(chance: random.Random, articles: list[tuple]) -> list[tuple]:
     rows += [feed_row(f"d{n}", written, "t", "body", "Dates") for n, written in enumerate(WRITTEN_DATES)]
     rows += [feed_row(f"b{n}", "2018-05-02", "t", text, None) for n, text in enumerate(ODD_TEXTS)]
     rows += [feed_row(text, "2018-05-03", text, "body", text) for text in ODD_TEXTS]
-    rows += [feed_row(f"cap{n}", "2018-05-04", "t", " é" + "x" * n + " y ", "Long") for n in (32763, 32764, 32765, 40000)]
+    rows += [feed_row(f"cap{n}", "2018-05-04", "t", f" é{'x' * n} y ", "Long") for n in (32763, 32764, 32765, 40000)]
     rows += [feed_row("mover", f"{year}-03-01", "t", "body", "Dates") for year in (2016, 2017, 2019)]
     return [*rows, *rows[:5], feed_row("undated", "2018-06-01", "t", "body", "Dates")]
 
@@ -162,7 +163,8 @@ def _records() -> list[tuple]:
 
     header = ",".join(FEED_COLUMNS)
     texts = [header, "", " ", header, record(), record(), "," * 13, "1,short", record() + ",extra", record() + "\n"]
-    texts += [record(number=n) for n in ("+7", "-2147483648", "2147483648", "0" * 30 + "1", " 1", "1.0", "١", '"3"', "")]
+    numbers = ("+7", "-2147483648", "2147483648", "0" * 30 + "1", " 1", "1.0", "١", '"3"', "")
+    texts += [record(number=number) for number in numbers]
     texts += [record(hosted=value) for value in ("FALSE", "yes", "1", " true", '"tRuE"', '""', "falſe")]
     texts += [record(written=f'"{written}"') for written in WRITTEN_DATES[1:]]
     texts += [record(body='"' + text.replace('"', '""') + '"') for text in ODD_TEXTS[1:]]
@@ -185,7 +187,7 @@ def _loads(chance: random.Random, articles: list[tuple]) -> list[tuple]:
     ]
     contents += [
         (None, date(2018, 11, 1), *texts, "u", None)
-        for texts in (("a", "trade"), ("a", "trade"), ("A", "trade"), ("atrade", ""), ("atrade", None), (None, "atrade"))
+        for texts in (("a", "cup"), ("a", "cup"), ("A", "cup"), ("acup", ""), ("acup", None), (None, "acup"))
     ]
     batches = [chance.randrange(1, 6) if n > 11 else 1 for n in range(len(contents))]
     rows = [
@@ -205,8 +207,8 @@ def _topics() -> list[tuple]:
         (november, december, ["trade", "deal", "news"], [0.1, 0.2, 0.3]),
         (november, december, ["trade", "deal", "news"], [0.1, 0.2, 0.3]),
         (november, december, ["CUP", "cup", None, "Coach", "the"], [0.1, 0.2, 0.3, None, 0.00005]),
-        (november, december, ["film", "cast", "trade", "cup", "fresh"], [float("nan"), float("inf"), -0.00001, 0.0, 2.5]),
-        (november, december, ["ÉRVONA", "🙂", "ｚ", "it's", "back\\slash", "${spark.master}", "two words", ""], [1.0] * 7),
+        (november, december, ["film", "cast", "trade", "cup", "fresh"], [math.nan, math.inf, -0.00001, 0.0, 2.5]),
+        (november, december, ["ÉRVONA", "🙂", "ｚ", "it's", "back\\slash", "${spark.master}", "a b", ""], [1.0] * 7),
         (november, december, ["absent"], [0.5, 0.5]),
         (november, december, [], []),
         (date(2018, 11, 30), date(2018, 11, 30), ["wire", "report"], [1e-300, 1e-300]),

@@ -35,7 +35,7 @@ def test_each_stage_runs_from_the_output_of_the_one_before(spark, odd_dir, tmp_p
 
 @pytest.mark.parametrize(
     "arguments",
-    [[], ["crawl"], ["trend", "--collection", "x", "--start", "2018-5-1"], ["trend", "--collection", "x", "--topics", "0"]],
+    [[], ["crawl"], ["trend", "--collection=x", "--start=2018-5-1"], ["trend", "--collection=x", "--topics=0"]],
 )
 def test_bad_arguments_exit_with_an_error(arguments):
     with pytest.raises(SystemExit) as stopped:

@@ -14,14 +14,25 @@ from broadsheet.sources.topics import read_topics, write_topics
 from tests import brute_force
 from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, make_articles, records, sql, values
 
-BATCH = [("b", "2018-05-02", "new"), ("c", "2018-05-04", "second"), ("c", "2018-05-03", "first"), (None, None, "keyless")]
-MERGED = {"a": (date(2018, 3, 10), "old"), "b": (date(2018, 5, 2), "new"), "c": (date(2018, 5, 4), "second"), "u": (None, "old")}
+BATCH = [
+    ("b", "2018-05-02", "new"),
+    ("c", "2018-05-04", "second"),
+    ("c", "2018-05-03", "first"),
+    (None, None, "keyless"),
+]
+MERGED = {
+    "a": (date(2018, 3, 10), "old"),
+    "b": (date(2018, 5, 2), "new"),
+    "c": (date(2018, 5, 4), "second"),
+    "u": (None, "old"),
+}
 
 
 @pytest.fixture
 def news(spark, tmp_path) -> Collection:
     collection = Collection(spark, str(tmp_path / "news"))
-    collection.replace(make_articles(spark, [("a", "2018-03-10", "old"), ("b", "2018-04-10", "old"), ("u", None, "old")]))
+    rows = [("a", "2018-03-10", "old"), ("b", "2018-04-10", "old"), ("u", None, "old")]
+    collection.replace(make_articles(spark, rows))
     return collection
 
 
@@ -131,7 +142,8 @@ def test_saved_topics_are_distinct_and_keep_their_keys(spark, data_dir, tmp_path
 
     given = sorted(brute_force.table(data_dir, "tracked_topics"), key=lambda topic: -topic["topic_id"])
     saved = records(QUERIES["save_topics"](spark, data_dir))
-    assert {content(topic): topic["topic_id"] for topic in saved} == {content(topic): topic["topic_id"] for topic in given}
+    smallest_ids = {content(topic): topic["topic_id"] for topic in given}
+    assert {content(topic): topic["topic_id"] for topic in saved} == smallest_ids
     assert len({topic["topic_key"] for topic in saved}) == len(saved)
 
     topics = Tables(spark, data_dir).topics
@@ -139,3 +151,16 @@ def test_saved_topics_are_distinct_and_keep_their_keys(spark, data_dir, tmp_path
     write_topics(topics.union(topics).repartition(3), str(tmp_path))
     keys = [{"topic_id": topic["topic_id"], "topic_key": topic["topic_key"]} for topic in saved]
     assert_same_rows(read_topics(spark, str(tmp_path)).select("topic_id", "topic_key"), keys)
+
+
+def test_a_load_refuses_to_hide_a_plain_table(spark, tmp_path):
+    make_articles(spark, BATCH).write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(ValueError, match="holds other data"):
+        Collection(spark, tmp_path / "plain").upsert(make_articles(spark, BATCH))
+
+
+def test_only_folders_of_earlier_versions_are_listed_as_unused(spark, news):
+    april = news.store.folders("articles")["2018-04"]
+    news.upsert(make_articles(spark, BATCH))
+    assert news.store.unused_folders() == [april]
+    assert news.store.unused_folders(oldest_needed=1) == []

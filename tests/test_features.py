@@ -15,7 +15,12 @@ from broadsheet.operators.sketches import frequent_terms, size_months
 from broadsheet.operators.term_reports import by_month
 from broadsheet.operators.vocabulary import Vocabulary, term_statistics, tfidf
 from broadsheet.options import Period
-from broadsheet.plans.features import read_term_summaries, read_training_corpus, write_term_summaries, write_training_corpus
+from broadsheet.plans.features import (
+    read_term_summaries,
+    read_training_corpus,
+    write_term_summaries,
+    write_training_corpus,
+)
 from broadsheet.queries.shared_sql import FEED
 from broadsheet.sources.tables import Tables
 from tests import brute_force
@@ -27,7 +32,8 @@ def term_tally(rows: list[dict], stop: set[str]) -> Counter:
 
 
 def test_a_term_needs_two_articles_and_one_in_all_of_them_weighs_nothing(spark):
-    articles = make_articles(spark, [("a", None, "x y y z z"), ("b", None, "x y"), ("c", None, "x q"), ("d", None, None)])
+    bodies = {"a": "x y y z z", "b": "x y", "c": "x q", "d": None}
+    articles = make_articles(spark, [(id_, None, body) for id_, body in bodies.items()])
     weights = records(tfidf(articles, []).where("id = 'a'").orderBy("term_id"))
     assert [(row["term"], round(row["tfidf"], 6)) for row in weights] == [("x", 0.0), ("y", 0.575364)]
 
@@ -112,7 +118,8 @@ def test_length_quantiles_are_lengths_of_the_right_rank(spark, data_dir):
     assert len(estimates) == len(sections)
     for row in estimates:
         lengths = np.array([body["chars"] for body in sections[row["section"]]])
-        assert (row["n_rows"], row["max_chars"], row["n_over_cap"]) == (len(lengths), lengths.max(), sum(lengths > 32766))
+        assert (row["n_rows"], row["max_chars"]) == (len(lengths), lengths.max())
+        assert row["n_over_cap"] == sum(lengths > 32766)
         for name, level in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             assert row[name] in lengths
             assert (lengths < row[name]).mean() - 0.005 <= level <= (lengths <= row[name]).mean() + 0.005
@@ -140,7 +147,8 @@ def test_cutting_buckets_into_tiles_loses_no_neighbour(spark, data_dir):
 
 def test_sections_of_unseen_articles_are_predicted_well(spark, site_dir):
     articles = brute_force.articles(site_dir)
-    known, [(commonest, _)] = {row["id"] for row in articles}, Counter(row["section"] for row in articles).most_common(1)
+    known = {row["id"] for row in articles}
+    [(commonest, _)] = Counter(row["section"] for row in articles).most_common(1)
     unseen = {row["row_id"] for row in brute_force.table(site_dir, "article_loads") if row["id"] not in known}
     predictions = records(QUERIES["predict_sections"](spark, site_dir))
     judged = [row for row in predictions if row["row_id"] in unseen and row["given_section"]]
@@ -149,7 +157,8 @@ def test_sections_of_unseen_articles_are_predicted_well(spark, site_dir):
 
 
 def test_a_prediction_depends_on_the_terms_alone(spark, odd_dir):
-    loads, stop = {row["row_id"]: row for row in brute_force.table(odd_dir, "article_loads")}, brute_force.stop_words(odd_dir)
+    loads = {row["row_id"]: row for row in brute_force.table(odd_dir, "article_loads")}
+    stop = brute_force.stop_words(odd_dir)
     learnt = {row["section"] for row in brute_force.articles(odd_dir) if row["section"] and term_tally([row], stop)}
     predictions, by_terms = records(QUERIES["predict_sections"](spark, odd_dir)), {}
     assert sorted(row["row_id"] for row in predictions) == sorted(loads)

@@ -40,7 +40,9 @@ def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), sql(odd_dir, STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", ["extract_articles", "overwrite_collection", "topic_timeline", "stream_section_counts"])
+@pytest.mark.parametrize(
+    "name", ["extract_articles", "overwrite_collection", "topic_timeline", "stream_section_counts"]
+)
 def test_result_is_the_same_in_another_time_zone(spark, odd_dir, name):
     with tuned(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert_same_rows(QUERIES[name](spark, odd_dir), sql(odd_dir, STATEMENTS[name]))

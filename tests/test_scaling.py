@@ -30,7 +30,8 @@ def test_a_salted_lookup_is_exact_and_splits_the_hot_key(spark, facts, how):
     with tuned(spark, UNCOALESCED):
         joined = joins.lookup(facts, table, ["key"], how)
         assert_same_rows(joined, facts.join(table, "key", how))
-        tasks = Counter(row["task"] for row in records(joined.withColumn("task", F.spark_partition_id())) if row["key"] == 0)
+        placed = records(joined.withColumn("task", F.spark_partition_id()))
+    tasks = Counter(row["task"] for row in placed if row["key"] == 0)
     assert max(tasks.values()) <= tasks.total() / 3
 
 

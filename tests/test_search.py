@@ -35,7 +35,8 @@ def articles(spark):
 
 def test_scores_use_the_statistics_of_articles_outside_the_dates_too(spark, articles):
     hits = related_articles(articles, make_topics(spark, ["trade union", "trade", "absent"]))
-    assert [(hit["topic_id"], hit["id"], round(hit["score"], 6)) for hit in records(hits.orderBy("topic_id", "hit_rank"))] == [
+    ranked = records(hits.orderBy("topic_id", "hit_rank"))
+    assert [(hit["topic_id"], hit["id"], round(hit["score"], 6)) for hit in ranked] == [
         (1, "a", 0.537009),
         (1, "c", 0.321789),
         (1, "b", 0.192499),
@@ -70,8 +71,10 @@ def test_nearly_best_hits_have_true_scores_close_to_the_best(spark, data_dir):
 def test_without_slack_the_pruned_search_is_exact(spark):
     chance = random.Random(1)
     words = [f"w{n}" for n in range(60)]
-    bodies = [" ".join(chance.choices(words, [1 / (n + 1) for n in range(60)], k=chance.randrange(1, 15))) for _ in range(300)]
+    frequencies = [1 / rank for rank in range(1, 61)]
+    bodies = [" ".join(chance.choices(words, frequencies, k=chance.randrange(1, 15))) for _ in range(300)]
     articles = make_articles(spark, [(f"a{n}", "2018-05-01", body) for n, body in enumerate(bodies)])
     topics = [" ".join(chance.sample(words[:10], chance.randrange(5)) + chance.sample(words, 2)) for _ in range(40)]
     searches, index = Searches.of_topics(make_topics(spark, topics)), index_articles(articles)
-    assert_same_rows(nearly_best_hits(index, searches, 5, slack=1.0), best_hits(scores(index, searches), ["topic_id"], 5))
+    exact = best_hits(scores(index, searches), ["topic_id"], 5)
+    assert_same_rows(nearly_best_hits(index, searches, 5, slack=1.0), exact)

@@ -30,7 +30,9 @@ def write_feed(path: Path, rows: list[tuple]) -> None:
         csv.writer(text, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([FEED_COLUMNS, *rows])
 
 
-def deliver(inbox: Path, output: Path, start: Callable[[], StreamingQuery], table="article_loads", write=write_loads) -> None:
+def deliver(
+    inbox: Path, output: Path, start: Callable[[], StreamingQuery], table="article_loads", write=write_loads
+) -> None:
     """Deliver overlapping parts of a table. Between them the stream stops just before it notes a batch as done."""
     rows = ROWS[table]
     write(inbox / "first", rows[: len(rows) // 2])

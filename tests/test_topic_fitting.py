@@ -65,13 +65,13 @@ def test_many_tasks_merged_sums_and_lost_caches_give_the_dense_result(spark, sit
     np.testing.assert_allclose(model.totals, dense_em(matrix.tfidf, 5), rtol=1e-8)
 
 
-@pytest.mark.parametrize("wave_cells", [em.WAVE_CELLS, 400])
+@pytest.mark.parametrize("wave_cells", [em.WAVE_CELLS, 150])
 def test_groups_fitted_together_equal_groups_fitted_alone(spark, odd_dir, monkeypatch, wave_cells):
     monkeypatch.setattr(tasks, "MIN_TASK_CELLS", 500)
     monkeypatch.setattr(em, "WAVE_CELLS", wave_cells)
     tables = Tables(spark, odd_dir)
     waves = list(fit_each_group(monthly_corpus(tables.texts, tables.stop_words), n_topics=3))
-    assert (len(waves) > 1) == (wave_cells == 400)
+    assert (len(waves) > 1) == (wave_cells == 150)
     models = {fit.group: model for wave in waves for fit, model in wave.items()}
     for month, rows in grouped(brute_force.dated_articles(odd_dir), "month_start").items():
         matrix = brute_force.Matrix(rows, tables.stop_words)
@@ -92,7 +92,7 @@ def test_topics_explain_the_articles_as_well_as_mllib_s(spark, site_dir, tmp_pat
 
 
 def test_a_single_topic_is_the_share_of_summed_tfidf_with_ties_by_word(spark):
-    articles = make_articles(spark, [(str(n), None, body) for n, body in enumerate(["all b a c c", "all b a c c", "all"])])
+    articles = make_articles(spark, [("1", None, "all b a c c"), ("2", None, "all b a c c"), ("3", None, "all")])
     [topic] = fit_topics(articles, [], n_topics=1).topics(7)
     assert (topic.words, topic.weights) == (["c", "a", "b"], [0.5, 0.25, 0.25])
 

@@ -50,8 +50,12 @@ def assert_trends(rows: list[dict], articles: list[dict], stop: set[str], period
         words = keywords.split(" ")
         assert len(words) == len(weights.split(" ")) == min(sizes.n_words, np.count_nonzero(matrix.idf))
         assert set(words) <= set(matrix.terms) and n_fitted == len(matrix.rows)
-        best = [{**hit, "hit_rank": rank} for rank, hit in enumerate(ranker.best(words, period, sizes.n_articles), start=1)]
-        assert_same_rows(*([{name: hit[name] for name in ("hit_rank", *HIT_COLUMNS)} for hit in side] for side in (hits, best)))
+        best = enumerate(ranker.best(words, period, sizes.n_articles), start=1)
+        assert_same_rows([shown(hit["hit_rank"], hit) for hit in hits], [shown(rank, hit) for rank, hit in best])
+
+
+def shown(rank: int, hit: dict) -> dict:
+    return {"hit_rank": rank, **{name: hit[name] for name in HIT_COLUMNS}}
 
 
 def distributions(rows: list[dict], matrix: Matrix) -> np.ndarray:
@@ -137,7 +141,8 @@ def test_articles_with_the_same_leading_topic_are_alike(spark, data_dir):
 def test_loaded_articles_get_the_topic_whose_keywords_they_hold(spark, data_dir):
     matrix = matrix_of(data_dir)
     known = {term for term in matrix.terms if matrix.idf[matrix.column[term]] > 0}
-    bodies = {row["row_id"]: tuple(brute_force.tokens(row["body_text"])) for row in brute_force.table(data_dir, "article_loads")}
+    loads = brute_force.table(data_dir, "article_loads")
+    bodies = {row["row_id"]: tuple(brute_force.tokens(row["body_text"])) for row in loads}
     rows = records(QUERIES["infer_loaded_topics"](spark, data_dir))
     assert sorted(row["row_id"] for row in rows) == sorted(bodies)
     keywords = {row["topic"]: set(row["keywords"].split(" ")) for row in rows if row["topic"]}
@@ -154,7 +159,9 @@ def test_loaded_articles_get_the_topic_whose_keywords_they_hold(spark, data_dir)
     assert mean(held[True]) > mean(held[False])
 
 
-@pytest.mark.parametrize(("name", "key", "min_separation"), [("monthly_topics", "month_start", 1.5), ("section_topics", "section", 1)])
+@pytest.mark.parametrize(
+    ("name", "key", "min_separation"), [("monthly_topics", "month_start", 1.5), ("section_topics", "section", 1)]
+)
 def test_every_group_gets_its_own_topics(spark, data_dir, name, key, min_separation):
     fitted = grouped(records(QUERIES[name](spark, data_dir)), key)
     for group, articles in grouped(brute_force.dated_articles(data_dir), key).items():
@@ -198,7 +205,8 @@ def test_the_most_coherent_number_of_topics_is_chosen(spark, data_dir):
 
 def test_stability_is_the_best_overlap_with_each_other_run(spark, data_dir):
     rows = records(QUERIES["topic_stability"](spark, data_dir))
-    runs = {number: [set(row["keywords"].split(" ")) for row in topics] for number, topics in grouped(rows, "run_no").items()}
+    by_run = grouped(rows, "run_no")
+    runs = {number: [set(row["keywords"].split(" ")) for row in topics] for number, topics in by_run.items()}
     assert Counter(row["run_no"] for row in rows) == {1: 5, 2: 5, 3: 5}
     for row in rows:
         own = set(row["keywords"].split(" "))
@@ -210,15 +218,21 @@ def test_stability_is_the_best_overlap_with_each_other_run(spark, data_dir):
 def test_drift_flags_the_months_whose_words_mix_differently(spark):
     apart, mixed = ["a b c", "x y z"], ["a x b", "y c z"]
     months = {"05": apart, "06": apart, "07": apart, "08": mixed, "09": ["unheard of"]}
-    rows = [(f"{month}-{n}", f"2018-{month}-01", bodies[n % len(bodies)]) for month, bodies in months.items() for n in range(20)]
+    rows = [
+        (f"{month}-{n}", f"2018-{month}-01", bodies[n % len(bodies)])
+        for month, bodies in months.items()
+        for n in range(20)
+    ]
     articles = make_articles(spark, [(id_, day, f"{body} " * 30) for id_, day, body in rows])
     report = records(drift(articles, [], Period.month(2018, 5), n_topics=2).orderBy("month_start"))
-    assert [(row["needs_refit"], row["unknown_share"]) for row in report] == [(False, 0), (False, 0), (True, 0), (True, 1)]
+    assert [row["needs_refit"] for row in report] == [False, False, True, True]
+    assert [row["unknown_share"] for row in report] == [0, 0, 0, 1]
     assert report[0]["perplexity"] == pytest.approx(3, rel=0.01)
 
 
 def test_drift_covers_every_later_month(spark, site_dir):
-    later = Counter(row["month_start"] for row in matrix_of(site_dir).rows if row["month_start"] >= WALKTHROUGH_PERIOD.end)
+    months = [row["month_start"] for row in matrix_of(site_dir).rows]
+    later = Counter(month for month in months if month >= WALKTHROUGH_PERIOD.end)
     report = records(QUERIES["topic_model_drift"](spark, site_dir))
     assert {row["month_start"]: row["n_articles"] for row in report} == later
     assert all(1 < row["perplexity"] < len(matrix_of(site_dir, WALKTHROUGH_PERIOD).terms) for row in report)

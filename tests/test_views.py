@@ -12,7 +12,7 @@ from tests.helpers import assert_same_rows, make_articles, make_topics, values
 @pytest.fixture
 def news(spark, tmp_path) -> Collection:
     collection = Collection(spark, str(tmp_path / "news"))
-    rows = [("a", "2018-05-01", "trade trade"), ("b", "2018-05-02", "trade and more"), ("c", "2018-06-01", "trade x y z")]
+    rows = [("a", "2018-05-01", "trade trade"), ("b", "2018-05-02", "trade more"), ("c", "2018-06-01", "trade x y z")]
     collection.replace(make_articles(spark, rows))
     return collection
 
@@ -22,7 +22,8 @@ def test_views_refreshed_load_by_load_equal_a_rebuild(spark, odd_dir, tmp_path):
     collection = tables.articles_as_collection()
     for batches in ("false", "batch_id = 4", "batch_id <= 2", "true"):
         collection.upsert(tables.loads.where(batches))
-        index, counts = StoredIndex(spark, tmp_path / "index"), TermCounts(spark, tmp_path / "counts", tables.stop_words)
+        index = StoredIndex(spark, tmp_path / "index")
+        counts = TermCounts(spark, tmp_path / "counts", tables.stop_words)
         index.refresh(collection)
         counts.refresh(collection)
 
@@ -56,7 +57,8 @@ def test_a_rebuild_replaces_the_earlier_index(spark, news, tmp_path):
     index.refresh(news)
     index.rebuild(make_articles(spark, [("z", None, "only only")]))
     opened = StoredIndex(spark, tmp_path / "index").open()
-    assert (values(opened.postings), values(opened.term_stats), opened.n_docs, opened.avgdl) == (["only"], ["only"], 1, 2)
+    assert values(opened.postings) == values(opened.term_stats) == ["only"]
+    assert (opened.n_docs, opened.avgdl) == (1, 2)
 
 
 def test_another_stop_list_rebuilds_the_counts(spark, news, tmp_path):
@@ -73,3 +75,10 @@ def test_the_next_best_article_takes_a_dropped_one_s_place(spark, news, tmp_path
     news.upsert(make_articles(spark, [("a", "2018-05-01", "withdrawn")]))
     related.refresh(news)
     assert values(related.lists().orderBy("hit_rank").select("id")) == ["b", "c"]
+
+
+def test_a_stale_index_is_refused(spark, news, tmp_path):
+    StoredIndex(spark, tmp_path / "index").refresh(news)
+    news.upsert(make_articles(spark, [("d", "2018-05-03", "later")]))
+    with pytest.raises(ValueError, match="refresh it first"):
+        StoredIndex.current_for(spark, tmp_path / "index", news.store.path)
