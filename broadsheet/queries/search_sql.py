@@ -157,24 +157,27 @@ FROM sections WINDOW topic AS (PARTITION BY topic_id) QUALIFY n_matching > 0"""
 
 TOPIC_COHERENCE = f"""
 WITH {_INDEXED}, {TOPIC_WORDS},
-sizes AS (
-    SELECT topic_id, count(body_text) AS n
-    FROM tracked_topics LEFT JOIN stored ON published_date >= start_date AND published_date < end_date GROUP BY ALL),
-holders AS (
-    SELECT topic_id, topic_words.term, coalesce(list(id) FILTER (id IS NOT NULL), []) AS ids
-    FROM topic_words
-    LEFT JOIN postings
-        ON postings.term = topic_words.term AND published_date >= start_date AND published_date < end_date
-    GROUP BY ALL),
+in_period AS MATERIALIZED (
+    SELECT topic_id, id FROM tracked_topics JOIN stored ON published_date >= start_date AND published_date < end_date
+    WHERE body_text IS NOT NULL),
+held AS MATERIALIZED (
+    SELECT topic_id, term, id, count(*) OVER (PARTITION BY topic_id, term) AS holders
+    FROM topic_words JOIN postings USING (term) WHERE published_date >= start_date AND published_date < end_date),
+seen AS MATERIALIZED (
+    SELECT topic_id, x.term AS x_term, y.term AS y_term, x.holders AS a, y.holders AS b, count(*) AS c
+    FROM held x JOIN held y USING (topic_id, id) GROUP BY ALL),
 pairs AS (
-    SELECT topic_id, len(x.ids) AS a, len(y.ids) AS b, len(list_intersect(x.ids, y.ids)) AS c
-    FROM holders x JOIN holders y USING (topic_id) WHERE x.term < y.term)
-SELECT topic_id, n AS n_articles,
-       (SELECT count(*) FROM holders WHERE holders.topic_id = sizes.topic_id)::INT AS n_words,
-       count(*) FILTER (c > 0)::INT AS n_pairs_seen,
-       avg(CASE WHEN c = 0 THEN -1 WHEN c = n THEN 1 ELSE ln((c * n) / (a * b)) / ln(n / c) END)
-           FILTER (n > 0) AS coherence
-FROM sizes LEFT JOIN pairs USING (topic_id) GROUP BY topic_id, n"""
+    SELECT topic_id, x.term AS x_term, y.term AS y_term
+    FROM topic_words x JOIN topic_words y USING (topic_id) WHERE x.term < y.term),
+sizes AS (
+    SELECT topic_id, (SELECT count(*) FROM in_period WHERE topic_id = topic.topic_id) AS n,
+           (SELECT count(*) FROM topic_words WHERE topic_id = topic.topic_id)::INT AS n_words
+    FROM tracked_topics topic)
+SELECT topic_id, n AS n_articles, n_words, count(c)::INT AS n_pairs_seen,
+       avg(CASE WHEN c IS NULL THEN -1 WHEN c = n THEN 1 ELSE ln((c * n) / (a * b)) / ln(n / c) END)
+           FILTER (n > 0 AND n_words > 1) AS coherence
+FROM sizes LEFT JOIN pairs USING (topic_id) LEFT JOIN seen USING (topic_id, x_term, y_term)
+GROUP BY topic_id, n, n_words"""
 
 TOPIC_OVERLAP = f"""
 WITH {_MATCHES},

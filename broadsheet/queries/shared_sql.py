@@ -76,7 +76,8 @@ weights AS (SELECT counts.*, term_id, tf * idf AS tfidf FROM counts JOIN vocabul
 
 def postings(source: str, key: str = "id") -> str:
     return f"""SELECT term, {key}, published_date, count(*)::INT AS tf, dl
-               FROM (SELECT {key}, published_date, len({tokens()})::INT AS dl, unnest({tokens()}) AS term FROM {source})
+               FROM (SELECT {key}, published_date, len(words)::INT AS dl, unnest(words) AS term
+                     FROM (SELECT {key}, published_date, {tokens()} AS words FROM {source}))
                GROUP BY ALL"""
 
 
