@@ -16,9 +16,9 @@ from broadsheet.plans.run import run
 from broadsheet.plans.trends import FIT_METHODS
 from broadsheet.plans.views import StoredIndex
 from broadsheet.runtime import build_session, local_frame
+from broadsheet.schemas import DISPLAY_COLUMNS, SEARCH_REQUEST_SCHEMA
 from broadsheet.sources.collection import Collection, read_collection
 from broadsheet.sources.feed import read_feed
-from broadsheet.sources.schemas import DISPLAY_COLUMNS, SEARCH_REQUEST_SCHEMA
 from broadsheet.sources.stop_words import english_stop_words
 from broadsheet.topics.em import DEFAULT_SEED
 

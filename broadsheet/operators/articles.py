@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.cleaning import MAX_BODY_CHARS, clean_body, clean_title, cut_body, survives_cleaning
-from broadsheet.functions.dates import stored_day
+from broadsheet.functions.dates import month_start, stored_day
 from broadsheet.options import Period
-from broadsheet.sources.schemas import ARTICLE_COLUMNS, require_columns
+from broadsheet.schemas import ARTICLE_COLUMNS, require_columns
 
 
 def project_feed(feed: DataFrame, max_body_chars: int = MAX_BODY_CHARS) -> DataFrame:
@@ -40,6 +40,11 @@ def dated(articles: DataFrame) -> DataFrame:
     return articles.where(F.col("published_date").isNotNull())
 
 
+def by_month(articles: DataFrame) -> DataFrame:
+    """The dated articles with the first day of their month as ``month_start``."""
+    return dated(articles).withColumn("month_start", month_start())
+
+
 def with_body(articles: DataFrame) -> DataFrame:
     """The articles that count as documents: those with a body, even an empty one."""
     return articles.where(F.col("body_text").isNotNull())

@@ -10,8 +10,8 @@ from broadsheet.functions.keys import digest
 from broadsheet.operators.articles import dated, feed_articles
 from broadsheet.operators.joins import lookup
 from broadsheet.options import Period
+from broadsheet.schemas import CONTENT_COLUMNS, FEED_COLUMNS
 from broadsheet.sources.feed import TYPED_COLUMNS, is_well_formed, record_fields
-from broadsheet.sources.schemas import CONTENT_COLUMNS, FEED_COLUMNS
 
 
 def judge_records(records: DataFrame) -> DataFrame:

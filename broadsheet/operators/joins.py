@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from broadsheet.functions.dates import month_start
 from broadsheet.runtime import materialize
 
 BROADCAST_BYTES = 64 << 20
@@ -81,7 +80,11 @@ def join_day_ranges(facts: DataFrame, ranges: DataFrame, keys: Sequence[str] = (
 
     Every range is listed under each of its months, which turns the range condition into an equi-join.
     """
-    months = F.sequence(month_start("first_day"), month_start("last_day"), F.expr("INTERVAL 1 MONTH"))
+    months = F.sequence(_month_number("first_day"), _month_number("last_day"))
     by_month = ranges.where(F.col("first_day") <= F.col("last_day")).withColumn("_month", F.explode(months))
-    paired = lookup(facts.withColumn("_month", month_start()), by_month, [*keys, "_month"])
+    paired = lookup(facts.withColumn("_month", _month_number("published_date")), by_month, [*keys, "_month"])
     return paired.where(F.col("published_date").between(F.col("first_day"), F.col("last_day"))).drop("_month")
+
+
+def _month_number(day: str) -> Column:
+    return F.year(day) * 12 + F.month(day)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.dates import month_start
 from broadsheet.functions.keys import digest, generated_key
 from broadsheet.operators.ranking import top_per_group
-from broadsheet.sources.schemas import CONTENT_COLUMNS
+from broadsheet.schemas import CONTENT_COLUMNS
 
 # The later batch wins, then the later publication day, then the later delivery. Null is lowest.
 _DELIVERY_ORDER = ("batch_id", "published_date", "row_id")

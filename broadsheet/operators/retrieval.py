@@ -15,7 +15,7 @@ from broadsheet.operators.ranking import top_per_group
 from broadsheet.operators.searches import Searches
 from broadsheet.options import DEFAULT_SIZES, require_size
 from broadsheet.runtime import materialize
-from broadsheet.sources.schemas import DISPLAY_COLUMNS
+from broadsheet.schemas import DISPLAY_COLUMNS
 
 # Lists of hits that cannot be longer than this are broadcast to fetch their articles.
 MAX_BROADCAST_HITS = 200_000

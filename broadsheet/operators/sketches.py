@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.cleaning import MAX_BODY_CHARS, clean_body, survives_cleaning
 from broadsheet.functions.tokens import terms
-from broadsheet.operators.term_reports import by_month
+from broadsheet.operators.articles import by_month
 from broadsheet.options import Period
 
 # 2**14 HyperLogLog buckets give a standard error of about 0.8%.

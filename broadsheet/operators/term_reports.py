@@ -7,10 +7,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.functions.dates import month_start
 from broadsheet.functions.scores import cross_ratio, rounded
 from broadsheet.functions.tokens import adjacent_pairs, pieces, sql_is_among, terms, tokens, without_stop_words
-from broadsheet.operators.articles import dated, with_body
+from broadsheet.operators.articles import by_month, dated, with_body
 from broadsheet.operators.joins import lookup
 from broadsheet.operators.ranking import top_per_group
 from broadsheet.operators.vocabulary import (
@@ -24,11 +23,6 @@ from broadsheet.operators.vocabulary import (
 from broadsheet.runtime import materialize
 
 
-def by_month(articles: DataFrame) -> DataFrame:
-    """The dated articles with the first day of their month as ``month_start``."""
-    return dated(articles).withColumn("month_start", month_start())
-
-
 def word_lists(articles: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Add each body's ``words``, and its ``filtered_words`` without the stop words."""
     tokenised = articles.withColumn("words", tokens())

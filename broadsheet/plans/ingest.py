@@ -11,15 +11,15 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.files import Folder
 from broadsheet.functions.dates import month_start
 from broadsheet.operators.articles import dated, feed_articles
 from broadsheet.operators.audits import judge_records
 from broadsheet.options import EXTRACT_PERIOD, Period
+from broadsheet.schemas import ARTICLE_COLUMNS
 from broadsheet.sources.article_csv import read_article_csv, write_article_csv
 from broadsheet.sources.collection import Collection, read_collection
 from broadsheet.sources.feed import read_feed, read_feed_by_line
-from broadsheet.sources.files import Folder
-from broadsheet.sources.schemas import ARTICLE_COLUMNS
 from broadsheet.sources.store import Store
 
 logger = logging.getLogger(__name__)

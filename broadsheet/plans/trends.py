@@ -19,14 +19,13 @@ from broadsheet.operators.retrieval import related_articles
 from broadsheet.options import DEFAULT_SIZES, TREND_PERIOD, Period, TrendSizes
 from broadsheet.plans.views import StoredIndex
 from broadsheet.runtime import materialize, spread
+from broadsheet.schemas import DISPLAY_COLUMNS
 from broadsheet.sources.collection import read_collection
-from broadsheet.sources.schemas import DISPLAY_COLUMNS
 from broadsheet.sources.stop_words import english_stop_words
 from broadsheet.sources.store import Store
 from broadsheet.sources.topics import write_topics
-from broadsheet.topics.corpus import Corpus
+from broadsheet.topics.corpus import Corpus, monthly_corpus
 from broadsheet.topics.em import DEFAULT_SEED, MAX_MODEL_CELLS, Fit, fit_in_waves, fit_topics
-from broadsheet.topics.evolution import monthly_corpus
 from broadsheet.topics.online import fit_online
 from broadsheet.topics.reports import fit_each_group, topic_table, topics_of_waves
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.scores import idf
 from broadsheet.functions.tokens import sql_is_among, terms
+from broadsheet.operators.articles import by_month
 from broadsheet.operators.index import SearchIndex, counted_bodies, index_articles, postings_of
 from broadsheet.operators.joins import lookup
 from broadsheet.operators.retrieval import best_hits, scores
 from broadsheet.operators.searches import Searches
-from broadsheet.operators.term_reports import by_month
 from broadsheet.operators.vocabulary import MIN_DOC_FREQ, term_statistics, with_article_totals
 from broadsheet.options import DEFAULT_SIZES, Period
 from broadsheet.runtime import tuned

@@ -69,6 +69,13 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.keyword_hits(tables.texts, tables.read("search_requests"))
 
 
+def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to the free-text search requests from a stored index, which reads no article's body."""
+    tables, index = Tables(spark, data_dir), StoredIndex(spark, scratch_folder(spark, "index"))
+    index.rebuild(tables.articles)
+    return retrieval.keyword_hits(tables.articles, tables.read("search_requests"), index.open)
+
+
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that hold each search request as an exact phrase, with the phrase in context."""
     tables = Tables(spark, data_dir)

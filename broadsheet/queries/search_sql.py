@@ -70,6 +70,8 @@ SELECT search_id, n_hits, hit_rank, id, score, title, published_date, url, secti
 FROM ({top("FROM matches", "search_id", "round(score, 6) DESC, id", "hit_rank", "coalesce(max_rows, 5)")})
 JOIN stored USING (id)"""
 
+SEARCH_STORED_INDEX = KEYWORD_SEARCH
+
 PHRASE_SEARCH = f"""
 WITH {STORED},
 bodies AS (SELECT id, published_date, {tokens()} AS words FROM stored),

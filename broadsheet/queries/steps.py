@@ -19,10 +19,10 @@ from broadsheet.operators.vocabulary import Vocabulary, number_documents, tfidf
 from broadsheet.options import DEFAULT_SIZES, EXTRACT_PERIOD, TREND_PERIOD
 from broadsheet.plans.trends import discover_topics
 from broadsheet.runtime import scratch_folder
+from broadsheet.schemas import ARTICLE_COLUMNS, DISPLAY_COLUMNS
 from broadsheet.sources.article_csv import newest_first
 from broadsheet.sources.collection import read_collection
 from broadsheet.sources.feed import read_feed
-from broadsheet.sources.schemas import ARTICLE_COLUMNS, DISPLAY_COLUMNS
 from broadsheet.sources.tables import Tables
 from broadsheet.sources.topics import read_topics
 

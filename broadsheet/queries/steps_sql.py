@@ -13,7 +13,7 @@ from broadsheet.queries.shared_sql import (
     tokens,
     written_day,
 )
-from broadsheet.sources.schemas import FEED_COLUMNS
+from broadsheet.schemas import FEED_COLUMNS
 
 _TYPED = {
     "row_no": "try_cast(row_no AS INT)",

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.plans.views import RelatedLists, TermCounts
 from broadsheet.runtime import scratch_folder
+from broadsheet.schemas import ARTICLE_SCHEMA
 from broadsheet.sources.collection import Collection
 from broadsheet.sources.feed import stream_feed
-from broadsheet.sources.schemas import ARTICLE_SCHEMA
 from broadsheet.sources.tables import Tables
 from broadsheet.streaming.articles import ALERT_SCHEMA, alert_on_topics, extract_stream, follow_loads
 from broadsheet.streaming.counts import DeliveryCounts, TrendingTerms

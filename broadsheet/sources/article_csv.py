@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.dates import written_day
 from broadsheet.operators.ranking import number_in_read_order
+from broadsheet.schemas import ARTICLE_COLUMNS, DELIVERY_COLUMNS, require_columns
 from broadsheet.sources.feed import CSV_DIALECT, NON_CHARACTER
-from broadsheet.sources.schemas import ARTICLE_COLUMNS, DELIVERY_COLUMNS, require_columns
 
 
 def newest_first() -> list[Column]:

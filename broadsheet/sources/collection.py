@@ -9,14 +9,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from broadsheet.files import Folder
 from broadsheet.functions.keys import digest
 from broadsheet.operators.articles import dated, decode_articles
 from broadsheet.operators.joins import broadcast_if_small, row_bytes, within_broadcast_limit
 from broadsheet.operators.loads import delivery_order, latest_versions
 from broadsheet.options import Period
 from broadsheet.runtime import materialize
-from broadsheet.sources.files import Folder
-from broadsheet.sources.schemas import ARTICLE_COLUMNS, ARTICLE_SCHEMA, CONTENT_COLUMNS, DELIVERY_COLUMNS
+from broadsheet.schemas import ARTICLE_COLUMNS, ARTICLE_SCHEMA, CONTENT_COLUMNS, DELIVERY_COLUMNS
 from broadsheet.sources.store import UNDATED, Store, month_label
 
 _STORED_SCHEMA = f"{ARTICLE_SCHEMA}, batch_id bigint, row_id bigint, digest string"

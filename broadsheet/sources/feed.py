@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.cleaning import empty_as_null
 from broadsheet.functions.dates import written_day
-from broadsheet.sources.schemas import FEED_COLUMNS, FEED_TEXT_SCHEMA, require_columns
+from broadsheet.schemas import FEED_COLUMNS, FEED_TEXT_SCHEMA, require_columns
 
 CSV_DIALECT = {
     "header": "true",

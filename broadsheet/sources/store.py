@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from broadsheet.files import Folder
 from broadsheet.runtime import local_frame, tuned
-from broadsheet.sources.files import Folder
 
 UNDATED = "undated"
 

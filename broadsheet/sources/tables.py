@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from broadsheet.operators.articles import dated, decode_articles
 from broadsheet.operators.loads import distinct_deliveries
 from broadsheet.runtime import scratch_folder, spread
+from broadsheet.schemas import LOAD_SCHEMA, SEARCH_REQUEST_SCHEMA, TOPIC_SCHEMA
 from broadsheet.sources.collection import Collection
 from broadsheet.sources.feed import typed_feed, write_feed
-from broadsheet.sources.schemas import LOAD_SCHEMA, SEARCH_REQUEST_SCHEMA, TOPIC_SCHEMA
 from broadsheet.sources.stop_words import read_stop_lists
 
 _DECLARED_SCHEMAS = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.keys import generated_key
-from broadsheet.sources.schemas import TOPIC_CONTENT_COLUMNS, require_columns
+from broadsheet.schemas import TOPIC_CONTENT_COLUMNS, require_columns
 from broadsheet.sources.store import Store
 
 

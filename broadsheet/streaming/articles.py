@@ -12,8 +12,8 @@ from broadsheet.functions.keys import digest
 from broadsheet.operators.articles import dated, feed_articles
 from broadsheet.operators.searches import Searches
 from broadsheet.plans.views import CollectionView
+from broadsheet.schemas import ARTICLE_COLUMNS
 from broadsheet.sources.collection import Collection
-from broadsheet.sources.schemas import ARTICLE_COLUMNS
 from broadsheet.streaming.runner import append_to, for_each_batch
 
 ALERT_SCHEMA = "topic_id bigint, row_id bigint, id string, published_date date, matched_words string"

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.scores import rounded
 from broadsheet.functions.tokens import terms
-from broadsheet.operators.articles import with_body
-from broadsheet.operators.term_reports import by_month
+from broadsheet.operators.articles import by_month, with_body
 from broadsheet.operators.topic_reports import coherence
 from broadsheet.options import DEFAULT_SIZES, Period, day_literal
 from broadsheet.topics.corpus import Corpus

@@ -7,22 +7,15 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.functions.dates import month_start
-from broadsheet.operators.articles import dated
 from broadsheet.options import DEFAULT_SIZES
 from broadsheet.runtime import materialize
-from broadsheet.topics.corpus import Corpus
+from broadsheet.topics.corpus import monthly_corpus
 from broadsheet.topics.reports import fit_each_group, topics_of_waves
 
 # Topics are compared by this many of their heaviest words; the long tail is alike in all of them.
 PROFILE_WORDS = 100
 
 
-def monthly_corpus(articles: DataFrame, stop_words: Collection[str]) -> Corpus:
-    """The dated articles grouped by month. A group is named by its first day."""
-    return Corpus.of(dated(articles), stop_words, month_start().cast("string"))
-
-
 def topic_evolution(
     articles: DataFrame,
     stop_words: Collection[str],

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from broadsheet.kernels import lda
 from broadsheet.options import Period
 from broadsheet.runtime import local_frame
-from broadsheet.sources.schemas import TOPIC_SCHEMA
+from broadsheet.schemas import TOPIC_SCHEMA
 from broadsheet.sources.store import Store
 
 # The Dirichlet prior on a topic's terms, 1.1, less the 1 that MAP estimation takes off.

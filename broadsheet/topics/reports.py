@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.tokens import only_words, tokens
-from broadsheet.operators.articles import with_body
-from broadsheet.operators.term_reports import by_month
+from broadsheet.operators.articles import by_month, with_body
 from broadsheet.options import DEFAULT_SIZES
 from broadsheet.runtime import local_frame, materialize
 from broadsheet.topics.corpus import Corpus

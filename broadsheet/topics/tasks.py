@@ -18,7 +18,7 @@ COLLECT_BYTES = 256 << 20
 FAN_IN = 16
 
 # Blocks are large rows. Spark copies them to Python several times faster in small Arrow batches.
-BLOCK_TRANSFER = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+BLOCK_TRANSFER = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 
 def task_count(spark: SparkSession, n_cells: int) -> int:

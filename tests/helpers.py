@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.runtime import local_frame
-from broadsheet.sources.schemas import ARTICLE_SCHEMA, TOPIC_SCHEMA
+from broadsheet.schemas import ARTICLE_SCHEMA, TOPIC_SCHEMA
 from tests.odd_tables import SCHEMAS
 
 _AREAS = ("ingest", "terms", "search", "models", "streams", "steps")

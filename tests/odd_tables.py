@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from broadsheet.sources.schemas import FEED_COLUMNS
+from broadsheet.schemas import FEED_COLUMNS
 
 TEXT, LONG, INT, DAY, TIME = pa.string(), pa.int64(), pa.int32(), pa.date32(), pa.timestamp("us")
 _TEXTS = {"title": TEXT, "body_text": TEXT, "url": TEXT, "section": TEXT}

@@ -4,11 +4,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from broadsheet.files import Folder
 from broadsheet.options import Period
 from broadsheet.plans import ingest
+from broadsheet.schemas import CONTENT_COLUMNS, TOPIC_CONTENT_COLUMNS
 from broadsheet.sources.collection import Collection, read_collection
-from broadsheet.sources.files import Folder
-from broadsheet.sources.schemas import CONTENT_COLUMNS, TOPIC_CONTENT_COLUMNS
 from broadsheet.sources.tables import Tables
 from broadsheet.sources.topics import read_topics, write_topics
 from tests import brute_force

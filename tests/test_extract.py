@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from broadsheet.plans import ingest
 from broadsheet.runtime import local_frame, tuned
+from broadsheet.schemas import ARTICLE_COLUMNS, ARTICLE_SCHEMA
 from broadsheet.sources.article_csv import read_article_csv, write_article_csv
 from broadsheet.sources.feed import is_well_formed, parse_records, read_feed, read_feed_by_line
-from broadsheet.sources.schemas import ARTICLE_COLUMNS, ARTICLE_SCHEMA
 from broadsheet.sources.tables import Tables
 from tests import brute_force
 from tests.helpers import QUERIES, assert_same_rows, make_articles, records, values

@@ -8,11 +8,10 @@ from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import functions as F
 
 from broadsheet.functions.tokens import terms
-from broadsheet.operators.articles import with_body
+from broadsheet.operators.articles import by_month, with_body
 from broadsheet.operators.sections import SectionClassifier
 from broadsheet.operators.similarity import similar_articles
 from broadsheet.operators.sketches import frequent_terms, size_months
-from broadsheet.operators.term_reports import by_month
 from broadsheet.operators.vocabulary import Vocabulary, term_statistics, tfidf
 from broadsheet.options import Period
 from broadsheet.plans.features import (

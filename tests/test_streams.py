@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from broadsheet.plans.views import RelatedLists, TermCounts
+from broadsheet.schemas import FEED_COLUMNS
 from broadsheet.sources.collection import Collection
 from broadsheet.sources.feed import stream_feed
-from broadsheet.sources.schemas import FEED_COLUMNS
 from broadsheet.sources.tables import Tables, stream_loads
 from broadsheet.streaming.articles import alert_on_topics, extract_stream, follow_loads
 from broadsheet.streaming.counts import DeliveryCounts, TrendingTerms

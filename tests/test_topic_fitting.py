@@ -12,9 +12,9 @@ from broadsheet.options import TREND_PERIOD
 from broadsheet.plans.features import read_training_corpus, write_training_corpus
 from broadsheet.sources.store import Store
 from broadsheet.sources.tables import Tables
-from broadsheet.topics import em, tasks
+from broadsheet.topics import em, online, tasks
+from broadsheet.topics.corpus import monthly_corpus
 from broadsheet.topics.em import fit_topics, random_leanings
-from broadsheet.topics.evolution import monthly_corpus
 from broadsheet.topics.model import TopicModel
 from broadsheet.topics.online import fit_online, update_online
 from broadsheet.topics.reports import fit_each_group
@@ -91,6 +91,14 @@ def test_topics_explain_the_articles_as_well_as_mllib_s(spark, site_dir, tmp_pat
     assert matrix.gain(fit_topics(articles, tables.stop_words).weights) >= 0.95 * matrix.gain(theirs)
 
 
+def test_one_pass_over_small_batches_comes_close_to_the_full_fit(spark, site_dir, monkeypatch):
+    monkeypatch.setattr(online, "MIN_BATCH_ARTICLES", 50)
+    tables = Tables(spark, site_dir)
+    matrix = brute_force.Matrix(brute_force.dated_articles(site_dir), tables.stop_words)
+    in_batches, in_full = (fit(tables.dated_texts, tables.stop_words) for fit in (fit_online, fit_topics))
+    assert matrix.gain(in_batches.weights) > 0.7 * matrix.gain(in_full.weights)
+
+
 def test_a_single_topic_is_the_share_of_summed_tfidf_with_ties_by_word(spark):
     articles = make_articles(spark, [("1", None, "all b a c c"), ("2", None, "all b a c c"), ("3", None, "all")])
     [topic] = fit_topics(articles, [], n_topics=1).topics(7)
