@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +49,7 @@ def _trend(spark: SparkSession, extra_stop_words: list[str], **options) -> None:
         weighted = (f"{word} {weight}" for word, weight in zip(keywords.split(" "), weights.split(" "), strict=True))
         print(f"\nTopic {topic}: {', '.join(weighted)}")
         for hit in hits:
-            print("  " + " | ".join(str(hit[name]) for name in DISPLAY_COLUMNS))
+            print(" ", _line(hit[name] for name in DISPLAY_COLUMNS))
 
 
 def _backfill(spark: SparkSession, source: str, collection: str, years: list[int]) -> None:
@@ -82,9 +82,14 @@ def _search(spark: SparkSession, collection: str, index: str | None, **request)
 
 
 def _print_rows(rows: DataFrame) -> None:
-    print(*rows.columns, sep=" | ")
+    print(_line(rows.columns))
     for row in rows.toLocalIterator():
-        print(*row, sep=" | ")
+        print(_line(row))
+
+
+def _line(values: Iterable) -> str:
+    """Values side by side on one line, even if a headline holds a line break."""
+    return " | ".join(f"{value:.4f}" if isinstance(value, float) else " ".join(str(value).split()) for value in values)
 
 
 def size(text: str) -> int:
