@@ -49,7 +49,8 @@ class Block(NamedTuple):
 
     def add_per_slot(self, parts: np.ndarray, sums: np.ndarray) -> None:
         slots = self.slots.astype(np.intp)
-        for topic, values in enumerate(parts):
+        # Unpickled arrays carry a copy of their dtype, with which add.at is ten times slower; the view restores it.
+        for topic, values in enumerate(parts.view(np.float64)):
             np.add.at(sums[topic], slots, values)
 
 

@@ -50,7 +50,7 @@ class Corpus:
     def vocabulary_sizes(self) -> DataFrame:
         """Each ``group`` that has positive TF-IDF, with the ``size`` of its vocabulary."""
         groups = self.terms.groupBy("group").agg(F.count("*").alias("size"), F.max("idf").alias("greatest_idf"))
-        return groups.where(F.col("greatest_idf") > 0).select("group", "size")
+        return groups.where(F.col("greatest_idf") > 0).select("group", "size").hint("rebalance")
 
     def fetch(self, groups: Iterable[str]) -> dict[str, GroupTerms]:
         """The capped vocabularies of a few groups, without those that have no positive TF-IDF."""
