@@ -24,7 +24,9 @@ def write_article_csv(articles: DataFrame, destination: str, single_file: bool =
     One file means one writing task. With ``single_file=False`` all tasks write, and the order runs on
     through the files by name.
     """
-    ordered = articles.select(*ARTICLE_COLUMNS).orderBy(*newest_first())
+    # The input partition as a last sort key lets several tasks share the rows of one much-repeated id and day.
+    salted = articles.select(*ARTICLE_COLUMNS, F.spark_partition_id().alias("_salt"))
+    ordered = salted.orderBy(*newest_first(), "_salt").drop("_salt")
     if single_file:
         ordered = ordered.coalesce(1)
     ordered.write.options(**CSV_DIALECT).csv(destination, mode="overwrite")

@@ -74,7 +74,7 @@ class Collection:
             raise ValueError(f"{self.store.path} holds other data; import it into a new collection with replace")
         delivered = _as_stored(batch)
         has_id = F.col("id").isNotNull()
-        newly_keyless = delivered.where(~has_id).subtract(self._read("keyless"))
+        newly_keyless = delivered.where(~has_id).distinct().subtract(self._read("keyless"))
         incoming = materialize(latest_versions(delivered).unionByName(newly_keyless))
         n_keyless, id_bytes = incoming.agg(F.count_if(~has_id), F.sum(row_bytes(incoming.select("id")))).first()
 

@@ -55,6 +55,14 @@ def test_files_have_headers_and_one_overall_order(spark, source, tmp_path, singl
     assert written == sorted(sorted(written), key=lambda row: row[1], reverse=True)
 
 
+def test_copies_of_one_article_are_shared_among_the_files(spark, tmp_path):
+    copies = make_articles(spark, [("live", "2018-05-01", "same")] * 400)
+    with tuned(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_article_csv(copies.repartition(8), str(tmp_path / "out"), single_file=False)
+    sizes = [len(rows) - 1 for rows in csv_files(tmp_path / "out")]
+    assert sum(sizes) == 400 and max(sizes) <= 200
+
+
 def test_an_extract_replaces_the_earlier_one(spark, source, tmp_path):
     ingest.extract(spark, source, str(tmp_path / "out"))
     ingest.extract(spark, source, str(tmp_path / "out"), "2018-06-01", "2018-05-01")
