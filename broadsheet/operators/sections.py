@@ -1,8 +1,8 @@
 """Learn sections from article text, and suggest one for other articles.
 
-The classifier is multinomial naive Bayes, with each section's word distribution mixed with that of all sections
-(Jelinek-Mercer smoothing). Only the words that a section uses clearly more than the rest count for it, so the model
-is a sparse table and both learning and predicting are joins, for any number of words and sections.
+The classifier is naive Bayes with each section set against all the others, which stays fair when one section holds
+most of the text. Only the words that a section uses clearly more than the rest count for it, so the model is a
+sparse table and both learning and predicting are joins, for any number of words and sections.
 """
 
 from __future__ import annotations
@@ -13,14 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.functions.scores import cross_ratio
 from broadsheet.functions.tokens import term_counts, terms
 from broadsheet.operators.joins import lookup
 from broadsheet.operators.vocabulary import is_article_total, term_statistics
 from broadsheet.runtime import materialize
 
-# A section's own part of the mixture, and how many times the others' rate makes a word one of its features.
-OWN_WEIGHT = 0.3
+# What is added to a word's observed and expected counts, and the ratio of the two that makes it a feature.
+SMOOTHING = 0.5
 MIN_LIFT = 2.0
 
 
@@ -47,16 +46,14 @@ class SectionClassifier:
         term_totals = used.groupBy("term").agg(F.sum("term_count").alias("term_total"))
         shares = lookup(used.join(term_totals, "term"), sections, ["section"])
         count, size = F.col("term_count"), F.col("section_total")
-        lift = cross_ratio(count, F.lit(total or 0), size, F.col("term_total"))
-        # Compared with the other sections, not with all, so that a section holding most of the text has features too.
-        is_feature = count / size >= MIN_LIFT * F.try_divide(F.col("term_total") - count, (total or 0) - size)
-        weight = _fixed_point(F.log(1 - OWN_WEIGHT + OWN_WEIGHT * lift))
-        evidence = shares.where(is_feature).select("term", "section", weight.alias("evidence"))
+        expected = size * F.try_divide(F.col("term_total") - count, (total or 0) - size)
+        lift = (count + SMOOTHING) / (expected + SMOOTHING)
+        evidence = shares.where(lift >= MIN_LIFT).select("term", "section", _fixed_point(F.log(lift)).alias("evidence"))
         priors = sections.select("section", _fixed_point(F.log("section_total")).alias("prior"))
         return cls(materialize(evidence), priors, commonest, stop_words)
 
     def predict(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``predicted_section``: the commonest one if no term is known, and null if there is no term at all."""
+        """Add ``predicted_section``: the commonest one if no term tells, and null if there is no term at all."""
         counted = materialize(rows.withColumn("counts", term_counts(terms(self.stop_words))).drop("body_text"))
         votes = lookup(counted.select(key, F.inline("counts")), self.evidence, ["term"])
         totals = votes.groupBy(key, "section").agg(F.sum(F.col("tf") * F.col("evidence")).alias("evidence"))

@@ -155,6 +155,16 @@ def test_sections_of_unseen_articles_are_predicted_well(spark, site_dir):
     assert n_right >= 3 * sum(row["given_section"] == commonest for row in judged) > 0
 
 
+def test_a_section_with_most_of_the_articles_is_predicted_well_too(spark, site_dir):
+    merged = F.when(F.lower("section") < "n", "Large").otherwise(F.col("section"))
+    articles = Tables(spark, site_dir).texts.where("section <> ''").withColumn("section", merged)
+    is_held_out = F.col("published_date") >= "2018-11-01"
+    classifier = SectionClassifier.learn(articles.where(~is_held_out), brute_force.stop_words(site_dir))
+    rows = records(classifier.predict(articles.where(is_held_out), "id"))
+    assert np.mean([row["section"] == "Large" for row in rows]) > 0.5
+    assert np.mean([row["section"] == row["predicted_section"] for row in rows]) > 0.9
+
+
 def test_a_prediction_depends_on_the_terms_alone(spark, odd_dir):
     loads = {row["row_id"]: row for row in brute_force.table(odd_dir, "article_loads")}
     stop = brute_force.stop_words(odd_dir)
