@@ -20,7 +20,7 @@ def delivery_order() -> Column:
 
 
 def distinct_deliveries(loads: DataFrame) -> DataFrame:
-    """Count a row that was delivered again only once. Works on streams too."""
+    """Count a row that was delivered again only once."""
     return loads.dropDuplicates(["row_id"])
 
 

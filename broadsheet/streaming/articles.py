@@ -14,7 +14,7 @@ from broadsheet.operators.searches import Searches
 from broadsheet.plans.views import CollectionView
 from broadsheet.schemas import ARTICLE_COLUMNS
 from broadsheet.sources.collection import Collection
-from broadsheet.streaming.runner import append_to, for_each_batch
+from broadsheet.streaming.runner import append_to, drop_repeats, for_each_batch
 
 ALERT_SCHEMA = "topic_id bigint, row_id bigint, id string, published_date date, matched_words string"
 
@@ -22,7 +22,7 @@ ALERT_SCHEMA = "topic_id bigint, row_id bigint, id string, published_date date,
 def extract_stream(feed: DataFrame, destination: str, every: str | None = None) -> StreamingQuery:
     """Append each dated article version of a typed feed stream once. The state holds digests, not bodies."""
     articles = dated(feed_articles(feed)).withColumn("digest", F.unhex(digest(*ARTICLE_COLUMNS)))
-    return append_to(articles.dropDuplicates(["digest"]).drop("digest"), destination, every)
+    return append_to(drop_repeats(articles, "digest").drop("digest"), destination, every)
 
 
 def follow_loads(
@@ -42,4 +42,4 @@ def alert_on_topics(loads: DataFrame, topics: DataFrame, destination: str, every
     """Append one alert for each delivery and topic that it matches. Only the alerts' keys are kept as state."""
     matches = Searches.of_topics(topics).matches(loads, ["row_id", "id", "published_date"])
     alerts = matches.withColumn("matched_words", F.array_join("matched_words", " "))
-    return append_to(alerts.dropDuplicates(["topic_id", "row_id"]), destination, every)
+    return append_to(drop_repeats(alerts, "topic_id", "row_id"), destination, every)

@@ -12,13 +12,12 @@ from broadsheet.functions.scores import idf, rounded
 from broadsheet.functions.tokens import terms
 from broadsheet.operators.articles import dated, with_body
 from broadsheet.operators.joins import lookup
-from broadsheet.operators.loads import distinct_deliveries
 from broadsheet.operators.ranking import top_per_group
 from broadsheet.operators.vocabulary import MIN_DOC_FREQ, document_frequencies, is_article_total
 from broadsheet.options import DEFAULT_SIZES
 from broadsheet.runtime import materialize
 from broadsheet.sources.store import Store, months_of
-from broadsheet.streaming.runner import once_per_batch
+from broadsheet.streaming.runner import drop_repeats, once_per_batch
 
 MAX_TIMELY_DELAY_DAYS = 7
 
@@ -40,7 +39,7 @@ class DeliveryCounts:
 
     def follow(self, loads: DataFrame, every: str | None = None) -> StreamingQuery:
         deliveries = dated(loads).select("row_id", "published_date", "section", delay_days().alias("delay"))
-        return once_per_batch(distinct_deliveries(deliveries), self.store, self._add, every)
+        return once_per_batch(drop_repeats(deliveries, "row_id"), self.store, self._add, every)
 
     def _add(self, deliveries: DataFrame) -> None:
         months = months_of(deliveries, "published_date")
@@ -86,7 +85,7 @@ class TrendingTerms:
             with self.store.change():
                 self.store.write("baseline", document_frequencies(with_body(dated(articles)), terms(self._stop_words)))
         timely = loads.where(delay_days() <= MAX_TIMELY_DELAY_DAYS).select("row_id", "published_date", "body_text")
-        return once_per_batch(distinct_deliveries(timely), self.store, self._add, every)
+        return once_per_batch(drop_repeats(timely, "row_id"), self.store, self._add, every)
 
     def _daily(self, months: list[str]) -> DataFrame:
         return self.store.read("daily", months, if_absent="published_date date, term string, doc_freq bigint")

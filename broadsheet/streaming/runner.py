@@ -1,15 +1,28 @@
-"""Start a stream, either to work off what has arrived or to keep running."""
+"""What the streaming jobs share: dropping repeats, and starting a stream with an exactly-once output."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from broadsheet.runtime import local_frame, materialize
 from broadsheet.sources.store import Store
 
+REPEAT_SALTS = 256
+
+
+def drop_repeats(stream: DataFrame, *keys: str) -> DataFrame:
+    """Pass on only the first row ever seen with these keys.
+
+    On a stream Spark does not thin out repeats before it shuffles them, so all copies of one row would reach one
+    task. A salted first step shares them among many tasks, each of which lets a single copy through.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % REPEAT_SALTS)
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
 
 def append_to(stream: DataFrame, path: str, every: str | None) -> StreamingQuery:
     """Append a stream to a Parquet folder exactly once."""

@@ -7,10 +7,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from broadsheet.operators.loads import distinct_deliveries
 from broadsheet.options import DEFAULT_SIZES, TrendSizes
 from broadsheet.sources.store import Store
-from broadsheet.streaming.runner import once_per_batch
+from broadsheet.streaming.runner import drop_repeats, once_per_batch
 from broadsheet.topics.em import Fit, fit_topics
 from broadsheet.topics.model import TopicModel
 from broadsheet.topics.online import update_online
@@ -44,7 +43,7 @@ class LiveTopicModel:
         if not self.store.has("model"):
             with self.store.change():
                 self._write(fit_topics(articles, stop_words, self._sizes.n_topics))
-        deliveries = distinct_deliveries(loads.select("row_id", "body_text"))
+        deliveries = drop_repeats(loads.select("row_id", "body_text"), "row_id")
         return once_per_batch(deliveries, self.store, self._learn, every)
 
     def _learn(self, deliveries: DataFrame) -> None:

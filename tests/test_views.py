@@ -1,12 +1,14 @@
+import pyarrow.parquet as pq
 import pytest
 
 from broadsheet.operators.retrieval import related_articles
 from broadsheet.operators.vocabulary import Vocabulary
 from broadsheet.options import TREND_PERIOD
 from broadsheet.plans.views import RelatedLists, StoredIndex, TermCounts
+from broadsheet.runtime import tuned
 from broadsheet.sources.collection import Collection
 from broadsheet.sources.tables import Tables
-from tests.helpers import assert_same_rows, make_articles, make_topics, values
+from tests.helpers import assert_same_rows, make_articles, make_topics, plan_of, values
 
 
 @pytest.fixture
@@ -52,6 +54,18 @@ def test_a_refresh_forgets_replaced_text_and_leaves_other_months_alone(spark, ne
     assert (index.store.version, index.store.folders("postings")["2018-06"]) == (2, june)
 
 
+def test_postings_are_stored_in_order_of_term_and_searched_by_a_pushed_filter(spark, odd_dir, tmp_path):
+    tables, index = Tables(spark, odd_dir), StoredIndex(spark, tmp_path / "index")
+    collection = tables.articles_as_collection()
+    index.refresh(collection)
+    collection.upsert(tables.loads)
+    index.refresh(collection)
+    files = [pq.ParquetFile(path).read()["term"].to_pylist() for path in tmp_path.glob("**/postings/*/*/*.parquet")]
+    assert files and all(terms == sorted(terms) for terms in files)
+    with tuned(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "EqualTo(term,trade)" in plan_of(index.open(["trade"]).postings)
+
+
 def test_a_rebuild_replaces_the_earlier_index(spark, news, tmp_path):
     index = StoredIndex(spark, tmp_path / "index")
     index.refresh(news)
