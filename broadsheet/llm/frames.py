@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,19 @@ WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 
 
-def text_or_empty() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def text_or_empty(column: str = "text") -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and free the shuffle files that this took.
 
@@ -37,6 +44,10 @@ def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
 
 
+def without_text(wrapped: DataFrame) -> DataFrame:
+    return wrapped.withColumn("row", F.col("row").dropFields("text"))
+
+
 def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     """The columns that ``wrap`` put away, and then ``results``, which replace any of the same name."""
     names = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in results]
@@ -44,12 +55,12 @@ def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     return wrapped.select(*own, *(column.alias(name) for name, column in results.items()))
 
 
-def distinct_texts(rows: DataFrame, text: Column) -> DataFrame:
+def distinct_texts(docs: DataFrame) -> DataFrame:
     """Each ``text`` once, with a ``text_id``, its ``digest``, ``n_bytes``, ``n_copies`` and smallest ``doc_id``.
 
     Copies are merged inside each task before the shuffle, so their number does not matter.
     """
-    merged = rows.groupBy(text.alias("text")).agg(
+    merged = docs.groupBy(text_or_empty().alias("text")).agg(
         F.min(F.col("doc_id").cast("bigint")).alias("doc_id"), F.count("*").alias("n_copies")
     )
     described = {
@@ -60,9 +71,11 @@ def distinct_texts(rows: DataFrame, text: Column) -> DataFrame:
     return stored(merged.withColumns(described), "texts")
 
 
-def join_by_text(rows: DataFrame, text: Column, findings: DataFrame) -> DataFrame:
-    """Wrap ``rows`` and add what ``findings`` holds under their text's ``digest``, salted by its ``n_copies``."""
-    return lookup(wrap(rows, digest=digest(text)), findings, ["digest"], "left", small=False, demand="n_copies")
+def join_by_text(docs: DataFrame, findings: DataFrame, keep_text: bool = True) -> DataFrame:
+    """Wrap ``docs`` and add what ``findings`` holds under their text's ``digest``, salted by its ``n_copies``."""
+    wrapped = wrap(docs, digest=digest(text_or_empty()))
+    wrapped = wrapped if keep_text else without_text(wrapped)
+    return lookup(wrapped, findings, ["digest"], "left", small=False, demand="n_copies")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from broadsheet.llm.frames import WORD, stored, text_or_empty, unwrap, wrap
+from broadsheet.llm.frames import WORD, stored, text_or_empty, unwrap, without_text, wrap
 from broadsheet.operators.joins import fits_broadcast, lookup
 from broadsheet.operators.ranking import number_rows
 from broadsheet.runtime import materialize
@@ -66,7 +66,7 @@ def plan_mix(
         size=F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint"),
         key=F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text_or_empty()), 1),
     )
-    rows = stored(wrapped if keep_text else wrapped.withColumn("row", F.col("row").dropFields("text")), "sized")
+    rows = stored(wrapped if keep_text else without_text(wrapped), "sized")
     sources = materialize(rows.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")))
     budgets = _budgets(weighting(sources.withColumn("source", F.col("origin.source"))), share, max_epochs)
 
@@ -87,7 +87,7 @@ def plan_mix(
 def mix(
     docs: DataFrame, weighting: Weighting, share: float = 1.0, max_epochs: int = MAX_EPOCHS, seed: int = 0
 ) -> DataFrame:
-    """The mixed corpus of ``plan_mix``: each row once for every ``epoch``, from 0, in which it is taken.
+    """The mixed corpus of ``plan_mix``: each row, with its own columns, once for every epoch that takes it.
 
     The text on which a source's budget ends stops after the last word that fits. Rows without words never appear.
     """
@@ -98,7 +98,7 @@ def mix(
     repeated = plan.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
     wanted = F.col("taken") - F.col("epoch") * F.col("size")
     text = F.when(wanted >= F.col("size"), F.col("text")).otherwise(_first_words(F.col("text"), wanted))
-    return unwrap(repeated.withColumn("row", F.col("row").withField("text", text)), epoch=F.col("epoch"))
+    return unwrap(repeated.withColumn("row", F.col("row").withField("text", text)))
 
 
 def _budgets(weighted: DataFrame, share: float, max_epochs: int) -> DataFrame:

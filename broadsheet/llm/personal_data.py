@@ -17,8 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from broadsheet.llm.frames import text_or_empty
-from broadsheet.llm.personal_spans import KINDS, candidate_spans, let
+from broadsheet.llm.frames import let, text_or_empty
+from broadsheet.llm.personal_spans import KINDS, candidate_spans
 
 LABELERS = ("regex", "gazetteer", "context")
 VOTES = (-1, 0, 1)

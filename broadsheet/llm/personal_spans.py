@@ -5,11 +5,11 @@ Patterns are possessive and start only where a run starts, so that long texts co
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from broadsheet.llm.frames import let
+
 CONTEXT_CHARS = 40
 
 # Kinds with a test of validity. A match that passes it is always reported.
@@ -80,11 +80,6 @@ def candidate_spans(text: Column) -> Column:
     return F.transform(F.concat(*(_matches(text, kind) for kind in KINDS)), _judged)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _matches(text: Column, kind: str) -> Column:
     def located(values: Column, gaps: Column) -> Column:
         ends = _running_sum(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)))

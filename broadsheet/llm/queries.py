@@ -9,12 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.llm import mixing, personal_data, sharding, url_filter
+from broadsheet.llm import (
+    decontamination,
+    mixing,
+    near_dedup,
+    personal_data,
+    quality,
+    sharding,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+)
 from broadsheet.llm.frames import text_or_empty
 from broadsheet.llm.personal_spans import CHECKED_PATTERNS
+from broadsheet.llm.spans import covered
 from broadsheet.llm.url_filter import Rule
 from broadsheet.runtime import scratch_folder
 
+TOXIC_FROM = 0.5
 N_SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (
@@ -30,6 +43,50 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """The fifth of the ids whose toxicity labels are kept back, to measure the model by."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def fit_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.FactorizationMachine:
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, how many, and the one that it overlaps most."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.find_leaks(docs, benchmark)
+    closest = F.get(F.filter("leaks", lambda leak: leak["overlap"] == F.array_max("leaks.overlap")), 0)
+    return found.withColumn("closest", closest).select(
+        "doc_id", (F.size("leaks") > 0).alias("contaminated"), F.size("leaks").alias("n_items"), "closest.*"
+    )
+
+
+def earlier_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when every 50-byte string of an earlier document is removed."""
+    return suffix_dedup.remove_earlier_substrings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
+        covered(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the held-out ones."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), fit_toxicity_model(spark, data_dir))
+    predicted = (F.col("toxicity") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its smallest id, and whether it is a later member."""
+    classes = near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.withColumn("is_duplicate", ~F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of valid spans by kind, a digest of those, and all its spans as ``kind:start:end``."""
 
@@ -48,6 +105,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, whether it fails the basic rules, and whether the trees then keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    judged = quality.judge_quality(docs, quality.fit_quality(docs, read_table(spark, data_dir, "labels")))
+    counts = (f"statistics.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document when the sources, in order, weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
@@ -73,3 +138,10 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when every run of 35 words that occurs twice is removed."""
+    return substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", covered(F.col("spans")).alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
+    )
