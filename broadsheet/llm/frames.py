@@ -51,8 +51,10 @@ def without_text(wrapped: DataFrame) -> DataFrame:
 def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     """The columns that ``wrap`` put away, and then ``results``, which replace any of the same name."""
     names = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in results]
+    # The results come first: within one projection, a restored column could shadow a working column of its name.
+    both = wrapped.select("row", *(column.alias(f"result_{name}") for name, column in results.items()))
     own = [F.col("row").getField(name).alias(name) for name in names]
-    return wrapped.select(*own, *(column.alias(name) for name, column in results.items()))
+    return both.select(*own, *(F.col(f"result_{name}").alias(name) for name in results))
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:

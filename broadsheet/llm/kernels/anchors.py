@@ -50,10 +50,10 @@ def anchor_runs(symbols: np.ndarray, bounds: np.ndarray, window: int, anchor: in
 
 
 def join_neighbours(runs: Runs, chosen: np.ndarray, labels: np.ndarray) -> Runs:
-    """The ``chosen`` runs, with those that touch and have equal ``labels`` made one. The labels become their keys."""
+    """The ``chosen`` runs, with those that meet and have equal ``labels`` made one. The labels become their keys."""
     labels, owners, starts, ends = (values[chosen] for values in (labels, *runs[1:]))
     apart = np.ones(len(starts) + 1, dtype=bool)
-    apart[1:-1] = (starts[1:] != ends[:-1]) | (labels[1:] != labels[:-1]) | (owners[1:] != owners[:-1])
+    apart[1:-1] = (starts[1:] > ends[:-1]) | (labels[1:] != labels[:-1]) | (owners[1:] != owners[:-1])
     return Runs(labels[apart[:-1]], owners[apart[:-1]], starts[apart[:-1]], ends[apart[1:]])
 
 

@@ -32,8 +32,9 @@ def walks(block: pa.Table, prints: Prints, census: Census, window: int, k: int)
     returning = [np.flatnonzero(nodes[:-period] == nodes[period:]) for period in range(1, window - k + 2)]
     returning = np.sort(np.concatenate(returning))
     is_periodic = np.searchsorted(returning, found.starts) < np.searchsorted(returning, found.ends)
-    _, owners, starts, ends = join_neighbours(found, (census.totals > 1) | is_periodic, found.owners)
-    sizes = ends - starts + window - k + 1
+    edges = found._replace(ends=found.ends + window - k)
+    _, owners, starts, ends = join_neighbours(edges, (census.totals > 1) | is_periodic, found.owners)
+    sizes = ends - starts + 1
     return pa.table(
         {
             "text_id": block["text_id"].take(owners),
