@@ -79,7 +79,7 @@ def build_index(texts: DataFrame, block: pa.Table, rank: int, max_fit_passages:
     items, answers = (latent.passages(block[name], vocabulary) for name in ("text", "answer"))
     if not len(items.firsts):
         return None
-    partial_counts = texts.mapInArrow(partial(latent.count_passages, vocabulary=vocabulary), "column long, n_passages long")
+    partial_counts = texts.mapInArrow(partial(latent.count_passages, vocabulary=vocabulary), latent.COUNT_SCHEMA)
     counts = np.zeros(len(vocabulary) + 1)
     for column, n_passages in partial_counts.groupBy("column").sum("n_passages").collect():
         counts[column] = n_passages
@@ -92,7 +92,6 @@ def build_index(texts: DataFrame, block: pa.Table, rank: int, max_fit_passages:
     term_vectors = idf[:, None] * randomised_svd(sample, items.rows(), idf, rank)[1]
 
     numbers = range(len(block))
-    endings = [items.text(number)[-math.ceil(ANSWER_SHARE * len(items.text(number))) :] for number in numbers]
     return Index(
         vocabulary,
         idf,
@@ -101,11 +100,13 @@ def build_index(texts: DataFrame, block: pa.Table, rank: int, max_fit_passages:
         query_items=items.owners,
         item_ids=block["item_id"].to_pylist(),
         items=[items.text(number).tolist() for number in numbers],
-        answers=[np.unique(answers.text(number) if len(answers.text(number)) else endings[number]) for number in numbers],
+        answers=[_answer_terms(items.text(number), answers.text(number)) for number in numbers],
     )
 
 
-def randomised_svd(sample: DataFrame, item_rows: np.ndarray, idf: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+def randomised_svd(
+    sample: DataFrame, item_rows: np.ndarray, idf: np.ndarray, rank: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values and right singular vectors of the ``sample``'s passages stacked on the items'.
 
     The sample's rows are scaled to a total weight of 1, and the items' to ``ITEM_WEIGHT``.
@@ -129,6 +130,10 @@ def randomised_svd(sample: DataFrame, item_rows: np.ndarray, idf: np.ndarray, ra
     return np.sqrt(np.maximum(squares[::-1][:rank], 0)), basis @ rotation[:, ::-1][:, :rank]
 
 
+def _answer_terms(item: np.ndarray, answer: np.ndarray) -> np.ndarray:
+    return np.unique(answer if len(answer) else item[-math.ceil(ANSWER_SHARE * len(item)) :])
+
+
 def _search(shared_index, criteria: Criteria) -> Column:
     @F.arrow_udf(LEAKS)
     def search(texts: pa.Array) -> pa.Array:

@@ -20,11 +20,11 @@ class Training(NamedTuple):
     """Settings of the fit: Adam over mini-batches, with an L1 penalty on the weights and L2 on the factors."""
 
     n_factors: int = 8
-    n_steps: int = 1500
+    n_steps: int = 1000
     batch_rows: int = 256
     learning_rate: float = 0.1
-    l1: float = 2e-4
-    l2: float = 1e-2
+    l1: float = 1e-4
+    l2: float = 3e-3
     seed: int = 0
 
 
@@ -65,8 +65,8 @@ def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 held = np.sort(ranks << 32 | owners)
                 held = held[runs(held)[0]]
                 n_positive = np.bincount(held >> 32, labels[held & 0xFFFFFFFF]).astype(np.int64)
-                features = hashes[order[firsts]].view(np.int64)
-                yield pa.record_batch({"feature": features, "n_positive": n_positive, "n_texts": np.bincount(held >> 32)})
+                features, n_texts = hashes[order[firsts]].view(np.int64), np.bincount(held >> 32)
+                yield pa.record_batch({"feature": features, "n_positive": n_positive, "n_texts": n_texts})
 
 
 def encode(batches: Iterator[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -110,7 +110,8 @@ def train(features: np.ndarray, bits: np.ndarray, labels: np.ndarray, settings:
 
 def _hashed_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     tokens = terms(texts)
-    owners, sizes, heads = owners_of(tokens.bounds), tokens.ends - tokens.starts, eight_bytes(tokens.data)[tokens.starts]
+    owners, sizes = owners_of(tokens.bounds), tokens.ends - tokens.starts
+    heads = eight_bytes(tokens.data)[tokens.starts]
     yield owners, tokens.hashes
     for n_bytes in STEM_BYTES:
         long_enough = np.flatnonzero(sizes >= n_bytes)

@@ -14,6 +14,7 @@ from broadsheet.llm.kernels.tokens import terms
 # Passages start every STRIDE terms and are twice as long.
 STRIDE = 16
 PASSAGES_AT_ONCE = 512
+COUNT_SCHEMA = "column bigint, n_passages bigint"
 
 
 class Passages(NamedTuple):

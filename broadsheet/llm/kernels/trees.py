@@ -69,7 +69,8 @@ def boost(rows: np.ndarray, labels: np.ndarray, directions: np.ndarray, settings
             return node
         feature, last_bin, middle = split
         # Under a constraint, no leaf on the lower side may pass the midpoint, nor any on the higher side.
-        sides = ((limits[0], middle), (middle, limits[1]))[:: directions[feature]] if directions[feature] else [limits] * 2
+        lower, higher = (limits[0], middle), (middle, limits[1])
+        sides = {1: (lower, higher), -1: (higher, lower), 0: (limits, limits)}[directions[feature]]
         goes_left = bins[members, feature] <= last_bin
         children = (grow(members[goes_left], depth - 1, sides[0]), grow(members[~goes_left], depth - 1, sides[1]))
         nodes[node] = (feature, cuts[feature][last_bin], children, 0.0)

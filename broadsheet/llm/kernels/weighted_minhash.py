@@ -65,7 +65,7 @@ def sketch(block: pa.Table, prints: Prints, census: Census, n_texts: int, simila
     idf = similarity.idf_floor + (1 - similarity.idf_floor) * rarity
     is_shared = census.totals > 1
     totals, shared = (np.bincount(prints.owners, weights, len(block)) for weights in (idf, idf * is_shared))
-    seeds = mix(mix(np.array([similarity.seed])) + np.arange(similarity.n_bands * similarity.band_rows, dtype=np.uint64))
+    seeds = mix(mix(np.arange(similarity.n_bands * similarity.band_rows)) + similarity.seed)
     text_ids, rows = block["text_id"].to_numpy(), []
     for text in np.flatnonzero((shared > 0) & (shared >= (similarity.threshold - ROUNDING) * totals)):
         own = np.arange(prints.detail[text], prints.detail[text + 1])

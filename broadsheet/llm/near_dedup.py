@@ -89,7 +89,8 @@ def _components(sketches: DataFrame, threshold: float) -> DataFrame:
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The texts of each ``bucket`` that has several, with its ``hub``: the member with the least text of its own."""
     entries = sketches.select("text_id", "n_shared", "shared_share", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.max_by("text_id", "shared_share").alias("hub"), F.count("*").alias("size"))
+    hub = F.max_by("text_id", "shared_share")
+    buckets = entries.groupBy("bucket").agg(hub.alias("hub"), F.count("*").alias("size"))
     members = lookup(entries, stored(buckets.where(F.col("size") > 1), "buckets"), ["bucket"], demand="size")
     by_text = members.groupBy("text_id", "n_shared").agg(
         F.max_by("hub", "size").alias("home"), F.collect_list(F.struct("bucket", "hub")).alias("buckets")

@@ -162,4 +162,5 @@ def _is_valid(kind: Column, value: Column) -> Column:
 def _passes_luhn(digits: Column) -> Column:
     from_right = F.regexp_extract_all(F.reverse(digits), F.lit("[0-9]"), 0).cast("array<int>")
     scaled = F.transform(from_right, lambda digit, i: digit * (1 + i % 2))
-    return F.aggregate(scaled, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term)) % 10 == 0
+    checksum = F.aggregate(scaled, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term))
+    return checksum % 10 == 0

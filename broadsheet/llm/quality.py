@@ -36,7 +36,14 @@ FEATURES = {
     "repeated_lines": ("n_dup_lines", "n_lines"),
     "repeated_words": ("n_repeat_words", "n_words"),
 }
-DIRECTIONS = {"symbols": -1, "capitals": -1, "exclamations": -1, "variety": 1, "repeated_lines": -1, "repeated_words": -1}
+DIRECTIONS = {
+    "symbols": -1,
+    "capitals": -1,
+    "exclamations": -1,
+    "variety": 1,
+    "repeated_lines": -1,
+    "repeated_words": -1,
+}
 
 
 def text_statistics() -> Column:
@@ -101,5 +108,5 @@ def judge_quality(
 
 
 def _features() -> Column:
-    counts = F.col("statistics")
-    return F.array(*(counts[part] / (F.greatest(counts[whole], F.lit(1)) if whole else 1) for part, whole in FEATURES.values()))
+    counts, ratios = F.col("statistics"), FEATURES.values()
+    return F.array(*(counts[part] / (F.greatest(counts[whole], F.lit(1)) if whole else 1) for part, whole in ratios))

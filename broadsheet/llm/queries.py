@@ -77,8 +77,8 @@ def earlier_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of the held-out ones."""
     scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), fit_toxicity_model(spark, data_dir))
-    predicted = (F.col("toxicity") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted"))
+    predicted = (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), F.col("toxicity").alias("score"), predicted)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ from broadsheet.llm.kernels.factorization import FactorizationMachine, Training
 
 MAX_TRAINING_ROWS = 50_000
 MAX_FEATURES = 2048
-# A G statistic that chance gives about once in 20,000 terms.
-MIN_EVIDENCE = 16.0
+# A G statistic that chance gives about once in 2,000 terms.
+MIN_EVIDENCE = 12.0
 DEFAULT_TRAINING = Training()
 
 
@@ -49,8 +49,8 @@ def fit_toxicity(
     telling = judged.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "feature").limit(max_features)
     features = np.sort(np.array([row.feature for row in telling.collect()], dtype=np.int64).view(np.uint64))
 
-    encoded = sample.mapInArrow(partial(kernel.encode, features=features), sample.drop("text").schema.add("bits", "binary"))
-    rows = encoded.toArrow().sort_by("doc_id")
+    schema = sample.drop("text").schema.add("bits", "binary")
+    rows = sample.mapInArrow(partial(kernel.encode, features=features), schema).toArrow().sort_by("doc_id")
     bits = from_binary(rows["bits"])[0].reshape(n_rows, (len(features) + 7) // 8)
     return kernel.train(features, bits, rows["label"].to_numpy(), training)
 

@@ -40,7 +40,8 @@ def test_awkward_rows_and_exact_boundaries(spark):
     ]
     found = assert_matches_brute_force(corpus.with_clashing_columns(corpus.frame(spark, rows)), rows)
     kept = {row.doc_id: row.kept for row in found}
-    assert [kept[doc_id] for doc_id in (1, 3, 4, 5, 6, 10)] == [passage(0, 34), "", "a b", "between", passage(300, 340), ""]
+    assert [kept[doc_id] for doc_id in (3, 4, 5, 10)] == ["", "a b", "between", ""]
+    assert (kept[1], kept[6]) == (passage(0, 34), passage(300, 340))
     assert corpus.keeps_clashing_columns(found)
 
 
@@ -54,7 +55,8 @@ def test_a_graph_full_of_branches_and_cycles(spark, tiny_blocks):
 
 
 def test_compaction_joins_paths_across_sources_and_opens_cycles(spark):
-    path, fork, cycle = [(1, 2, 10), (2, 3, 11), (3, 4, 50), (4, 5, 30)], [(5, 6, 31), (5, 7, 70)], [(8, 9, 95), (9, 8, 90)]
+    path = [(1, 2, 10), (2, 3, 11), (3, 4, 50), (4, 5, 30)]
+    fork, cycle = [(5, 6, 31), (5, 7, 70)], [(8, 9, 95), (9, 8, 90)]
     unitigs = defaultdict(dict)
     for edge in compact(corpus.frame(spark, path + fork + cycle, "tail long, head long, coordinate long")).collect():
         unitigs[edge.unitig][edge.offset] = edge.coordinate
@@ -70,8 +72,9 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_matches_brute_force(spark, site_dir):
     rows = corpus.table_rows(site_dir, "documents")
+    results = plain.repeated_passages([row["text"] for row in rows], 35)
     expected = [
         (row["doc_id"], n_words, n_words - len(plain.words(kept)), hashlib.sha256(kept.encode()).hexdigest())
-        for row, (n_words, _, kept) in zip(rows, plain.repeated_passages([row["text"] for row in rows], 35), strict=True)
+        for row, (n_words, _, kept) in zip(rows, results, strict=True)
     ]
     assert sorted(map(tuple, queries.repeated_passages(spark, site_dir).collect())) == sorted(expected)
