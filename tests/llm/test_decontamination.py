@@ -96,8 +96,11 @@ def test_empty_tables_leak_nothing(spark, rows, items):
 
 
 def test_the_query_flags_exactly_the_documents_that_hold_an_item(spark, site_dir):
-    items = [f" {' '.join(plain.terms(row['text']))} " for row in corpus.table_rows(site_dir, "benchmark")]
-    texts = {row["doc_id"]: f" {' '.join(plain.terms(row['text']))} " for row in corpus.table_rows(site_dir, "documents")}
+    def spaced(row):
+        return f" {' '.join(plain.terms(row['text']))} "
+
+    items = [spaced(row) for row in corpus.table_rows(site_dir, "benchmark")]
+    texts = {row["doc_id"]: spaced(row) for row in corpus.table_rows(site_dir, "documents")}
     expected = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     assert any(expected.values())
     assert {row.doc_id: row.contaminated for row in queries.benchmark_leaks(spark, site_dir).collect()} == expected

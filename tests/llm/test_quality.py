@@ -10,7 +10,7 @@ from broadsheet.llm.kernels.trees import Boosting, boost
 from broadsheet.llm.quality import fit_quality, judge_quality
 from tests.llm import corpus, plain
 
-PARTS = ["a", "a", "b ", "a b c ", "é😀", "#", "<", " ", "\n", "\n", "\r", "\t", "\xa0", "\x00", "\x1f", "longer-than-eight"]
+PARTS = ["a", "a", "b ", "a b c ", "é😀", "longer-than-eight", *"#< \n\n\r\t\xa0\x00\x1f"]
 
 
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), max_size=6))

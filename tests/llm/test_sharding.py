@@ -18,7 +18,7 @@ def assert_even_and_gapless(rows, n_shards):
 
 def test_following_the_items_equals_making_the_swaps_and_is_uniform(spark):
     sizes = [1, 2, 5, 64, 1000, *[3] * 3000]
-    buckets = corpus.frame(spark, [(n, size, 0) for n, size in enumerate(sizes)], "bucket long, n_rows long, first long")
+    buckets = corpus.frame(spark, enumerate(sizes), "bucket long, n_rows long").selectExpr("*", "0 AS first")
     steps = buckets.selectExpr("bucket", "explode(sequence(0, n_rows - 1)) AS step")
     shuffled = [list(range(size)) for size in sizes]
     for bucket, step, partner in sorted(steps.withColumn("partner", swap_partner(7)).collect()):

@@ -2,9 +2,10 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import duckdb
 import pytest
 
-from broadsheet.llm import queries
+from broadsheet.llm import queries, queries_sql
 from broadsheet.llm.substring_dedup import remove_repeated_passages
 from broadsheet.llm.unitigs import compact
 from tests.llm import corpus, plain
@@ -70,7 +71,7 @@ def test_an_empty_table_gives_no_rows(spark):
         remove_repeated_passages(result, window=5)
 
 
-def test_the_query_matches_brute_force(spark, site_dir):
+def test_the_query_matches_brute_force_and_its_statement(spark, site_dir):
     rows = corpus.table_rows(site_dir, "documents")
     results = plain.repeated_passages([row["text"] for row in rows], 35)
     expected = [
@@ -78,3 +79,6 @@ def test_the_query_matches_brute_force(spark, site_dir):
         for row, (n_words, _, kept) in zip(rows, results, strict=True)
     ]
     assert sorted(map(tuple, queries.repeated_passages(spark, site_dir).collect())) == sorted(expected)
+    with duckdb.connect() as database:
+        database.read_parquet(f"{site_dir}/documents.parquet").create_view("documents")
+        assert sorted(database.sql(queries_sql.REPEATED_PASSAGES).fetchall()) == sorted(expected)

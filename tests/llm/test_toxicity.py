@@ -25,7 +25,7 @@ def test_factors_learn_what_no_sum_of_weights_can(spark):
     # Made-up insults and groups: each insult offends one group, and is harmless beside the other or alone.
     chance, offensive = random.Random(0), {("blarg", "zorbians"), ("snurf", "quellites")}
     pairs = [(chance.choice(["blarg", "snurf", ""]), chance.choice(["zorbians", "quellites", ""])) for _ in range(1500)]
-    docs = corpus.frame(spark, [(n, f"{insult} {corpus.prose(20, n)} {group}") for n, (insult, group) in enumerate(pairs)])
+    docs = corpus.frame(spark, [(n, f" {corpus.prose(20, n)} ".join(pair)) for n, pair in enumerate(pairs)])
     labels = corpus.frame(spark, [(n, int(pair in offensive)) for n, pair in enumerate(pairs[:1200])], LABEL_SCHEMA)
 
     def held_out_accuracy(n_factors):

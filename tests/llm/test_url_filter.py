@@ -24,8 +24,8 @@ def test_both_walks_match_dense_power_iteration(spark, nothing_is_small):
     adjacency[tuple(zip(*edges, strict=True))] = seeds[0, 1:4] = seeds[1, 0] = 1
     links = corpus.frame(spark, [(str(a), str(b)) for a, b in edges], "source string, target string")
     rows = [(str(host), *seeds[:, host].tolist()) for host in range(30)]
-    found = np.zeros((2, 30))
-    for row in propagate(links, corpus.frame(spark, rows, "host string, trust double, distrust double"), 0.8, 4).collect():
+    found, seeded = np.zeros((2, 30)), corpus.frame(spark, rows, "host string, trust double, distrust double")
+    for row in propagate(links, seeded, damping=0.8, iterations=4).collect():
         found[:, int(row.host)] = row.trust, row.distrust
     for walk, matrix in enumerate([adjacency, adjacency.T]):
         scores = seeds[walk]
@@ -35,8 +35,9 @@ def test_both_walks_match_dense_power_iteration(spark, nothing_is_small):
 
 
 def test_links_and_subdomains_make_the_edges(spark):
-    html = """<A HREF='//B.org'> <a href=http://c.org?x> <a href="/own"> <img src="http://d.org"> <a data-href="//e.org">"""
-    pages = corpus.frame(spark, [("http://www.a.org/", html + linking("www.a.org")), ("http://10.0.0.1/", None)], SCHEMA)
+    html = """<A HREF='//B.org'> <a href=http://c.org?x> <a href="/own">"""
+    html += '<img src="http://d.org"> <a data-href="//e.org">' + linking("www.a.org")
+    pages = corpus.frame(spark, [("http://www.a.org/", html), ("http://10.0.0.1/", None)], SCHEMA)
     assert set(map(tuple, host_links(pages).collect())) == {
         ("www.a.org", "b.org"),
         ("www.a.org", "c.org"),
