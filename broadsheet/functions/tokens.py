@@ -16,13 +16,17 @@ def tokens(text: Column | str = "body_text") -> Column:
 
 
 def pieces(text: Column | str = "body_text") -> Column:
-    """Like ``tokens``, but with an empty piece for each extra white-space character before the last token."""
-    return F.split(F.rtrim(F.lower(text), F.lit(ASCII_WHITE_SPACE)), r"\s")
+    """Like ``tokens``, but with an empty piece for each extra white-space character before the last token.
+
+    An empty text is one empty piece, and a text of white space alone has none.
+    """
+    trimmed = F.rtrim(F.lower(text), F.lit(ASCII_WHITE_SPACE))
+    return F.when(F.regexp_like(text, F.lit(r"\A\s++\z")), F.array()).otherwise(F.split(trimmed, r"\s"))
 
 
-def terms(stop_words: Collection[str], text: Column | str = "body_text") -> Column:
-    """The tokens that topics are made of: all but the stop words."""
-    return without_stop_words(tokens(text), stop_words)
+def terms(stop_words: Collection[str], text: Column | str = "body_text", keep_empty: bool = False) -> Column:
+    """What topics are made of: all tokens, or with ``keep_empty`` all pieces, but the stop words."""
+    return without_stop_words(pieces(text) if keep_empty else tokens(text), stop_words)
 
 
 def without_stop_words(words: Column, stop_words: Collection[str]) -> Column:

@@ -64,7 +64,8 @@ def vectorise(
 ) -> Iterator[tuple[np.ndarray, Block]]:
     """Blocks of the lower-cased texts that have positive TF-IDF, each with the row numbers of its texts."""
     terms, codes, idf = lexicon
-    words = pc.ascii_split_whitespace(texts)
+    keeps_empty = len(terms) > 0 and terms[0].as_py() == ""
+    words = _pieces(texts) if keeps_empty else pc.ascii_split_whitespace(texts)
     term = pc.index_in(words.flatten(), terms).fill_null(-1).to_numpy()
     pairs = (words.value_parent_indices().to_numpy() * len(terms) + term)[term >= 0]
     if not len(pairs):
@@ -116,6 +117,19 @@ def _em_update(
     return pa.record_batch({"block": _packed((*block, block.per_article(parts))), "sums": _packed(None)})
 
 
+def random_leanings(n_topics: int, n_terms: int, seed: int, slots: slice = slice(None)) -> np.ndarray:
+    """A slight random preference of each term, or of some ``slots``, for each topic. Strong ones would stick."""
+    random = np.random.default_rng(seed)
+    return np.array([random.gamma(20.0, 1 / 20, n_terms)[slots].copy() for _ in range(n_topics)])
+
+
+def leaning_rows(batches: Batches, n_topics: int, n_terms: int, seed: int, n_slots: int) -> Batches:
+    """``random_leanings`` as the ``side`` of each ``slot``, for ``n_slots`` from each ``id`` on."""
+    for first in (first for batch in batches for first in batch["id"].to_pylist()):
+        leanings = random_leanings(n_topics, n_terms, seed, slice(first, first + n_slots)).T
+        yield pa.record_batch({"slot": first + np.arange(len(leanings)), "side": row_lists(leanings)})
+
+
 def pack_mini_batches(batches: Batches, shared: Broadcast, n_topics: int) -> Batches:
     """Pack articles (``mini_batch``, ``text``) into blocks that each belong to one mini-batch."""
     for number, batch in _grouped(batches, "mini_batch"):
@@ -187,6 +201,13 @@ def _sums_row(sums: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"block": _packed(None), "sums": _packed(span)})
 
 
+def _pieces(texts: pa.Array) -> pa.Array:
+    """Split at every single white-space character up to the last token. Only an empty text ends in an empty piece."""
+    trimmed = pc.ascii_rtrim_whitespace(texts)
+    is_blank = pc.and_(pc.equal(trimmed, ""), pc.not_equal(texts, ""))
+    return pc.split_pattern_regex(pc.if_else(is_blank, None, trimmed), r"[ \t-\r]")
+
+
 def _narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 

@@ -19,9 +19,9 @@ from broadsheet.runtime import materialize
 MIN_DOC_FREQ = 2
 MAX_TERMS = 262_144
 
-# No real term is empty. Every article is counted under this one too, so its ``doc_freq`` is the number of
+# No real term is a space. Every article is counted under this one too, so its ``doc_freq`` is the number of
 # articles, and that number needs no second pass over the text.
-EVERY_ARTICLE = ""
+EVERY_ARTICLE = " "
 
 
 def is_article_total() -> Column:
@@ -73,8 +73,17 @@ class Vocabulary:
     is_small: bool
 
     @classmethod
-    def of_articles(cls, articles: DataFrame, stop_words: Collection[str], by: Sequence[str] = ()) -> Vocabulary:
-        return cls.of_statistics(term_statistics(articles, terms(stop_words), by), by)
+    def of_articles(
+        cls,
+        articles: DataFrame,
+        stop_words: Collection[str],
+        by: Sequence[str] = (),
+        max_terms: int | None = MAX_TERMS,
+        keep_empty: bool = False,
+    ) -> Vocabulary:
+        """``max_terms=None`` sets no cap. With ``keep_empty``, repeated white space yields an empty term."""
+        statistics = term_statistics(articles, terms(stop_words, keep_empty=keep_empty), by)
+        return cls.of_statistics(statistics, by, max_terms=max_terms)
 
     @classmethod
     def of_statistics(
@@ -82,7 +91,7 @@ class Vocabulary:
         statistics: DataFrame,
         by: Sequence[str] = (),
         min_doc_freq: int = MIN_DOC_FREQ,
-        max_terms: int = MAX_TERMS,
+        max_terms: int | None = MAX_TERMS,
     ) -> Vocabulary:
         """Choose each group's terms and number them from 0, by occurrences descending and then by term."""
         candidates = materialize(statistics.where(F.col("doc_freq") >= min_doc_freq))
@@ -93,7 +102,7 @@ class Vocabulary:
             F.count("*"), F.max("rows"), F.sum("bytes"), F.max("docs")
         ).first()
         order = [is_article_total().desc(), F.desc("term_count"), "term"]
-        if (most_rows or 0) > max_terms + 1:
+        if max_terms is not None and (most_rows or 0) > max_terms + 1:
             candidates = materialize(top_per_group(candidates, by, order, max_terms + 1, "_rank").drop("_rank"))
             n_bytes = candidates.agg(F.sum(row_bytes(candidates))).first()[0]
 

@@ -16,6 +16,7 @@ from broadsheet.operators.index import IndexOpener
 from broadsheet.operators.joins import join_day_ranges
 from broadsheet.operators.requests import resolve_requests
 from broadsheet.operators.retrieval import related_articles
+from broadsheet.operators.vocabulary import MAX_TERMS
 from broadsheet.options import DEFAULT_SIZES, TREND_PERIOD, Period, TrendSizes
 from broadsheet.plans.views import StoredIndex
 from broadsheet.runtime import materialize, spread
@@ -25,7 +26,7 @@ from broadsheet.sources.stop_words import english_stop_words
 from broadsheet.sources.store import Store
 from broadsheet.sources.topics import write_topics
 from broadsheet.topics.corpus import Corpus, monthly_corpus
-from broadsheet.topics.em import DEFAULT_SEED, MAX_MODEL_CELLS, Fit, fit_in_waves, fit_topics
+from broadsheet.topics.em import DEFAULT_SEED, Fit, fit_in_waves, fit_topics
 from broadsheet.topics.online import fit_online
 from broadsheet.topics.reports import fit_each_group, topic_table, topics_of_waves
 
@@ -33,7 +34,7 @@ logger = logging.getLogger(__name__)
 
 FIT_METHODS = {"em": fit_topics, "online": fit_online}
 
-_TREND_COLUMNS = ("topic", "keywords", "weights", "n_fitted", "hit_rank", "id", "score", *DISPLAY_COLUMNS)
+TREND_COLUMNS = ("topic", "keywords", "weights", "n_fitted", "hit_rank", "id", "score", *DISPLAY_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -56,15 +57,21 @@ def discover_topics(
     stop_words: Collection[str] | None = None,
     method: str = "em",
     seed: int = DEFAULT_SEED,
+    max_terms: int | None = MAX_TERMS,
+    keep_empty: bool = False,
     save_to: str | None = None,
 ) -> Report:
-    """Fit topics to the articles of ``[start, end)`` and give them as ranged topics, also saved on request."""
+    """Fit topics to the articles of ``[start, end)`` and give them as ranged topics, also saved on request.
+
+    The vocabulary has at most ``max_terms``, or any number with ``None``. ``keep_empty`` lets repeated white space
+    yield an empty term.
+    """
     period, sizes = Period.parse(start, end), TrendSizes(n_topics, n_words)
     if method not in FIT_METHODS:
         raise ValueError(f"method must be one of {', '.join(FIT_METHODS)}, not {method!r}")
     articles = spread(read_collection(spark, collection, period), "id")
     stop_words = english_stop_words() if stop_words is None else stop_words
-    model = FIT_METHODS[method](articles, stop_words, sizes.n_topics, seed)
+    model = FIT_METHODS[method](articles, stop_words, sizes.n_topics, seed, max_terms=max_terms, keep_empty=keep_empty)
     logger.info("Articles in %s: %d. Training time: %.2f s", period, model.n_fitted, model.training_seconds)
     topics = model.ranged_topics(spark, period, sizes.n_words)
     if save_to:
@@ -96,8 +103,8 @@ def find_trends(
         {"topic": F.col("topic_id").cast("int"), "n_fitted": F.lit(found.n_fitted).cast("bigint")}
     )
     articles = spread(read_collection(spark, collection), "id")
-    listed = _with_articles(topics, articles, sizes.n_articles, open_index)
-    return Report(listed.select(*_TREND_COLUMNS), found.n_fitted, found.training_seconds)
+    listed = with_best_articles(topics, articles, sizes.n_articles, open_index)
+    return Report(listed.select(*TREND_COLUMNS), found.n_fitted, found.training_seconds)
 
 
 def serve_requests(requests: DataFrame, articles: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -116,8 +123,8 @@ def serve_requests(requests: DataFrame, articles: DataFrame, stop_words: Collect
             "weights": F.slice("weights", 1, F.col("n_words")),
         }
     )
-    listed = _with_articles(materialize(topics), articles, n_articles or 1)
-    return listed.where(F.col("hit_rank") <= F.col("n_articles")).select("request_id", *_TREND_COLUMNS)
+    listed = with_best_articles(materialize(topics), articles, n_articles or 1)
+    return listed.where(F.col("hit_rank") <= F.col("n_articles")).select("request_id", *TREND_COLUMNS)
 
 
 def discover_monthly_topics(
@@ -143,14 +150,10 @@ def discover_monthly_topics(
 
 def _requested_fits(requests: DataFrame, corpus: Corpus) -> Iterator[tuple[Fit, int]]:
     wanted = requests.select("group", "n_topics").distinct().join(corpus.vocabulary_sizes(), "group")
-    for group, n_topics, size in wanted.toLocalIterator():
-        if n_topics * size > MAX_MODEL_CELLS:
-            logger.warning("Skipping the requests for %d topics in %s: the model would be too large", n_topics, group)
-        else:
-            yield Fit(group, n_topics), size
+    return ((Fit(group, n_topics), size) for group, n_topics, size in wanted.toLocalIterator())
 
 
-def _with_articles(
+def with_best_articles(
     topics: DataFrame, articles: DataFrame, n_articles: int, open_index: IndexOpener | None = None
 ) -> DataFrame:
     """Each topic's best articles beside its words and weights as text."""

@@ -54,7 +54,8 @@ ARTICLE_COUNT = f"SELECT count(*) AS n_articles, count(*) FILTER ({IN_NOVEMBER})
 
 TOKENIZE = rf"""
 SELECT id, {tokens()} AS words,
-       regexp_split_to_array(regexp_replace(lower(body_text), '[ \t-\r]+$', ''), '[ \t-\r]') AS pieces
+       CASE WHEN regexp_full_match(body_text, '[ \t-\r]+') THEN []
+            ELSE regexp_split_to_array(regexp_replace(lower(body_text), '[ \t-\r]+$', ''), '[ \t-\r]') END AS pieces
 FROM ({DECODE_ARTICLE})"""
 
 REMOVE_STOP_WORDS = f"SELECT id, filtered_words FROM ({terms_sql.TOKENIZE_ARTICLES})"

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from broadsheet.functions.dates import month_start
 from broadsheet.functions.tokens import sql_is_among
 from broadsheet.operators.articles import dated, with_body
-from broadsheet.operators.vocabulary import Vocabulary
+from broadsheet.operators.vocabulary import MAX_TERMS, Vocabulary
+from broadsheet.runtime import scratch_folder
 
 WHOLE = "whole"
+N_SHELVES = 4096
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,13 +38,44 @@ class Corpus:
 
     articles: DataFrame
     terms: DataFrame
+    max_terms: int | None = MAX_TERMS
+    keep_empty: bool = False
 
     @classmethod
-    def of(cls, articles: DataFrame, stop_words: Collection[str], group: Column | None = None) -> Corpus:
-        """Group articles by a text that is never null. Without one they form the single group ``WHOLE``."""
+    def of(
+        cls,
+        articles: DataFrame,
+        stop_words: Collection[str],
+        group: Column | None = None,
+        max_terms: int | None = MAX_TERMS,
+        keep_empty: bool = False,
+    ) -> Corpus:
+        """Group articles by a text that is never null. Without one they form the single group ``WHOLE``.
+
+        ``max_terms`` and ``keep_empty`` are those of ``Vocabulary.of_articles``.
+        """
         name = F.lit(WHOLE) if group is None else group
         grouped = with_body(articles).select("id", "body_text", name.alias("group"))
-        return cls(grouped, Vocabulary.of_articles(grouped, stop_words, ["group"]).terms)
+        vocabulary = Vocabulary.of_articles(grouped, stop_words, ["group"], max_terms, keep_empty)
+        return cls(grouped, vocabulary.terms, max_terms, keep_empty)
+
+    def shelved(self) -> Corpus:
+        """The corpus written once to shared storage by group, so that ``narrowed`` reads only what it needs."""
+        folder = scratch_folder(self.spark, "corpus")
+
+        def shelve(rows: DataFrame, name: str) -> DataFrame:
+            placed = rows.withColumn("shelf", F.crc32(F.col("group").cast("binary")) % N_SHELVES)
+            in_order = placed.hint("rebalance", "shelf").sortWithinPartitions("shelf", "group")
+            in_order.write.partitionBy("shelf").parquet(f"{folder}/{name}")
+            return self.spark.read.schema(placed.schema).parquet(f"{folder}/{name}")
+
+        return replace(self, articles=shelve(self.articles, "articles"), terms=shelve(self.terms, "terms"))
+
+    def narrowed(self, groups: Collection[str]) -> Corpus:
+        """Some groups of a shelved corpus."""
+        shelves = [zlib.crc32(group.encode()) % N_SHELVES for group in groups]
+        is_wanted = F.col("shelf").isin(shelves) & F.expr(sql_is_among("`group`", groups))
+        return replace(self, articles=self.articles.where(is_wanted), terms=self.terms.where(is_wanted))
 
     @property
     def spark(self) -> SparkSession:

@@ -12,9 +12,9 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Collection, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,8 @@ from broadsheet.operators.vocabulary import number_documents
 from broadsheet.options import DEFAULT_SIZES, require_size
 from broadsheet.runtime import local_frame, materialize, tuned
 from broadsheet.topics.corpus import WHOLE, Corpus, GroupTerms
-from broadsheet.topics.model import TopicModel, smoothed
+from broadsheet.topics.model import FittedTopics, TopicModel, smoothed
+from broadsheet.topics.table_model import fit_as_table
 from broadsheet.topics.tasks import BLOCK_TRANSFER, task_count, total
 
 logger = logging.getLogger(__name__)
@@ -38,8 +39,8 @@ ITERATIONS = 20
 CHECKPOINT_INTERVAL = 10
 # Models are fitted together while their topics-by-terms matrix, which is broadcast, stays within 64 MB.
 WAVE_CELLS = 8 << 20
-# A single model may take 1 GB: 512 topics over a full vocabulary.
-MAX_MODEL_CELLS = 128 << 20
+# A single model may take 128 MB, or 64 topics over a full vocabulary. A larger one is kept as a table.
+MAX_MODEL_CELLS = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -55,37 +56,63 @@ class Fit:
 
 
 def fit_topics(
-    articles: DataFrame, stop_words: Collection[str], n_topics: int = DEFAULT_SIZES.n_topics, seed: int = DEFAULT_SEED
-) -> TopicModel:
-    """Fit one model to the articles that have a body. It is empty if they have no positive TF-IDF."""
+    articles: DataFrame,
+    stop_words: Collection[str],
+    n_topics: int = DEFAULT_SIZES.n_topics,
+    seed: int = DEFAULT_SEED,
+    **vocabulary_options,
+) -> FittedTopics:
+    """Fit one model to the articles that have a body. It is empty if they have no positive TF-IDF.
+
+    ``vocabulary_options`` are ``max_terms`` and ``keep_empty``. The result is a ``TopicModel`` up to
+    ``MAX_MODEL_CELLS``, and a table with the same topics beyond.
+    """
     fit = Fit(WHOLE, n_topics, seed)
-    return _fit_whole(Corpus.of(articles, stop_words), fit)
+    return _fit_whole(Corpus.of(articles, stop_words, **vocabulary_options), fit)
 
 
 def fit_from_fixed_start(
     articles: DataFrame, stop_words: Collection[str], n_topics: int = DEFAULT_SIZES.n_topics
-) -> TopicModel:
+) -> FittedTopics:
     """``fit_topics`` without any randomness: the articles, in order of id, are dealt out to the topics in turn."""
     fit, corpus = Fit(WHOLE, n_topics), Corpus.of(articles, stop_words)
     dealt = number_documents(articles).select("id", (F.col("doc_no") % n_topics).alias("first_topic"))
-    return _fit_whole(Corpus(corpus.articles.join(dealt, "id"), corpus.terms), fit)
+    return _fit_whole(replace(corpus, articles=corpus.articles.join(dealt, "id")), fit)
+
 
+def _fit_whole(corpus: Corpus, fit: Fit) -> FittedTopics:
+    surely_fits = corpus.max_terms is not None and fit.n_topics * corpus.max_terms <= MAX_MODEL_CELLS
+    sizes = [corpus.max_terms] if surely_fits else [row["size"] for row in corpus.vocabulary_sizes().collect()]
+    wave = next(fit_in_waves(corpus, [(fit, size) for size in sizes]), {})
+    return wave.get(fit) or TopicModel.empty(fit.n_topics, corpus.articles.count())
 
-def _fit_whole(corpus: Corpus, fit: Fit) -> TopicModel:
-    return fit_together(corpus, [fit]).get(fit) or TopicModel.empty(fit.n_topics, corpus.articles.count())
 
+def fit_in_waves(corpus: Corpus, sized_fits: Iterable[tuple[Fit, int]]) -> Iterator[dict[Fit, FittedTopics]]:
+    """Fit any number of models, given with their vocabulary sizes, as many at a time as ``WAVE_CELLS`` allows.
 
-def fit_in_waves(corpus: Corpus, sized_fits: Iterable[tuple[Fit, int]]) -> Iterator[dict[Fit, TopicModel]]:
-    """Fit any number of models, given with their vocabulary sizes, as many at a time as ``WAVE_CELLS`` allows."""
+    With several waves, the corpus is first stored by group, so that each reads its own articles and no others.
+    """
+    waves = _waves(sized_fits)
+    leading = list(islice(waves, 2))
+    shelved = corpus.shelved() if len(leading) > 1 else None
+    for fits, n_cells in chain(leading, waves):
+        own = shelved.narrowed({fit.group for fit in fits}) if shelved else corpus
+        if len(fits) == 1 and n_cells > MAX_MODEL_CELLS:
+            yield {fit: fit_as_table(own, fit.group, fit.n_topics, fit.seed, ITERATIONS) for fit in fits}
+        else:
+            yield fit_together(own, fits, ITERATIONS)
+
+
+def _waves(sized_fits: Iterable[tuple[Fit, int]]) -> Iterator[tuple[list[Fit], int]]:
     wave, n_slots, n_topics = [], 0, 0
     for fit, size in sized_fits:
-        if wave and (n_slots + size) * max(n_topics, fit.n_topics) > WAVE_CELLS:
-            yield fit_together(corpus, wave)
+        if wave and (n_slots + size) * max(n_topics, fit.n_topics) > min(WAVE_CELLS, MAX_MODEL_CELLS):
+            yield wave, n_slots * n_topics
             wave, n_slots, n_topics = [], 0, 0
         wave.append(fit)
         n_slots, n_topics = n_slots + size, max(n_topics, fit.n_topics)
     if wave:
-        yield fit_together(corpus, wave)
+        yield wave, n_slots * n_topics
 
 
 def fit_together(corpus: Corpus, fits: Sequence[Fit], iterations: int = ITERATIONS) -> dict[Fit, TopicModel]:
@@ -106,13 +133,6 @@ def fit_together(corpus: Corpus, fits: Sequence[Fit], iterations: int = ITERATIO
     }
 
 
-def random_leanings(n_topics: int, n_terms: int, seed: int) -> np.ndarray:
-    """A slight random preference of each term for each topic, about 1. Strong ones would stick."""
-    if n_topics * n_terms > MAX_MODEL_CELLS:
-        raise ValueError(f"a model of {n_topics} topics over {n_terms} terms is too large to broadcast")
-    return np.random.default_rng(seed).gamma(20.0, 1 / 20, (n_topics, n_terms))
-
-
 class _Layout:
     """Places the models of a wave side by side in one topics-by-slots matrix."""
 
@@ -152,8 +172,9 @@ class _Layout:
         return distinct, model * len(distinct) + pc.index_in(listed, distinct).to_numpy(), self.idf
 
     def leanings(self) -> np.ndarray:
-        members = self.members.items()
-        return self._side_by_side([random_leanings(fit.n_topics, len(terms.terms), fit.seed) for fit, terms in members])
+        return self._side_by_side(
+            [lda.random_leanings(fit.n_topics, len(terms.terms), fit.seed) for fit, terms in self.members.items()]
+        )
 
     def smoothed(self, totals: np.ndarray) -> np.ndarray:
         return self._side_by_side([smoothed(totals[cells]) for cells in self.cells])

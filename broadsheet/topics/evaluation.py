@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +14,11 @@ from broadsheet.functions.tokens import terms
 from broadsheet.operators.articles import by_month, with_body
 from broadsheet.operators.topic_reports import coherence
 from broadsheet.options import DEFAULT_SIZES, Period, day_literal
-from broadsheet.topics.corpus import Corpus
+from broadsheet.runtime import materialize
+from broadsheet.topics.corpus import WHOLE, Corpus
 from broadsheet.topics.em import DEFAULT_SEED, Fit, fit_in_waves, fit_topics
-from broadsheet.topics.reports import topics_of_waves
+from broadsheet.topics.model import TERM_SMOOTHING, TopicModel
+from broadsheet.topics.reports import fit_each_group, topic_table, topics_of_waves
 
 
 def _topics_of_fits(articles: DataFrame, stop_words: Collection[str], fits: Sequence[Fit], n_words: int) -> DataFrame:
@@ -88,31 +92,82 @@ def drift(
     period: Period,
     n_topics: int = DEFAULT_SIZES.n_topics,
     tolerance: float = 0.1,
+    n_folds: int = 5,
 ) -> DataFrame:
     """How well the model of ``period`` explains each month after it.
 
-    ``perplexity`` covers the terms that the model knows, weighted by TF-IDF as in the fit; ``unknown_share`` is the
-    part of the term occurrences that it does not know. Articles that were fitted always look better than new ones,
-    so the yardstick for ``perplexity_ratio`` is the first later month. ``needs_refit`` marks the months that are
-    worse than that by more than ``tolerance``, and those of which the model knows nothing.
+    ``perplexity`` covers all terms, weighted by TF-IDF as in the fit. One that the model does not know weighs as a
+    term of no article would, and has only the chance that the prior gives it. ``unknown_share`` is the part of the
+    occurrences that are such terms, and ``known_perplexity`` leaves them out.
+
+    Fitted articles always look better than new ones, so the yardstick for ``perplexity_ratio`` is the period's own
+    perplexity by cross-validation. ``needs_refit`` marks the months that are worse than that by more than
+    ``tolerance``, and all months if the period is too small to give a yardstick.
     """
-    model = fit_topics(articles.where(period.holds()), stop_words, n_topics)
-    later = with_body(articles).where((F.col("published_date") >= day_literal(period.end)) & F.lit(not model.is_empty))
-    measured = by_month(later).select("month_start", F.size(terms(stop_words)).alias("n_terms"), "body_text")
-    months = (
-        model.apply(measured)
-        .groupBy("month_start")
-        .agg(
-            F.count("*").alias("n_articles"),
-            (1 - F.try_divide(F.sum("n_known"), F.sum("n_terms"))).alias("unknown_share"),
-            F.exp(-F.try_divide(F.sum("log_likelihood"), F.sum("mass"))).alias("perplexity"),
-        )
+    fitted = materialize(with_body(articles).where(period.holds()).select("id", "body_text"))
+    fold = F.pmod(F.xxhash64("id"), F.lit(n_folds)).cast("string")
+    # An article trains the whole model, and that of every fold but its own.
+    groups = F.array_remove(F.lit([WHOLE, *map(str, range(n_folds))]), fold)
+    corpus = Corpus.of(fitted.withColumn("group", F.explode(groups)), stop_words, F.col("group"))
+    models = {fit.group: model for wave in fit_each_group(corpus, n_topics) for fit, model in wave.items()}
+    whole = models.pop(WHOLE, TopicModel.empty(n_topics, 0))
+
+    perplexity = F.exp(-F.try_divide(F.sum("all_log_likelihood"), F.sum("all_mass")))
+    held_out = [_likelihoods(model, fitted.where(fold == group), stop_words) for group, model in models.items()]
+    yardstick = reduce(DataFrame.union, held_out).agg(perplexity).first()[0] if held_out else None
+
+    later = with_body(articles).where((F.col("published_date") >= day_literal(period.end)) & F.lit(not whole.is_empty))
+    months = _likelihoods(whole, by_month(later).select("month_start", "body_text"), stop_words).groupBy("month_start")
+    measured = months.agg(
+        F.count("*").alias("n_articles"),
+        (1 - F.try_divide(F.sum("n_known"), F.sum("n_terms"))).alias("unknown_share"),
+        F.exp(-F.try_divide(F.sum("log_likelihood"), F.sum("mass"))).alias("known_perplexity"),
+        perplexity.alias("perplexity"),
     )
-    # One row per month goes through this window.
-    ratio = F.col("perplexity") / F.first("perplexity", ignorenulls=True).over(Window.orderBy("month_start"))
-    return months.select(
+    ratio = F.col("perplexity") / F.lit(yardstick).cast("double")
+    return measured.select(
         day_literal(period.start).alias("fitted_from"),
         "*",
         ratio.alias("perplexity_ratio"),
-        F.coalesce(ratio > 1 + tolerance, F.lit(True)).alias("needs_refit"),
+        F.coalesce(ratio > 1 + tolerance, F.lit(yardstick is None)).alias("needs_refit"),
+    )
+
+
+def empty_term_effect(
+    articles: DataFrame,
+    stop_words: Collection[str],
+    n_topics: int = DEFAULT_SIZES.n_topics,
+    n_words: int = DEFAULT_SIZES.n_words,
+) -> DataFrame:
+    """Fit topics with the empty term that repeated white space yields, and show how much of each it takes.
+
+    Beside a topic's ``words``, ``weights`` and ``topic_share`` of all TF-IDF stands its ``empty_weight``. ``n_empty``
+    counts the empty term in the articles, and ``empty_share`` is its part of all TF-IDF.
+    """
+    spark = articles.sparkSession
+    model = fit_topics(articles, stop_words, n_topics, keep_empty=True)
+    empties = F.filter(terms(stop_words, keep_empty=True), lambda term: term == "")
+    n_empty = articles.agg(F.sum(F.array_size(empties))).first()[0] or 0
+    shares = model.term_weights(spark).groupBy("topic", "topic_share")
+    shares = shares.agg(F.sum(F.when(F.col("term") == "", F.col("weight")).otherwise(0.0)).alias("empty_weight"))
+    # One row per topic goes through this window.
+    empty_share = F.sum(F.col("topic_share") * F.col("empty_weight")).over(Window.partitionBy("group"))
+    listed = topic_table(spark, {Fit(n_topics=n_topics): model}, n_words).join(shares, "topic")
+    counted = listed.withColumns({"n_empty": F.lit(n_empty).cast("bigint"), "empty_share": empty_share})
+    return counted.select(
+        "topic", "words", "weights", "topic_share", "empty_weight", "n_empty", "empty_share", "n_fitted"
+    )
+
+
+def _likelihoods(model: TopicModel, articles: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """``TopicModel.apply`` with ``n_terms``, and with the unknown ones in ``all_mass`` and ``all_log_likelihood``."""
+    weightless = model.terms.filter(model.idf == 0).to_pylist()
+    inferred = model.apply(articles.withColumn("n_terms", F.size(terms({*stop_words, *weightless}))))
+    unknown_mass = (F.col("n_terms") - F.col("n_known")) * math.log(model.n_fitted + 1)
+    chance = TERM_SMOOTHING / (model.totals.sum() / model.n_topics + TERM_SMOOTHING * (len(model.terms) + 1))
+    return inferred.withColumns(
+        {
+            "all_mass": F.col("mass") + unknown_mass,
+            "all_log_likelihood": F.col("log_likelihood") + unknown_mass * math.log(chance),
+        }
     )

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.options import DEFAULT_SIZES
-from broadsheet.runtime import materialize
+from broadsheet.runtime import local_frame, materialize
 from broadsheet.topics.corpus import monthly_corpus
-from broadsheet.topics.reports import fit_each_group, topics_of_waves
+from broadsheet.topics.reports import fit_each_group, topic_table
 
-# Topics are compared by this many of their heaviest words; the long tail is alike in all of them.
-PROFILE_WORDS = 100
+_WEIGHT_SCHEMA = "month_start date, topic int, term string, weight double"
 
 
 def topic_evolution(
@@ -25,22 +25,31 @@ def topic_evolution(
 ) -> DataFrame:
     """Fit every month, and trace its topics to those of the months before and after."""
     corpus = monthly_corpus(articles, stop_words)
-    fitted = topics_of_waves(corpus.spark, fit_each_group(corpus, n_topics), max(n_words, PROFILE_WORDS))
-    traced = trace_topics(fitted.withColumn("month_start", F.col("group").cast("date")), min_similarity)
-    keywords = F.array_join(F.slice("words", 1, n_words), " ").alias("keywords")
+    spark = corpus.spark
+    topics, weights = topic_table(spark, {}, n_words), local_frame(spark, [], _WEIGHT_SCHEMA)
+    for wave in fit_each_group(corpus, n_topics):
+        whole = [
+            model.term_weights(spark).select(F.lit(fit.group).cast("date"), "topic", "term", "weight")
+            for fit, model in wave.items()
+        ]
+        weights = weights.union(materialize(reduce(DataFrame.union, whole).hint("rebalance")))
+        topics = topics.union(topic_table(spark, wave, n_words))
+    traced = trace_topics(topics.withColumn("month_start", F.col("group").cast("date")), weights, min_similarity)
+    keywords = F.array_join("words", " ").alias("keywords")
     return traced.select(
         "month_start", "topic", keywords, "n_fitted", "origin", "parents", "similarity", "fate", "children"
     )
 
 
-def trace_topics(topics: DataFrame, min_similarity: float) -> DataFrame:
-    """Link the topics of neighbouring months whose word weights have at least this cosine.
+def trace_topics(topics: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
+    """Link the topics of neighbouring months whose whole term distributions have at least this cosine.
 
+    ``weights`` holds the ``weight`` of each ``term`` in each ``topic`` of each ``month_start``.
     ``origin`` is ``birth`` without a link back, ``merge`` with several, ``split`` if the one parent has other
     children too, else ``continuation``. ``fate`` mirrors it with ``end``, and is ``open`` in the last month.
     ``parents`` and ``children`` list the linked topics, and ``similarity`` is the cosine with the closest parent.
     """
-    links = materialize(_links(topics, min_similarity))
+    links = materialize(_links(weights, min_similarity))
     backward = links.groupBy("month_start", F.col("child").alias("topic")).agg(
         _listed("parent").alias("parents"),
         F.max("similarity").alias("similarity"),
@@ -56,17 +65,16 @@ def trace_topics(topics: DataFrame, min_similarity: float) -> DataFrame:
     return traced.fillna({"origin": "birth", "parents": "", "children": ""})
 
 
-def _links(topics: DataFrame, min_similarity: float) -> DataFrame:
+def _links(weights: DataFrame, min_similarity: float) -> DataFrame:
     """Each ``child`` of a month with each similar ``parent`` of the month before, and how many links both have."""
-    norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)).alias("norm")
-    entries = topics.select("*", norm, F.inline(F.arrays_zip("words", "weights")).alias("word", "weight"))
-    unit = F.col("weight") / F.col("norm")
-    children = entries.select("month_start", "word", F.col("topic").alias("child"), unit.alias("child_unit"))
+    norms = weights.groupBy("month_start", "topic").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    entries, unit = weights.join(norms, ["month_start", "topic"]), F.col("weight") / F.col("norm")
+    children = entries.select("month_start", "term", F.col("topic").alias("child"), unit.alias("child_unit"))
     parents = entries.select(
-        F.add_months("month_start", 1).alias("month_start"), "word", F.col("topic").alias("parent"), unit.alias("unit")
+        F.add_months("month_start", 1).alias("month_start"), "term", F.col("topic").alias("parent"), unit.alias("unit")
     )
     cosines = (
-        parents.join(children, ["month_start", "word"])
+        parents.join(children, ["month_start", "term"])
         .groupBy("month_start", "parent", "child")
         .agg(F.sum(F.col("unit") * F.col("child_unit")).alias("similarity"))
     )

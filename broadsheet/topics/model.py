@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from broadsheet.sources.store import Store
 TERM_SMOOTHING = 0.1
 INFERENCE_ITERATIONS = 20
 # Listed weights are rounded here, far above the noise of floating-point sums, so that every run lists the same.
-_WEIGHT_DECIMALS = 12
+WEIGHT_DECIMALS = 12
 
 
 class Topic(NamedTuple):
@@ -33,8 +34,28 @@ class Topic(NamedTuple):
     weights: list[float]
 
 
+class FittedTopics(ABC):
+    """What every fit offers, whether its topics are held in memory or as a table."""
+
+    n_fitted: int
+    training_seconds: float
+
+    @abstractmethod
+    def topics(self, n_words: int) -> list[Topic]:
+        """Every topic's heaviest terms with a positive weight, ties by term."""
+
+    @abstractmethod
+    def term_weights(self, spark: SparkSession) -> DataFrame:
+        """Every ``topic``'s ``weight`` for every ``term``, and the ``topic_share`` of all TF-IDF."""
+
+    def ranged_topics(self, spark: SparkSession, period: Period, n_words: int) -> DataFrame:
+        """The topics labelled with a period, in the form that searches and topic reports take."""
+        rows = [(number, period.start, period.end, words, weights) for number, words, weights in self.topics(n_words)]
+        return local_frame(spark, rows, TOPIC_SCHEMA)
+
+
 @dataclass(frozen=True, eq=False)
-class TopicModel:
+class TopicModel(FittedTopics):
     """``totals`` holds the TF-IDF that each topic (row) took of each term (column); ``terms`` are in order.
 
     The capped vocabulary bounds its size, whatever the number of articles.
@@ -69,20 +90,13 @@ class TopicModel:
         return self.terms, np.arange(len(self.terms)), self.idf
 
     def topics(self, n_words: int) -> list[Topic]:
-        """Every topic's heaviest terms with a positive weight, ties by term."""
         listed = []
-        for number, weights in enumerate([] if self.is_empty else self.weights.round(_WEIGHT_DECIMALS), start=1):
+        for number, weights in enumerate([] if self.is_empty else self.weights.round(WEIGHT_DECIMALS), start=1):
             heaviest = np.argsort(-weights, kind="stable")[: min(n_words, np.count_nonzero(weights))]
             listed.append(Topic(number, self.terms.take(heaviest).to_pylist(), weights[heaviest].tolist()))
         return listed
 
-    def ranged_topics(self, spark: SparkSession, period: Period, n_words: int) -> DataFrame:
-        """The topics labelled with a period, in the form that searches and topic reports take."""
-        rows = [(number, period.start, period.end, words, weights) for number, words, weights in self.topics(n_words)]
-        return local_frame(spark, rows, TOPIC_SCHEMA)
-
     def term_weights(self, spark: SparkSession) -> DataFrame:
-        """Every ``topic``'s ``weight`` for every ``term``, and the ``topic_share`` of all TF-IDF."""
         table = pa.table({"term": self.terms, "weights": lda.row_lists(self.weights.T)})
         shares = F.lit((self.totals.sum(axis=1) / (self.totals.sum() or 1.0)).tolist())
         cells = spark.createDataFrame(table).select("term", F.posexplode("weights").alias("place", "weight"))

@@ -7,6 +7,7 @@ storage, so nothing has to fit the cluster's memory and a large corpus is passed
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Collection
 from dataclasses import replace
@@ -16,19 +17,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from broadsheet.files import Folder
 from broadsheet.kernels import lda
 from broadsheet.operators.articles import with_body
 from broadsheet.options import DEFAULT_SIZES, require_size
 from broadsheet.runtime import scratch_folder, tuned
 from broadsheet.topics.corpus import WHOLE, Corpus
-from broadsheet.topics.em import DEFAULT_SEED, random_leanings
+from broadsheet.topics.em import DEFAULT_SEED
 from broadsheet.topics.model import TopicModel
 from broadsheet.topics.tasks import BLOCK_TRANSFER, task_count, total
 
 logger = logging.getLogger(__name__)
 
-UPDATES = 20
-MIN_BATCH_ARTICLES = 1000
+BATCH_ARTICLES = 1000
+MIN_UPDATES = 20
 ARTICLE_ITERATIONS = 10
 # Dirichlet priors on an article's topics and on a topic's terms.
 ARTICLE_PRIOR = 1.0
@@ -42,30 +44,38 @@ def fit_online(
     stop_words: Collection[str],
     n_topics: int = DEFAULT_SIZES.n_topics,
     seed: int = DEFAULT_SEED,
-    updates: int = UPDATES,
+    batch_size: int = BATCH_ARTICLES,
+    passes: int = 1,
+    min_updates: int = MIN_UPDATES,
+    **vocabulary_options,
 ) -> TopicModel:
-    """Fit one model in ``updates`` steps. Every article is used; those of a small corpus several times."""
-    require_size("n_topics", n_topics)
+    """Fit one model with an update for every ``batch_size`` articles or so, however many there are.
+
+    Every article is used in each of the ``passes``, and whole passes are added until there are ``min_updates``.
+    Updates follow one another, so on a large cluster choose a batch that keeps it busy.
+    """
+    for name, value in {"n_topics": n_topics, "batch_size": batch_size, "passes": passes}.items():
+        require_size(name, value)
     spark = articles.sparkSession
-    corpus = Corpus.of(articles, stop_words)
+    corpus = Corpus.of(articles, stop_words, **vocabulary_options)
     vocabulary = corpus.fetch([WHOLE]).get(WHOLE)
     if vocabulary is None:
         return TopicModel.empty(n_topics, corpus.articles.count())
 
     started = time.perf_counter()
-    leanings = random_leanings(n_topics, len(vocabulary.terms), seed)
+    leanings = lda.random_leanings(n_topics, len(vocabulary.terms), seed)
     totals = vocabulary.mass * leanings / leanings.sum(axis=0)
     model = TopicModel(vocabulary.terms, vocabulary.idf, totals, vocabulary.n_docs)
-    n_batches = max(1, min(updates, vocabulary.n_docs // MIN_BATCH_ARTICLES))
+    n_batches = math.ceil(vocabulary.n_docs / batch_size)
     packed = _blocks(corpus.articles, model, F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n_batches)))
     folder = f"{scratch_folder(spark, 'mini-batches')}/blocks"
-    packed.write.partitionBy("mini_batch").parquet(folder)
-    stored = spark.read.schema(packed.schema).parquet(folder)
+    packed.hint("rebalance", "mini_batch").write.partitionBy("mini_batch").parquet(folder)
+    written = Folder(spark, folder)
 
     n_tasks = task_count(spark, ARTICLE_ITERATIONS * n_topics * vocabulary.n_entries // n_batches)
-    for update in range(updates):
-        observed = _expected_totals(stored.where(F.col("mini_batch") == update % n_batches), model, n_tasks)
-        if observed.any():
+    for update in range(n_batches * max(passes, math.ceil(min_updates / n_batches))):
+        if written.holds(batch := f"mini_batch={update % n_batches}"):
+            observed = _expected_totals(spark.read.schema("block binary").parquet(f"{folder}/{batch}"), model, n_tasks)
             rate, scale = (update + 1) ** -LEARNING_DECAY, vocabulary.mass.sum() / observed.sum()
             model = replace(model, totals=(1 - rate) * model.totals + rate * scale * observed)
     seconds = time.perf_counter() - started

@@ -14,14 +14,14 @@ from broadsheet.options import DEFAULT_SIZES
 from broadsheet.runtime import local_frame, materialize
 from broadsheet.topics.corpus import Corpus
 from broadsheet.topics.em import Fit, fit_in_waves
-from broadsheet.topics.model import TopicModel
+from broadsheet.topics.model import FittedTopics, TopicModel
 
 _FITTED_TOPIC_SCHEMA = (
     "`group` string, n_topics int, seed bigint, n_fitted bigint, topic int, words array<string>, weights array<double>"
 )
 
 
-def topic_table(spark: SparkSession, models: Mapping[Fit, TopicModel], n_words: int) -> DataFrame:
+def topic_table(spark: SparkSession, models: Mapping[Fit, FittedTopics], n_words: int) -> DataFrame:
     """One row per fit and topic, with its heaviest ``words`` and their ``weights``."""
     rows = [
         (fit.group, fit.n_topics, fit.seed, model.n_fitted, *topic)
@@ -31,13 +31,13 @@ def topic_table(spark: SparkSession, models: Mapping[Fit, TopicModel], n_words:
     return local_frame(spark, rows, _FITTED_TOPIC_SCHEMA)
 
 
-def topics_of_waves(spark: SparkSession, waves: Iterable[Mapping[Fit, TopicModel]], n_words: int) -> DataFrame:
+def topics_of_waves(spark: SparkSession, waves: Iterable[Mapping[Fit, FittedTopics]], n_words: int) -> DataFrame:
     """``topic_table`` for any number of fits. Each wave's rows go to shared storage before the next is fitted."""
     tables = [materialize(topic_table(spark, wave, n_words)) for wave in waves]
     return reduce(DataFrame.unionByName, tables) if tables else topic_table(spark, {}, n_words)
 
 
-def fit_each_group(corpus: Corpus, n_topics: int) -> Iterator[dict[Fit, TopicModel]]:
+def fit_each_group(corpus: Corpus, n_topics: int) -> Iterator[dict[Fit, FittedTopics]]:
     """One model for every group that has positive TF-IDF, a wave at a time."""
     sizes = corpus.vocabulary_sizes().toLocalIterator()
     return fit_in_waves(corpus, ((Fit(group, n_topics), size) for group, size in sizes))

@@ -19,6 +19,26 @@ def tokens(text: str | None) -> list[str]:
     return re.findall(r"[^ \t-\r]+", (text or "").lower())
 
 
+def pieces(text: str) -> list[str]:
+    split = re.split(r"[ \t-\r]", text.lower())
+    while text and split and not split[-1]:
+        split.pop()
+    return split
+
+
+def csv_records(content: str) -> list[tuple[int, int, str, bool]]:
+    """The first line, number of lines, text and soundness of each non-empty record, by trying every run of lines."""
+    field = r'''(?:"(?:[^"]|"")*+"|[^",\r\n]*+)'''
+    lines, found, first = content.removesuffix("\n").split("\n"), [], 1
+    while first < len(lines):
+        runs = ("\n".join(lines[first:last]).removesuffix("\r") for last in range(first + 1, len(lines) + 1))
+        sound = next((run for run in runs if re.fullmatch(f"{field}(?:,{field})*", run)), None)
+        text = lines[first].removesuffix("\r") if sound is None else sound
+        found.append((first + 1, text.count("\n") + 1, text, sound is not None))
+        first += found[-1][1]
+    return [record for record in found if record[2]]
+
+
 def table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -45,9 +65,9 @@ def stop_words(data_dir: str) -> set[str]:
 class Matrix:
     """The dense TF-IDF matrix of some articles, with the terms in order."""
 
-    def __init__(self, rows: list[dict], stop: set[str]) -> None:
+    def __init__(self, rows: list[dict], stop: set[str], split=tokens) -> None:
         self.rows = sorted((row for row in rows if row["body_text"] is not None), key=lambda row: row["id"])
-        counts = [Counter(word for word in tokens(row["body_text"]) if word not in stop) for row in self.rows]
+        counts = [Counter(word for word in split(row["body_text"]) if word not in stop) for row in self.rows]
         doc_freq = Counter(term for article in counts for term in article)
         self.terms = sorted(term for term, n in doc_freq.items() if n >= 2)
         self.column = {term: place for place, term in enumerate(self.terms)}

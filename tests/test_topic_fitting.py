@@ -7,19 +7,19 @@ import pytest
 from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
-from broadsheet.kernels.lda import exp_digamma
+from broadsheet.kernels.lda import exp_digamma, random_leanings
 from broadsheet.options import TREND_PERIOD
 from broadsheet.plans.features import read_training_corpus, write_training_corpus
 from broadsheet.sources.store import Store
 from broadsheet.sources.tables import Tables
-from broadsheet.topics import em, online, tasks
+from broadsheet.topics import em, online, table_model, tasks
 from broadsheet.topics.corpus import monthly_corpus
-from broadsheet.topics.em import fit_topics, random_leanings
+from broadsheet.topics.em import fit_topics
 from broadsheet.topics.model import TopicModel
 from broadsheet.topics.online import fit_online, update_online
 from broadsheet.topics.reports import fit_each_group
 from tests import brute_force
-from tests.helpers import grouped, make_articles, records, values
+from tests.helpers import assert_same_rows, grouped, make_articles, records, values
 
 
 @pytest.fixture
@@ -91,14 +91,60 @@ def test_topics_explain_the_articles_as_well_as_mllib_s(spark, site_dir, tmp_pat
     assert matrix.gain(fit_topics(articles, tables.stop_words).weights) >= 0.95 * matrix.gain(theirs)
 
 
-def test_one_pass_over_small_batches_comes_close_to_the_full_fit(spark, site_dir, monkeypatch):
-    monkeypatch.setattr(online, "MIN_BATCH_ARTICLES", 50)
+def test_one_pass_over_small_batches_comes_close_to_the_full_fit(spark, site_dir):
     tables = Tables(spark, site_dir)
     matrix = brute_force.Matrix(brute_force.dated_articles(site_dir), tables.stop_words)
-    in_batches, in_full = (fit(tables.dated_texts, tables.stop_words) for fit in (fit_online, fit_topics))
+    in_batches = fit_online(tables.dated_texts, tables.stop_words, batch_size=64)
+    in_full = fit_topics(tables.dated_texts, tables.stop_words)
     assert matrix.gain(in_batches.weights) > 0.7 * matrix.gain(in_full.weights)
 
 
+@pytest.mark.parametrize("n_articles", [30, 90])
+def test_online_batches_keep_their_size_and_use_every_article(planted, monkeypatch, n_articles):
+    observed, expected_totals = [], online._expected_totals
+
+    def recorded(*arguments):
+        observed.append(expected_totals(*arguments))
+        return observed[-1]
+
+    monkeypatch.setattr(online, "_expected_totals", recorded)
+    fit_online(planted.limit(n_articles), [], batch_size=15, min_updates=1)
+    assert len(observed) == n_articles / 15
+    tfidf = brute_force.Matrix(records(planted.limit(n_articles)), set()).tfidf
+    np.testing.assert_allclose(sum(observed).sum(axis=0), tfidf.sum(axis=0))
+
+
+def test_the_articles_are_not_read_again_for_each_wave(spark, planted, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(em, "WAVE_CELLS", 1)
+    monkeypatch.setattr(em, "ITERATIONS", 1)
+    spread = planted.withColumn("published_date", F.add_months("published_date", F.pmod(F.hash("id"), F.lit(4))))
+    waves = list(fit_each_group(monthly_corpus(spread.mapInArrow(counted, spread.schema), []), n_topics=2))
+    assert (len(waves), n_read.value) == (4, 2 * planted.count())
+
+
+def test_a_model_kept_as_a_table_equals_the_broadcast_one(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(em, "ITERATIONS", 3)
+    monkeypatch.setattr(table_model, "CELLS_PER_TASK", 50)
+    articles = Tables(spark, odd_dir).dated_texts
+    broadcast = fit_topics(articles, [], n_topics=3, keep_empty=True)
+    monkeypatch.setattr(em, "MAX_MODEL_CELLS", 10)
+    table = fit_topics(articles, [], n_topics=3, keep_empty=True, max_terms=None)
+    assert isinstance(table, table_model.TableModel) and table.n_fitted == broadcast.n_fitted
+    assert_same_rows(table.term_weights(spark), broadcast.term_weights(spark))
+    assert [topic.words for topic in table.topics(7)] == [topic.words for topic in broadcast.topics(7)]
+
+
+def test_the_vocabulary_cap_is_a_parameter(planted):
+    assert [len(fit_topics(planted, [], max_terms=cap).terms) for cap in (4, None)] == [4, 30]
+
+
 def test_a_single_topic_is_the_share_of_summed_tfidf_with_ties_by_word(spark):
     articles = make_articles(spark, [("1", None, "all b a c c"), ("2", None, "all b a c c"), ("3", None, "all")])
     [topic] = fit_topics(articles, [], n_topics=1).topics(7)
@@ -113,7 +159,7 @@ def test_articles_without_positive_tfidf_give_no_topics(spark, fit, bodies):
 
 
 def test_a_saved_model_comes_back_unchanged(spark, planted, tmp_path):
-    model, store = fit_online(planted, [], n_topics=3, updates=2), Store(spark, tmp_path)
+    model, store = fit_online(planted, [], n_topics=3, min_updates=2), Store(spark, tmp_path)
     with store.change():
         model.save(store)
     loaded = TopicModel.load(Store(spark, tmp_path))
