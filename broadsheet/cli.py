@@ -9,8 +9,10 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
+from broadsheet.functions.cleaning import MAX_BODY_CHARS
 from broadsheet.operators.retrieval import keyword_hits
-from broadsheet.options import DEFAULT_PERIODS, DEFAULT_SIZES, Period, parse_day, require_size
+from broadsheet.operators.vocabulary import MAX_TERMS
+from broadsheet.options import DEFAULT_PERIODS, DEFAULT_SIZES, EXTRACT_PERIOD, Period, parse_day, require_size
 from broadsheet.plans import ingest
 from broadsheet.plans.run import run
 from broadsheet.plans.trends import FIT_METHODS
@@ -40,6 +42,11 @@ def _load(spark: SparkSession, source: str, collection: str) -> None:
     ingest.load(spark, source, collection)
 
 
+def _ingest(spark: SparkSession, **options) -> None:
+    """Load a period of the raw feed straight into a collection, and count what became of its records."""
+    _print_rows(ingest.load_feed(spark, **options).groupBy("outcome").count().orderBy("outcome"))
+
+
 def _trend(spark: SparkSession, extra_stop_words: list[str], **options) -> None:
     """Print the main topics of a period with the articles that best represent each."""
     report = run(spark, "trend", stop_words=english_stop_words() | set(extra_stop_words), **options)
@@ -65,11 +72,12 @@ def _export(spark: SparkSession, **options) -> None:
 
 def _index(spark: SparkSession, collection: str, index: str) -> None:
     """Build a collection's search index, or bring it up to date."""
-    source, stored = Collection(spark, collection), StoredIndex(spark, index)
-    if source.store.version:
-        stored.refresh(source)
-    else:
-        stored.rebuild(read_collection(spark, collection))
+    StoredIndex(spark, index).refresh_from(collection)
+
+
+def _compact(spark: SparkSession, collection: str) -> None:
+    """Fold a collection's recent loads into its monthly files."""
+    Collection(spark, collection).compact()
 
 
 def _search(spark: SparkSession, collection: str, index: str | None, **request) -> None:
@@ -97,6 +105,10 @@ def size(text: str) -> int:
     return int(text)
 
 
+def cap(text: str) -> int | None:
+    return None if text == "none" else size(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="broadsheet", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="mode")
@@ -107,18 +119,20 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=job)
         for path in paths:
             options.add_argument(f"--{path}", required=True, metavar="PATH")
-        if "destination" in paths:
-            options.add_argument("--many-files", dest="single_file", action="store_false", help="write in parallel")
-        if period := DEFAULT_PERIODS.get(name):
+        if period := {**DEFAULT_PERIODS, "ingest": EXTRACT_PERIOD}.get(name):
             options.add_argument("--start", type=parse_day, default=period.start, help="first day (%(default)s)")
             options.add_argument("--end", type=parse_day, default=period.end, help="day after the last (%(default)s)")
         return options
 
     extract = command(_extract, "source", "destination")
-    extract.add_argument("--by-line", action="store_true", help="one record per line, so that huge files can be split")
+    extract.add_argument("--many-files", dest="single_file", action="store_false", help="write in parallel")
+    extract.add_argument("--quarantine", metavar="PATH", help="keep the badly quoted lines here")
+    for options in (extract, command(_ingest, "source", "collection", "quarantine")):
+        options.add_argument("--max-body-chars", type=cap, default=MAX_BODY_CHARS, help="or 'none' (%(default)s)")
     command(_load, "source", "collection")
     command(_backfill, "source", "collection").add_argument("--years", type=int, nargs="+", required=True)
-    command(_export, "collection", "destination")
+    command(_export, "collection", "destination").add_argument("--one-file", dest="single_file", action="store_true")
+    command(_compact, "collection")
     command(_index, "collection", "index")
 
     trend, search = command(_trend, "collection"), command(_search, "collection")
@@ -126,6 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     trend.add_argument("--words", dest="n_words", type=size, default=DEFAULT_SIZES.n_words)
     trend.add_argument("--method", choices=FIT_METHODS, default="em")
     trend.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    trend.add_argument("--max-terms", type=cap, default=MAX_TERMS, help="vocabulary size, or 'none' (%(default)s)")
+    trend.add_argument("--keep-empty", action="store_true", help="let repeated white space yield an empty term")
     trend.add_argument("--extra-stop-words", nargs="+", default=[], metavar="WORD")
     trend.add_argument("--save-to", metavar="PATH", help="also save the ranged topics here")
     search.add_argument("words", nargs="+")

@@ -25,6 +25,10 @@ class Folder:
         """Have the folder removed when the application ends. Only for a folder that this run has just made."""
         self._fs.deleteOnExit(self._location)
 
+    def discard(self) -> None:
+        """Remove the folder now. Only for a folder that this run has made."""
+        self._fs.delete(self._location, True)
+
     def contains(self, other: Folder) -> bool:
         return f"{other.path}/".startswith(f"{self.path.rstrip('/')}/")
 

@@ -30,9 +30,9 @@ def clean_body(body: Column | str, unwanted: str = UNWANTED_CHARACTERS) -> Colum
     return F.btrim(delete_unwanted(body, unwanted), F.lit(" \n"))
 
 
-def cut_body(body: Column | str, max_chars: int = MAX_BODY_CHARS) -> Column:
-    """Hold a cleaned body to the length that the extract format allows."""
-    return F.substring(body, 1, max_chars)
+def cut_body(body: Column | str, max_chars: int | None = MAX_BODY_CHARS) -> Column:
+    """Hold a cleaned body to the length that the extract format allows. ``None`` keeps all of it."""
+    return F.substr(body, F.lit(1), None if max_chars is None else F.lit(max_chars))
 
 
 def survives_cleaning(body: Column | str) -> Column:

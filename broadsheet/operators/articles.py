@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.cleaning import MAX_BODY_CHARS, clean_body, clean_title, cut_body, survives_cleaning
@@ -11,19 +11,26 @@ from broadsheet.options import Period
 from broadsheet.schemas import ARTICLE_COLUMNS, require_columns
 
 
-def project_feed(feed: DataFrame, max_body_chars: int = MAX_BODY_CHARS) -> DataFrame:
-    """The six cleaned article columns of every typed feed row."""
-    return feed.select(
-        "id",
+def cleaned_columns(max_body_chars: int | None = MAX_BODY_CHARS) -> list[Column]:
+    """The six article columns of a typed feed row."""
+    return [
+        F.col("id"),
         F.col("web_publication_date").alias("published_date"),
         clean_title("web_title").alias("title"),
         cut_body(clean_body("body_text"), max_body_chars).alias("body_text"),
         F.col("web_url").alias("url"),
         F.col("section_name").alias("section"),
-    )
+    ]
 
 
-def feed_articles(feed: DataFrame, period: Period | None = None, max_body_chars: int = MAX_BODY_CHARS) -> DataFrame:
+def project_feed(feed: DataFrame, max_body_chars: int | None = MAX_BODY_CHARS) -> DataFrame:
+    """Every typed feed row as a cleaned article."""
+    return feed.select(*cleaned_columns(max_body_chars))
+
+
+def feed_articles(
+    feed: DataFrame, period: Period | None = None, max_body_chars: int | None = MAX_BODY_CHARS
+) -> DataFrame:
     """The cleaned articles of a typed feed, or of one period of it. Rows whose body cleans to nothing go."""
     articles = project_feed(feed.where(survives_cleaning("body_text")), max_body_chars)
     return articles.where(period.holds()) if period else articles

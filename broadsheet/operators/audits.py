@@ -11,7 +11,8 @@ from broadsheet.operators.articles import dated, feed_articles
 from broadsheet.operators.joins import lookup
 from broadsheet.options import Period
 from broadsheet.schemas import CONTENT_COLUMNS, FEED_COLUMNS
-from broadsheet.sources.feed import TYPED_COLUMNS, is_well_formed, record_fields
+from broadsheet.sources.feed import TYPED_COLUMNS
+from broadsheet.sources.records import is_well_formed, record_fields
 
 
 def judge_records(records: DataFrame) -> DataFrame:

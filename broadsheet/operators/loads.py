@@ -30,13 +30,14 @@ def latest_versions(loads: DataFrame) -> DataFrame:
     return top_per_group(loads.where(F.col("id").isNotNull()), ["id"], order, 1, "_rank").drop("_rank")
 
 
+def article_key() -> Column:
+    """A row's id, or a key made from its content if it has none."""
+    return F.coalesce("id", generated_key(*CONTENT_COLUMNS))
+
+
 def article_keys(loads: DataFrame) -> DataFrame:
-    """Each delivery's id, or a key made from its content if it has none."""
-    keyed = loads.select(
-        "row_id",
-        F.coalesce("id", generated_key(*CONTENT_COLUMNS)).alias("article_key"),
-        F.col("id").isNull().alias("is_generated"),
-    )
+    """Each delivery's key, and whether it had to be generated."""
+    keyed = loads.select("row_id", article_key().alias("article_key"), F.col("id").isNull().alias("is_generated"))
     return keyed.distinct()
 
 

@@ -12,18 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.files import Folder
+from broadsheet.functions.cleaning import MAX_BODY_CHARS, survives_cleaning
 from broadsheet.functions.dates import month_start
-from broadsheet.operators.articles import dated, feed_articles
+from broadsheet.operators.articles import cleaned_columns, dated, feed_articles
 from broadsheet.operators.audits import judge_records
+from broadsheet.operators.ranking import top_per_group
 from broadsheet.options import EXTRACT_PERIOD, Period
-from broadsheet.schemas import ARTICLE_COLUMNS
+from broadsheet.runtime import materialize
+from broadsheet.schemas import ARTICLE_COLUMNS, CONTENT_COLUMNS
 from broadsheet.sources.article_csv import read_article_csv, write_article_csv
 from broadsheet.sources.collection import Collection, read_collection
-from broadsheet.sources.feed import read_feed, read_feed_by_line
+from broadsheet.sources.feed import feed_rows
+from broadsheet.sources.records import read_records
 from broadsheet.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
+_PLACE = ["file", "line_no", "n_lines"]
+
 
 def extract(
     spark: SparkSession,
@@ -32,25 +38,29 @@ def extract(
     start: str | date = EXTRACT_PERIOD.start,
     end: str | date = EXTRACT_PERIOD.end,
     single_file: bool = True,
-    by_line: bool = False,
-) -> None:
+    max_body_chars: int | None = MAX_BODY_CHARS,
+    quarantine: str | None = None,
+) -> int:
     """Clean the feed's articles of ``[start, end)`` and replace ``destination`` with them as CSV, newest first.
 
-    Large extracts should pass ``single_file=False``. ``by_line`` suits huge files without quoted line breaks.
+    Large extracts should pass ``single_file=False``. Bodies are cut to ``max_body_chars`` unless that is ``None``.
+    Gives the number of badly quoted lines, which are also kept in ``quarantine`` if one is named.
     Bad bounds, a missing source and a failed write all raise; the first two before the destination is touched.
     """
     period = Period.parse(start, end)
     _require_apart(spark, source, destination)
-    feed = read_feed_by_line(spark, source) if by_line else read_feed(spark, source)
-    write_article_csv(feed_articles(feed, period), destination, single_file)
+    records = _cleaned_records(spark, source, period, max_body_chars)
+    n_bad_lines = _set_bad_lines_aside(records, quarantine)
+    write_article_csv(records.dropna(subset="article").select("article.*"), destination, single_file)
     logger.info("Extracted the articles of %s from %s to %s", period, source, destination)
+    return n_bad_lines
 
 
 def load(spark: SparkSession, source: str, collection: str) -> Collection:
     """Upsert extracted CSV into a collection, which is created if need be. Other articles stay as they are."""
     target = Collection(spark, collection)
-    target.upsert(read_article_csv(spark, source))
-    logger.info("Loaded %s into %s, now at version %d", source, collection, target.store.version)
+    target.upsert(read_article_csv(spark, source), fold_if_due=True)
+    logger.info("Loaded %s into %s, now at revision %d", source, collection, target.revision)
     return target
 
 
@@ -61,9 +71,10 @@ def extract_and_load(
     collection: str,
     start: str | date = EXTRACT_PERIOD.start,
     end: str | date = EXTRACT_PERIOD.end,
+    **extract_options,
 ) -> DataFrame:
     """Extract a period and load it. Gives the collection's rows, each with the ``action`` that befell it."""
-    extract(spark, source, extract_folder, start, end, single_file=False)
+    extract(spark, source, extract_folder, start, end, single_file=False, **extract_options)
     was_stored = Collection(spark, collection).rows().select("id", F.lit(True).alias("was_stored"))
     extracted = read_article_csv(spark, extract_folder).select("id").distinct().join(was_stored, "id", "left")
     actions = extracted.select("id", F.when(F.col("was_stored"), "replaced").otherwise("inserted").alias("action"))
@@ -71,6 +82,45 @@ def extract_and_load(
     return stored.join(actions, "id", "left").fillna({"action": "kept"})
 
 
+def load_feed(
+    spark: SparkSession,
+    source: str,
+    collection: str,
+    quarantine: str,
+    start: str | date = EXTRACT_PERIOD.start,
+    end: str | date = EXTRACT_PERIOD.end,
+    max_body_chars: int | None = MAX_BODY_CHARS,
+) -> DataFrame:
+    """Load a period of possibly damaged feed files straight into a collection, and account for every record.
+
+    Gives each record's ``file``, ``line_no``, ``n_lines`` and ``outcome``: ``bad_quote`` for a line that went to the
+    ``quarantine``; ``dropped`` without an id, a cleaned body or a day in the period; ``superseded`` by another record
+    of its id; or ``stored``, with the article as read back. Among equal records the first is the stored one.
+    Running it again changes nothing.
+    """
+    records = _cleaned_records(spark, source, Period.parse(start, end), max_body_chars)
+    _set_bad_lines_aside(records, quarantine)
+    keyed = records.select(*_PLACE, "article.*").dropna(subset="id")
+    winners = materialize(top_per_group(keyed, ["id"], [*map(F.desc, CONTENT_COLUMNS), *_PLACE], 1, "rank"))
+    target = Collection(spark, collection)
+    target.upsert(winners, fold_if_due=True)
+
+    stored = winners.select(*_PLACE, "id").join(target.rows(), "id")
+    outcome = (
+        F.when(F.col("bad_line").isNotNull(), "bad_quote")
+        .when(F.col("article.id").isNull(), "dropped")
+        .otherwise("superseded")
+    )
+    accounted = records.select(*_PLACE, outcome.alias("outcome")).join(stored, _PLACE, "left")
+    outcome = F.when(F.col("id").isNotNull(), "stored").otherwise(F.col("outcome"))
+    return accounted.select(*_PLACE, outcome.alias("outcome"), *ARTICLE_COLUMNS)
+
+
+def read_bad_lines(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The ``file``, ``line_no`` and ``bad_line`` of everything that the jobs have put into a quarantine."""
+    return Store(spark, quarantine).read("bad_lines", if_absent="file string, line_no bigint, bad_line string")
+
+
 def backfill(feed: DataFrame, collection: str, periods: Sequence[Period]) -> DataFrame:
     """Load the periods of a typed feed in turn. Gives each month's extracted rows and stored articles.
 
@@ -83,7 +133,7 @@ def backfill(feed: DataFrame, collection: str, periods: Sequence[Period]) -> Dat
         if str(period) in finished:
             logger.info("Skipping %s, which is already loaded", period)
         else:
-            target.upsert(keyed.where(period.holds()), finished_periods=[*finished, str(period)])
+            target.upsert(keyed.where(period.holds()), fold_if_due=True, finished_periods=[*finished, str(period)])
 
     extracted = keyed.where(reduce(or_, (period.holds() for period in periods), F.lit(False)))
     month = month_start().alias("month_start")
@@ -94,7 +144,7 @@ def backfill(feed: DataFrame, collection: str, periods: Sequence[Period]) -> Dat
     return months.where(F.col("n_extracted") > 0)
 
 
-def export(spark: SparkSession, collection: str, destination: str, single_file: bool = True) -> None:
+def export(spark: SparkSession, collection: str, destination: str, single_file: bool = False) -> None:
     """Replace ``destination`` with the collection's dated articles, in the CSV form that ``load`` reads."""
     _require_apart(spark, collection, destination)
     write_article_csv(dated(read_collection(spark, collection)), destination, single_file)
@@ -109,6 +159,27 @@ def quarantine(records: DataFrame, destination: str) -> tuple[DataFrame, DataFra
     return store.read("records", ["sound"]).drop("reason"), store.read("records", ["faulty"])
 
 
+def _cleaned_records(spark: SparkSession, source: str, period: Period, max_body_chars: int | None) -> DataFrame:
+    """Every record's place, with its ``bad_line``, or its ``article`` if it has a body and a day in the period."""
+    rows = feed_rows(read_records(spark, source), _PLACE)
+    is_wanted = period.holds("web_publication_date") & survives_cleaning("body_text")
+    article = F.when(is_wanted, F.struct(*cleaned_columns(max_body_chars)))
+    return materialize(rows.select(*_PLACE, "bad_line", article.alias("article")))
+
+
+def _set_bad_lines_aside(records: DataFrame, quarantine: str | None) -> int:
+    bad_lines = records.select("file", "line_no", "bad_line").dropna(subset="bad_line")
+    if n_bad_lines := bad_lines.count():
+        logger.warning("Left out %d badly quoted line(s)%s", n_bad_lines, f"; see {quarantine}" if quarantine else "")
+    if n_bad_lines and quarantine:
+        store = Store(records.sparkSession, quarantine)
+        unknown = materialize(bad_lines.subtract(read_bad_lines(records.sparkSession, quarantine)))
+        if not unknown.isEmpty():
+            with store.change():
+                store.append("bad_lines", unknown)
+    return n_bad_lines
+
+
 def _require_apart(spark: SparkSession, source: str, destination: str) -> None:
     read, written = Folder(spark, source), Folder(spark, destination)
     if written.contains(read) or read.contains(written):

@@ -15,7 +15,7 @@ JOBS = {"extract": extract, "trend": find_trends}
 
 def run(
     spark: SparkSession, mode: str, start: str | date | None = None, end: str | date | None = None, **options
-) -> Report | None:
+) -> Report | int:
     """Run ``extract`` or ``find_trends`` with its own ``options``. A missing bound takes the mode's default."""
     if mode not in JOBS:
         raise ValueError(f"mode must be one of {', '.join(JOBS)}, not {mode!r}")

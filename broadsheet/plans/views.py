@@ -1,6 +1,6 @@
 """Stored tables that are derived from a collection and kept true as it changes.
 
-A view remembers which version of the collection it reflects. A refresh tokenises only the articles that changed
+A view remembers which revision of the collection it reflects. A refresh tokenises only the articles that changed
 since then and rewrites only their months, and the result equals a full rebuild. Repeating it changes nothing.
 """
 
@@ -23,7 +23,7 @@ from broadsheet.operators.searches import Searches
 from broadsheet.operators.vocabulary import MIN_DOC_FREQ, term_statistics, with_article_totals
 from broadsheet.options import DEFAULT_SIZES, Period
 from broadsheet.runtime import tuned
-from broadsheet.sources.collection import Changes, Collection
+from broadsheet.sources.collection import Changes, Collection, content_version, read_collection
 from broadsheet.sources.store import Store, month_label
 
 
@@ -41,16 +41,35 @@ class CollectionView(ABC):
             self._build(articles)
 
     def refresh(self, collection: Collection) -> None:
-        """Bring the view up to the collection's version, building it first if need be."""
-        source, version = f"{collection.store.path} {self._settings}", collection.store.version
-        if self.store.notes.get("source") != source:
-            self.rebuild(collection.rows(), source=source, source_version=version)
-        elif self.store.notes["source_version"] != version:
-            changes = collection.changes_since(self.store.notes["source_version"])
-            with self.store.change(source_version=version):
+        """Bring the view up to the collection's revision, building it anew if the changes are no longer known."""
+        source, notes = self._source(collection.identity, collection.revision), self.store.notes
+        if source.items() <= notes.items():
+            return
+        is_same_source = notes.get("source") == source["source"]
+        changes = collection.changes_since(notes["source_revision"]) if is_same_source else None
+        if changes is None:
+            self.rebuild(collection.rows(), **source)
+        else:
+            with self.store.change(**source):
                 if changes.months:
                     self._apply(changes)
 
+    def refresh_from(self, path: str) -> None:
+        """``refresh`` from a collection, or from a plain Parquet table, any change of which means a rebuild."""
+        spark = self.store.spark
+        collection = Collection(spark, path)
+        if collection.store.version:
+            self.refresh(collection)
+        elif not self.reflects(path):
+            self.rebuild(read_collection(spark, path), **self._source(*content_version(spark, path)))
+
+    def reflects(self, path: str) -> bool:
+        """Whether the view was last refreshed from this very collection or table, as it is now."""
+        return self._source(*content_version(self.store.spark, path)).items() <= self.store.notes.items()
+
+    def _source(self, identity: str, revision: int) -> dict:
+        return {"source": f"{identity} {self._settings}", "source_revision": revision}
+
     @abstractmethod
     def _build(self, articles: DataFrame) -> None:
         """Write the view's tables from scratch."""
@@ -65,9 +84,9 @@ class StoredIndex(CollectionView):
 
     @classmethod
     def current_for(cls, spark: SparkSession, path: str, collection: str) -> StoredIndex:
-        """The index at ``path``. Raises if it was never built, or if the collection has changed since."""
+        """The index at ``path``. Raises unless it was built from this collection, and that is unchanged since."""
         index = cls(spark, path)
-        if not index.store.version or index.store.notes.get("source_version", 0) != Store(spark, collection).version:
+        if not index.reflects(collection):
             raise ValueError(f"the index at {path} does not reflect {collection}; refresh it first")
         return index
 

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.operators import audits, loads
+from broadsheet.operators.joins import lookup
 from broadsheet.operators.requests import size_requests
 from broadsheet.operators.sketches import body_length_quantiles
 from broadsheet.options import EXTRACT_PERIOD, TREND_PERIOD, Period
 from broadsheet.plans import ingest
 from broadsheet.runtime import scratch_folder
+from broadsheet.schemas import CONTENT_COLUMNS
 from broadsheet.sources.article_csv import describe_article_csv, read_article_csv, write_load_csv
+from broadsheet.sources.collection import Collection
 from broadsheet.sources.feed import parse_records, read_feed_by_line
 from broadsheet.sources.tables import Tables
 
@@ -69,6 +72,14 @@ def extract_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.extract_and_load(spark, tables.feed_as_csv(), extract_folder, collection)
 
 
+def load_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every record of the delivered files when 2018 is loaded from them into an empty collection."""
+    folder, names = Tables(spark, data_dir).records_as_files()
+    outcomes = ingest.load_feed(spark, folder, scratch_folder(spark, "collection"), scratch_folder(spark, "quarantine"))
+    delivered = outcomes.withColumn("delivery", F.regexp_extract("file", r"delivery=(\w+)/[^/]+$", 1))
+    return lookup(delivered, names, ["delivery"]).select("file_name", *outcomes.columns[1:])
+
+
 def backfill_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted rows and stored articles per month, after an empty collection is filled year by year."""
     periods = [Period.year(year) for year in ARCHIVE_YEARS]
@@ -80,10 +91,19 @@ def overwrite_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).articles_as_collection().articles(EXTRACT_PERIOD)
 
 
+def save_keyed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered articles, one for each given or generated key, read back from the collection that they replace."""
+    delivered, collection = Tables(spark, data_dir).loads, Collection(spark, scratch_folder(spark, "collection"))
+    collection.replace(delivered)
+    keyless = delivered.where(F.col("id").isNull()).select("row_id", F.lit(True).alias("is_generated")).distinct()
+    stored = collection.rows().join(keyless, "row_id", "left").fillna({"is_generated": False})
+    return stored.select("row_id", "id", "is_generated", *CONTENT_COLUMNS)
+
+
 def export_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the collection's CSV export, with its position and the lengths of its texts."""
     destination = f"{scratch_folder(spark, 'export')}/articles"
-    ingest.export(spark, Tables(spark, data_dir).path("articles"), destination, single_file=False)
+    ingest.export(spark, Tables(spark, data_dir).path("articles"), destination)
     return describe_article_csv(spark, destination)
 
 

@@ -13,6 +13,7 @@ from broadsheet.options import DEFAULT_SIZES, EXTRACT_PERIOD, TREND_PERIOD, Peri
 from broadsheet.plans import trends
 from broadsheet.plans.ingest import load
 from broadsheet.plans.run import run
+from broadsheet.plans.saved_trends import SavedTrends
 from broadsheet.runtime import scratch_folder
 from broadsheet.sources.store import Store
 from broadsheet.sources.tables import Tables
@@ -109,6 +110,19 @@ def monthly_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.word_rows(saved).select(month, "topic", "word_rank", "word", "weight", "n_fitted")
 
 
+def refresh_saved_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month's saved topics and their articles after the loads, and whether the month had to be fitted again."""
+    tables = Tables(spark, data_dir)
+    collection = tables.articles_as_collection()
+    saved = SavedTrends(spark, scratch_folder(spark, "trends"), tables.stop_words)
+    saved.refresh(collection)
+    revision = collection.revision
+    collection.upsert(tables.loads)
+    saved.refresh(collection)
+    is_refitted = (F.col("fitted_revision") > revision).alias("is_refitted")
+    return saved.read().select("month_start", "topic", is_refitted, *trends.TREND_COLUMNS[1:])
+
+
 def section_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five topics inside every section."""
     tables, sizes = Tables(spark, data_dir), DEFAULT_SIZES
@@ -134,6 +148,12 @@ def topic_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.stability(tables.texts.where(TREND_PERIOD.holds()), tables.stop_words)
 
 
+def empty_token_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics of November 2018 when repeated white space yields an empty word, and that word's part in each."""
+    tables = Tables(spark, data_dir)
+    return evaluation.empty_term_effect(tables.texts.where(TREND_PERIOD.holds()), tables.stop_words)
+
+
 def topic_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The perplexity of each later month under the model of May 2018, and whether it calls for a new fit."""
     tables = Tables(spark, data_dir)

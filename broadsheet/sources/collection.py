@@ -1,7 +1,13 @@
-"""The article collection: one row per id, stored as Parquet by month of publication."""
+"""The article collection: one row per id, stored as Parquet by month of publication.
+
+A load appends only the rows that change something to a table of *updates*, which reads lay over the months with one
+anti-join. The updates are folded into their months once they amount to a good share of the collection, so each
+loaded row is written a bounded number of times, however small the loads are.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
@@ -9,22 +15,30 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.files import Folder
 from broadsheet.functions.keys import digest
+from broadsheet.functions.tokens import sql_is_among
 from broadsheet.operators.articles import dated, decode_articles
 from broadsheet.operators.joins import broadcast_if_small, row_bytes, within_broadcast_limit
-from broadsheet.operators.loads import delivery_order, latest_versions
+from broadsheet.operators.loads import article_key, delivery_order, latest_versions
+from broadsheet.operators.ranking import top_per_group
 from broadsheet.options import Period
 from broadsheet.runtime import materialize
 from broadsheet.schemas import ARTICLE_COLUMNS, ARTICLE_SCHEMA, CONTENT_COLUMNS, DELIVERY_COLUMNS
-from broadsheet.sources.store import UNDATED, Store, month_label
+from broadsheet.sources.store import UNDATED, Store, month_label, months_of
+
+# Updates are folded when they exceed this share of the rows in the months, and merged when they lie in more folders.
+FOLD_SHARE = 0.25
+MAX_UPDATE_FOLDERS = 16
+# So few ids are looked up with a filter that reaches the Parquet files.
+MAX_FILTER_IDS = 1000
 
 _STORED_SCHEMA = f"{ARTICLE_SCHEMA}, batch_id bigint, row_id bigint, digest string"
+_NO_UPDATES = {"n_updates": 0, "update_id_bytes": 0}
 
 
 @dataclass(frozen=True)
 class Changes:
-    """What happened to a collection since an earlier version.
+    """What happened to a collection since an earlier revision.
 
     ``removed`` and ``added`` are the old and new rows of the articles in ``ids``; all lie in ``months``.
     """
@@ -38,77 +52,159 @@ class Changes:
 class Collection:
     """A named, persistent set of articles. A change is published whole or not at all."""
 
-    def __init__(self, spark: SparkSession, path: str, version: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.store = Store(spark, path, version)
+        self.store = Store(spark, path)
+
+    @property
+    def identity(self) -> str:
+        """What tells this collection from any other, and from what it held before it was last replaced."""
+        return f"{self.store.path} {self.store.notes.get('generation', '')}"
 
-    def rows(self, months: Iterable[str] | None = None) -> DataFrame:
-        """The stored articles, undated ones too, with the load that delivered each."""
-        return self._read("articles", months).drop("digest")
+    @property
+    def revision(self) -> int:
+        """How many loads have changed its articles."""
+        return self._count("revision")
+
+    def rows(self, months: list[str] | None = None) -> DataFrame:
+        """The stored articles, undated ones too, or those of some months, with the load that delivered each."""
+        current = self._overlaid(self._read("articles", months), self._updates()).drop("digest")
+        return current if months is None else current.where(month_label("published_date").isin(months))
 
     def articles(self, period: Period | None = None) -> DataFrame:
         """The dated articles, or those of one period without touching the other months."""
         if period is None:
             return dated(self.rows()).select(*ARTICLE_COLUMNS)
         months = [month for month in self.store.folders("articles") if _overlaps(month, period)]
-        return self.rows(months).where(period.holds()).select(*ARTICLE_COLUMNS)
+        current = self._overlaid(self._read("articles", months), self._updates())
+        return current.where(period.holds()).select(*ARTICLE_COLUMNS)
 
     def set_aside(self) -> DataFrame:
         """The distinct rows that could not be loaded because they have no id."""
         return self._read("keyless").drop("digest")
 
     def replace(self, articles: DataFrame) -> None:
-        """Make ``articles``, whose ids are unique, the whole content of the collection."""
-        stored = _as_stored(articles)
-        with self.store.change():
+        """Make ``articles`` the whole content. A row without an id gets a key; of a repeated id, the latest stays."""
+        keyed = _as_stored(articles).withColumn("id", article_key())
+        is_unique = keyed.groupBy("id").count().where(F.col("count") > 1).isEmpty()
+        with self.store.change(generation=uuid.uuid4().hex):
             self.store.clear()
-            self._write(stored)
+            self._write_months(keyed if is_unique else latest_versions(keyed))
 
-    def upsert(self, batch: DataFrame, **notes: Any) -> None:
-        """Merge a batch by id, rewrite only the months that change, and publish ``notes`` along with them.
+    def upsert(self, batch: DataFrame, fold_if_due: bool = False, **notes: Any) -> None:
+        """Merge a batch by id, and publish ``notes`` along with it.
 
         Rows with a ``batch_id`` never undo a later delivery, so they may come in any order and any number of
-        times. Rows without one replace whatever is stored. Rows without an id are set aside.
+        times. Rows without one replace whatever is stored. Rows without an id are set aside. With ``fold_if_due``
+        a large batch goes straight into its months, after which views are rebuilt rather than adjusted.
         """
-        if not self.store.version and Folder(self.spark, self.store.path).holds_visible_data():
-            raise ValueError(f"{self.store.path} holds other data; import it into a new collection with replace")
         delivered = _as_stored(batch)
         has_id = F.col("id").isNotNull()
         newly_keyless = delivered.where(~has_id).distinct().subtract(self._read("keyless"))
         incoming = materialize(latest_versions(delivered).unionByName(newly_keyless))
-        n_keyless, id_bytes = incoming.agg(F.count_if(~has_id), F.sum(row_bytes(incoming.select("id")))).first()
+        n_keyed, n_keyless, id_bytes = incoming.agg(
+            F.count("id"), F.count_if(~has_id), F.sum(row_bytes(incoming.select("id")))
+        ).first()
 
         def ids_of(rows: DataFrame) -> DataFrame:
             return F.broadcast(rows.select("id")) if within_broadcast_limit(id_bytes or 0) else rows.select("id")
 
-        named = self._read("articles").join(ids_of(incoming), "id", "left_semi")
-        moves = materialize(_moves(incoming.where(has_id), named))
-        months = sorted(month for (month,) in moves.select(F.explode("months")).distinct().collect())
-        if self.store.version and not (months or n_keyless or notes):
+        winners, known = incoming.where(has_id), self._overlaid(self._read("articles"), self._updates())
+        if n_keyed <= MAX_FILTER_IDS:
+            named = known.where(sql_is_among("id", [row.id for row in winners.select("id").collect()]))
+        else:
+            named = known.join(ids_of(winners), "id", "left_semi")
+        moves = materialize(_moves(winners, named))
+        n_moves, month_pairs = moves.agg(F.count("*"), F.collect_set("months")).first()
+        if self.store.version and not (n_moves or n_keyless or notes):
             return
-        with self.store.change(**notes):
+        with self.store.change(generation=self.store.notes.get("generation", uuid.uuid4().hex), **notes):
             if n_keyless:
                 self.store.append("keyless", incoming.where(~has_id))
-            if months:
-                kept = self._read("articles", months).join(ids_of(moves), "id", "left_anti")
-                self._write(kept.unionByName(incoming.join(ids_of(moves), "id", "left_semi")), months)
-
-    def changes_since(self, version: int) -> Changes:
-        """The articles whose content differs from an earlier version. Only rewritten months are compared."""
-        earlier = Collection(self.spark, self.store.path, version)
-        differing = earlier.store.folders("articles").items() ^ self.store.folders("articles").items()
-        months = sorted({month for month, _ in differing})
-        before, after = earlier._read("articles", months), self._read("articles", months)
-        unpaired = before.unionByName(after).groupBy("id", "digest").count().where(F.col("count") == 1)
-        ids = broadcast_if_small(materialize(unpaired.select("id").distinct()))
+            if n_moves:
+                added = {"revision": 1, "n_updates": n_moves, "update_id_bytes": id_bytes}
+                self.store.notes.update({name: self._count(name) + more for name, more in added.items()})
+                self.store.notes["stale_months"] = sorted(set(self._stale_months).union(*month_pairs))
+                updates = incoming.join(ids_of(moves), "id", "left_semi").withColumn("revision", F.lit(self.revision))
+                if not self.store.version or (fold_if_due and self._is_fold_due):
+                    self._fold(self._updates().unionByName(updates))
+                else:
+                    self.store.append("updates", updates.hint("rebalance"))
+
+    def compact(self, only_if_due: bool = False) -> None:
+        """Fold the updates into their months. No article changes, but refresh the views first, or they are rebuilt.
+
+        With ``only_if_due``, updates that are still few are left, and merely merged once they lie in many folders.
+        """
+        if self._is_fold_due or (self._count("n_updates") and not only_if_due):
+            with self.store.change():
+                self._fold(self._updates())
+        elif len(self.store.folders("updates")) > MAX_UPDATE_FOLDERS:
+            with self.store.change():
+                self.store.write("updates", self._updates().hint("rebalance"))
+
+    def changes_since(self, revision: int) -> Changes | None:
+        """The articles whose content differs from an earlier revision; none if its updates were folded meanwhile."""
+        if revision < self._count("folded_revision"):
+            return None
+        updates, is_recent = self._updates(), F.col("revision") > revision
+        after = self._latest(updates.where(is_recent))
+        earlier = self._overlaid(self._read("articles", self._stale_months), updates.where(~is_recent))
+        before = materialize(earlier.join(self._ids(after), "id", "left_semi"))
+        ids = broadcast_if_small(materialize(after.join(before, ["id", "digest"], "left_anti").select("id")))
         removed, added = (side.join(ids, "id", "left_semi").select(*ARTICLE_COLUMNS) for side in (before, after))
-        return Changes(months, ids, removed, added)
+        return Changes(months_of(removed.union(added), "published_date"), ids, removed, added)
+
+    @property
+    def _stale_months(self) -> list[str]:
+        """The months that the updates enter or leave."""
+        return self.store.notes.get("stale_months", [])
+
+    @property
+    def _is_fold_due(self) -> bool:
+        return self._count("n_updates") > FOLD_SHARE * self._count("n_folded")
+
+    def _count(self, name: str) -> int:
+        return self.store.notes.get(name, 0)
 
     def _read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         return self.store.read(table, parts, if_absent=_STORED_SCHEMA)
 
-    def _write(self, stored: DataFrame, months: list[str] | None = None) -> None:
+    def _updates(self) -> DataFrame:
+        return self.store.read("updates", if_absent=f"{_STORED_SCHEMA}, revision int")
+
+    def _ids(self, updates: DataFrame) -> DataFrame:
+        ids = updates.select("id")
+        return F.broadcast(ids) if within_broadcast_limit(self._count("update_id_bytes")) else ids
+
+    def _latest(self, updates: DataFrame) -> DataFrame:
+        if self.revision > self._count("folded_revision") + 1:
+            updates = top_per_group(updates, ["id"], [F.desc("revision")], 1, "_rank")
+        return updates.drop("revision", "_rank")
+
+    def _overlaid(self, folded: DataFrame, updates: DataFrame) -> DataFrame:
+        if not self._count("n_updates"):
+            return folded
+        return folded.join(self._ids(updates), "id", "left_anti").unionByName(self._latest(updates))
+
+    def _fold(self, updates: DataFrame) -> None:
+        self._write_months(self._overlaid(self._read("articles", self._stale_months), updates), self._stale_months)
+        self.store.drop("updates")
+        self.store.notes.update(_NO_UPDATES, folded_revision=self.revision, stale_months=[])
+
+    def _write_months(self, stored: DataFrame, months: list[str] | None = None) -> None:
         self.store.write_months("articles", stored, "published_date", months, sort_by=["published_date"])
+        self.store.notes["n_folded"] = self._read("articles").count()
+
+
+def content_version(spark: SparkSession, path: str) -> tuple[str, int]:
+    """The identity and revision of a collection. A plain table is known by its files' names, sizes and times."""
+    collection = Collection(spark, path)
+    if collection.store.version:
+        return collection.identity, collection.revision
+    files = spark.read.format("binaryFile").load(str(path))
+    fingerprint = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{collection.identity}{fingerprint}", 0
 
 
 def read_collection(spark: SparkSession, path: str, period: Period | None = None) -> DataFrame:

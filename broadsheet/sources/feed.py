@@ -6,12 +6,19 @@ ordinary character, nothing is trimmed, and an empty field is null.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.cleaning import empty_as_null
 from broadsheet.functions.dates import written_day
+from broadsheet.runtime import materialize
 from broadsheet.schemas import FEED_COLUMNS, FEED_TEXT_SCHEMA, require_columns
+from broadsheet.sources.records import FIELD, is_well_formed, read_records, record_fields, stream_records
+
+logger = logging.getLogger(__name__)
 
 CSV_DIALECT = {
     "header": "true",
@@ -23,9 +30,6 @@ CSV_DIALECT = {
 # A code point that Unicode reserves as no character, so it occurs in no text.
 NON_CHARACTER = "\ufdd0"
 
-# Possessive quantifiers keep the match linear, and off the stack, for bodies of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-
 
 def _integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
@@ -47,32 +51,43 @@ def typed_feed(cells: DataFrame) -> DataFrame:
     )
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read feed files whose quoted fields may span lines. Each file is read by one task.
+def feed_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns in ``keep``, and the typed feed columns of each ``csv_text``.
 
-    In a file whose records end in CR LF, Spark reads a CR LF inside quotes as a line feed.
+    Missing fields are null and extra ones are ignored. A text that is not well-formed is given as ``bad_line``
+    instead, with all its fields null.
     """
-    return typed_feed(spark.read.options(**CSV_DIALECT).csv(path, FEED_TEXT_SCHEMA, multiLine=True))
+    text = F.col("csv_text")
+    split = records.withColumn("fields", F.when(is_well_formed(text), record_fields(text)))
+    cells = [F.get("fields", place).alias(name) for place, name in enumerate(FEED_COLUMNS)]
+    return typed_feed(split.select(*keep, *cells, F.when(F.col("fields").isNull(), text).alias("bad_line")))
+
+
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The typed row of every sound record in feed files. The number of bad lines is logged."""
+    rows = materialize(feed_rows(read_records(spark, path)))
+    if n_bad := rows.where(F.col("bad_line").isNotNull()).count():
+        logger.warning("Left out %d badly quoted line(s) of %s", n_bad, path)
+    return rows.where(F.col("bad_line").isNull()).drop("bad_line")
 
 
 def read_feed_by_line(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Read feed files with one record on each physical line, so that many tasks can share a huge file.
+    """Read feed files with one record on each physical line, without any shuffle.
 
     A quoted line break splits its record. ``is_fragment`` marks the lines that are not 14 well-formed fields.
     """
     # Unlike the text reader, the CSV reader can skip each file's header. With this separator it gives whole lines.
     lines = spark.read.csv(path, "line string", header=header, sep=NON_CHARACTER, quote="")
-    is_whole = F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(FEED_COLUMNS) - 1}}}\z")
+    is_whole = F.col("line").rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(FEED_COLUMNS) - 1}}}\z")
     cells = F.from_csv("line", FEED_TEXT_SCHEMA, CSV_DIALECT).alias("cells")
     return typed_feed(lines.select(cells, (~is_whole).alias("is_fragment")).select("cells.*", "is_fragment"))
 
 
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_feed`` for a folder in which files keep arriving."""
-    reader = spark.readStream.options(**CSV_DIALECT)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return typed_feed(reader.csv(path, FEED_TEXT_SCHEMA, multiLine=True))
+    """``read_feed`` for a folder in which files keep arriving. Each batch's progress reports its ``n_bad_lines``."""
+    rows = feed_rows(stream_records(spark, path, files_per_batch))
+    counted = rows.observe("feed", F.count("bad_line").alias("n_bad_lines"))
+    return counted.where(F.col("bad_line").isNull()).drop("bad_line")
 
 
 def write_feed(cells: DataFrame, path: str) -> None:
@@ -80,28 +95,8 @@ def write_feed(cells: DataFrame, path: str) -> None:
     cells.select(*FEED_COLUMNS).write.options(**CSV_DIALECT).csv(path)
 
 
-def is_well_formed(record: Column) -> Column:
-    """Whether each field is either free of quotes and line breaks, or properly enclosed in quotes."""
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-
-
-def record_fields(record: Column) -> Column:
-    """The unquoted fields of a well-formed record, however many it has."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquoted)
-
-
 def parse_records(records: DataFrame) -> DataFrame:
-    """The typed feed row of every non-empty, well-formed ``csv_text`` after its file's header.
-
-    Missing fields are null and extra ones are ignored.
-    """
+    """The typed feed row of every non-empty, well-formed ``csv_text`` after its file's header."""
     text = F.col("csv_text")
     readable = records.where((F.col("record_no") > 1) & (text != "") & is_well_formed(text))
-    split = readable.select("record_id", record_fields(text).alias("fields"))
-    cells = [F.get("fields", place).alias(name) for place, name in enumerate(FEED_COLUMNS)]
-    return typed_feed(split.select("record_id", *cells))
+    return feed_rows(readable, ["record_id"]).drop("bad_line")

@@ -1,14 +1,18 @@
 """Parquet tables that a job can replace month by month and publish all at once.
 
 Spark writes every change to a new folder. A small numbered JSON file then lists the folders that are current,
-so a job that stops half-way leaves the previous version whole, and readers never see a mixture. Nothing is
-overwritten or deleted. One job writes to a store at a time.
+so a job that stops half-way leaves the previous version whole, and readers never see a mixture. One job writes to a
+store at a time.
+
+A run removes the folders that it wrote itself once they are no longer current. It never removes those of earlier
+runs: no read returns them, and ``unused_folders`` lists them for the storage's own retention rules.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -24,6 +28,11 @@ UNDATED = "undated"
 
 # A few years of monthly folders are listed faster than a Spark job to list them starts.
 _DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "64"}
+# With these, a search for a few ids skips the row groups that hold none of them.
+_ID_FILTERS = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+# For each store, the folders that this run has written and not yet removed.
+_written_in_this_run: dict[str, set[str]] = defaultdict(set)
 
 
 def month_label(day: Column | str) -> Column:
@@ -37,19 +46,18 @@ def months_of(rows: DataFrame, day: str) -> list[str]:
 
 
 class Store:
-    """One version of the tables under ``path``: the latest, unless an earlier one is asked for.
+    """The latest version of the tables under ``path``.
 
     Writes belong inside ``change``. They are visible through this object at once, and to everyone else when it
     ends. ``notes`` are small facts, such as finished periods, that are published together with the data.
+    What was read before a change can still be used until the change after it, unless the store is cleared.
     """
 
-    def __init__(self, spark: SparkSession, path: str, version: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = Folder(spark, path).path
         self._versions = Folder(spark, f"{path}/_versions")
-        if version is None:
-            version = int((self._versions.last_name("*.json") or "0").removesuffix(".json"))
-        self.version = version
+        self.version = int((self._versions.last_name("*.json") or "0").removesuffix(".json"))
         self._restore()
 
     def has(self, table: str) -> bool:
@@ -76,18 +84,21 @@ class Store:
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Replace a whole table."""
-        self._tables.pop(table, None)
+        self.drop(table)
         self.append(table, rows)
 
+    def drop(self, table: str) -> None:
+        self._tables.pop(table, None)
+
     def append(self, table: str, rows: DataFrame) -> None:
         folder = self._new_folder(table)
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.options(**_ID_FILTERS).parquet(f"{self.path}/{folder}")
         self._register(table, rows.schema, {folder: folder}, replacing=())
 
     def write_parts(self, table: str, rows: DataFrame, column: str, replacing: Iterable[str] | None = None) -> None:
         """Write one partition for each value of ``column``, in place of those in ``replacing``, or of all."""
         folder = self._new_folder(table)
-        rows.write.partitionBy(column).parquet(f"{self.path}/{folder}")
+        rows.write.options(**_ID_FILTERS).partitionBy(column).parquet(f"{self.path}/{folder}")
         written = Folder(self.spark, f"{self.path}/{folder}").names(f"{column}=*")
         parts = {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in written}
         self._register(table, rows.drop(column).schema, parts, replacing)
@@ -103,12 +114,18 @@ class Store:
         self.write_parts(table, placed.sortWithinPartitions("month", *sort_by), "month", months)
 
     def clear(self) -> None:
-        """Start the next version without any table or note."""
-        self._tables, self.notes = {}, {}
+        """Start the next version without any table or note, and without regard for readers of this one."""
+        self._tables, self.notes, self._still_read = {}, {}, set()
 
     @contextmanager
     def change(self, **notes: Any) -> Iterator[None]:
-        """Publish the writes of a ``with`` block, and ``notes``, as the next version; on an error forget them."""
+        """Publish the writes of a ``with`` block, and ``notes``, as the next version; on an error forget them.
+
+        A folder that holds other data is refused, since a plain read of it would go on returning that.
+        """
+        if not self.version and Folder(self.spark, self.path).holds_visible_data():
+            raise ValueError(f"{self.path} holds other data; choose a new or empty folder")
+        self._still_read = self._in_use()
         try:
             yield
             self.notes.update(notes)
@@ -118,16 +135,22 @@ class Store:
             self._restore()
             raise
         self.version += 1
-
-    def unused_folders(self, oldest_needed: int | None = None) -> list[str]:
-        """The folders that only versions before ``oldest_needed``, or before this one, use: for a retention job."""
-
-        def used_by(versions: range) -> set[str]:
-            stores = (Store(self.spark, self.path, version) for version in versions)
-            return {at for store in stores for table in store._tables for at in store.folders(table).values()}
-
-        boundary = min(oldest_needed or self.version, self.version)
-        return sorted(used_by(range(boundary)) - used_by(range(boundary, self.version + 1)))
+        own = _written_in_this_run[self.path]
+        for folder in own - self._in_use() - self._still_read:
+            Folder(self.spark, f"{self.path}/{folder}").discard()
+            own.remove(folder)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of data under the store that the current version does not use."""
+        root, in_use = Folder(self.spark, self.path), self._in_use()
+        tables = [f"_tables/{name}" for name in root.names("_tables/*")]
+        writes = [f"{table}/{name}" for table in tables for name in root.names(f"{table}/*")]
+        parts = [f"{write}/{name}" for write in writes for name in root.names(f"{write}/*=*")]
+        unused = (folder for folder in writes + parts if folder not in in_use and root.names(f"{folder}/*.parquet"))
+        return sorted(f"{self.path}/{folder}" for folder in unused)
+
+    def _in_use(self) -> set[str]:
+        return {folder for table in self._tables.values() for folder in table["parts"].values()}
 
     def _restore(self) -> None:
         saved = json.loads(self._versions.read_text(_version_file(self.version))) if self.version else {}
@@ -141,6 +164,7 @@ class Store:
     def _register(
         self, table: str, schema: StructType, parts: dict[str, str], replacing: Iterable[str] | None
     ) -> None:
+        _written_in_this_run[self.path].update(parts.values())
         if replacing is not None and self.has(table):
             replaced = set(replacing)
             parts = {part: at for part, at in self._tables[table]["parts"].items() if part not in replaced} | parts

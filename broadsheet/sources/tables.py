@@ -5,10 +5,13 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from broadsheet.operators.articles import dated, decode_articles
+from broadsheet.operators.joins import lookup
 from broadsheet.operators.loads import distinct_deliveries
-from broadsheet.runtime import scratch_folder, spread
+from broadsheet.operators.ranking import number_rows
+from broadsheet.runtime import materialize, scratch_folder, spread
 from broadsheet.schemas import LOAD_SCHEMA, SEARCH_REQUEST_SCHEMA, TOPIC_SCHEMA
 from broadsheet.sources.collection import Collection
 from broadsheet.sources.feed import typed_feed, write_feed
@@ -99,6 +102,19 @@ class Tables:
         write_feed(spread(self.read("news_feed"), "row_no"), path)
         return path
 
+    def records_as_files(self) -> tuple[str, DataFrame]:
+        """A scratch folder with the delivered files of ``feed_records``, and the ``file_name`` of each ``delivery``.
+
+        A file lies in the subfolder ``delivery=<label>``, and the labels sort as the names do.
+        """
+        records, path = self.read("feed_records"), f"{scratch_folder(self.spark, 'deliveries')}/csv"
+        numbered = number_rows(records.select("file_name").distinct(), ["file_name"], "number")
+        names = materialize(numbered.select("file_name", F.format_string("d%012d", "number").alias("delivery")))
+        placed = lookup(records, names, ["file_name"]).repartition("delivery")
+        in_order = placed.sortWithinPartitions("delivery", "record_no", "record_id").select("delivery", "csv_text")
+        in_order.write.partitionBy("delivery").text(path)
+        return path, names
+
     def articles_as_collection(self) -> Collection:
         """A scratch collection that holds the article table, for jobs that change a collection."""
         collection = Collection(self.spark, scratch_folder(self.spark, "collection"))

@@ -14,6 +14,7 @@ from broadsheet.operators.searches import Searches
 from broadsheet.plans.views import CollectionView
 from broadsheet.schemas import ARTICLE_COLUMNS
 from broadsheet.sources.collection import Collection
+from broadsheet.sources.records import is_well_formed
 from broadsheet.streaming.runner import append_to, drop_repeats, for_each_batch
 
 ALERT_SCHEMA = "topic_id bigint, row_id bigint, id string, published_date date, matched_words string"
@@ -25,15 +26,21 @@ def extract_stream(feed: DataFrame, destination: str, every: str | None = None)
     return append_to(drop_repeats(articles, "digest").drop("digest"), destination, every)
 
 
+def quarantine_stream(records: DataFrame, destination: str, every: str | None = None) -> StreamingQuery:
+    """Append the ``file`` and ``csv_text`` of every badly quoted line in a stream of records."""
+    return append_to(records.where(~is_well_formed(F.col("csv_text"))), destination, every)
+
+
 def follow_loads(
     loads: DataFrame, collection: Collection, views: Sequence[CollectionView] = (), every: str | None = None
 ) -> StreamingQuery:
-    """Upsert arriving load rows and refresh the views after each batch. Both steps are safe to repeat."""
+    """Upsert arriving load rows and refresh the views after each batch. Every step is safe to repeat."""
 
     def handle(batch: DataFrame, _number: int) -> None:
         collection.upsert(batch)
         for view in views:
             view.refresh(collection)
+        collection.compact(only_if_due=True)
 
     return for_each_batch(loads, collection.store.path, handle, every)
 

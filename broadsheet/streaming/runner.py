@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from broadsheet.runtime import local_frame, materialize
+from broadsheet.runtime import local_frame, materialize, tuned
 from broadsheet.sources.store import Store
 
 REPEAT_SALTS = 256
+# No delivery is ever too late, so the streams remember every key: more than a heap can hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 
 def drop_repeats(stream: DataFrame, *keys: str) -> DataFrame:
@@ -26,7 +32,7 @@ def drop_repeats(stream: DataFrame, *keys: str) -> DataFrame:
 
 def append_to(stream: DataFrame, path: str, every: str | None) -> StreamingQuery:
     """Append a stream to a Parquet folder exactly once."""
-    return _start(stream.writeStream.format("parquet").option("path", path), path, every)
+    return _start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), path, every)
 
 
 def for_each_batch(
@@ -37,7 +43,7 @@ def for_each_batch(
     # moves the batch's work back to where skewed joins and writes are rebalanced.
     home = local_frame(stream.sparkSession, [], stream.schema)
     writer = stream.writeStream.foreachBatch(lambda batch, number: handle(materialize(home.union(batch)), number))
-    return _start(writer, path, every)
+    return _start(stream.sparkSession, writer, path, every)
 
 
 def once_per_batch(
@@ -53,7 +59,8 @@ def once_per_batch(
     return for_each_batch(stream, store.path, handle, every)
 
 
-def _start(writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
     """Look for new input at an interval such as ``1 minute``, or without one stop when the input is used up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
+    with tuned(spark, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()

@@ -28,10 +28,16 @@ def test_each_stage_runs_from_the_output_of_the_one_before(spark, odd_dir, tmp_p
     assert read_topics(spark, topics).count() == 2
     assert len(run("search", "--collection", news, "--index", index, "--articles", "3", "TRADE").splitlines()) == 4
 
-    run("export", "--collection", news, "--destination", export, "--many-files")
+    run("export", "--collection", news, "--destination", export, "--one-file")
     run("backfill", "--source", feed, "--collection", archive, "--years", "2018")
     assert_same_rows(read_article_csv(spark, export), read_collection(spark, archive))
 
+    direct = str(tmp_path / "direct")
+    outcomes = run("ingest", "--source", feed, "--collection", direct, "--quarantine", str(tmp_path / "quarantine"))
+    run("compact", "--collection", direct)
+    assert f"stored | {read_collection(spark, direct).count()}" in outcomes.splitlines()
+    assert_same_rows(read_collection(spark, direct), read_collection(spark, archive))
+
 
 @pytest.mark.parametrize(
     "arguments",

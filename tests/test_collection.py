@@ -1,5 +1,7 @@
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from broadsheet.files import Folder
 from broadsheet.options import Period
 from broadsheet.plans import ingest
 from broadsheet.schemas import CONTENT_COLUMNS, TOPIC_CONTENT_COLUMNS
+from broadsheet.sources import store
 from broadsheet.sources.collection import Collection, read_collection
 from broadsheet.sources.tables import Tables
 from broadsheet.sources.topics import read_topics, write_topics
@@ -47,15 +50,39 @@ def stop(*_):
     raise InterruptedError
 
 
-def test_an_upsert_rewrites_only_the_months_that_change(spark, news):
+def rows_on_disk(folder: Path) -> list[dict]:
+    return [row for path in folder.rglob("*.parquet") for row in pq.ParquetFile(path).read().to_pylist()]
+
+
+def test_an_upsert_rewrites_no_month_and_a_fold_only_those_that_change(spark, news):
     before = news.store.folders("articles")
     news.upsert(make_articles(spark, [*BATCH, ("a", "2018-03-10", "old")]))
+    assert (published(news), news.store.folders("articles")) == (MERGED, before)
+    assert (values(news.articles(Period.month(2018, 4))), sorted(values(news.rows(["2018-05"])))) == ([], ["b", "c"])
+    news.compact()
     after = news.store.folders("articles")
     assert published(news) == MERGED
     assert sorted(after) == ["2018-03", "2018-05", "undated"]
     assert (after["2018-03"], after["undated"]) == (before["2018-03"], before["undated"])
 
 
+def test_many_small_loads_write_and_hold_little_more_than_their_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("broadsheet.sources.collection.MAX_UPDATE_FOLDERS", 3)
+    expected = {f"id{n}": (date(2018, n % 4 + 1, 1), "first") for n in range(120)}
+    collection, written = Collection(spark, str(tmp_path)), {}
+    collection.replace(make_articles(spark, [(id_, str(day), body) for id_, (day, body) in expected.items()]))
+    for load in range(10):
+        batch = {f"id{load * 3 + n}": (date(2018, n + 1, 2), f"load {load}") for n in range(4)}
+        collection.upsert(make_articles(spark, [(id_, str(day), body) for id_, (day, body) in batch.items()]))
+        collection.compact(only_if_due=True)
+        expected |= batch
+        written |= {path: pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")}
+    assert published(collection) == expected
+    # Every load touches every month, so rewriting those would come to eleven copies.
+    assert sum(written.values()) < 3 * len(expected)
+    assert len(rows_on_disk(tmp_path)) < 1.2 * len(expected)
+
+
 def test_a_repeated_upsert_changes_nothing(spark, news):
     news.upsert(make_articles(spark, BATCH))
     version = news.store.version
@@ -89,11 +116,23 @@ def test_a_second_writer_fails_instead_of_undoing_the_first(spark, news):
     assert published(news) == MERGED
 
 
-def test_replacing_leaves_nothing_of_the_earlier_content(spark, news):
+def test_replacing_leaves_nothing_of_the_earlier_content(spark, news, tmp_path):
     news.upsert(make_articles(spark, BATCH))
     news.replace(make_articles(spark, [("z", "2019-01-01", "only")]))
     assert published(news) == {"z": (date(2019, 1, 1), "only")}
     assert news.set_aside().isEmpty()
+    assert ([row["id"] for row in rows_on_disk(tmp_path)], news.store.unused_folders()) == (["z"], [])
+
+
+def test_saved_articles_have_one_row_for_each_given_or_generated_key(spark, data_dir):
+    keys = {key["row_id"]: key["article_key"] for key in records(QUERIES["generate_article_keys"](spark, data_dir))}
+    loads = brute_force.table(data_dir, "article_loads")
+    loads.sort(key=lambda row: (row["batch_id"], row["published_date"] or date.min, row["row_id"]))
+    expected = [
+        {"row_id": row["row_id"], "id": key, "is_generated": row["id"] is None} | {c: row[c] for c in CONTENT_COLUMNS}
+        for key, row in {keys[row["row_id"]]: row for row in loads}.items()
+    ]
+    assert_same_rows(QUERIES["save_keyed_articles"](spark, data_dir), expected)
 
 
 def test_reading_a_period_opens_only_its_months(news):
@@ -151,16 +190,18 @@ def test_saved_topics_are_distinct_and_keep_their_keys(spark, data_dir, tmp_path
     write_topics(topics.union(topics).repartition(3), str(tmp_path))
     keys = [{"topic_id": topic["topic_id"], "topic_key": topic["topic_key"]} for topic in saved]
     assert_same_rows(read_topics(spark, str(tmp_path)).select("topic_id", "topic_key"), keys)
+    assert len(rows_on_disk(tmp_path)) == len(keys)
 
 
-def test_a_load_refuses_to_hide_a_plain_table(spark, tmp_path):
+@pytest.mark.parametrize("write", [Collection.upsert, Collection.replace])
+def test_a_write_refuses_to_hide_a_plain_table(spark, tmp_path, write):
     make_articles(spark, BATCH).write.parquet(str(tmp_path / "plain"))
     with pytest.raises(ValueError, match="holds other data"):
-        Collection(spark, tmp_path / "plain").upsert(make_articles(spark, BATCH))
+        write(Collection(spark, tmp_path / "plain"), make_articles(spark, BATCH))
 
 
-def test_only_folders_of_earlier_versions_are_listed_as_unused(spark, news):
-    april = news.store.folders("articles")["2018-04"]
-    news.upsert(make_articles(spark, BATCH))
-    assert news.store.unused_folders() == [april]
-    assert news.store.unused_folders(oldest_needed=1) == []
+def test_the_folders_of_an_earlier_run_are_listed_rather_than_removed(spark, news, tmp_path):
+    earlier = sorted(news.store.folders("articles").values())
+    store._written_in_this_run.pop(news.store.path)
+    news.replace(make_articles(spark, [("z", "2019-01-01", "only")]))
+    assert (list(published(news)), news.store.unused_folders(), len(rows_on_disk(tmp_path))) == (["z"], earlier, 4)

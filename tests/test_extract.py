@@ -9,7 +9,7 @@ from broadsheet.plans import ingest
 from broadsheet.runtime import local_frame, tuned
 from broadsheet.schemas import ARTICLE_COLUMNS, ARTICLE_SCHEMA
 from broadsheet.sources.article_csv import read_article_csv, write_article_csv
-from broadsheet.sources.feed import is_well_formed, parse_records, read_feed, read_feed_by_line
+from broadsheet.sources.feed import parse_records, read_feed_by_line
 from broadsheet.sources.tables import Tables
 from tests import brute_force
 from tests.helpers import QUERIES, assert_same_rows, make_articles, records, values
@@ -87,13 +87,11 @@ def test_a_load_needs_every_article_column(spark, tmp_path):
         ingest.load(spark, str(tmp_path / "batch"), str(tmp_path / "news"))
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_files_are_read_like_records_with_their_own_line_end_as_a_line_feed(spark, data_dir, tmp_path, line_end):
-    delivered = Tables(spark, data_dir).read("feed_records")
-    readable = delivered.where((F.col("record_no") > 1) & is_well_formed(F.col("csv_text")))
-    (tmp_path / "feed.csv").write_bytes(line_end.join(["header", *values(readable.select("csv_text"))]).encode())
-    expected = parse_records(delivered.withColumn("csv_text", F.replace("csv_text", F.lit(line_end), F.lit("\n"))))
-    assert_same_rows(read_feed(spark, str(tmp_path)), expected.drop("record_id"))
+def test_bodies_are_cut_unless_the_cap_is_lifted(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text("header\n" + feed_line("long", body="x" * 40_000))
+    for options, length in [({}, 32_766), ({"max_body_chars": None}, 40_000)]:
+        ingest.extract(spark, str(tmp_path / "feed.csv"), str(tmp_path / "out"), **options)
+        assert values(read_article_csv(spark, str(tmp_path / "out")).select(F.length("body_text"))) == [length]
 
 
 def test_every_record_is_either_sound_or_faulty(spark, odd_dir, tmp_path):
@@ -111,8 +109,9 @@ def test_the_line_reader_splits_a_file_and_marks_broken_records(spark, source, t
         assert lines.rdd.getNumPartitions() > 4
         assert values(lines.where("id = 'quoted'").select("body_text")) == ['say "hi", ok']
         assert sorted(values(lines.select("is_fragment"))) == [False] * 201 + [True] * 2
-        ingest.extract(spark, source, str(tmp_path / "out"), by_line=True)
-    assert read_article_csv(spark, str(tmp_path / "out")).count() == 201
+        ingest.extract(spark, source, str(tmp_path / "out"))
+    extracted = read_article_csv(spark, str(tmp_path / "out"))
+    assert (extracted.count(), values(extracted.where("id = 'broken'").select("body_text"))) == (202, ["two\nlines"])
 
 
 def test_the_line_scan_has_every_line_and_agrees_on_whole_records(spark, site_dir):

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from broadsheet.options import EXTRACT_PERIOD, TREND_PERIOD, Period, TrendSizes
 from broadsheet.plans import trends
 from broadsheet.plans.run import run
+from broadsheet.plans.saved_trends import SavedTrends
 from broadsheet.queries.models import WALKTHROUGH_PERIOD, WALKTHROUGH_SIZES
 from broadsheet.runtime import local_frame
+from broadsheet.sources.collection import Collection
 from broadsheet.sources.tables import Tables
+from broadsheet.topics import em
 from broadsheet.topics.evaluation import drift
 from broadsheet.topics.evolution import trace_topics
 from tests import brute_force
@@ -102,6 +105,65 @@ def test_requested_trends(spark, data_dir):
     assert not served
 
 
+def test_no_request_is_too_large_to_be_served(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(em, "ITERATIONS", 2)
+    tables = Tables(spark, odd_dir)
+    requests = tables.read("run_requests").where("n_topics IN (3, 5)")
+    served = records(trends.serve_requests(requests, tables.texts, tables.stop_words))
+    monkeypatch.setattr(em, "MAX_MODEL_CELLS", 1)
+    assert len(grouped(served, "request_id")) == 2
+    assert_same_rows(trends.serve_requests(requests, tables.texts, tables.stop_words), served)
+
+
+def test_refresh_saved_trends(spark, data_dir):
+    def texts(rows: list[dict], period: Period) -> set:
+        own = brute_force.within(rows, period)
+        return {(row["id"], row["body_text"]) for row in own if row["body_text"] is not None}
+
+    before, merged = brute_force.articles(data_dir), sql(data_dir, STATEMENTS["load_collection"])
+    saved = grouped(records(QUERIES["refresh_saved_trends"](spark, data_dir)), "month_start")
+    for period in {Period.month(day.year, day.month) for row in merged if (day := row["published_date"])}:
+        rows = saved.pop(period.start, [])
+        assert_trends(rows, merged, brute_force.stop_words(data_dir), period, TrendSizes())
+        assert {row["is_refitted"] for row in rows} <= {texts(before, period) != texts(merged, period)}
+    assert not saved
+
+
+def test_saved_trends_refit_only_changed_months_and_resume_after_a_stop(spark, tmp_path, monkeypatch):
+    def saved() -> SavedTrends:
+        return SavedTrends(spark, tmp_path / "trends", [], TrendSizes(1, 1, 1))
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(em, "ITERATIONS", 1)
+    news, bodies = Collection(spark, tmp_path / "news"), list(enumerate(["old", "old", "new"]))
+    news.replace(make_articles(spark, [(f"{m}-{n}", f"2018-0{m}-02", body) for m in (1, 2, 3) for n, body in bodies]))
+    assert saved().refresh(news) == ["2018-01", "2018-02", "2018-03"]
+    loads = make_articles(spark, [("1-0", "2018-01-09", "old"), ("2-0", "2018-02-02", "new"), ("3-0", None, "old")])
+    news.upsert(loads)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("broadsheet.plans.saved_trends.with_best_articles", stop)
+        saved().refresh(news)
+    news.upsert(loads)
+    assert saved().refresh(news) == []
+    assert sorted(map(tuple, saved().read().select("published_date", "keywords", "fitted_revision").collect())) == [
+        (date(2018, 1, 9), "old", 0),
+        (date(2018, 2, 2), "new", 1),
+    ]
+
+
+def test_the_empty_word_takes_its_share_of_the_topics(spark, data_dir):
+    rows = records(QUERIES["empty_token_effect"](spark, data_dir))
+    matrix = Matrix(brute_force.articles(data_dir, TREND_PERIOD), brute_force.stop_words(data_dir), brute_force.pieces)
+    share = matrix.tfidf[:, matrix.column[""]].sum() / matrix.tfidf.sum()
+    assert sorted(row["topic"] for row in rows) == [1, 2, 3, 4, 5]
+    assert {(row["n_empty"], row["n_fitted"]) for row in rows} == {(matrix.counts[:, 0].sum(), len(matrix.rows))}
+    assert [row["empty_share"] for row in rows] == pytest.approx([share] * 5)
+    assert sum(row["topic_share"] * row["empty_weight"] for row in rows) == pytest.approx(share)
+    assert sum(row["topic_share"] for row in rows) == pytest.approx(1)
+
+
 def test_discover_topics(spark, data_dir):
     rows = records(QUERIES["discover_topics"](spark, data_dir))
     assert_sound_topics(rows, matrix_of(data_dir, EXTRACT_PERIOD))
@@ -230,23 +292,33 @@ def test_drift_flags_the_months_whose_words_mix_differently(spark):
     assert report[0]["perplexity"] == pytest.approx(3, rel=0.01)
 
 
+def test_drift_is_flagged_from_the_first_month_and_when_most_words_are_unknown(spark):
+    apart, unknown = ["a b c " * 30, "x y z " * 30], ["a b c " + "unheard of " * 150]
+    months = {"05": apart, "06": ["a x b " * 30, "y c z " * 30], "07": unknown, "08": apart}
+    rows = [(f"{m}-{n}", f"2018-{m}-01", bodies[n % len(bodies)]) for m, bodies in months.items() for n in range(20)]
+    report = drift(make_articles(spark, rows), [], Period.month(2018, 5), n_topics=2).orderBy("month_start")
+    assert [row["needs_refit"] for row in records(report)] == [True, True, False]
+
+
 def test_drift_covers_every_later_month(spark, site_dir):
     months = [row["month_start"] for row in matrix_of(site_dir).rows]
     later = Counter(month for month in months if month >= WALKTHROUGH_PERIOD.end)
     report = records(QUERIES["topic_model_drift"](spark, site_dir))
     assert {row["month_start"]: row["n_articles"] for row in report} == later
-    assert all(1 < row["perplexity"] < len(matrix_of(site_dir, WALKTHROUGH_PERIOD).terms) for row in report)
+    n_terms = len(matrix_of(site_dir, WALKTHROUGH_PERIOD).terms)
+    assert all(1 < row["known_perplexity"] < min(n_terms, row["perplexity"]) for row in report)
 
 
 def test_births_splits_merges_and_ends_are_told_apart(spark):
     months = [["a b c d", "e f", "g h", "i j", "k l"], ["a b", "c d", "e f g h", "i j", "x y"]]
     rows = [
-        (date(2018, month, 1), number, topic.split(), [1.0] * len(topic.split()))
+        (date(2018, month, 1), number, topic.split())
         for month, topics in enumerate(months, start=1)
         for number, topic in enumerate(topics, start=1)
     ]
-    topics = local_frame(spark, rows, "month_start date, topic int, words array<string>, weights array<double>")
-    traced = records(trace_topics(topics, 0.5).orderBy("month_start", "topic"))
+    topics = local_frame(spark, rows, "month_start date, topic int, words array<string>")
+    weights = topics.select("month_start", "topic", F.explode("words").alias("term"), F.lit(1.0).alias("weight"))
+    traced = records(trace_topics(topics, weights, 0.5).orderBy("month_start", "topic"))
     assert [(row["fate"], row["children"]) for row in traced[:6]] == [
         ("split", "1 2"),
         ("merge", "3"),
@@ -264,7 +336,7 @@ def test_births_splits_merges_and_ends_are_told_apart(spark):
     ]
 
 
-def test_evolving_topics_link_both_ways(spark, site_dir):
+def test_evolving_topics_link_both_ways_by_the_cosine_of_whole_distributions(spark, site_dir):
     rows = records(QUERIES["evolving_topics"](spark, site_dir))
     back = {(row["month_start"], int(parent), row["topic"]) for row in rows for parent in row["parents"].split()}
     forth = {
@@ -273,3 +345,13 @@ def test_evolving_topics_link_both_ways(spark, site_dir):
         for child in row["children"].split()
     }
     assert back == forth != set()
+
+    tables, months = Tables(spark, site_dir), (Period.month(2018, 10), TREND_PERIOD)
+    october, november = (em.fit_topics(tables.texts.where(month.holds()), tables.stop_words) for month in months)
+    _, in_october, in_november = np.intersect1d(october.terms.tolist(), november.terms.tolist(), return_indices=True)
+    parents, children = (m.weights / np.linalg.norm(m.weights, axis=1, keepdims=True) for m in (october, november))
+    cosines = children[:, in_november] @ parents[:, in_october].T
+    for row in grouped(rows, "month_start")[TREND_PERIOD.start]:
+        own = cosines[row["topic"] - 1]
+        assert row["parents"].split() == [str(place + 1) for place in np.flatnonzero(own >= 0.3)]
+        assert row["similarity"] == (pytest.approx(own.max()) if row["parents"] else None)

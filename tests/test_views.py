@@ -96,3 +96,33 @@ def test_a_stale_index_is_refused(spark, news, tmp_path):
     news.upsert(make_articles(spark, [("d", "2018-05-03", "later")]))
     with pytest.raises(ValueError, match="refresh it first"):
         StoredIndex.current_for(spark, tmp_path / "index", news.store.path)
+
+
+def test_the_index_of_another_collection_or_of_replaced_content_is_refused(spark, news, tmp_path):
+    other, articles = Collection(spark, tmp_path / "other"), make_articles(spark, [("z", "2018-05-01", "else")])
+    other.replace(articles)
+    StoredIndex(spark, tmp_path / "index").refresh(news)
+    StoredIndex.current_for(spark, tmp_path / "index", news.store.path)
+    news.replace(articles)
+    for collection in (other, news):
+        with pytest.raises(ValueError, match="refresh it first"):
+            StoredIndex.current_for(spark, tmp_path / "index", collection.store.path)
+
+
+def test_the_index_of_a_plain_table_is_refused_once_that_changes(spark, news, tmp_path):
+    plain = str(tmp_path / "plain")
+    news.rows().write.parquet(plain)
+    StoredIndex(spark, tmp_path / "index").refresh_from(plain)
+    StoredIndex.current_for(spark, tmp_path / "index", plain)
+    news.rows().write.parquet(plain, mode="append")
+    with pytest.raises(ValueError, match="refresh it first"):
+        StoredIndex.current_for(spark, tmp_path / "index", plain)
+
+
+def test_a_view_that_missed_a_fold_is_rebuilt(spark, news, tmp_path):
+    index = StoredIndex(spark, tmp_path / "index")
+    index.refresh(news)
+    news.upsert(make_articles(spark, [("b", "2018-05-02", "corrected")]), fold_if_due=True)
+    assert news.changes_since(0) is None
+    index.refresh(news)
+    assert values(index.open(["more", "corrected"]).postings) == ["corrected"]
