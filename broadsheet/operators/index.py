@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.tokens import only_words, term_counts, tokens
+from broadsheet.operators.joins import broadcast_if_small
 from broadsheet.runtime import materialize
 
 
@@ -17,13 +18,15 @@ class SearchIndex:
     """``postings`` (term, id, published_date, tf, dl) and the statistics that ranking needs.
 
     ``term_stats`` gives each term's ``df``. ``n_docs`` and ``avgdl`` cover all articles with tokens, dated or
-    not, because a search's dates filter the hits and leave their scores alone.
+    not, because a search's dates filter the hits and leave their scores alone. An index made for one batch of
+    searches also has ``counted``: the same postings as one row for each article.
     """
 
     postings: DataFrame
     term_stats: DataFrame
     n_docs: int
     avgdl: float
+    counted: DataFrame | None = None
 
 
 # Gives a stored index narrowed to some words, or whole for ``None``.
@@ -47,7 +50,20 @@ def postings_of(counted: DataFrame) -> DataFrame:
 
 def index_articles(articles: DataFrame, words: Collection[str] | None = None) -> SearchIndex:
     """An index for one batch of searches, made in a single pass over the bodies and without a shuffle."""
-    counted = materialize(counted_bodies(articles, words))
+    counted = counted_bodies(articles, words)
+    # Of an article without any of the words, only the length is kept.
+    blanked = {name: F.when(F.size("counts") > 0, F.col(name)) for name in ("id", "published_date", "counts")}
+    counted = materialize(counted.withColumns(blanked))
     n_docs, avgdl = counted.where(F.col("dl") > 0).agg(F.count("*"), F.avg("dl")).first()
     postings = postings_of(counted)
-    return SearchIndex(postings, postings.groupBy("term").agg(F.count("*").alias("df")), n_docs, avgdl or 0.0)
+    term_stats = postings.groupBy("term").agg(F.count("*").alias("df"))
+    return SearchIndex(postings, term_stats, n_docs, avgdl or 0.0, counted)
+
+
+def narrowed_to(index: SearchIndex, articles: DataFrame) -> SearchIndex:
+    """The index with the postings of some stored ``id``s only, taken from their own counts where it has those."""
+    ids = broadcast_if_small(articles.select("id"))
+    if index.counted is None:
+        return replace(index, postings=index.postings.join(ids, "id", "left_semi"))
+    counted = index.counted.join(ids, "id", "left_semi")
+    return replace(index, postings=postings_of(counted), counted=counted)

@@ -19,7 +19,7 @@ def top_per_group(
     Spark applies a small limit inside every task before the shuffle. It does not for a large one, so those
     ranks come from a range-partitioned sort, which splits a large group among tasks.
     """
-    if limit < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if limit <= largest_cheap_limit(rows):
         ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         return ranked.where(F.col(rank) <= limit)
     numbered, place = number_rows(rows, [*keys, *order], "_place"), F.col("_place") + 1
@@ -31,6 +31,11 @@ def top_per_group(
     return numbered.where(place <= limit).select(*rows.columns, place.cast("int").alias(rank))
 
 
+def largest_cheap_limit(rows: DataFrame) -> int:
+    """The greatest limit per group that Spark applies before the shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")) - 1
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0, without gaps, in the given order."""
     return number_in_read_order(rows.orderBy(*order), F.spark_partition_id(), name, first=0)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.scores import bm25_idf, bm25_saturation, rounded
 from broadsheet.functions.tokens import only_words, tokens
-from broadsheet.operators.index import IndexOpener, SearchIndex, index_articles
+from broadsheet.operators.index import IndexOpener, SearchIndex, index_articles, narrowed_to
 from broadsheet.operators.joins import lookup
-from broadsheet.operators.ranking import top_per_group
+from broadsheet.operators.ranking import largest_cheap_limit, top_per_group
 from broadsheet.operators.searches import Searches
 from broadsheet.options import DEFAULT_SIZES, require_size
 from broadsheet.runtime import materialize
@@ -88,7 +88,7 @@ def keyword_hits(articles: DataFrame, requests: DataFrame, open_index: IndexOpen
     scored = scores(_index_for(searches, articles, open_index), searches)
     limits, longest = _row_limits(requests)
     totals = scored.groupBy("search_id").agg(F.count("*").alias("n_hits"))
-    hits = _within_limits(best_hits(scored, ["search_id"], longest), limits)
+    hits = _top_within_limits(scored, [rounded("score").desc(), "id"], limits, longest)
     shown = with_details(hits, articles, searches, longest).join(totals, "search_id")
     return shown.select("search_id", "n_hits", "hit_rank", "id", "score", *DISPLAY_COLUMNS)
 
@@ -116,8 +116,8 @@ def phrase_hits(articles: DataFrame, requests: DataFrame, context: int = 3) -> D
         snippet.alias("snippet"),
     )
     limits, longest = _row_limits(requests)
-    ranked = top_per_group(found, ["search_id"], [F.desc("n_occurrences"), "id"], longest, "hit_rank")
-    return _within_limits(ranked, limits).select("search_id", "hit_rank", *found.columns[1:])
+    ranked = _top_within_limits(found, [F.desc("n_occurrences"), "id"], limits, longest)
+    return ranked.select("search_id", "hit_rank", *found.columns[1:])
 
 
 def nearly_best_hits(
@@ -127,7 +127,7 @@ def nearly_best_hits(
 
     Scores from a search's rarer words alone give a floor under its last place. Common words whose ceilings
     together stay below that floor cannot bring in an article on their own (MaxScore; Turtle and Flood, 1995), so
-    their postings are only added to the articles that other words have brought within reach of the list.
+    they are only expanded for the articles that other words have brought within reach of the list.
     """
     key = searches.key
     terms = materialize(_weighted_terms(index, searches))
@@ -144,8 +144,8 @@ def nearly_best_hits(
     essential = _summed(_word_scores(index, searches, terms.where(~F.col("is_optional"))), key)
     contenders = lookup(essential, entry_bars, [key], small=searches.is_small).where(F.col("score") >= F.col("bar"))
     contenders = materialize(contenders.select(key, "id", "published_date", F.col("score").alias("part")))
-    optional = _word_scores(index, searches, terms.where("is_optional")).drop("term")
-    top_ups = lookup(optional, contenders.select(key, "id"), [key, "id"])
+    optional = _word_scores(narrowed_to(index, contenders), searches, terms.where("is_optional")).drop("term")
+    top_ups = optional.join(contenders.select(key, "id"), [key, "id"])
     return best_hits(_summed(contenders.unionByName(top_ups), key), [key], n_articles)
 
 
@@ -164,5 +164,13 @@ def _row_limits(requests: DataFrame) -> tuple[DataFrame, int]:
     return limits, max(limits.agg(F.max("max_rows")).first()[0] or 1, 1)
 
 
-def _within_limits(hits: DataFrame, limits: DataFrame) -> DataFrame:
-    return hits.join(limits, "search_id").where(F.col("hit_rank") <= F.col("max_rows")).drop("max_rows")
+def _top_within_limits(hits: DataFrame, order: list, limits: DataFrame, longest: int) -> DataFrame:
+    """Each request's first ``max_rows`` hits. Only the matches of requests for very many go through a full sort."""
+    cheap, limited = largest_cheap_limit(hits), hits.join(limits, "search_id")
+    if longest <= cheap:
+        ranked = top_per_group(hits, ["search_id"], order, longest, "hit_rank").join(limits, "search_id")
+    else:
+        wants_few = F.col("max_rows") <= cheap
+        ranked = top_per_group(limited.where(wants_few), ["search_id"], order, cheap, "hit_rank")
+        ranked = ranked.unionByName(top_per_group(limited.where(~wants_few), ["search_id"], order, longest, "hit_rank"))
+    return ranked.where(F.col("hit_rank") <= F.col("max_rows")).drop("max_rows")

@@ -14,6 +14,7 @@ from broadsheet.operators.joins import lookup, row_bytes, within_broadcast_limit
 
 # Up to this many search words are also made a constant filter, which discards other tokens before any join.
 MAX_FILTER_WORDS = 20_000
+STREAM_SALTS = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -90,7 +91,10 @@ class Searches:
         terms = self.terms if terms is None else terms
         postings = postings if any_day else postings.where(self.in_span)
         if postings.isStreaming and not self.is_small:
-            paired = postings.join(terms, "term")
+            # A stream's hot terms cannot be counted beforehand, so every term is salted.
+            salted = postings.withColumn("_salt", F.spark_partition_id() % STREAM_SALTS)
+            copies = terms.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+            paired = salted.join(copies, ["term", "_salt"]).drop("_salt")
         else:
             paired = lookup(postings, terms, ["term"], small=self.is_small)
         day = F.col("published_date")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.tokens import terms
 from broadsheet.operators.articles import by_month, with_body
 from broadsheet.operators.sections import SectionClassifier
-from broadsheet.operators.similarity import similar_articles
+from broadsheet.operators.similarity import candidate_tiles, similar_articles, unit_vectors
 from broadsheet.operators.sketches import frequent_terms, size_months
 from broadsheet.operators.vocabulary import Vocabulary, term_statistics, tfidf
 from broadsheet.options import Period
@@ -138,10 +138,32 @@ def test_similar_articles_are_true_neighbours_and_nearly_all_are_found(spark, da
     assert len(found) >= 0.9 * is_neighbour.sum(axis=1).clip(max=5).sum()
 
 
-def test_cutting_buckets_into_tiles_loses_no_neighbour(spark, data_dir):
+def test_nearly_all_neighbours_are_found_when_buckets_far_exceed_a_tile(spark, data_dir):
     tables = Tables(spark, data_dir)
-    whole, tiled = (similar_articles(tables.texts, tables.stop_words, tile_size=size) for size in (10_000, 4))
-    assert_same_rows(tiled.groupBy("id").count(), whole.groupBy("id").count())
+    in_one_month = tables.dated_texts.withColumn("published_date", F.lit("2018-05-01").cast("date"))
+    cosines = brute_force.Matrix(brute_force.dated_articles(data_dir), tables.stop_words).cosines()
+    np.fill_diagonal(cosines, 0)
+    n_found = similar_articles(in_one_month, tables.stop_words, tile_size=12).count()
+    assert n_found >= 0.9 * (cosines >= 0.3).sum(axis=1).clip(max=5).sum()
+
+
+def test_long_articles_that_share_only_light_terms_find_each_other(spark):
+    def body(n: int) -> str:
+        heavy = [f"h{(n + 7 * k * side) % 100}-{k}" for k in range(1, 6) for side in (0, 1)] * 3
+        return " ".join([*heavy, *(f"p{n // 2}-{k}" for k in range(100))])
+
+    found = records(similar_articles(make_articles(spark, [(str(n), "2018-05-01", body(n)) for n in range(100)]), []))
+    assert len(found) >= 95 and all(int(row["id"]) // 2 == int(row["similar_id"]) // 2 for row in found)
+
+
+def test_candidate_pairs_grow_in_proportion_to_the_articles(spark):
+    def n_pairs(n_articles: int) -> int:
+        rows = [(str(n), "2018-05-01", f"a{n % 2} b{n % 3} c{n % 5}") for n in range(n_articles)]
+        tiles = candidate_tiles(unit_vectors(make_articles(spark, rows), [], 0.3), tile_size=16)
+        assert len(set(values(tiles))) == n_articles
+        return sum(size**2 for size in Counter(values(tiles.select("tile"))).values())
+
+    assert n_pairs(3000) < 11 * n_pairs(300)
 
 
 def test_sections_of_unseen_articles_are_predicted_well(spark, site_dir):

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from broadsheet.operators.index import index_articles
+from broadsheet.operators.index import index_articles, narrowed_to
 from broadsheet.operators.retrieval import best_hits, nearly_best_hits, related_articles, scores
 from broadsheet.operators.searches import Searches
 from tests.helpers import (
@@ -78,3 +78,17 @@ def test_without_slack_the_pruned_search_is_exact(spark):
     searches, index = Searches.of_topics(make_topics(spark, topics)), index_articles(articles)
     exact = best_hits(scores(index, searches), ["topic_id"], 5)
     assert_same_rows(nearly_best_hits(index, searches, 5, slack=1.0), exact)
+
+
+def test_common_words_are_expanded_only_for_contenders(spark, monkeypatch):
+    expanded = []
+
+    def recorded(*arguments):
+        expanded.append(narrowed_to(*arguments))
+        return expanded[-1]
+
+    monkeypatch.setattr("broadsheet.operators.retrieval.narrowed_to", recorded)
+    articles = make_articles(spark, [(f"a{n}", "2018-05-01", "common" + " rare" * (n < 6)) for n in range(200)])
+    searches, index = Searches.of_topics(make_topics(spark, ["rare common"])), index_articles(articles)
+    assert_same_rows(nearly_best_hits(index, searches, 5), best_hits(scores(index, searches), ["topic_id"], 5))
+    assert [narrowed.postings.where("term = 'common'").count() for narrowed in expanded] == [6]
