@@ -22,7 +22,7 @@ from broadsheet.llm.frames import LAST_ID, digest, distinct_texts, join_by_text,
 from broadsheet.llm.kernels import weighted_minhash as kernel
 from broadsheet.llm.kernels.weighted_minhash import Similarity
 from broadsheet.operators.components import connected_components
-from broadsheet.operators.joins import broadcast_if_small, lookup
+from broadsheet.operators.joins import lookup
 
 PACK_SHINGLES = 100_000
 NEAR_COPIES = Similarity()
@@ -125,5 +125,5 @@ def _verify(probes: DataFrame, members: DataFrame, sketches: DataFrame, threshol
 
 
 def _with_labels(texts: DataFrame, components: DataFrame) -> DataFrame:
-    labels = broadcast_if_small(components.withColumnRenamed("node", "text_id"))
+    labels = components.withColumnRenamed("node", "text_id")
     return texts.join(labels, "text_id", "left").withColumn("label", F.coalesce("component", "text_id"))
