@@ -21,7 +21,8 @@ KEY_BITS = 8 * KEY_BYTES
 class Prints(NamedTuple):
     """The fingerprints of a block: uniform 64-bit ``keys``, and who counts for each; one ``owner`` counts once.
 
-    ``places`` are optional 16-bit locations within the block. ``detail`` is handed on to the last step untouched.
+    ``places`` are optional 16-bit locations within the block; place 0 is common to all blocks, and comes first.
+    ``detail`` is handed on to the last step untouched.
     """
 
     keys: np.ndarray
@@ -75,7 +76,7 @@ def add_up(reports: pa.Table) -> pa.Table:
     replies = np.searchsorted(shared, bounds)
     places = from_binary(reports["places"], np.uint16)[0]
     if len(places):
-        locations = reports["block"].to_numpy()[senders] << 16 | places
+        locations = np.where(places > 0, reports["block"].to_numpy()[senders] << 16 | places, 0)
         homes = to_binary(np.minimum.reduceat(locations[order], firsts)[ranks[shared]], replies)
     else:
         homes = reports["places"]

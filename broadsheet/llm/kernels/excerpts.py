@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from broadsheet.llm.kernels.anchors import anchor_runs, join_neighbours
-from broadsheet.llm.kernels.arrays import eight_bytes, from_binary, owners_of, ranges, runs
+from broadsheet.llm.kernels.arrays import eight_bytes, find, from_binary, owners_of, ranges, runs
 from broadsheet.llm.kernels.census import Census, Prints
 from broadsheet.llm.kernels.suffix_array import suffix_arrays
 
@@ -18,18 +18,24 @@ SPAN_SCHEMA = "text_id bigint, start bigint, end bigint"
 HOME_BYTES = 256
 
 
-def anchors(block: pa.Table, window: int, anchor: int) -> Prints:
+def anchors(block: pa.Table, window: int, anchor: int, max_owners: int) -> Prints:
+    """A text counts once for an anchor. One that the block has very often gets place 0, which marks it as crowded."""
     found = anchor_runs(*from_binary(block["text"]), window, anchor)
-    return Prints(found.keys, found.owners, found.starts // HOME_BYTES, found)
+    in_order = np.sort(found.keys)
+    frequent = np.unique(in_order[max_owners:][in_order[max_owners:] == in_order[:-max_owners]])
+    places = 1 + found.starts // HOME_BYTES % 0xFFFF
+    places[find(frequent, found.keys)[0]] = 0
+    return Prints(found.keys, found.owners, places, found)
 
 
 def shared_excerpts(block: pa.Table, prints: Prints, census: Census, window: int, max_owners: int) -> pa.Table:
     """The windows whose anchor another text has too, joined while their ``home`` stays the same.
 
-    Where more than ``max_owners`` texts have it, each run of windows stays apart and gets no home.
+    Where it is crowded, or more than ``max_owners`` texts have it, each run of windows stays apart and gets no home.
     """
     data, bounds = from_binary(block["text"])
-    labels = np.where(census.totals > max_owners, -1 - np.arange(len(census.homes)), census.homes)
+    is_crowded = (census.totals > max_owners) | (census.homes == 0)
+    labels = np.where(is_crowded, -1 - np.arange(len(census.homes)), census.homes)
     homes, owners, starts, ends = join_neighbours(prints.detail, census.totals > 1, labels)
     sizes, content = ends - starts + window - 1, data.tobytes()
     texts = [content[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist(), strict=True)]

@@ -9,7 +9,7 @@ without losing a match:
 3. Each home's excerpts get a suffix array by Lyndon grouping. Equal windows are neighbours in it, and are compared
    byte by byte.
 
-An anchor that very many texts have would crowd its home. Of its excerpts only the earliest of each content goes on,
+An anchor that occurs very often would crowd its home. Of its excerpts only the earliest of each content goes on,
 and it takes the steps again with the whole window as the anchor, which divides the crowd as far as it can be divided.
 """
 
@@ -44,8 +44,8 @@ def remove_earlier_substrings(
     Null and empty texts keep nothing and have no spans. Rows with equal ids take nothing from each other, and a null
     id comes after all others. Columns named like the results are replaced; no rows give no rows.
     """
-    if min_bytes < 2 or anchor_bytes < 1:
-        raise ValueError("min_bytes must be at least 2, and anchor_bytes at least 1")
+    if min_bytes < 2 or min(anchor_bytes, max_owners) < 1:
+        raise ValueError("min_bytes must be at least 2, and anchor_bytes and max_owners at least 1")
     texts = distinct_texts(docs)
     pieces = texts.select(
         "text_id",
@@ -59,7 +59,7 @@ def remove_earlier_substrings(
     for anchor in sorted({min(anchor_bytes, min_bytes), min_bytes}):
         excerpts = with_census(
             pieces,
-            partial(kernel.anchors, window=min_bytes, anchor=anchor),
+            partial(kernel.anchors, window=min_bytes, anchor=anchor, max_owners=max_owners),
             partial(kernel.shared_excerpts, window=min_bytes, max_owners=max_owners),
             kernel.EXCERPT_SCHEMA,
         )

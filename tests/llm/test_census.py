@@ -60,7 +60,10 @@ def test_runs_cover_every_window_once_and_equal_windows_share_an_anchor(texts, a
 @pytest.mark.parametrize(
     ("fingerprint", "finish"),
     [
-        (partial(excerpts.anchors, window=50, anchor=32), partial(excerpts.shared_excerpts, window=50, max_owners=2)),
+        (
+            partial(excerpts.anchors, window=50, anchor=32, max_owners=2),
+            partial(excerpts.shared_excerpts, window=50, max_owners=2),
+        ),
         (partial(walks.anchors, window=35, k=28), partial(walks.walks, window=35, k=28)),
         (
             partial(weighted_minhash.shingles, width=5),

@@ -50,6 +50,8 @@ def test_awkward_rows_and_exact_boundaries(spark):
         (7, "©" + "é" * 24 + "è" + "x" * 60),
         (8, "é" * 26),
         (9, "©" + "é" * 25),
+        (10, "".join(f"{n} connection closed by the remote peer at port {n % 97}\n" for n in range(0, 3000, 3))),
+        (11, "".join(f"{n} connection closed by the remote peer at port {n % 89}\n" for n in range(0, 3000, 7))),
     ]
     found = assert_matches_brute_force(corpus.with_clashing_columns(corpus.frame(spark, rows)), rows)
     spans = {row.doc_id: list(map(tuple, row.spans)) for row in found}
