@@ -87,5 +87,6 @@ class SavedTrends:
         topics = topic_table(self.store.spark, models, self._sizes.n_words).select(
             *period, "topic", "words", "weights", "n_fitted", F.lit(revision).alias("fitted_revision")
         )
-        with self.store.change(fingerprints=self.store.notes.get("fingerprints", {}) | fingerprints):
+        # Until the refresh ends, the topics match no single revision; a restart then compares every month.
+        with self.store.change(source=None, fingerprints=self.store.notes.get("fingerprints", {}) | fingerprints):
             self.store.write_months("topics", topics, "start_date", fingerprints)

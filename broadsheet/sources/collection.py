@@ -29,8 +29,9 @@ from broadsheet.sources.store import UNDATED, Store, month_label, months_of
 # Updates are folded when they exceed this share of the rows in the months, and merged when they lie in more folders.
 FOLD_SHARE = 0.25
 MAX_UPDATE_FOLDERS = 16
-# So few ids are looked up with a filter that reaches the Parquet files.
+# So few ids are looked up with a filter that reaches the Parquet files, whose Bloom filters then skip most rows.
 MAX_FILTER_IDS = 1000
+_ID_FILTERS = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 _STORED_SCHEMA = f"{ARTICLE_SCHEMA}, batch_id bigint, row_id bigint, digest string"
 _NO_UPDATES = {"n_updates": 0, "update_id_bytes": 0}
@@ -54,7 +55,7 @@ class Collection:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.store = Store(spark, path)
+        self.store = Store(spark, path, write_options=_ID_FILTERS)
 
     @property
     def identity(self) -> str:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -28,8 +28,6 @@ UNDATED = "undated"
 
 # A few years of monthly folders are listed faster than a Spark job to list them starts.
 _DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "64"}
-# With these, a search for a few ids skips the row groups that hold none of them.
-_ID_FILTERS = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 # For each store, the folders that this run has written and not yet removed.
 _written_in_this_run: dict[str, set[str]] = defaultdict(set)
@@ -53,8 +51,8 @@ class Store:
     What was read before a change can still be used until the change after it, unless the store is cleared.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, *, write_options: Mapping[str, str] | None = None) -> None:
+        self.spark, self._write_options = spark, write_options or {}
         self.path = Folder(spark, path).path
         self._versions = Folder(spark, f"{path}/_versions")
         self.version = int((self._versions.last_name("*.json") or "0").removesuffix(".json"))
@@ -92,13 +90,13 @@ class Store:
 
     def append(self, table: str, rows: DataFrame) -> None:
         folder = self._new_folder(table)
-        rows.write.options(**_ID_FILTERS).parquet(f"{self.path}/{folder}")
+        rows.write.options(**self._write_options).parquet(f"{self.path}/{folder}")
         self._register(table, rows.schema, {folder: folder}, replacing=())
 
     def write_parts(self, table: str, rows: DataFrame, column: str, replacing: Iterable[str] | None = None) -> None:
         """Write one partition for each value of ``column``, in place of those in ``replacing``, or of all."""
         folder = self._new_folder(table)
-        rows.write.options(**_ID_FILTERS).partitionBy(column).parquet(f"{self.path}/{folder}")
+        rows.write.options(**self._write_options).partitionBy(column).parquet(f"{self.path}/{folder}")
         written = Folder(self.spark, f"{self.path}/{folder}").names(f"{column}=*")
         parts = {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in written}
         self._register(table, rows.drop(column).schema, parts, replacing)
