@@ -67,6 +67,7 @@ def test_recall_against_comparing_every_text_with_every_item(spark, monkeypatch,
 
 
 def test_a_paraphrase_leaks_only_with_its_answer(spark):
+    # A made-up benchmark item.
     question = "Which river flows through the old harbour town before it reaches the northern sea"
     reworded = "So which stream runs through the ancient harbour town until it meets the northern sea?"
     rows = [(1, f"{reworded} It is the Varn."), (2, f"{reworded} Nobody knows."), (3, "The Varn is a river.")]
