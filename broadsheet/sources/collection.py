@@ -99,13 +99,14 @@ class Collection:
         times. Rows without one replace whatever is stored. Rows without an id are set aside. With ``fold_if_due``
         a large batch goes straight into its months, after which views are rebuilt rather than adjusted.
         """
-        delivered = _as_stored(batch)
-        has_id = F.col("id").isNotNull()
-        newly_keyless = delivered.where(~has_id).distinct().subtract(self._read("keyless"))
-        incoming = materialize(latest_versions(delivered).unionByName(newly_keyless))
+        incoming, has_id = materialize(_without_repeats(_as_stored(batch))), F.col("id").isNotNull()
         n_keyed, n_keyless, id_bytes = incoming.agg(
             F.count("id"), F.count_if(~has_id), F.sum(row_bytes(incoming.select("id")))
         ).first()
+        keyless = incoming.where(~has_id)
+        if n_keyless and self.store.has("keyless"):
+            keyless = materialize(keyless.subtract(self._read("keyless")))
+            n_keyless = keyless.count()
 
         def ids_of(rows: DataFrame) -> DataFrame:
             return F.broadcast(rows.select("id")) if within_broadcast_limit(id_bytes or 0) else rows.select("id")
@@ -121,7 +122,7 @@ class Collection:
             return
         with self.store.change(generation=self.store.notes.get("generation", uuid.uuid4().hex), **notes):
             if n_keyless:
-                self.store.append("keyless", incoming.where(~has_id))
+                self.store.append("keyless", keyless)
             if n_moves:
                 added = {"revision": 1, "n_updates": n_moves, "update_id_bytes": id_bytes}
                 self.store.notes.update({name: self._count(name) + more for name, more in added.items()})
@@ -228,6 +229,12 @@ def _as_stored(articles: DataFrame) -> DataFrame:
     return decode_articles(articles).select(*ARTICLE_COLUMNS, *delivery, digest(*CONTENT_COLUMNS).alias("digest"))
 
 
+def _without_repeats(delivered: DataFrame) -> DataFrame:
+    """The winning row of each id, and each distinct row without one, in a single pass."""
+    identity = F.struct("id", F.when(F.col("id").isNull(), F.struct("digest", *DELIVERY_COLUMNS)))
+    return latest_versions(delivered.withColumn("id", identity)).withColumn("id", F.col("id.id"))
+
+
 def _moves(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The ids whose winning row changes anything, with the ``months`` that it enters and leaves. No text is read."""
     before = stored.select(
