@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from broadsheet.llm.frames import WORD, stored, text_or_empty, unwrap, without_text, wrap
@@ -73,9 +73,7 @@ def plan_mix(
     # Keys are uniform, so equal slices of the key space are ranges of equal length, and a large source has many.
     ranged = lookup(rows, budgets, ["origin"], demand="n_rows")
     ranged = ranged.withColumn("range", F.floor(F.col("key") / 2.0**63 * F.col("n_ranges")))
-    totals = ranged.groupBy("origin", "range").agg(F.sum("size").alias("size"))
-    before_range = _sum_before(Window.partitionBy("origin").orderBy("range"))
-    starts = materialize(totals.select("origin", "range", before_range.alias("start")))
+    starts = _range_starts(ranged)
     located = ranged.join(F.broadcast(starts) if fits_broadcast(starts) else starts, ["origin", "range"])
     before = F.col("start") + _sum_before(Window.partitionBy("origin", "range").orderBy("key", "row.doc_id", "size"))
 
@@ -131,7 +129,18 @@ def _budgets(weighted: DataFrame, share: float, max_epochs: int) -> DataFrame:
     )
 
 
-def _sum_before(order) -> Column:
+def _range_starts(ranged: DataFrame) -> DataFrame:
+    """The words of a source before each of its ranges, summed in two levels so that no task sees all its ranges."""
+    stretch = F.floor(F.col("range") / F.sqrt("n_ranges")).alias("stretch")
+    totals = materialize(ranged.groupBy("origin", stretch, "range").agg(F.sum("size").alias("size")))
+    stretches = totals.groupBy("origin", "stretch").agg(F.sum("size").alias("size"))
+    before_stretch = _sum_before(Window.partitionBy("origin").orderBy("stretch")).alias("before")
+    joined = totals.join(stretches.select("origin", "stretch", before_stretch), ["origin", "stretch"])
+    start = F.col("before") + _sum_before(Window.partitionBy("origin", "stretch").orderBy("range"))
+    return materialize(joined.select("origin", "range", start.alias("start")))
+
+
+def _sum_before(order: WindowSpec) -> Column:
     return F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
 
 
