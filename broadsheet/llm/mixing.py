@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from broadsheet.llm.frames import WORD, stored, text_or_empty, unwrap, without_text, wrap
+from broadsheet.llm.repeats import repeated_keys, spread_crowds
 from broadsheet.operators.joins import fits_broadcast, lookup
 from broadsheet.operators.ranking import number_rows
 from broadsheet.runtime import materialize
@@ -64,14 +65,15 @@ def plan_mix(
         # Unlike bare keys, structs are equal even where they hold nulls.
         origin=F.struct(F.col("source").cast("string").alias("source")),
         size=F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint"),
-        key=F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text_or_empty()), 1),
+        key=F.xxhash64(F.lit(seed), "doc_id", text_or_empty()),
     )
     rows = stored(wrapped if keep_text else without_text(wrapped), "sized")
     sources = materialize(rows.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")))
     budgets = _budgets(weighting(sources.withColumn("source", F.col("origin.source"))), share, max_epochs)
 
     # Keys are uniform, so equal slices of the key space are ranges of equal length, and a large source has many.
-    ranged = lookup(rows, budgets, ["origin"], demand="n_rows")
+    keyed = spread_crowds(rows, repeated_keys(rows)).withColumn("key", F.shiftrightunsigned("key", 1))
+    ranged = lookup(keyed, budgets, ["origin"], demand="n_rows")
     ranged = ranged.withColumn("range", F.floor(F.col("key") / 2.0**63 * F.col("n_ranges")))
     starts = _range_starts(ranged)
     located = ranged.join(F.broadcast(starts) if fits_broadcast(starts) else starts, ["origin", "range"])

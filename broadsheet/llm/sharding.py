@@ -2,7 +2,7 @@
 
 The first pass scatters the rows by a seeded hash into buckets that fit in memory. The second gives each bucket a
 Fisher-Yates shuffle. The buckets, end to end, are a uniformly random order of the corpus, which is cut into shards.
-The rows themselves cross the network once.
+The rows themselves cross the network once; telling the copies of repeated rows apart takes another crossing.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.llm.frames import stored, text_or_empty, unwrap, wrap
+from broadsheet.llm.repeats import repeated_keys, spread_repeats
 
 BUCKET_BYTES = 32 << 20
 MIN_BUCKETS = 64
@@ -24,8 +25,8 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, from 0 without gaps. Shards differ by one row at most.
 
-    The order depends on the ids, texts and seed, never on the layout of the input. Equal texts under different ids
-    scatter like any others. Null ids and texts are placed too, and every copy of a repeated row gets its own slot.
+    The order depends on the rows and the seed, never on the layout of the input. Null ids and texts are placed too.
+    Equal texts and the copies of a repeated row, such as the epochs of a mixed corpus, scatter like any other rows.
     Columns named ``shard`` or ``slot`` are replaced; no rows give no rows.
     """
     if n_shards < 1:
@@ -36,12 +37,13 @@ def shuffle_into_shards(
     n_rows, n_bytes = keys.agg(F.count("*"), F.sum("size")).first()
     bucket = F.pmod("key", F.lit(max(min_buckets, math.ceil((n_bytes or 0) / bucket_bytes))))
 
-    buckets = keys.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n_rows"))
+    repeats = repeated_keys(keys)
+    buckets = spread_repeats(keys, repeats).groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n_rows"))
     buckets = buckets.withColumn("first", F.sum("n_rows").over(Window.orderBy("bucket")) - F.col("n_rows"))
     moves = fisher_yates(buckets, seed).withColumnRenamed("step", "key")
 
     # A bucket's rows meet its moves in the one shuffle; a join on the step would move the texts a second time.
-    scattered = wrap(docs, key=key).withColumn("bucket", bucket)
+    scattered = spread_repeats(wrap(docs, key=key), repeats).withColumn("bucket", bucket)
     together = scattered.unionByName(moves, allowMissingColumns=True).repartition("bucket")
     arrival = Window.partitionBy("bucket", F.col("row").isNull()).orderBy("key", "row.doc_id")
     paired = together.withColumn("arrival", F.row_number().over(arrival))

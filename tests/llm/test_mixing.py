@@ -46,6 +46,14 @@ def test_the_mixed_corpus_has_the_exact_words_on_any_layout(spark, nothing_is_sm
     assert Counter(map(tuple, mix(docs.repartition(7), weighting).collect())) == Counter(row[:3] for row in mixed)
 
 
+def test_a_crowd_of_equal_rows_is_thinned_like_the_rest_of_its_source(spark):
+    rows = [(n, "two words", "a" if n < 600 else "b") for n in range(1200)] + [(None, "two words", "b")] * 600
+    plan = plan_mix(corpus.frame(spark, rows, SCHEMA), cyclic_weights((5, 2, 1))).collect()
+    assert_exact_budgets(plan, [row.text for row in plan])
+    crowd = [row for row in plan if row.doc_id is None]
+    assert len(crowd) == 600 and sum(row.taken for row in crowd) == pytest.approx(crowd[0].target / 2, rel=0.15)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert mix(corpus.frame(spark, [], SCHEMA), cyclic_weights((1,))).collect() == []
 

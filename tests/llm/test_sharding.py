@@ -44,6 +44,19 @@ def test_awkward_rows_get_the_same_places_on_any_layout(spark):
     assert set(placed) == set(moved.collect()) != set(reseeded.collect()) and not corpus.runs_python(first)
 
 
+def test_the_epochs_of_a_document_and_a_crowd_of_equal_rows_scatter_over_the_shards(spark):
+    rows = [(doc_id, str(doc_id)) for doc_id in range(1000)] * 2 + [(None, None)] * 1000
+    docs = corpus.frame(spark, rows)
+    shuffled = shuffle_into_shards(docs, 8)
+    placed = shuffled.collect()
+    assert_even_and_gapless(placed, 8)
+    assert Counter(row[:2] for row in placed) == Counter(rows) and not corpus.runs_python(shuffled)
+    in_shard = Counter((row.doc_id, row.shard) for row in placed)
+    assert [in_shard.pop((None, shard)) for shard in range(8)] == pytest.approx([1000 / 8] * 8, abs=40)
+    assert sum(n_rows == 2 for n_rows in in_shard.values()) == pytest.approx(1000 / 8, abs=40)
+    assert set(placed) == set(shuffle_into_shards(docs.repartition(7), 8).collect())
+
+
 @pytest.mark.parametrize("n_rows", [0, 3, 100])
 def test_shards_are_written_in_slot_order_and_never_over_anything(spark, tmp_path, n_rows):
     docs = corpus.frame(spark, [(doc_id, str(doc_id)) for doc_id in range(n_rows)])
