@@ -7,16 +7,19 @@
 3. Every passage of the corpus is projected and compared by cosine with the items' passages.
 4. Candidates are confirmed by their longest common subsequence with the item, and by the presence of its answer.
 
-A large benchmark is taken in blocks of bounded size, each with a space of its own. The corpus is never shuffled.
+A large benchmark is taken in blocks of bounded size, each with a space of its own. The blocks of a *wave* share the
+passes that count and sample the corpus, and all blocks share the one that searches it. The corpus is never shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -29,6 +32,7 @@ from broadsheet.llm.kernels.tokens import terms
 RANK = 192
 MAX_FIT_PASSAGES = 100_000
 BLOCK_BYTES = 256 << 10
+BLOCKS_PER_WAVE = 64
 OVERSAMPLING = 16
 POWER_ITERATIONS = 2
 FIT_TASKS = 8
@@ -59,13 +63,12 @@ def find_leaks(
     texts = docs.select(text_or_empty().alias("text"))
     answer = text_or_empty("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text"), answer.alias("answer"))
-    n_blocks = math.ceil((items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0) / BLOCK_BYTES)
-    found = [F.array().cast(LEAKS)]
-    for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).distinct().toArrow()
-        if index := build_index(texts, block.sort_by("text"), rank, max_fit_passages):
-            found.append(_search(docs.sparkSession.sparkContext.broadcast(index._asdict()), criteria))
-    return docs.withColumn("leaks", F.array_sort(F.concat(*found)))
+    found = [
+        _search(docs.sparkSession.sparkContext.broadcast(index._asdict()), criteria)
+        for wave in _waves(items)
+        for index in build_indexes(texts, wave, rank, max_fit_passages)
+    ]
+    return docs.withColumn("leaks", F.array_sort(F.concat(F.array().cast(LEAKS), *found)))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
@@ -73,12 +76,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = DE
     return unwrap(find_leaks(wrap(docs, text=F.col("text")), benchmark, criteria).where(F.size("leaks") == 0))
 
 
-def build_index(texts: DataFrame, block: pa.Table, rank: int, max_fit_passages: int) -> Index | None:
-    """The latent space of a block of items within the corpus ``texts``; none if no item has a term."""
-    vocabulary = np.unique(np.concatenate([terms(block[name]).hashes for name in ("text", "answer")]))
-    items, answers = (latent.passages(block[name], vocabulary) for name in ("text", "answer"))
-    if not len(items.firsts):
-        return None
+def build_indexes(texts: DataFrame, wave: pa.Table, rank: int, max_fit_passages: int) -> Iterator[Index]:
+    """The latent space of each ``block`` of items that has a term, from two passes over the corpus ``texts``."""
+    blocks = [wave.filter(pc.equal(wave["block"], number)) for number in wave["block"].unique()]
+    blocks = [block for block in blocks if len(terms(block["text"]).hashes)]
+    if not blocks:
+        return
+    vocabulary = _vocabulary(wave)
     partial_counts = texts.mapInArrow(partial(latent.count_passages, vocabulary=vocabulary), latent.COUNT_SCHEMA)
     counts = np.zeros(len(vocabulary) + 1)
     for column, n_passages in partial_counts.groupBy("column").sum("n_passages").collect():
@@ -87,6 +91,30 @@ def build_index(texts: DataFrame, block: pa.Table, rank: int, max_fit_passages:
 
     # Drawing by text, and then each passage once, keeps a much-copied text from filling the sample.
     drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(2**62)) / 2**62 * float(counts[0]) <= max_fit_passages)
+    if len(blocks) > 1:
+        drawn = stored(drawn.distinct(), "drawn-texts")
+    for block in blocks:
+        own = _vocabulary(block)
+        yield _fit_index(block, own, idf[np.append(0, 1 + vocabulary.searchsorted(own))], drawn, rank, max_fit_passages)
+
+
+def _waves(items: DataFrame) -> Iterator[pa.Table]:
+    """The distinct items with the number of their ``block``, ``BLOCKS_PER_WAVE`` blocks at a time."""
+    n_blocks = math.ceil((items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0) / BLOCK_BYTES)
+    numbered = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+    for first in range(0, n_blocks, BLOCKS_PER_WAVE):
+        wave = numbered.where(F.col("block").between(first, first + BLOCKS_PER_WAVE - 1))
+        yield wave.distinct().toArrow().sort_by("text")
+
+
+def _vocabulary(items: pa.Table) -> np.ndarray:
+    return np.unique(np.concatenate([terms(items[name]).hashes for name in ("text", "answer")]))
+
+
+def _fit_index(
+    block: pa.Table, vocabulary: np.ndarray, idf: np.ndarray, drawn: DataFrame, rank: int, max_fit_passages: int
+) -> Index:
+    items, answers = (latent.passages(block[name], vocabulary) for name in ("text", "answer"))
     sample = drawn.mapInArrow(partial(latent.sample_passages, vocabulary=vocabulary), "passage binary").distinct()
     sample = stored(sample.orderBy(F.xxhash64("passage")).limit(max_fit_passages).repartition(FIT_TASKS), "passages")
     term_vectors = idf[:, None] * randomised_svd(sample, items.rows(), idf, rank)[1]

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from broadsheet.llm import decontamination, queries
 from broadsheet.llm.decontamination import decontaminate, find_leaks, randomised_svd
@@ -66,6 +67,24 @@ def test_recall_against_comparing_every_text_with_every_item(spark, monkeypatch,
     assert len(found) >= 0.95 * len(expected)
 
 
+@pytest.mark.parametrize(("blocks_per_wave", "n_passes"), [(4, 3), (2, 5)])
+def test_the_blocks_of_a_wave_share_their_passes_over_the_corpus(spark, monkeypatch, blocks_per_wave, n_passes):
+    items = ITEMS[:40]
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", sum(len(text.encode()) for _, text in items) // 4 + 1)
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_WAVE", blocks_per_wave)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = corpus.frame(spark, items)
+    found = find_leaks(docs.mapInArrow(counted, docs.schema), corpus.frame(spark, items, ITEM_SCHEMA))
+    assert dict(found.select("doc_id", F.col("leaks.item_id")).collect()) == {number: [number] for number, _ in items}
+    assert n_read.value == n_passes * len(items)
+
+
 def test_a_paraphrase_leaks_only_with_its_answer(spark):
     # A made-up benchmark item.
     question = "Which river flows through the old harbour town before it reaches the northern sea"
