@@ -105,14 +105,25 @@ def embed(found: Passages, term_vectors: np.ndarray) -> Iterator[tuple[int, np.n
 
 
 def nearest_items(
-    found: Passages, term_vectors: np.ndarray, queries: np.ndarray, query_items: np.ndarray, min_cosine: float
+    found: Passages,
+    term_vectors: np.ndarray,
+    queries: np.ndarray,
+    query_items: np.ndarray,
+    item_sizes: np.ndarray,
+    min_cosine: float,
 ) -> Iterator[tuple[int, int, np.ndarray, float]]:
-    """Each text and item with passages at ``min_cosine`` or more: those passages' offsets, and the best cosine."""
-    hits = []
+    """Each text and item with close passages: those passages' offsets, and the best cosine.
+
+    Close is ``min_cosine`` times the cosine that the passage would have if it held a copy of the item.
+    """
+    hits, n_known = [], np.count_nonzero(found.rows(), axis=1)
+    lowest = (min_cosine * _cosine_of_copy(item_sizes[query_items], 2 * STRIDE)).astype(np.float32)
     for first, vectors in embed(found, term_vectors):
         cosines = vectors @ queries.T
-        rows, columns = np.divmod(np.flatnonzero(cosines >= min_cosine), len(queries))
-        hits.append((first + rows, query_items[columns], cosines[rows, columns]))
+        rows, columns = np.divmod(np.flatnonzero(cosines >= lowest), len(queries))
+        rows, items, cosines = first + rows, query_items[columns], cosines[rows, columns]
+        is_close = cosines >= min_cosine * _cosine_of_copy(item_sizes[items], n_known[rows])
+        hits.append((rows[is_close], items[is_close], cosines[is_close]))
     if hits:
         rows, items, cosines = map(np.concatenate, zip(*hits, strict=True))
         pairs = found.owners[rows] << 32 | items
@@ -124,3 +135,8 @@ def nearest_items(
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), np.float32(1e-20)))[:, None]
+
+
+def _cosine_of_copy(item_sizes: np.ndarray, passage_sizes: np.ndarray | int) -> np.ndarray:
+    """An item that is shorter than a passage fills only part of it, and the terms around it point elsewhere."""
+    return np.sqrt(item_sizes / np.maximum(item_sizes, passage_sizes))

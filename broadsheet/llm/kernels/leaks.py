@@ -20,12 +20,17 @@ class Criteria(NamedTuple):
     A passage at ``min_cosine`` to one of the item's makes it a candidate. The *overlap* is their longest common
     subsequence, within a stretch of twice the item's length, as a share of the item. It leaks with ``copy_overlap``,
     or with ``paraphrase_overlap`` if ``answer_share`` of the answer's IDF weight is close by, in any order.
+
+    An item that is shorter than a passage needs a lower cosine, so that it is found amid other text too. But fewer
+    than ``min_terms`` terms in common come about by chance. So they make no paraphrase, and an item that short leaks
+    only where it dominates a passage.
     """
 
     min_cosine: float = 0.7
     copy_overlap: float = 0.8
     paraphrase_overlap: float = 0.5
     answer_share: float = 0.6
+    min_terms: int = 8
 
 
 class Index(NamedTuple):
@@ -43,9 +48,12 @@ class Index(NamedTuple):
 
 def find_leaks(texts: pa.Array, index: Index, criteria: Criteria) -> pa.Array:
     leaks = [[] for _ in range(len(texts))]
+    item_sizes = np.array([len(item) if len(item) >= criteria.min_terms else 2 * STRIDE for item in index.items])
     for part in slices(texts):
         found = passages(texts[part], index.vocabulary)
-        candidates = nearest_items(found, index.term_vectors, index.queries, index.query_items, criteria.min_cosine)
+        candidates = nearest_items(
+            found, index.term_vectors, index.queries, index.query_items, item_sizes, criteria.min_cosine
+        )
         for text, item, offsets, cosine in candidates:
             if best := max(_confirmations(found.text(text), offsets, item, index, criteria), default=None):
                 leaks[part.start + text].append((index.item_ids[item], min(cosine, 1.0), *best))
@@ -70,7 +78,8 @@ def _confirmations(
     """The overlap, and whether the answer is there, of each stretch around the candidate passages that leaks."""
     wanted, answer = index.items[item], index.answers[item]
     length, known = len(wanted), set(wanted)
-    step, least = max(length // 2, 1), min(criteria.paraphrase_overlap, criteria.copy_overlap) * length
+    step = max(length // 2, 1)
+    least = min(max(criteria.paraphrase_overlap * length, criteria.min_terms), criteria.copy_overlap * length)
     reach = [range(max(offset - 2 * length + step, 0) // step, (offset + 2 * STRIDE) // step + 1) for offset in offsets]
     for start in sorted({step * number for numbers in reach for number in numbers}):
         shared = [term for term in text[start : start + 2 * length].tolist() if term in known]

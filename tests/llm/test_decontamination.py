@@ -85,6 +85,18 @@ def test_the_blocks_of_a_wave_share_their_passes_over_the_corpus(spark, monkeypa
     assert n_read.value == n_passes * len(items)
 
 
+def test_short_items_are_found_amid_other_text_but_not_by_chance(spark):
+    # Made-up text, in which the long items hold nearly every word that surrounds the short ones.
+    short = [(1000 + number, corpus.prose(8 + number % 5, 9000 + number)) for number in range(100)]
+    leaking = [(number, f"{corpus.prose(40, number)} {item} {corpus.prose(40, 2 * number)}") for number, item in short]
+    clean = [(seed, corpus.prose(150, seed)) for seed in range(600)]
+    commonplace = [(2000, corpus.VOCABULARY[0]), (2001, " ".join(clean[0][1].split()[70:73]))]
+    benchmark = corpus.frame(spark, ITEMS + short + commonplace, ITEM_SCHEMA)
+    rows = find_leaks(corpus.frame(spark, clean + leaking), benchmark).collect()
+    found = {(row.doc_id, leak.item_id) for row in rows for leak in row.leaks}
+    assert found == {(number, number) for number, _ in short}
+
+
 def test_a_paraphrase_leaks_only_with_its_answer(spark):
     # A made-up benchmark item.
     question = "Which river flows through the old harbour town before it reaches the northern sea"
