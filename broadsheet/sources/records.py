@@ -44,6 +44,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Many tasks share a huge file, with the same result. Each line is judged alone: whether it would leave a quote open
     if a record began there, and what it would do to a quote that is open already. One summary row for each split of
     the file then tells every split in which state it begins.
+
+    A line that opens no quote and would spoil an open one stands alone in any state, so its text is never shuffled.
+    The usual record, one line with a quoted field, is such a line.
     """
     lines = materialize(_judged_lines(spark, path))
     numbered = lookup(lines, materialize(_split_contexts(lines)), _SPLIT)
@@ -54,14 +57,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         "n_toggles": F.when((line_no > 1) & opens & closes, 1).otherwise(0),
         "decider": F.when(closes.isNotNull(), line_no),
     }
-    traced = _trace(numbered.withColumns(effects), _SPLIT, "slot")
+    is_certain = ~opens & closes.eqNullSafe(False)
+    traced = _trace(numbered.withColumns({**effects, "line": F.when(~is_certain, F.col("line"))}), _SPLIT, "slot")
     continues = (F.col("is_open") == 1) & F.coalesce("closes", "next_closes")
-    placed = traced.select(
+    placed = traced.where(~is_certain & (line_no > 1)).select(
         "file", "line_no", "line", "opens", F.when(continues, F.col("last_decider")).alias("opened_at")
-    ).where(F.col("line_no") > 1)
+    )
 
-    is_alone = F.col("opened_at").isNull() & ~F.col("opens")
-    alone = placed.where(is_alone).select("file", "line_no", F.lit(1).alias("n_lines"), "line")
+    is_alone = F.col("opened_at").isNull() & ~opens
+    one_line = ["file", "line_no", F.lit(1).alias("n_lines"), "line"]
+    certain = numbered.where(is_certain & (line_no > 1)).withColumn("line_no", line_no)
+    alone = certain.select(*one_line).union(placed.where(is_alone).select(*one_line))
     runs = placed.where(~is_alone).groupBy("file", F.coalesce("opened_at", "line_no"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     records = alone.union(runs.agg(F.count("*").cast("int"), F.array_join(in_order, "\n")))
