@@ -159,22 +159,42 @@ def exp_digamma(x: np.ndarray) -> np.ndarray:
 def fold_in(batches: Batches, shared: Broadcast, iterations: int) -> Batches:
     """Replace ``text`` with the columns of ``FOLD_IN_SCHEMA``, inferred under fixed topics."""
     lexicon, term_side = shared.value
-    n_topics = len(term_side)
     for batch in batches:
-        shares = np.full((len(batch), n_topics), 1 / n_topics)
-        n_known, mass, log_likelihood = np.zeros((3, len(batch)))
-        for rows, block in vectorise(batch["text"], np.zeros(len(batch)), lexicon, n_topics):
-            values, entry_side = block.tfidf(lexicon[-1]), term_side.take(block.slots, axis=1)
-            totals = np.zeros((n_topics, len(rows)))
-            for _ in range(iterations):
-                totals = block.per_article(block.split(values, totals + article_smoothing(n_topics), entry_side))
-            n_known[rows], mass[rows] = block.per_article(block.counts), totals.sum(axis=0)
-            shares[rows] = (totals / mass[rows]).T
-            chance = (np.repeat(shares[rows].T, block.lengths, axis=1) * entry_side).sum(axis=0)
-            log_likelihood[rows] = block.per_article(values * np.log(chance))
-        kept = {name: batch[name] for name in batch.schema.names if name != "text"}
-        measures = {"n_known": n_known.astype(np.int32), "mass": mass, "log_likelihood": log_likelihood}
-        yield pa.record_batch({**kept, "shares": row_lists(shares), **measures})
+        blocks = (
+            (rows, block, block.tfidf(lexicon[-1]), term_side.take(block.slots, axis=1))
+            for rows, block in vectorise(batch["text"], np.zeros(len(batch)), lexicon, len(term_side))
+        )
+        yield _folded_in(batch, "text", blocks, len(term_side), iterations)
+
+
+def fold_in_joined(batches: Batches, n_topics: int, iterations: int) -> Batches:
+    """``fold_in`` for articles that bring their own part of the model: ``entries`` of ``tf``, ``idf`` and ``side``."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["entries"]).fill_null(0).to_numpy()
+        rows, (counts, idf, sides) = np.flatnonzero(lengths), batch["entries"].flatten().flatten()
+        block = Block(lengths[rows], np.arange(len(counts)), counts.to_numpy())
+        entry_side = sides.flatten().to_numpy().reshape(-1, n_topics).T
+        blocks = [(rows, block, block.tfidf(idf.to_numpy()), entry_side)] if len(rows) else []
+        yield _folded_in(batch, "entries", blocks, n_topics, iterations)
+
+
+def _folded_in(
+    batch: pa.RecordBatch, replaced: str, blocks: Iterable[tuple], n_topics: int, iterations: int
+) -> pa.RecordBatch:
+    """Infer the topics of ``blocks``, each given with its rows in the batch, its values and its entries' side."""
+    shares = np.full((len(batch), n_topics), 1 / n_topics)
+    n_known, mass, log_likelihood = np.zeros((3, len(batch)))
+    for rows, block, values, entry_side in blocks:
+        totals = np.zeros((n_topics, len(rows)))
+        for _ in range(iterations):
+            totals = block.per_article(block.split(values, totals + article_smoothing(n_topics), entry_side))
+        n_known[rows], mass[rows] = block.per_article(block.counts), totals.sum(axis=0)
+        shares[rows] = (totals / mass[rows]).T
+        chance = (np.repeat(shares[rows].T, block.lengths, axis=1) * entry_side).sum(axis=0)
+        log_likelihood[rows] = block.per_article(values * np.log(chance))
+    kept = {name: batch[name] for name in batch.schema.names if name != replaced}
+    measures = {"n_known": n_known.astype(np.int32), "mass": mass, "log_likelihood": log_likelihood}
+    return pa.record_batch({**kept, "shares": row_lists(shares), **measures})
 
 
 def row_lists(matrix: np.ndarray) -> pa.ListArray:

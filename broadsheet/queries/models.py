@@ -18,9 +18,8 @@ from broadsheet.runtime import scratch_folder
 from broadsheet.sources.store import Store
 from broadsheet.sources.tables import Tables
 from broadsheet.topics import evaluation, reports
-from broadsheet.topics.em import fit_from_fixed_start, fit_topics
+from broadsheet.topics.em import fit_from_fixed_start, fit_topics, load_topics
 from broadsheet.topics.evolution import topic_evolution
-from broadsheet.topics.model import TopicModel
 from broadsheet.topics.online import fit_online
 
 WALKTHROUGH_PERIOD = Period.month(2018, 5)
@@ -99,7 +98,7 @@ def infer_loaded_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Tables(spark, data_dir), Store(spark, scratch_folder(spark, "model"))
     with store.change():
         fit_topics(tables.dated_texts, tables.stop_words).save(store)
-    return reports.leading_topics(TopicModel.load(store), tables.deliveries, "row_id")
+    return reports.leading_topics(load_topics(store), tables.deliveries, "row_id")
 
 
 def monthly_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,10 @@ from broadsheet.kernels import lda
 from broadsheet.operators.vocabulary import number_documents
 from broadsheet.options import DEFAULT_SIZES, require_size
 from broadsheet.runtime import local_frame, materialize, tuned
+from broadsheet.sources.store import Store
 from broadsheet.topics.corpus import WHOLE, Corpus, GroupTerms
 from broadsheet.topics.model import FittedTopics, TopicModel, smoothed
-from broadsheet.topics.table_model import fit_as_table
+from broadsheet.topics.table_model import TableModel, fit_as_table
 from broadsheet.topics.tasks import BLOCK_TRANSFER, task_count, total
 
 logger = logging.getLogger(__name__)
@@ -80,6 +81,14 @@ def fit_from_fixed_start(
     return _fit_whole(replace(corpus, articles=corpus.articles.join(dealt, "id")), fit)
 
 
+def load_topics(store: Store) -> FittedTopics:
+    """A saved model of any size. Beyond ``MAX_MODEL_CELLS`` it stays in the store and is read as a table."""
+    table = store.read("model")
+    if table.count() * store.notes["n_topics"] > MAX_MODEL_CELLS:
+        return TableModel.of(table, store.notes["n_fitted"])
+    return TopicModel.load(store)
+
+
 def _fit_whole(corpus: Corpus, fit: Fit) -> FittedTopics:
     surely_fits = corpus.max_terms is not None and fit.n_topics * corpus.max_terms <= MAX_MODEL_CELLS
     sizes = [corpus.max_terms] if surely_fits else [row["size"] for row in corpus.vocabulary_sizes().collect()]

@@ -17,7 +17,7 @@ from broadsheet.options import DEFAULT_SIZES, Period, day_literal
 from broadsheet.runtime import materialize
 from broadsheet.topics.corpus import WHOLE, Corpus
 from broadsheet.topics.em import DEFAULT_SEED, Fit, fit_in_waves, fit_topics
-from broadsheet.topics.model import TERM_SMOOTHING, TopicModel
+from broadsheet.topics.model import TERM_SMOOTHING, FittedTopics, TopicModel
 from broadsheet.topics.reports import fit_each_group, topic_table, topics_of_waves
 
 
@@ -159,12 +159,11 @@ def empty_term_effect(
     )
 
 
-def _likelihoods(model: TopicModel, articles: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """``TopicModel.apply`` with ``n_terms``, and with the unknown ones in ``all_mass`` and ``all_log_likelihood``."""
-    weightless = model.terms.filter(model.idf == 0).to_pylist()
-    inferred = model.apply(articles.withColumn("n_terms", F.size(terms({*stop_words, *weightless}))))
+def _likelihoods(model: FittedTopics, articles: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """``model.apply`` with ``n_terms``, and with the unknown ones in ``all_mass`` and ``all_log_likelihood``."""
+    inferred = model.apply(articles.withColumn("n_terms", F.size(terms({*stop_words, *model.weightless_terms()}))))
     unknown_mass = (F.col("n_terms") - F.col("n_known")) * math.log(model.n_fitted + 1)
-    chance = TERM_SMOOTHING / (model.totals.sum() / model.n_topics + TERM_SMOOTHING * (len(model.terms) + 1))
+    chance = TERM_SMOOTHING / (model.masses.mean() + TERM_SMOOTHING * (model.n_terms + 1))
     return inferred.withColumns(
         {
             "all_mass": F.col("mass") + unknown_mass,

@@ -35,11 +35,24 @@ class Topic(NamedTuple):
 
 
 class FittedTopics(ABC):
-    """What every fit offers, whether its topics are held in memory or as a table."""
+    """What every fit offers, whether its topics are held in memory or as a table.
 
+    ``masses`` holds the TF-IDF that each topic took of all ``n_terms`` terms together.
+    """
+
+    masses: np.ndarray
+    n_terms: int
     n_fitted: int
     training_seconds: float
 
+    @property
+    def is_empty(self) -> bool:
+        return self.n_terms == 0
+
+    @property
+    def n_topics(self) -> int:
+        return len(self.masses)
+
     @abstractmethod
     def topics(self, n_words: int) -> list[Topic]:
         """Every topic's heaviest terms with a positive weight, ties by term."""
@@ -48,6 +61,27 @@ class FittedTopics(ABC):
     def term_weights(self, spark: SparkSession) -> DataFrame:
         """Every ``topic``'s ``weight`` for every ``term``, and the ``topic_share`` of all TF-IDF."""
 
+    @abstractmethod
+    def term_totals(self, spark: SparkSession) -> DataFrame:
+        """Every ``term`` with its ``idf``, and the ``totals`` of its TF-IDF that the topics took."""
+
+    @abstractmethod
+    def weightless_terms(self) -> list[str]:
+        """The terms that every fitted article holds, and that therefore have no TF-IDF."""
+
+    @abstractmethod
+    def apply(self, articles: DataFrame) -> DataFrame:
+        """Infer each article's topics from its body alone.
+
+        ``body_text`` gives way to ``shares`` (one per topic, equal if nothing is known), ``n_known`` (occurrences
+        of terms with a positive weight), ``mass`` (their TF-IDF) and the TF-IDF-weighted ``log_likelihood``.
+        """
+
+    def save(self, store: Store) -> None:
+        """Write the vocabulary, its inverse document frequencies and the topics, as part of ``store.change``."""
+        store.write("model", self.term_totals(store.spark))
+        store.notes.update(n_topics=self.n_topics, n_fitted=self.n_fitted)
+
     def ranged_topics(self, spark: SparkSession, period: Period, n_words: int) -> DataFrame:
         """The topics labelled with a period, in the form that searches and topic reports take."""
         rows = [(number, period.start, period.end, words, weights) for number, words, weights in self.topics(n_words)]
@@ -73,12 +107,12 @@ class TopicModel(FittedTopics):
         return cls(pa.array([], pa.string()), np.zeros(0), np.zeros((n_topics, 0)), n_fitted)
 
     @property
-    def is_empty(self) -> bool:
-        return len(self.terms) == 0
+    def masses(self) -> np.ndarray:
+        return self.totals.sum(axis=1)
 
     @property
-    def n_topics(self) -> int:
-        return len(self.totals)
+    def n_terms(self) -> int:
+        return len(self.terms)
 
     @property
     def weights(self) -> np.ndarray:
@@ -104,26 +138,24 @@ class TopicModel(FittedTopics):
             (F.col("place") + 1).alias("topic"), "term", "weight", F.get(shares, "place").alias("topic_share")
         )
 
-    def apply(self, articles: DataFrame) -> DataFrame:
-        """Infer each article's topics from its body alone, in one pass without a shuffle.
+    def term_totals(self, spark: SparkSession) -> DataFrame:
+        table = pa.table({"term": self.terms, "idf": self.idf, "totals": lda.row_lists(self.totals.T)})
+        return spark.createDataFrame(table)
 
-        ``body_text`` gives way to ``shares`` (one per topic, equal if nothing is known), ``n_known`` (occurrences
-        of terms with a positive weight), ``mass`` (their TF-IDF) and the TF-IDF-weighted ``log_likelihood``.
-        """
+    def weightless_terms(self) -> list[str]:
+        return self.terms.filter(self.idf == 0).to_pylist()
+
+    def apply(self, articles: DataFrame) -> DataFrame:
+        """The model is broadcast, so this takes one pass and no shuffle."""
         shared = articles.sparkSession.sparkContext.broadcast((self.lexicon, smoothed(self.totals)))
         kept = articles.drop("body_text")
         schema = StructType([*kept.schema, *StructType.fromDDL(lda.FOLD_IN_SCHEMA)])
         texts = articles.select(*kept.columns, F.lower("body_text").alias("text"))
         return texts.mapInArrow(partial(lda.fold_in, shared=shared, iterations=INFERENCE_ITERATIONS), schema)
 
-    def save(self, store: Store) -> None:
-        """Write the vocabulary, its inverse document frequencies and the topics, as part of ``store.change``."""
-        table = pa.table({"term": self.terms, "idf": self.idf, "totals": lda.row_lists(self.totals.T)})
-        store.write("model", store.spark.createDataFrame(table))
-        store.notes.update(n_topics=self.n_topics, n_fitted=self.n_fitted)
-
     @classmethod
     def load(cls, store: Store) -> TopicModel:
+        """Fetch a saved model whole. For one of unknown size, use ``em.load_topics``."""
         terms, idf, totals = (column.combine_chunks() for column in store.read("model").toArrow().sort_by("term"))
         matrix = totals.flatten().to_numpy().reshape(-1, store.notes["n_topics"]).T.copy()
         return cls(terms, idf.to_numpy(), matrix, store.notes["n_fitted"])

@@ -14,7 +14,7 @@ from broadsheet.options import DEFAULT_SIZES
 from broadsheet.runtime import local_frame, materialize
 from broadsheet.topics.corpus import Corpus
 from broadsheet.topics.em import Fit, fit_in_waves
-from broadsheet.topics.model import FittedTopics, TopicModel
+from broadsheet.topics.model import FittedTopics
 
 _FITTED_TOPIC_SCHEMA = (
     "`group` string, n_topics int, seed bigint, n_fitted bigint, topic int, words array<string>, weights array<double>"
@@ -57,14 +57,14 @@ def topics_by_section(articles: DataFrame, stop_words: Collection[str], n_topics
     return topics.withColumn("section", F.get(F.from_json("group", "array<string>"), 0))
 
 
-def article_mixtures(model: TopicModel, articles: DataFrame) -> DataFrame:
+def article_mixtures(model: FittedTopics, articles: DataFrame) -> DataFrame:
     """Every topic's ``share`` of every article with a body."""
     inferred = _inferred(model, articles.select("id", "body_text"))
     shares = inferred.select("id", F.posexplode("shares").alias("place", "share"))
     return shares.select("id", (F.col("place") + 1).alias("topic"), "share")
 
 
-def leading_topics(model: TopicModel, rows: DataFrame, key: str, n_words: int = DEFAULT_SIZES.n_words) -> DataFrame:
+def leading_topics(model: FittedTopics, rows: DataFrame, key: str, n_words: int = DEFAULT_SIZES.n_words) -> DataFrame:
     """Each row's leading topic with its share and keywords, all null if the model knows none of its terms."""
     inferred = model.apply(rows.select(key, "body_text"))
     labelled = inferred.withColumn("topic", F.when(F.col("n_known") > 0, _leading_topic()))
@@ -73,7 +73,7 @@ def leading_topics(model: TopicModel, rows: DataFrame, key: str, n_words: int =
     return labelled.select(key, "n_known", "topic", share, keywords)
 
 
-def monthly_prevalence(model: TopicModel, articles: DataFrame, n_words: int = DEFAULT_SIZES.n_words) -> DataFrame:
+def monthly_prevalence(model: FittedTopics, articles: DataFrame, n_words: int = DEFAULT_SIZES.n_words) -> DataFrame:
     """For each month and topic: its mean share, the articles that it leads, and those that hold a keyword."""
     all_keywords = {word for topic in model.topics(n_words) for word in topic.words}
     held = F.array_distinct(only_words(tokens(), all_keywords)).alias("held")
@@ -91,7 +91,7 @@ def monthly_prevalence(model: TopicModel, articles: DataFrame, n_words: int = DE
     return months.select("month_start", "topic", F.array_join(words, " ").alias("keywords"), *months.columns[2:])
 
 
-def _inferred(model: TopicModel, articles: DataFrame) -> DataFrame:
+def _inferred(model: FittedTopics, articles: DataFrame) -> DataFrame:
     """The model applied to the articles with a body. A model without topics describes no article."""
     return model.apply(with_body(articles).where(F.lit(not model.is_empty)))
 
@@ -100,7 +100,7 @@ def _leading_topic() -> Column:
     return F.array_position("shares", F.array_max("shares")).cast("int")
 
 
-def _keyword_lists(model: TopicModel, n_words: int) -> Column:
+def _keyword_lists(model: FittedTopics, n_words: int) -> Column:
     return F.array(*(F.split(F.lit(" ".join(topic.words)), " ") for topic in model.topics(n_words))).cast(
         "array<array<string>>"
     )

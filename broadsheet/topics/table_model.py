@@ -1,4 +1,4 @@
-"""Fit a topic model that is too large to broadcast, by keeping it as a table partitioned by term.
+"""Fit and apply a topic model that is too large to broadcast, by keeping it as a table partitioned by term.
 
 The start and the arithmetic are those of the broadcast fit, and so are the topics. Each iteration joins the articles'
 entries with the totals of their article and of their term instead, which costs shuffles but has no size limit.
@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from broadsheet.functions.tokens import term_counts, terms
 from broadsheet.kernels import lda
@@ -20,28 +22,66 @@ from broadsheet.operators.joins import lookup
 from broadsheet.operators.ranking import number_rows, top_per_group
 from broadsheet.runtime import materialize
 from broadsheet.topics.corpus import Corpus
-from broadsheet.topics.model import TERM_SMOOTHING, WEIGHT_DECIMALS, FittedTopics, Topic
+from broadsheet.topics.model import INFERENCE_ITERATIONS, TERM_SMOOTHING, WEIGHT_DECIMALS, FittedTopics, Topic
 
 CELLS_PER_TASK = 4 << 20
 
 
 @dataclass(frozen=True, eq=False)
 class TableModel(FittedTopics):
-    """``weights`` has a row for every ``topic`` and ``term``."""
+    """``table`` holds the rows of ``term_totals``. Only one number for each topic is kept in memory."""
 
-    weights: DataFrame
+    table: DataFrame
+    masses: np.ndarray
+    n_terms: int
     n_fitted: int
     training_seconds: float
 
+    @classmethod
+    def of(cls, table: DataFrame, n_fitted: int, training_seconds: float = 0.0) -> TableModel:
+        """The model in a stored ``table``, which must have a term."""
+        cells = table.select(F.posexplode("totals").alias("place", "total"))
+        topics = sorted(cells.groupBy("place").agg(F.sum("total").alias("mass"), F.count("*").alias("size")).collect())
+        return cls(table, np.array([topic.mass for topic in topics]), topics[0].size, n_fitted, training_seconds)
+
     def topics(self, n_words: int) -> list[Topic]:
-        listed = self.weights.withColumn("weight", F.round("weight", WEIGHT_DECIMALS)).where(F.col("weight") > 0)
+        weights = self.term_weights(self.table.sparkSession)
+        listed = weights.withColumn("weight", F.round("weight", WEIGHT_DECIMALS)).where(F.col("weight") > 0)
         heaviest = top_per_group(listed, ["topic"], [F.desc("weight"), "term"], n_words, "rank")
         rows = sorted(heaviest.select("topic", "rank", "term", "weight").collect())
         by_topic = [list(own) for _, own in groupby(rows, lambda row: row.topic)]
         return [Topic(own[0].topic, [row.term for row in own], [row.weight for row in own]) for own in by_topic]
 
     def term_weights(self, spark: SparkSession) -> DataFrame:
-        return self.weights
+        cells = self.table.select("term", F.posexplode("totals").alias("place", "total"))
+        mass = F.get(F.lit(self.masses.tolist()), "place")
+        return cells.select(
+            (F.col("place") + 1).alias("topic"),
+            "term",
+            (F.col("total") / mass).alias("weight"),
+            (mass / float(self.masses.sum())).alias("topic_share"),
+        )
+
+    def term_totals(self, spark: SparkSession) -> DataFrame:
+        return self.table
+
+    def weightless_terms(self) -> list[str]:
+        return sorted(term for (term,) in self.table.where(F.col("idf") == 0).select("term").collect())
+
+    def apply(self, articles: DataFrame) -> DataFrame:
+        """One salted join gives each article the rows of its own terms, and all its iterations then run in place."""
+        numbered = materialize(articles.withColumn("_row", F.monotonically_increasing_id()))
+        keep_empty = not self.table.where(F.col("term") == "").isEmpty()
+        counts = numbered.select("_row", F.inline(term_counts(terms((), keep_empty=keep_empty))))
+        joined = lookup(counts, self.table.where(F.col("idf") > 0), ["term"], small=False)
+
+        padded_masses = F.lit((self.masses + TERM_SMOOTHING * self.n_terms).tolist())
+        side = F.zip_with("totals", padded_masses, lambda total, mass: (total + TERM_SMOOTHING) / mass).alias("side")
+        entries = joined.groupBy("_row").agg(F.collect_list(F.struct("tf", "idf", side)).alias("entries"))
+        equipped = numbered.drop("body_text").join(entries.hint("merge"), "_row", "left").drop("_row")
+        schema = StructType([*articles.drop("body_text").schema, *StructType.fromDDL(lda.FOLD_IN_SCHEMA)])
+        infer = partial(lda.fold_in_joined, n_topics=self.n_topics, iterations=INFERENCE_ITERATIONS)
+        return equipped.mapInArrow(infer, schema)
 
 
 def fit_as_table(corpus: Corpus, group: str, n_topics: int, seed: int, iterations: int) -> TableModel:
@@ -71,17 +111,10 @@ def fit_as_table(corpus: Corpus, group: str, n_topics: int, seed: int, iteration
         entries = entries.join(of_articles.withColumnRenamed("side", "article_side"), "id")
         parts = _split(entries, F.zip_with("side", "article_side", lambda term, article: term * article))
 
-    totals = _with_topic_mass(parts)
-    weights = vocabulary.select("term", F.explode(F.sequence(F.lit(0), F.lit(n_topics - 1))).alias("topic"))
-    masses = totals.select("topic", "mass").distinct()
-    weights = weights.join(totals.drop("mass"), ["term", "topic"], "left").join(F.broadcast(masses), "topic")
-    weights = weights.select(
-        (F.col("topic") + 1).alias("topic"),
-        "term",
-        (F.coalesce("total", F.lit(0.0)) / F.col("mass")).alias("weight"),
-        (F.col("mass") / masses.agg(F.sum("mass")).first()[0]).alias("topic_share"),
-    )
-    return TableModel(materialize(weights), n_docs, time.perf_counter() - started)
+    totals = _sides(_totals(parts, "term"), ["term"], F.col("total"))
+    taken = F.coalesce("side", F.array_repeat(F.lit(0.0), n_topics)).alias("totals")
+    table = materialize(vocabulary.join(totals, "term", "left").select("term", "idf", taken))
+    return TableModel.of(table, n_docs, time.perf_counter() - started)
 
 
 def _split(entries: DataFrame, claims: Column) -> DataFrame:

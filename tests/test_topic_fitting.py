@@ -1,5 +1,6 @@
 """The fitting methods themselves."""
 
+from functools import partial
 from operator import attrgetter
 
 import numpy as np
@@ -8,13 +9,13 @@ from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
 from broadsheet.kernels.lda import exp_digamma, random_leanings
-from broadsheet.options import TREND_PERIOD
+from broadsheet.options import TREND_PERIOD, Period
 from broadsheet.plans.features import read_training_corpus, write_training_corpus
 from broadsheet.sources.store import Store
 from broadsheet.sources.tables import Tables
-from broadsheet.topics import em, online, table_model, tasks
+from broadsheet.topics import em, evaluation, online, reports, table_model, tasks
 from broadsheet.topics.corpus import monthly_corpus
-from broadsheet.topics.em import fit_topics
+from broadsheet.topics.em import fit_topics, load_topics
 from broadsheet.topics.model import TopicModel
 from broadsheet.topics.online import fit_online, update_online
 from broadsheet.topics.reports import fit_each_group
@@ -141,6 +142,39 @@ def test_a_model_kept_as_a_table_equals_the_broadcast_one(spark, odd_dir, monkey
     assert [topic.words for topic in table.topics(7)] == [topic.words for topic in broadcast.topics(7)]
 
 
+@pytest.mark.parametrize("keep_empty", [False, True])
+def test_a_model_kept_as_a_table_is_saved_and_applied_like_the_broadcast_one(
+    spark, planted, tmp_path, monkeypatch, nothing_is_small, keep_empty
+):
+    bodies = F.concat(F.lit("all "), F.regexp_replace("body_text", "a1 ", "a1  "))
+    broadcast = table = fit_topics(planted.withColumn("body_text", bodies), [], n_topics=3, keep_empty=keep_empty)
+    monkeypatch.setattr(em, "MAX_MODEL_CELLS", 10)
+    for store in (Store(spark, tmp_path / "first"), Store(spark, tmp_path / "second")):
+        with store.change():
+            table.save(store)
+        table = load_topics(store)
+    assert isinstance(table, table_model.TableModel)
+    assert table.weightless_terms() == broadcast.weightless_terms() == ["all"]
+    np.testing.assert_equal(TopicModel.load(store).totals, broadcast.totals)
+
+    odd = [None, "", " ", "all unknown", "A1  b2\tb2 all", "c3 " * 300]
+    articles = make_articles(spark, [(str(n), "2018-06-01", body) for n, body in enumerate(odd)] * 2)
+    for report in (reports.article_mixtures, reports.monthly_prevalence):
+        assert_same_rows(report(table, articles), report(broadcast, articles))
+    assert_same_rows(*(model.apply(articles).drop("shares") for model in (table, broadcast)))
+    assert table.apply(articles.limit(0)).collect() == []
+
+
+def test_drift_is_the_same_under_models_kept_as_tables(planted, monkeypatch):
+    monkeypatch.setattr(em, "ITERATIONS", 1)
+    later = planted.withColumns({"published_date": F.add_months("published_date", 1), "body_text": F.lit("a1 b2 new")})
+    measure = partial(evaluation.drift, planted.union(later), [], Period.month(2018, 5), n_topics=3, n_folds=2)
+    expected = records(measure())
+    monkeypatch.setattr(em, "MAX_MODEL_CELLS", 10)
+    assert len(expected) == 1
+    assert_same_rows(measure(), expected)
+
+
 def test_the_vocabulary_cap_is_a_parameter(planted):
     assert [len(fit_topics(planted, [], max_terms=cap).terms) for cap in (4, None)] == [4, 30]
 
