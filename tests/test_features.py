@@ -147,6 +147,24 @@ def test_nearly_all_neighbours_are_found_when_buckets_far_exceed_a_tile(spark, d
     assert n_found >= 0.9 * (cosines >= 0.3).sum(axis=1).clip(max=5).sum()
 
 
+def test_cutting_buckets_into_tiles_loses_no_neighbour(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    whole, tiled = (similar_articles(tables.texts, tables.stop_words, tile_size=size) for size in (10_000, 4))
+    assert_same_rows(tiled.groupBy("id").count(), whole.groupBy("id").count())
+
+
+def test_no_article_stays_short_of_neighbours_in_a_month_of_many_blocks(spark, site_dir):
+    tables = Tables(spark, site_dir)
+    in_one_month = tables.dated_texts.withColumn("published_date", F.lit("2018-05-01").cast("date"))
+    matrix = brute_force.Matrix(brute_force.dated_articles(site_dir), tables.stop_words)
+    place, cosines = {row["id"]: number for number, row in enumerate(matrix.rows)}, matrix.cosines()
+    np.fill_diagonal(cosines, 0)
+    found = records(similar_articles(in_one_month, tables.stop_words, tile_size=2, block_weights=10_000))
+    askers, others = ([place[row[name]] for row in found] for name in ("id", "similar_id"))
+    assert [row["similarity"] for row in found] == pytest.approx(cosines[askers, others])
+    assert np.bincount(askers, minlength=len(place)).tolist() == (cosines >= 0.3).sum(axis=1).clip(max=5).tolist()
+
+
 def test_long_articles_that_share_only_light_terms_find_each_other(spark):
     def body(n: int) -> str:
         heavy = [f"h{(n + 7 * k * side) % 100}-{k}" for k in range(1, 6) for side in (0, 1)] * 3
