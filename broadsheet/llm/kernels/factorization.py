@@ -8,12 +8,40 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from broadsheet.llm.kernels.arrays import eight_bytes, find, groups, mix, owners_of, runs, slices, to_binary
+from broadsheet.llm.kernels.arrays import (
+    bounds_of,
+    eight_bytes,
+    find,
+    groups,
+    mix,
+    owners_of,
+    ranges,
+    runs,
+    slices,
+    to_binary,
+)
 from broadsheet.llm.kernels.tokens import BYTE_MASKS, terms
 
-COUNT_SCHEMA = "feature bigint, n_positive bigint, n_texts bigint"
+COUNT_SCHEMA = "feature bigint, label_sum double, n_texts bigint"
 # A term also counts by these many of its first bytes, so that inflected and compound forms share what is learnt.
 STEM_BYTES = (4, 5, 6, 8)
+ROWS_AT_ONCE = 1024
+
+
+class Presence(NamedTuple):
+    """A sparse matrix that is 1 at each pair of ``rows`` and ``columns``, and 0 elsewhere."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    def transposed(self) -> Presence:
+        return self._replace(rows=self.columns, columns=self.rows, shape=self.shape[::-1])
+
+    def __matmul__(self, values: np.ndarray) -> np.ndarray:
+        if values.ndim == 1:
+            return np.bincount(self.rows, values[self.columns], self.shape[0])
+        return np.array([self @ column for column in values.T]).reshape(values.shape[1], self.shape[0]).T
 
 
 class Training(NamedTuple):
@@ -36,27 +64,29 @@ class FactorizationMachine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    def log_odds(self, present: np.ndarray) -> np.ndarray:
+    def log_odds(self, present: Presence | np.ndarray) -> np.ndarray:
         """All pairs at the cost of one pass: half the squared sum of the factors, less their own squares."""
         own = self.weights - 0.5 * (self.factors**2).sum(axis=1)
         return self.bias + present @ own + 0.5 * ((present @ self.factors) ** 2).sum(axis=1)
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        parts = [self.log_odds(presence(texts[part], self.features).astype(float)) for part in slices(texts)]
+        parts = [self.log_odds(presence(texts[part], self.features)) for part in slices(texts)]
         return pa.array(_logistic(np.concatenate([[], *parts])))
 
 
-def presence(texts: pa.Array, features: np.ndarray) -> np.ndarray:
-    """Whether each text holds each of the sorted ``features``, anywhere."""
-    present = np.zeros((len(texts), len(features)), dtype=bool)
+def presence(texts: pa.Array, features: np.ndarray) -> Presence:
+    """Which of the sorted ``features`` each text holds, anywhere, in the order of the texts."""
+    cells = []
     for owners, hashes in _hashed_terms(texts):
         found, columns = find(features, hashes)
-        present[owners[found], columns] = True
-    return present
+        cells.append(owners[found] << 32 | columns)
+    held = np.sort(np.concatenate(cells))
+    held = held[runs(held)[0]]
+    return Presence(held >> 32, held & 0xFFFFFFFF, (len(texts), len(features)))
 
 
 def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the texts that hold each feature, and of those among them whose ``label`` is 1."""
+    """Partial counts of the texts that hold each feature, and sums of their ``label``."""
     for batch in batches:
         for part in slices(batch["text"], 8 << 20):
             labels = batch["label"][part].to_numpy()
@@ -64,21 +94,48 @@ def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 order, firsts, ranks = groups(hashes)
                 held = np.sort(ranks << 32 | owners)
                 held = held[runs(held)[0]]
-                n_positive = np.bincount(held >> 32, labels[held & 0xFFFFFFFF]).astype(np.int64)
+                label_sum = np.bincount(held >> 32, labels[held & 0xFFFFFFFF]).astype(float)
                 features, n_texts = hashes[order[firsts]].view(np.int64), np.bincount(held >> 32)
-                yield pa.record_batch({"feature": features, "n_positive": n_positive, "n_texts": n_texts})
+                yield pa.record_batch({"feature": features, "label_sum": label_sum, "n_texts": n_texts})
 
 
 def encode(batches: Iterator[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Replace each ``text`` with one bit for each feature."""
+    """Replace each ``text`` with the ``columns`` of the features that it holds."""
     for batch in batches:
         for part in slices(batch["text"]):
-            bits = np.packbits(presence(batch["text"][part], features), axis=1)
-            bounds = np.arange(len(bits) + 1) * bits.shape[1]
-            yield batch[part].drop_columns("text").append_column("bits", to_binary(bits, bounds))
+            rows, columns, (n_rows, _) = presence(batch["text"][part], features)
+            held = to_binary(columns.astype(np.int32), bounds_of(np.bincount(rows, minlength=n_rows)))
+            yield batch[part].drop_columns("text").append_column("columns", held)
 
 
-def train(features: np.ndarray, bits: np.ndarray, labels: np.ndarray, settings: Training) -> FactorizationMachine:
+def paired_columns(batches: Iterator[pa.RecordBatch], shared, min_evidence: float) -> Iterator[pa.RecordBatch]:
+    """Each ``column`` that has ``min_evidence`` together with another, and its best partner.
+
+    ``shared`` is the broadcast ``columns``, ``bounds`` and ``errors`` of the rows. The evidence is a score statistic of
+    the errors where both are present: their squared sum over their variance, which half their absolute sum estimates.
+    """
+    columns, bounds, errors = shared.value
+    n_columns = int(columns.max()) + 1
+    for batch in batches:
+        places = np.flatnonzero(np.isin(columns, batch["column"].to_numpy()))
+        places = places[np.argsort(columns[places], kind="stable")]
+        holders, paired = np.searchsorted(bounds, places, side="right") - 1, []
+        for start, size in zip(*runs(columns[places]), strict=True):
+            column, (signed, absolute) = columns[places[start]], np.zeros((2, n_columns))
+            for rows in np.array_split(holders[start : start + size], -(-size // ROWS_AT_ONCE)):
+                beside = _taken(columns, bounds, rows, n_columns).transposed()
+                signed += beside @ errors[rows]
+                absolute += beside @ np.abs(errors[rows])
+            evidence = 2 * signed**2 / np.maximum(absolute, 1e-12)
+            evidence[column] = 0
+            if evidence.max() >= min_evidence:
+                paired += [column, evidence.argmax()]
+        yield pa.record_batch({"column": np.array(paired, dtype=np.int64)})
+
+
+def train(
+    features: np.ndarray, columns: np.ndarray, bounds: np.ndarray, labels: np.ndarray, settings: Training
+) -> FactorizationMachine:
     """Minimise the log loss on batches that hold both classes equally. With one class, only the bias is set."""
     random = np.random.default_rng(settings.seed)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
@@ -92,13 +149,14 @@ def train(features: np.ndarray, bits: np.ndarray, labels: np.ndarray, settings:
     moments = [np.zeros((2, *values.shape), dtype=np.float32) for values in machine[1:]]
     for step in range(1, settings.n_steps + 1):
         rows = np.concatenate([random.choice(members, settings.batch_rows // 2) for members in classes])
-        present = np.unpackbits(bits[rows], axis=1, count=len(features)).astype(np.float32)
+        present = _taken(columns, bounds, rows, len(features))
         errors = ((_logistic(machine.log_odds(present)) - labels[rows]) / len(rows)).astype(np.float32)
-        by_feature = errors @ present
+        holders = present.transposed()
+        by_feature = holders @ errors
         gradients = (
             errors.sum(),
             by_feature + settings.l1 * np.sign(machine.weights),
-            present.T @ (errors[:, None] * (present @ factors)) + (settings.l2 - by_feature[:, None]) * factors,
+            holders @ (errors[:, None] * (present @ factors)) + (settings.l2 - by_feature[:, None]) * factors,
         )
         remaining = 1 - (step - 1) / settings.n_steps
         for values, gradient, (mean, square), rate in zip(machine[1:], gradients, moments, rates, strict=True):
@@ -108,6 +166,12 @@ def train(features: np.ndarray, bits: np.ndarray, labels: np.ndarray, settings:
     return machine
 
 
+def _taken(columns: np.ndarray, bounds: np.ndarray, rows: np.ndarray, n_columns: int) -> Presence:
+    sizes = bounds[rows + 1] - bounds[rows]
+    held = columns[ranges(bounds[rows], sizes)].astype(np.int64)
+    return Presence(np.arange(len(rows)).repeat(sizes), held, (len(rows), n_columns))
+
+
 def _hashed_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     tokens = terms(texts)
     owners, sizes = owners_of(tokens.bounds), tokens.ends - tokens.starts

@@ -3,12 +3,13 @@
 Besides a weight, each term has a vector, and every pair of terms in a text adds the product of their vectors. So
 the model can find an insult toxic only beside the mention of a group, which no sum of weights can.
 
-Terms keep their whole 64-bit hash, and the most telling ones are selected. Folding them all into a fixed number of
-slots would make every long text collide with some toxic term.
+Terms keep their whole 64-bit hash, and all that tell something, alone or in a pair, are selected. Folding them into a
+fixed number of slots would make every long text collide with some toxic term.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -22,7 +23,6 @@ from broadsheet.llm.kernels.arrays import from_binary
 from broadsheet.llm.kernels.factorization import FactorizationMachine, Training
 
 MAX_TRAINING_ROWS = 50_000
-MAX_FEATURES = 2048
 # A G statistic that chance gives about once in 2,000 terms.
 MIN_EVIDENCE = 12.0
 DEFAULT_TRAINING = Training()
@@ -32,27 +32,32 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_FEATURES,
     min_evidence: float = MIN_EVIDENCE,
     training: Training = DEFAULT_TRAINING,
 ) -> FactorizationMachine:
     """Fit to a sample of at most ``max_rows`` documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    Spark counts the sample's terms and keeps at most ``max_features`` whose link to the label has ``min_evidence``;
-    lower that to admit terms that tell nothing alone. Only one bit for each row and kept term is fetched for the fit.
+    Spark counts the sample's terms and keeps every one whose link to the label has ``min_evidence``. Terms that tell
+    nothing alone join them where a pair accounts for errors of the fit, which is repeated until no more join. Only the
+    sparse rows of the terms in question are fetched.
+
     Null labels are ignored. Without any label, or with one class only, every text gets the same score.
     """
     sample = stored(labelled_sample(docs, labels, "toxic", max_rows), "toxicity-sample")
     n_rows, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    counts = sample.mapInArrow(kernel.count_features, kernel.COUNT_SCHEMA).groupBy("feature")
-    judged = counts.agg(_evidence(F.sum("n_positive"), F.sum("n_texts"), n_toxic, n_rows).alias("evidence"))
-    telling = judged.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "feature").limit(max_features)
-    features = np.sort(np.array([row.feature for row in telling.collect()], dtype=np.int64).view(np.uint64))
-
-    schema = sample.drop("text").schema.add("bits", "binary")
-    rows = sample.mapInArrow(partial(kernel.encode, features=features), schema).toArrow().sort_by("doc_id")
-    bits = from_binary(rows["bits"])[0].reshape(n_rows, (len(features) + 7) // 8)
-    return kernel.train(features, bits, rows["label"].to_numpy(), training)
+    evidence = _evidence(F.col("label_sum"), F.col("n_texts"), n_toxic, n_rows)
+    features = np.sort(_hashes(_counts(sample).where(evidence >= min_evidence).toArrow()))
+    # As in the fit, both classes weigh the same.
+    n_alike = F.when(F.col("label") == 1, n_toxic).otherwise(n_rows - n_toxic)
+    error = (F.col("label") - F.col("toxicity")) * min(n_toxic, n_rows - n_toxic) / n_alike
+    while True:
+        model = kernel.train(features, *_sparse_rows(sample, features), training)
+        if not (0 < n_toxic < n_rows and training.n_factors):
+            return model
+        errors = score_toxicity(sample, model).select("doc_id", error.alias("label"), "text")
+        features = np.union1d(features, _paired_features(stored(errors, "toxicity-errors"), min_evidence))
+        if len(features) == len(model.features):
+            return model
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -70,6 +75,41 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     return docs.withColumn("toxicity", toxicity.asNondeterministic()(text_or_empty()))
 
 
+def _paired_features(errors: DataFrame, min_evidence: float) -> np.ndarray:
+    """The features of the pairs in whose texts the errors, given as ``label``, lean one way.
+
+    The bar rises with the number of partners, so that chance admits a term about as rarely as it does alone. A pair's
+    evidence is at most twice the absolute errors of either term's texts, which rules out most terms without a search.
+    """
+    counts = _counts(errors.withColumn("label", F.abs("label"))).where(2 * F.col("label_sum") >= min_evidence).toArrow()
+    bar = min_evidence + 2 * math.log(max(len(counts), 1))
+    features = np.sort(_hashes(counts)[2 * counts["label_sum"].to_numpy() >= bar])
+    if not len(features):
+        return features
+    spark = errors.sparkSession
+    shared = spark.sparkContext.broadcast(_sparse_rows(errors, features))
+    search = partial(kernel.paired_columns, shared=shared, min_evidence=bar)
+    paired = spark.range(len(features)).toDF("column").mapInArrow(search, "column bigint").toArrow()
+    shared.unpersist()
+    return features[paired["column"].to_numpy()]
+
+
+def _counts(sample: DataFrame) -> DataFrame:
+    counts = sample.mapInArrow(kernel.count_features, kernel.COUNT_SCHEMA).groupBy("feature")
+    return counts.agg(*(F.sum(name).alias(name) for name in ("label_sum", "n_texts")))
+
+
+def _hashes(counts: pa.Table) -> np.ndarray:
+    return counts["feature"].to_numpy().view(np.uint64)
+
+
+def _sparse_rows(sample: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The columns of the ``features`` that each row holds, the bounds of the rows, and their labels, in order of id."""
+    schema = sample.drop("text").schema.add("columns", "binary")
+    rows = sample.mapInArrow(partial(kernel.encode, features=features), schema).toArrow().sort_by("doc_id")
+    return *from_binary(rows["columns"], np.int32), rows["label"].to_numpy()
+
+
 def _evidence(n_positive: Column, n_texts: Column, all_positive: int, all_texts: int) -> Column:
     """The G statistic of a term's presence against the label (Dunning, 1993)."""
 

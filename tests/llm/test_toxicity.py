@@ -36,6 +36,24 @@ def test_factors_learn_what_no_sum_of_weights_can(spark):
     assert held_out_accuracy(8) > 0.98 and held_out_accuracy(0) < 0.92
 
 
+def test_terms_that_tell_nothing_alone_are_learnt_in_pairs(spark):
+    # Made-up insults and groups, each of them equally common in both classes.
+    pairs = [(["blarg", "snurf"][n % 2], ["zorbians", "quellites"][n // 2 % 2]) for n in range(1500)]
+    docs = corpus.frame(spark, [(n, f" {corpus.prose(20, n)} ".join(pair)) for n, pair in enumerate(pairs)])
+    model = fit_toxicity(docs, corpus.frame(spark, [(n, int(n % 4 in (0, 3))) for n in range(1200)], LABEL_SCHEMA))
+    scored = score_toxicity(docs.where("doc_id >= 1200"), model).collect()
+    assert np.mean([(row.toxicity >= 0.5) == (row.doc_id % 4 in (0, 3)) for row in scored]) > 0.98
+
+
+def test_every_insult_of_a_wide_vocabulary_is_learnt(spark):
+    # Made-up insults. With their stems they make 3,000 features.
+    insults = [f"{n:03}blargish" for n in range(600)]
+    docs = corpus.frame(spark, [(n, "you " + insults[n % 600] * (n < 3000)) for n in range(15_000)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 3000) AS toxic"))
+    scored = score_toxicity(docs.where("doc_id BETWEEN 2400 AND 3000"), model).collect()
+    assert {row.doc_id for row in scored if row.toxicity >= 0.5} == set(range(2400, 3000))
+
+
 def test_awkward_rows_are_scored_by_their_whole_text(spark):
     examples = [(n, corpus.prose(30, n) + " blarg" * (n % 4 == 0)) for n in range(200)]
     labels = [*((n, int(n % 4 == 0)) for n in range(200)), (0, 0), (900, None), (None, 1), (904, 0), (904, 0)]
