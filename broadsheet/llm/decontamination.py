@@ -6,6 +6,7 @@
    are formed by Spark; only the small factorisations are not.
 3. Every passage of the corpus is projected and compared by cosine with the items' passages.
 4. Candidates are confirmed by their longest common subsequence with the item, and by the presence of its answer.
+   A long unbroken run of an item's terms is a leak by itself, and is looked up by its hash in the same pass.
 
 A large benchmark is taken in blocks of bounded size, each with a space of its own. The blocks of a *wave* share the
 passes that count and sample the corpus, and all blocks share the one that searches it. The corpus is never shuffled.
@@ -26,6 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from broadsheet.llm.frames import stored, text_or_empty, unwrap, wrap
 from broadsheet.llm.kernels import latent, leaks
+from broadsheet.llm.kernels.arrays import bounds_of, ranges
 from broadsheet.llm.kernels.leaks import Criteria, Index
 from broadsheet.llm.kernels.tokens import terms
 
@@ -119,15 +121,25 @@ def _fit_index(
     sample = stored(sample.orderBy(F.xxhash64("passage")).limit(max_fit_passages).repartition(FIT_TASKS), "passages")
     term_vectors = idf[:, None] * randomised_svd(sample, items.rows(), idf, rank)[1]
 
+    sizes = np.diff(items.bounds)
+    asked = np.where(np.diff(answers.bounds) > 0, sizes, sizes - np.ceil(ANSWER_SHARE * sizes).astype(int))
+    questions = latent.cut(items.columns[ranges(items.bounds[:-1], asked)], bounds_of(asked))
+    queries = np.concatenate([rows for side in (items, questions) for _, rows in latent.embed(side, term_vectors)])
+    # Of a question's passages, only one that the answer cuts short differs from the item's own.
+    differs = asked[questions.owners] < np.minimum(questions.offsets + 2 * latent.STRIDE, sizes[questions.owners])
+    is_new = np.append(np.ones(len(items.owners), dtype=bool), differs)
+
     numbers = range(len(block))
     return Index(
         vocabulary,
         idf,
         term_vectors,
-        queries=np.concatenate([vectors for _, vectors in latent.embed(items, term_vectors)]),
-        query_items=items.owners,
+        queries=queries[is_new],
+        query_items=np.append(items.owners, questions.owners)[is_new],
+        query_sizes=np.append(sizes[items.owners], asked[questions.owners])[is_new],
         item_ids=block["item_id"].to_pylist(),
         items=[items.text(number).tolist() for number in numbers],
+        questions=[questions.text(number).tolist() for number in numbers],
         answers=[_answer_terms(items.text(number), answers.text(number)) for number in numbers],
     )
 

@@ -43,14 +43,19 @@ def passages(texts: pa.Array, vocabulary: np.ndarray) -> Passages:
     columns = np.zeros(len(tokens.hashes), dtype=np.int32)
     found, places = find(vocabulary, tokens.hashes)
     columns[found] = places + 1
-    n_terms = np.diff(tokens.bounds)
+    return cut(columns, tokens.bounds)
+
+
+def cut(columns: np.ndarray, bounds: np.ndarray) -> Passages:
+    """The passages of texts that are already given as vocabulary columns."""
+    n_terms = np.diff(bounds)
     n_passages = np.maximum((n_terms - 1) // STRIDE, n_terms > 0)
     first_halves = bounds_of(n_passages + (n_terms > 0))
     halves = np.zeros(first_halves[-1] * STRIDE, dtype=np.int32)
     halves[ranges(first_halves[:-1] * STRIDE, n_terms)] = columns
     firsts, owners = ranges(first_halves[:-1], n_passages), np.repeat(np.arange(len(n_terms)), n_passages)
     offsets = (firsts - first_halves[owners]) * STRIDE
-    return Passages(columns, tokens.bounds, halves.reshape(-1, STRIDE), firsts, owners, offsets)
+    return Passages(columns, bounds, halves.reshape(-1, STRIDE), firsts, owners, offsets)
 
 
 def count_passages(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -109,20 +114,21 @@ def nearest_items(
     term_vectors: np.ndarray,
     queries: np.ndarray,
     query_items: np.ndarray,
-    item_sizes: np.ndarray,
+    query_sizes: np.ndarray,
     min_cosine: float,
 ) -> Iterator[tuple[int, int, np.ndarray, float]]:
     """Each text and item with close passages: those passages' offsets, and the best cosine.
 
-    Close is ``min_cosine`` times the cosine that the passage would have if it held a copy of the item.
+    Close is ``min_cosine`` times the cosine that the passage would have if it held a copy of the text, of
+    ``query_sizes`` terms, from which the query comes.
     """
     hits, n_known = [], np.count_nonzero(found.rows(), axis=1)
-    lowest = (min_cosine * _cosine_of_copy(item_sizes[query_items], 2 * STRIDE)).astype(np.float32)
+    lowest = (min_cosine * _cosine_of_copy(query_sizes, 2 * STRIDE)).astype(np.float32)
     for first, vectors in embed(found, term_vectors):
         cosines = vectors @ queries.T
         rows, columns = np.divmod(np.flatnonzero(cosines >= lowest), len(queries))
         rows, items, cosines = first + rows, query_items[columns], cosines[rows, columns]
-        is_close = cosines >= min_cosine * _cosine_of_copy(item_sizes[items], n_known[rows])
+        is_close = cosines >= min_cosine * _cosine_of_copy(query_sizes[columns], n_known[rows])
         hits.append((rows[is_close], items[is_close], cosines[is_close]))
     if hits:
         rows, items, cosines = map(np.concatenate, zip(*hits, strict=True))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from broadsheet.llm.kernels.arrays import slices
-from broadsheet.llm.kernels.latent import STRIDE, nearest_items, passages
+from broadsheet.llm.kernels.arrays import bounds_of, find, owners_of, ranges, runs, slices, window_hashes
+from broadsheet.llm.kernels.latent import STRIDE, Passages, nearest_items, passages, unit
 
 LEAK = pa.struct({"item_id": pa.int64(), "cosine": pa.float64(), "overlap": pa.float64(), "has_answer": pa.bool_()})
 
@@ -19,11 +19,13 @@ class Criteria(NamedTuple):
 
     A passage at ``min_cosine`` to one of the item's makes it a candidate. The *overlap* is their longest common
     subsequence, within a stretch of twice the item's length, as a share of the item. It leaks with ``copy_overlap``,
-    or with ``paraphrase_overlap`` if ``answer_share`` of the answer's IDF weight is close by, in any order.
+    or with ``paraphrase_overlap`` if ``answer_share`` of the answer's IDF weight is close by, in any order. Where the
+    item's own end stands in for an answer, ``copy_overlap`` of the *question* before that end is a leak as well.
+    So are ``min_run`` consecutive terms of the item, whatever the cosine and the overlap.
 
     An item that is shorter than a passage needs a lower cosine, so that it is found amid other text too. But fewer
-    than ``min_terms`` terms in common come about by chance. So they make no paraphrase, and an item that short leaks
-    only where it dominates a passage.
+    than ``min_terms`` terms in common come about by chance. So they make no paraphrase, and an item or question that
+    short leaks only where it dominates a passage.
     """
 
     min_cosine: float = 0.7
@@ -31,31 +33,38 @@ class Criteria(NamedTuple):
     paraphrase_overlap: float = 0.5
     answer_share: float = 0.6
     min_terms: int = 8
+    # The usual length of a shared run that counts as contamination (Brown et al., 2020).
+    min_run: int = 13
 
 
 class Index(NamedTuple):
-    """A block of items with their terms and answers as vocabulary columns, and the latent space that finds them."""
+    """A block of items with their questions and answers as vocabulary columns, and the latent space that finds them."""
 
     vocabulary: np.ndarray
     idf: np.ndarray
     term_vectors: np.ndarray
     queries: np.ndarray
     query_items: np.ndarray
+    query_sizes: np.ndarray
     item_ids: list
     items: list
+    questions: list
     answers: list
 
 
 def find_leaks(texts: pa.Array, index: Index, criteria: Criteria) -> pa.Array:
     leaks = [[] for _ in range(len(texts))]
-    item_sizes = np.array([len(item) if len(item) >= criteria.min_terms else 2 * STRIDE for item in index.items])
+    item_runs = _item_runs(index.items, criteria.min_run)
     for part in slices(texts):
         found = passages(texts[part], index.vocabulary)
-        candidates = nearest_items(
-            found, index.term_vectors, index.queries, index.query_items, item_sizes, criteria.min_cosine
-        )
-        for text, item, offsets, cosine in candidates:
-            if best := max(_confirmations(found.text(text), offsets, item, index, criteria), default=None):
+        candidates = _close_items(found, index, criteria)
+        quoted = _quoted_items(found, *item_runs, criteria.min_run)
+        for text, item in sorted(candidates.keys() | quoted.keys()):
+            terms, (offsets, cosine) = found.text(text), candidates.get((text, item), ([], -1.0))
+            if has_run := (text, item) in quoted:
+                offsets = [*offsets, *quoted[text, item]]
+                cosine = max(cosine, _best_cosine(terms, quoted[text, item], item, index))
+            if best := max(_confirmations(terms, offsets, item, cosine, has_run, index, criteria), default=None):
                 leaks[part.start + text].append((index.item_ids[item], min(cosine, 1.0), *best))
     return pa.array(leaks, pa.list_(LEAK))
 
@@ -72,14 +81,55 @@ def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> in
     return len(first) - unmatched.bit_count()
 
 
+def _close_items(found: Passages, index: Index, criteria: Criteria) -> dict[tuple[int, int], tuple[np.ndarray, float]]:
+    """The offsets and best cosine of the close passages, by text and item."""
+    sizes = np.where(index.query_sizes >= criteria.min_terms, index.query_sizes, 2 * STRIDE)
+    close = nearest_items(found, index.term_vectors, index.queries, index.query_items, sizes, criteria.min_cosine)
+    return {(text, item): (offsets, cosine) for text, item, offsets, cosine in close}
+
+
+def _item_runs(items: list, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of every ``width`` consecutive terms of an item, and the item of each."""
+    owners = owners_of(bounds_of([len(item) for item in items]))
+    hashes = window_hashes(np.concatenate(items), width)
+    inside = np.flatnonzero(owners[: len(hashes)] == owners[width - 1 :])
+    inside = inside[np.argsort(hashes[inside], kind="stable")]
+    distinct = inside[np.union1d(runs(hashes[inside])[0], runs(owners[inside])[0])]
+    return hashes[distinct], owners[distinct]
+
+
+def _quoted_items(
+    found: Passages, run_hashes: np.ndarray, run_items: np.ndarray, width: int
+) -> dict[tuple[int, int], set[int]]:
+    """The offsets of the passages in which ``width`` consecutive terms of an item start, by text and item."""
+    hashes = window_hashes(found.columns, width)
+    starts, firsts = find(run_hashes, hashes)
+    texts = np.searchsorted(found.bounds, starts, side="right") - 1
+    n_items = np.searchsorted(run_hashes, hashes[starts], side="right") - firsts
+    n_items[starts + width > found.bounds[texts + 1]] = 0
+    offsets = (starts - found.bounds[texts]) // STRIDE * STRIDE
+    quoted, items = {}, run_items[ranges(firsts, n_items)]
+    for text, item, offset in zip(texts.repeat(n_items), items, offsets.repeat(n_items), strict=True):
+        quoted.setdefault((text, item), set()).add(offset)
+    return quoted
+
+
+def _best_cosine(text: np.ndarray, offsets: Iterable[int], item: int, index: Index) -> float:
+    sums = np.array([index.term_vectors[text[offset : offset + 2 * STRIDE]].sum(axis=0) for offset in offsets])
+    return float((unit(sums) @ index.queries[index.query_items == item].T).max())
+
+
 def _confirmations(
-    text: np.ndarray, offsets: np.ndarray, item: int, index: Index, criteria: Criteria
+    text: np.ndarray, offsets: Iterable[int], item: int, cosine: float, has_run: bool, index: Index, criteria: Criteria
 ) -> Iterator[tuple[float, bool]]:
     """The overlap, and whether the answer is there, of each stretch around the candidate passages that leaks."""
-    wanted, answer = index.items[item], index.answers[item]
+    wanted, question, answer = index.items[item], index.questions[item], index.answers[item]
     length, known = len(wanted), set(wanted)
+    if length < criteria.min_terms or (len(question) < criteria.min_terms and cosine < criteria.min_cosine):
+        question = wanted
     step = max(length // 2, 1)
-    least = min(max(criteria.paraphrase_overlap * length, criteria.min_terms), criteria.copy_overlap * length)
+    paraphrase = max(criteria.paraphrase_overlap * length, criteria.min_terms)
+    least = min(paraphrase, criteria.copy_overlap * len(question), criteria.min_run if has_run else length)
     reach = [range(max(offset - 2 * length + step, 0) // step, (offset + 2 * STRIDE) // step + 1) for offset in offsets]
     for start in sorted({step * number for numbers in reach for number in numbers}):
         shared = [term for term in text[start : start + 2 * length].tolist() if term in known]
@@ -87,5 +137,6 @@ def _confirmations(
             continue
         is_near = np.isin(answer, text[max(start - length, 0) : start + 3 * length + len(answer)])
         has_answer = bool(index.idf[answer[is_near]].sum() >= criteria.answer_share * index.idf[answer].sum())
-        if n_common / length >= criteria.copy_overlap or has_answer:
+        copied = max(n_common / length, common_subsequence_length(question, shared) / len(question))
+        if has_run or copied >= criteria.copy_overlap or (has_answer and n_common >= paraphrase):
             yield n_common / length, has_answer

@@ -111,6 +111,27 @@ def test_a_paraphrase_leaks_only_with_its_answer(spark):
     ]
 
 
+def leaked_amid_other_text(spark, excerpts, items):
+    rows = [(n, f"{corpus.prose(20 + n % 16, n)} {excerpt} {corpus.prose(30, 2 * n)}") for n, excerpt in excerpts]
+    found = find_leaks(corpus.frame(spark, rows), corpus.frame(spark, ITEMS + items, ITEM_SCHEMA)).collect()
+    return {(row.doc_id, leak.item_id) for row in found for leak in row.leaks}
+
+
+def test_a_copied_question_leaks_without_the_end_that_stands_in_for_its_answer(spark):
+    # Made-up items. A word is put in after every tenth of the question, so that no long run is left.
+    items = [(1000 + size, corpus.prose(size, 9000 + size)) for size in range(12, 60)]
+    questions = [(n, item.split()[: 3 * len(item.split()) // 4]) for n, item in items]
+    broken = [(n, " ".join(word + " um" * (at % 10 == 9) for at, word in enumerate(words))) for n, words in questions]
+    assert leaked_amid_other_text(spark, broken, items) == {(n, n) for n, _ in items}
+
+
+def test_a_long_run_leaks_however_small_a_part_of_the_item_it_is(spark):
+    # Made-up items. Those with an odd number are quoted for 13 words, and the others for 12.
+    items = [(n, corpus.prose(200, 9000 + n)) for n in range(1000, 1040)]
+    quotes = [(n, " ".join(["quote", *item.split()[n - 950 : n - 938 + n % 2], "unquote"])) for n, item in items]
+    assert leaked_amid_other_text(spark, quotes, items) == {(n, n) for n, _ in items if n % 2}
+
+
 def test_awkward_rows_and_items(spark):
     words = corpus.prose(30_000, 1).split()
     words.insert(random.Random(0).randrange(29_000, 30_000), ITEMS[20][1])
