@@ -2,7 +2,8 @@
 
 Trust is personalised PageRank from the hosts that rules allow: it follows links (Gyongyi et al., 2004). Distrust is
 the same walk from blocked hosts against the links, since linking to a bad host is the linker's own doing (Krishnan
-and Raj, 2006). Everything is expressed with Spark's own functions.
+and Raj, 2006). Distrust thins out as more hosts link to the same bad one, so a third score, exposure, carries it
+undivided along each host's strongest path. Everything is expressed with Spark's own functions.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from broadsheet.runtime import materialize
 DAMPING = 0.85
 ITERATIONS = 20
 MIN_DISTRUST = 0.05
+WALKS = ("trust", "distrust", "exposure")
 
 HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
 LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]++)"""
@@ -43,11 +45,11 @@ def filter_urls(
     iterations: int = ITERATIONS,
     tie_subdomains: bool = True,
 ) -> DataFrame:
-    """Add to each page (``url``, ``html``) its ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
+    """Add to each page (``url``, ``html``) its ``host``, ``path``, ``rule``, ``verdict`` and the scores of ``WALKS``.
 
     The longest rule that fits decides; between equally long ones, a block. Without a rule, a page is blocked if its
-    host's distrust is at least ``min_distrust`` and exceeds its trust. A host seeds each score with the share of its
-    pages that the rules allow or block, so scores mean the same in a crawl of any size.
+    host's distrust exceeds its trust, and its distrust or its exposure is at least ``min_distrust``. So a link farm is
+    caught whatever its size. A host seeds each score with the share of its pages that the rules allow or block.
 
     A url that is null or lacks ``://`` has an empty host and path, is outside the graph and is allowed. Null HTML has
     no links. Every row is judged, repeats included; columns named like the results are replaced; no rows give no rows.
@@ -58,8 +60,10 @@ def filter_urls(
     seeds = ruled.where(F.col("host") != "").groupBy("host").agg(shares[0].alias("trust"), shares[1].alias("distrust"))
     scores = propagate(host_links(pages, tie_subdomains), seeds, damping, iterations)
 
-    trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
-    by_graph = F.when((distrust >= min_distrust) & (distrust > trust), "block").otherwise("allow")
+    trust, distrust, exposure = (F.coalesce(name, F.lit(0.0)) for name in WALKS)
+    # Where there is no trust, even distrust that was rounded to zero exceeds it.
+    is_distrusted = (distrust > trust) | ((trust == 0) & (exposure > 0))
+    by_graph = F.when(is_distrusted & (F.greatest(distrust, exposure) >= min_distrust), "block").otherwise("allow")
     return unwrap(
         lookup(ruled, scores, ["host"], "left"),
         host=F.col("host"),
@@ -68,6 +72,7 @@ def filter_urls(
         verdict=F.coalesce("ruling.verdict", by_graph),
         trust=trust,
         distrust=distrust,
+        exposure=exposure,
     )
 
 
@@ -87,25 +92,33 @@ def host_links(pages: DataFrame, tie_subdomains: bool = True) -> DataFrame:
 
 
 def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, iterations: int = ITERATIONS) -> DataFrame:
-    """The ``trust`` and ``distrust`` of every ``host`` that the ``seeds``, with those same columns, can reach.
+    """The scores of every ``host`` that the ``seeds`` (``host``, ``trust``, ``distrust``) can reach.
 
     In each iteration a host keeps ``1 - damping`` of its seed and divides ``damping`` of its score among its edges;
-    without edges it passes nothing on. Both walks share each join. Sums are formed inside the tasks first, and a host
+    without edges it passes nothing on. The walks share each join. Sums are formed inside the tasks first, and a host
     with very many edges is salted. Scores are rounded to 12 decimals, so that the order of adding cannot break a tie.
+
+    ``exposure`` spreads like ``distrust``, but each edge carries the whole score and a host keeps the greatest that
+    arrives. It does not rise to a parent domain, since one bad subdomain would then expose all the others in full.
     """
     node = ["walk", "host"]
     both_ways = "stack(2, 'trust', source, target, 'distrust', target, source) AS (walk, host, next)"
     edges = stored(links.selectExpr(both_ways), "host-links")
     degrees = stored(edges.groupBy(*node).agg(F.count("*").alias("degree")), "host-degrees")
     edges = stored(lookup(edges, degrees, node, demand="degree"), "host-edges")
-    starts = seeds.selectExpr("host", "stack(2, 'trust', trust, 'distrust', distrust) AS (walk, score)")
+    rises = F.col("next") == F.regexp_extract("host", PARENT_DOMAIN, 1)
+    exposing = edges.where((F.col("walk") == "distrust") & ~rises).withColumn("walk", F.lit("exposure"))
+    edges, is_exposure = stored(edges.unionByName(exposing), "host-walks"), F.col("walk") == "exposure"
+    by_walk = "stack(3, 'trust', trust, 'distrust', distrust, 'exposure', distrust) AS (walk, score)"
+    starts = seeds.selectExpr("host", by_walk)
     scores = stored(starts.where(F.col("score") > 0), "host-seeds")
     restarts = scores.withColumn("score", (1 - damping) * F.col("score"))
 
     def step(passed: DataFrame) -> DataFrame:
-        share = damping * F.col("score") / F.col("degree")
+        share = damping * F.col("score") / F.when(is_exposure, 1).otherwise(F.col("degree"))
         arriving = passed.select("walk", F.col("next").alias("host"), share.alias("score"))
-        return arriving.unionByName(restarts).groupBy(*node).agg(F.sum("score").alias("score"))
+        score = F.when(is_exposure, F.max("score")).otherwise(F.sum("score"))
+        return arriving.unionByName(restarts).groupBy(*node).agg(score.alias("score"))
 
     # No iteration has more rows than one in which every edge carries something.
     small = fits_broadcast(step(edges.withColumn("score", F.lit(1.0))))
@@ -113,7 +126,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, iter
         scores = materialize(step(lookup(edges, scores, node, small=small)))
     totals = [
         F.round(F.sum(F.when(F.col("walk") == walk, F.col("score")).otherwise(0.0)), 12).alias(walk)
-        for walk in ("trust", "distrust")
+        for walk in WALKS
     ]
     return stored(scores.groupBy("host").agg(*totals), "host-scores")
 

@@ -72,6 +72,20 @@ def test_rules_come_first_and_the_graph_judges_the_rest(spark):
     assert corpus.keeps_clashing_columns(judged) and not corpus.runs_python(result)
 
 
+def test_a_link_farm_is_blocked_whatever_its_size(spark):
+    blocked = {f"bad{size}.net/es/": "" for size in (3, 30, 500)}
+    blocked |= {f"farm{size}-{n}.org/": linking(f"bad{size}.net") for size in (3, 500) for n in range(size)}
+    blocked |= {f"feeder{n}.org/": linking("farm500-0.org") for n in range(50)}
+    ring = [f"ring{n}.org" for n in range(30)]
+    blocked |= {f"{host}/": linking("bad30.net", *ring) for host in ring}
+    blocked |= {"spam.blogs.net/es/": ""}
+    allowed = {"good.com/": linking("vouched.org"), "vouched.org/": linking("bad500.net"), "apart.org/": ""}
+    allowed |= {f"user{n}.blogs.net/": "" for n in range(50)}
+    pages = corpus.frame(spark, [(f"http://{url}", html) for url, html in (blocked | allowed).items()], SCHEMA)
+    judged = filter_urls(pages, queries.URL_RULES, iterations=4).collect()
+    assert {row.host + row.path for row in judged if row.verdict == "allow"} == set(allowed)
+
+
 @pytest.mark.parametrize("rows", [[], [("http://a.org/", linking("b.org"))]])
 def test_no_pages_or_no_rules_block_nothing(spark, rows):
     judged = filter_urls(corpus.frame(spark, rows, SCHEMA), [], iterations=1).collect()
