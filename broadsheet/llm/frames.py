@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.operators.joins import lookup
-from broadsheet.runtime import scratch_folder, tuned
+from broadsheet.runtime import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
@@ -27,18 +27,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, and free the shuffle files that this took.
-
-    Later steps read the table, so losing an executor never repeats the work before it.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    with tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.option("parquet.block.size", 8 << 20).parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns into the struct ``row``, where no name can clash with the ``working`` columns."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import inspect
-from collections import defaultdict
-from collections.abc import Callable, Iterable
+import uuid
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from importlib import import_module
 
@@ -89,3 +91,21 @@ def evaluate(spark: SparkSession, function: Callable, inputs: list, data_type: s
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """The bytes ``fetched`` from tasks, and the bytes and rows ``shuffled`` by them, once the ``with`` block ends."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            moved.update(fetched=stage.resultSize(), shuffled=stage.shuffleWriteBytes())
+            moved.update(shuffled_rows=stage.shuffleWriteRecords())

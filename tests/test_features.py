@@ -23,7 +23,7 @@ from broadsheet.plans.features import (
 from broadsheet.queries.shared_sql import FEED
 from broadsheet.sources.tables import Tables
 from tests import brute_force
-from tests.helpers import QUERIES, assert_same_rows, grouped, make_articles, records, sql, values
+from tests.helpers import QUERIES, assert_same_rows, grouped, make_articles, records, sql, traffic, values
 
 
 def term_tally(rows: list[dict], stop: set[str]) -> Counter:
@@ -174,6 +174,23 @@ def test_long_articles_that_share_only_light_terms_find_each_other(spark):
     assert len(found) >= 95 and all(int(row["id"]) // 2 == int(row["similar_id"]) // 2 for row in found)
 
 
+def test_a_vector_is_not_shuffled_again_for_every_term_that_it_draws(spark):
+    # Made-up texts: 200 pairs of copies, over more terms than two bytes of a packed gap can span.
+    texts = np.random.default_rng(0).integers(0, 20_000, (200, 1000))
+    rows = [(str(n), "2018-05-01", " ".join(f"w{word}" for word in texts[n // 2])) for n in range(400)]
+    with traffic(spark) as moved:
+        found = records(similar_articles(make_articles(spark, rows), []))
+    assert_same_rows(found, [{"id": str(n), "similar_id": str(n ^ 1), "similarity": 1.0} for n in range(400)])
+    assert moved["shuffled"] < 30 * 400 * 1000
+
+
+def test_articles_that_share_only_the_commonest_term_find_each_other(spark):
+    bodies = ["common"] * 2 + [f"{'common ' * (n < 20)}a{n // 2} b{n // 2} c{n // 2}" for n in range(2, 40)]
+    articles = make_articles(spark, [(str(n), "2018-05-01", body) for n, body in enumerate(bodies)])
+    found = similar_articles(articles, [], tile_size=1)
+    assert_same_rows(found, [{"id": str(n), "similar_id": str(n ^ 1), "similarity": 1.0} for n in range(40)])
+
+
 def test_candidate_pairs_grow_in_proportion_to_the_articles(spark):
     def n_pairs(n_articles: int) -> int:
         rows = [(str(n), "2018-05-01", f"a{n % 2} b{n % 3} c{n % 5}") for n in range(n_articles)]
