@@ -132,9 +132,15 @@ def leaning_rows(batches: Batches, n_topics: int, n_terms: int, seed: int, n_slo
 
 def pack_mini_batches(batches: Batches, shared: Broadcast, n_topics: int) -> Batches:
     """Pack articles (``mini_batch``, ``text``) into blocks that each belong to one mini-batch."""
-    for number, batch in _grouped(batches, "mini_batch"):
-        for _, block in vectorise(batch["text"], np.zeros(len(batch)), shared.value, n_topics):
-            yield pa.record_batch({"mini_batch": [number], "block": _packed(tuple(block))})
+    for batch in batches:
+        in_order = batch.sort_by("mini_batch")
+        labels = in_order["mini_batch"].to_numpy()
+        for rows, block in vectorise(in_order["text"], np.zeros(len(batch)), shared.value, n_topics):
+            numbers, firsts = np.unique(labels[rows], return_index=True)
+            cuts = np.cumsum(block.lengths)[firsts[1:] - 1]
+            parts = np.split(block.lengths, firsts[1:]), np.split(block.slots, cuts), np.split(block.counts, cuts)
+            packed = pa.concat_arrays([_packed(part) for part in zip(*parts, strict=True)])
+            yield pa.record_batch({"mini_batch": numbers.astype(np.int64), "block": packed})
 
 
 def variational_step(batches: Batches, shared: Broadcast, prior: float, iterations: int) -> Batches:

@@ -31,6 +31,8 @@ logger = logging.getLogger(__name__)
 
 BATCH_ARTICLES = 1000
 MIN_UPDATES = 20
+# Every update moves the whole model and waits for the one before, so by default a pass takes no more than this.
+MAX_BATCHES = 32
 ARTICLE_ITERATIONS = 10
 # Dirichlet priors on an article's topics and on a topic's terms.
 ARTICLE_PRIOR = 1.0
@@ -44,7 +46,7 @@ def fit_online(
     stop_words: Collection[str],
     n_topics: int = DEFAULT_SIZES.n_topics,
     seed: int = DEFAULT_SEED,
-    batch_size: int = BATCH_ARTICLES,
+    batch_size: int | None = None,
     passes: int = 1,
     min_updates: int = MIN_UPDATES,
     **vocabulary_options,
@@ -52,9 +54,11 @@ def fit_online(
     """Fit one model with an update for every ``batch_size`` articles or so, however many there are.
 
     Every article is used in each of the ``passes``, and whole passes are added until there are ``min_updates``.
-    Updates follow one another, so on a large cluster choose a batch that keeps it busy.
+    Without a ``batch_size``, a batch holds ``BATCH_ARTICLES``, or one of ``MAX_BATCHES`` equal parts of the articles
+    if that is more. A larger corpus then takes more tasks for each update rather than more updates.
     """
-    for name, value in {"n_topics": n_topics, "batch_size": batch_size, "passes": passes}.items():
+    least_size = BATCH_ARTICLES if batch_size is None else batch_size
+    for name, value in {"n_topics": n_topics, "batch_size": least_size, "passes": passes}.items():
         require_size(name, value)
     spark = articles.sparkSession
     corpus = Corpus.of(articles, stop_words, **vocabulary_options)
@@ -66,10 +70,14 @@ def fit_online(
     leanings = lda.random_leanings(n_topics, len(vocabulary.terms), seed)
     totals = vocabulary.mass * leanings / leanings.sum(axis=0)
     model = TopicModel(vocabulary.terms, vocabulary.idf, totals, vocabulary.n_docs)
-    n_batches = math.ceil(vocabulary.n_docs / batch_size)
+    n_batches = math.ceil(vocabulary.n_docs / least_size)
+    if batch_size is None:
+        n_batches = min(n_batches, MAX_BATCHES)
     packed = _blocks(corpus.articles, model, F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n_batches)))
     folder = f"{scratch_folder(spark, 'mini-batches')}/blocks"
-    packed.hint("rebalance", "mini_batch").write.partitionBy("mini_batch").parquet(folder)
+    # Small row groups let many tasks share the file of one mini-batch.
+    row_groups = {"parquet.block.size": 1 << 20, "parquet.page.size.row.check.min": 10}
+    packed.hint("rebalance", "mini_batch").write.options(**row_groups).partitionBy("mini_batch").parquet(folder)
     written = Folder(spark, folder)
 
     n_tasks = task_count(spark, ARTICLE_ITERATIONS * n_topics * vocabulary.n_entries // n_batches)

@@ -115,6 +115,21 @@ def test_online_batches_keep_their_size_and_use_every_article(planted, monkeypat
     np.testing.assert_allclose(sum(observed).sum(axis=0), tfidf.sum(axis=0))
 
 
+def test_a_larger_corpus_takes_no_more_online_updates_and_is_used_whole(planted, monkeypatch):
+    observed, expected_totals = [], online._expected_totals
+
+    def recorded(*arguments):
+        observed.append(expected_totals(*arguments))
+        return observed[-1]
+
+    monkeypatch.setattr(online, "_expected_totals", recorded)
+    copies = planted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(450))))
+    model = fit_online(copies.withColumn("id", F.concat_ws("/", "id", "copy")), [], n_topics=3)
+    assert (len(observed), model.n_fitted) == (32, 40_500)
+    np.testing.assert_allclose(sum(observed).sum(axis=0), 450 * 90 * model.idf)
+    assert sorted("".join({word[0] for word in topic.words}) for topic in model.topics(7)) == ["a", "b", "c"]
+
+
 def test_the_articles_are_not_read_again_for_each_wave(spark, planted, monkeypatch):
     n_read = spark.sparkContext.accumulator(0)
 
