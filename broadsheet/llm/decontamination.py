@@ -2,14 +2,14 @@
 
 1. Documents and items are cut into overlapping passages, weighted by TF-IDF with frequencies from the whole corpus.
    Only the items' terms are dimensions, since no other can bring a passage closer to an item.
-2. A randomised SVD (Halko, Martinsson and Tropp, 2011) finds a latent space. Its products with the passage matrix
-   are formed by Spark; only the small factorisations are not.
+2. A randomised SVD (Halko, Martinsson and Tropp, 2011) finds a latent space. Spark sums the Gram matrix of all distinct
+   passages and forms the products with it; only the small factorisations are not distributed.
 3. Every passage of the corpus is projected and compared by cosine with the items' passages.
 4. Candidates are confirmed by their longest common subsequence with the item, and by the presence of its answer.
    A long unbroken run of an item's terms is a leak by itself, and is looked up by its hash in the same pass.
 
 A large benchmark is taken in blocks of bounded size, each with a space of its own. The blocks of a *wave* share the
-passes that count and sample the corpus, and all blocks share the one that searches it. The corpus is never shuffled.
+passes that count the corpus and gather its texts for the fit, and all blocks share the one that searches it.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ from broadsheet.llm.kernels.leaks import Criteria, Index
 from broadsheet.llm.kernels.tokens import terms
 
 RANK = 192
-MAX_FIT_PASSAGES = 100_000
 BLOCK_BYTES = 256 << 10
 BLOCKS_PER_WAVE = 64
 OVERSAMPLING = 16
@@ -52,12 +51,13 @@ def find_leaks(
     benchmark: DataFrame,
     criteria: Criteria = DEFAULT_CRITERIA,
     rank: int = RANK,
-    max_fit_passages: int = MAX_FIT_PASSAGES,
+    max_fit_passages: int | None = None,
 ) -> DataFrame:
     """Add ``leaks``: the ``item_id``, ``cosine``, ``overlap`` and ``has_answer`` of each item that the text leaks.
 
     ``benchmark`` has an integer ``item_id``, a ``text`` and optionally an ``answer``. Case and punctuation are
-    ignored. The space is fitted to a sample of at most ``max_fit_passages``; all passages are counted and searched.
+    ignored. All passages are counted and searched. The space is fitted to every distinct one, unless the caller asks
+    for a sample of at most ``max_fit_passages``.
 
     Null and empty texts leak nothing, and null and empty items are never leaked. Each row is judged by its own text,
     so ids and repeats do not matter. A column named ``leaks`` is replaced; no rows give no rows.
@@ -78,7 +78,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = DE
     return unwrap(find_leaks(wrap(docs, text=F.col("text")), benchmark, criteria).where(F.size("leaks") == 0))
 
 
-def build_indexes(texts: DataFrame, wave: pa.Table, rank: int, max_fit_passages: int) -> Iterator[Index]:
+def build_indexes(texts: DataFrame, wave: pa.Table, rank: int, max_fit_passages: int | None) -> Iterator[Index]:
     """The latent space of each ``block`` of items that has a term, from two passes over the corpus ``texts``."""
     blocks = [wave.filter(pc.equal(wave["block"], number)) for number in wave["block"].unique()]
     blocks = [block for block in blocks if len(terms(block["text"]).hashes)]
@@ -91,13 +91,14 @@ def build_indexes(texts: DataFrame, wave: pa.Table, rank: int, max_fit_passages:
         counts[column] = n_passages
     idf = np.append(0, 1 + np.log((1 + counts[0]) / (1 + counts[1:]))).astype(np.float32)
 
-    # Drawing by text, and then each passage once, keeps a much-copied text from filling the sample.
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(2**62)) / 2**62 * float(counts[0]) <= max_fit_passages)
+    if max_fit_passages is not None:
+        # Drawing by text keeps a much-copied text from filling the sample.
+        texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(2**62)) / 2**62 * float(counts[0]) <= max_fit_passages)
     if len(blocks) > 1:
-        drawn = stored(drawn.distinct(), "drawn-texts")
+        texts = stored(texts.distinct(), "fitted-texts")
     for block in blocks:
         own = _vocabulary(block)
-        yield _fit_index(block, own, idf[np.append(0, 1 + vocabulary.searchsorted(own))], drawn, rank, max_fit_passages)
+        yield _fit_index(block, own, idf[np.append(0, 1 + vocabulary.searchsorted(own))], texts, rank, max_fit_passages)
 
 
 def _waves(items: DataFrame) -> Iterator[pa.Table]:
@@ -114,12 +115,14 @@ def _vocabulary(items: pa.Table) -> np.ndarray:
 
 
 def _fit_index(
-    block: pa.Table, vocabulary: np.ndarray, idf: np.ndarray, drawn: DataFrame, rank: int, max_fit_passages: int
+    block: pa.Table, vocabulary: np.ndarray, idf: np.ndarray, texts: DataFrame, rank: int, max_fit_passages: int | None
 ) -> Index:
     items, answers = (latent.passages(block[name], vocabulary) for name in ("text", "answer"))
-    sample = drawn.mapInArrow(partial(latent.sample_passages, vocabulary=vocabulary), "passage binary").distinct()
-    sample = stored(sample.orderBy(F.xxhash64("passage")).limit(max_fit_passages).repartition(FIT_TASKS), "passages")
-    term_vectors = idf[:, None] * randomised_svd(sample, items.rows(), idf, rank)[1]
+    # Each passage counts once, so that a much-copied text does not shape the space.
+    passages = texts.mapInArrow(partial(latent.list_passages, vocabulary=vocabulary), "passage binary").distinct()
+    if max_fit_passages is not None:
+        passages = passages.orderBy(F.xxhash64("passage")).limit(max_fit_passages).repartition(FIT_TASKS)
+    term_vectors = idf[:, None] * randomised_svd(passages, items.rows(), idf, rank)[1]
 
     sizes = np.diff(items.bounds)
     asked = np.where(np.diff(answers.bounds) > 0, sizes, sizes - np.ceil(ANSWER_SHARE * sizes).astype(int))
@@ -145,20 +148,26 @@ def _fit_index(
 
 
 def randomised_svd(
-    sample: DataFrame, item_rows: np.ndarray, idf: np.ndarray, rank: int
+    passages: DataFrame, item_rows: np.ndarray, idf: np.ndarray, rank: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The leading singular values and right singular vectors of the ``sample``'s passages stacked on the items'.
+    """The leading singular values and right singular vectors of the ``passages`` stacked on the items'.
 
-    The sample's rows are scaled to a total weight of 1, and the items' to ``ITEM_WEIGHT``.
+    The passages are read once. Their rows are scaled to a total weight of 1, and the items' to ``ITEM_WEIGHT``.
     """
-    context, n_sampled = sample.sparkSession.sparkContext, max(sample.count(), 1)
+
+    def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return latent.add_bands(parts, len(idf))
+
+    bands = passages.mapInArrow(partial(latent.gram_bands, idf=idf, n_dense=latent.DENSE_TERMS), latent.GRAM_SCHEMA)
+    gram = stored(bands.groupBy("band").applyInArrow(add_up, latent.GRAM_SCHEMA), "gram")
+    context, n_passages = gram.sparkSession.sparkContext, gram.agg(F.sum("n_passages")).first()[0] or 1
 
     def gram_times(basis: np.ndarray) -> np.ndarray:
-        shared = context.broadcast((idf, basis))
-        parts = sample.coalesce(FIT_TASKS).mapInArrow(partial(latent.partial_product, shared=shared), "product binary")
+        shared = context.broadcast(basis)
+        parts = gram.coalesce(FIT_TASKS).mapInArrow(partial(latent.partial_product, shared=shared), "product binary")
         product = ITEM_WEIGHT / len(item_rows) * latent.gram_product(item_rows, idf, basis)
         for part in parts.collect():
-            product += np.frombuffer(part.product, dtype=np.float32).reshape(basis.shape) / n_sampled
+            product += np.frombuffer(part.product, dtype=np.float32).reshape(basis.shape) / n_passages
         shared.unpersist()
         return product
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,12 @@ from broadsheet.llm.kernels.tokens import terms
 STRIDE = 16
 PASSAGES_AT_ONCE = 512
 COUNT_SCHEMA = "column bigint, n_passages bigint"
+# A Gram matrix is held as a half H of H + H.T, in sparse bands of so many rows.
+BAND_ROWS = 64
+GRAM_SCHEMA = "band bigint, cells binary, weights binary, n_passages bigint"
+# A task sums the cells of the commonest terms in a dense square, and passes on the others so many at a time.
+DENSE_TERMS = 3072
+SPARSE_CELLS = 1 << 20
 
 
 class Passages(NamedTuple):
@@ -69,7 +76,7 @@ def count_passages(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) ->
     yield pa.record_batch({"column": np.flatnonzero(counts), "n_passages": counts[counts > 0]})
 
 
-def sample_passages(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
+def list_passages(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
             rows = passages(batch["text"][part], vocabulary).rows()
@@ -89,15 +96,86 @@ def gram_product(rows: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.nda
     return product
 
 
+def gram_bands(batches: Iterator[pa.RecordBatch], idf: np.ndarray, n_dense: int) -> Iterator[pa.RecordBatch]:
+    """One task's part of ``A.T @ A``, where ``A`` holds every ``passage`` as a TF-IDF vector of length 1."""
+    by_rank = np.argsort(idf, kind="stable")
+    ranks, n_dense = np.argsort(by_rank), min(n_dense, len(idf))
+    dense, sparse, n_passages = np.zeros(n_dense**2), [], 0
+    for batch in batches:
+        n_passages += len(batch)
+        rows = ranks[from_binary(batch["passage"], np.int32)[0]].reshape(-1, 2 * STRIDE)
+        for held, scales in _by_length(np.sort(rows, axis=1), idf[by_rank]):
+            first, second = np.triu_indices(len(held))
+            weights = np.where(first == second, 0.5, 1.0)[:, None] * scales
+            high = held[second]
+            cells = (held * n_dense)[first] + high
+            if held[-1].max() >= n_dense:
+                is_rare = high >= n_dense
+                sparse.append((by_rank[high[is_rare]] * len(idf) + by_rank[held[first][is_rare]], weights[is_rare]))
+                cells, weights = cells[~is_rare], weights[~is_rare]
+                if sum(len(own) for own, _ in sparse) > SPARSE_CELLS or len(sparse) > 1000:
+                    yield from _bands(sparse, idf)
+                    sparse = []
+            np.add.at(dense, cells.ravel(), weights.ravel())
+    for start in range(0, len(dense), SPARSE_CELLS):
+        cells = start + np.flatnonzero(dense[start : start + SPARSE_CELLS])
+        yield from _bands([(by_rank[cells // n_dense] * len(idf) + by_rank[cells % n_dense], dense[cells])], idf)
+    if sparse:
+        yield from _bands(sparse, idf)
+    yield _band(0, np.empty(0), np.empty(0), n_passages)
+
+
+def add_bands(parts: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.RecordBatch]:
+    """The sum of the parts of one band."""
+    sums, n_passages = np.zeros(BAND_ROWS * n_columns), 0
+    for batch in parts:
+        cells, weights = from_binary(batch["cells"], np.int32)[0], from_binary(batch["weights"], np.float32)[0]
+        sums += np.bincount(cells, weights, len(sums))
+        band, n_passages = batch["band"][0].as_py(), n_passages + sum(batch["n_passages"].to_pylist())
+    yield _band(band, np.flatnonzero(sums), sums[sums != 0], n_passages)
+
+
 def partial_product(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    """One task's part of ``gram_product``, for the broadcast pair of ``idf`` and ``basis``."""
-    idf, basis = shared.value
+    """The product of one task's bands of a Gram matrix with the broadcast basis."""
+    basis = shared.value
     product = np.zeros_like(basis)
-    for batch in batches:
-        product += gram_product(from_binary(batch["passage"], np.int32)[0].reshape(-1, 2 * STRIDE), idf, basis)
+    for band in (band for batch in batches for band in batch.to_pylist()):
+        own = slice(band["band"] * BAND_ROWS, (band["band"] + 1) * BAND_ROWS)
+        half = np.zeros((len(basis[own]), len(basis)), dtype=np.float32)
+        half.put(np.frombuffer(band["cells"], np.int32), np.frombuffer(band["weights"], np.float32))
+        product[own] += half @ basis
+        product += half.T @ basis[own]
     yield pa.record_batch({"product": [product.tobytes()]})
 
 
+def _by_length(rows: np.ndarray, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted passages with equally many known terms: those terms, a column for each, and 1 over its squared norm."""
+    lengths = np.count_nonzero(rows, axis=1)
+    for length in np.unique(lengths[lengths > 0]):
+        alike = rows[lengths == length, -length:]
+        for first in range(0, len(alike), PASSAGES_AT_ONCE // 2):
+            held = np.ascontiguousarray(alike[first : first + PASSAGES_AT_ONCE // 2].T)
+            places = np.arange(length)[:, None]
+            # The square of a count is the sum of as many odd numbers.
+            n_earlier = places - np.maximum.accumulate(places * (np.diff(held, axis=0, prepend=0) > 0))
+            yield held, 1 / ((2 * n_earlier + 1) * idf[held] ** 2).sum(axis=0)
+
+
+def _bands(entries: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sum the weights of equal cells, multiply them by the idf of both terms, and cut them into bands."""
+    cells, weights = map(np.concatenate, zip(*entries, strict=True))
+    cells, places = np.unique(cells, return_inverse=True)
+    weights = np.bincount(places, weights) * idf[cells // len(idf)] * idf[cells % len(idf)]
+    bands, cells = np.divmod(cells, BAND_ROWS * len(idf))
+    for first, last in pairwise([*runs(bands)[0], len(bands)]):
+        yield _band(bands[first], cells[first:last], weights[first:last])
+
+
+def _band(number: int, cells: np.ndarray, weights: np.ndarray, n_passages: int = 0) -> pa.RecordBatch:
+    packed = {"cells": [cells.astype(np.int32).tobytes()], "weights": [weights.astype(np.float32).tobytes()]}
+    return pa.record_batch({"band": [int(number)], **packed, "n_passages": [n_passages]})
+
+
 def embed(found: Passages, term_vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The latent vectors of the passages, at length 1, a few at a time with the number of the first."""
     for first in range(0, len(found.firsts), PASSAGES_AT_ONCE):

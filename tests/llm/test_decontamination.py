@@ -1,4 +1,5 @@
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.llm import decontamination, queries
 from broadsheet.llm.decontamination import decontaminate, find_leaks, randomised_svd
+from broadsheet.llm.kernels import latent
 from broadsheet.llm.kernels.leaks import common_subsequence_length
 from broadsheet.llm.kernels.tokens import terms
 from tests.llm import corpus, plain
@@ -42,6 +44,33 @@ def test_the_randomised_svd_finds_the_leading_singular_vectors(spark):
     np.testing.assert_allclose(np.linalg.norm(exact_vectors[:5] @ vectors, axis=1), 1, atol=1e-3)
 
 
+def test_the_space_is_fitted_to_every_passage_of_a_large_corpus(spark, monkeypatch):
+    n_fitted = []
+
+    def counted(passages, *arguments):
+        n_fitted.append(passages.count())
+        return randomised_svd(passages, *arguments)
+
+    monkeypatch.setattr(decontamination, "randomised_svd", counted)
+    # Made-up texts of a hundred passages each, no two of which are equal.
+    words, chance = [f"w{number}" for number in range(40)], random.Random(0)
+    texts = [" ".join(chance.choices(words, k=101 * latent.STRIDE)) for _ in range(1200)]
+    find_leaks(corpus.frame(spark, enumerate(texts)), corpus.frame(spark, [(1, " ".join(words))], ITEM_SCHEMA))
+    assert n_fitted == [120_000]
+
+
+@pytest.mark.parametrize("n_dense", [1, 40, latent.DENSE_TERMS])
+def test_the_bands_of_the_gram_matrix_give_the_exact_product(monkeypatch, n_dense):
+    monkeypatch.setattr(latent, "SPARSE_CELLS", 5000)
+    chance = np.random.default_rng(0)
+    rows = (chance.integers(0, 150, (400, 32)) * (chance.random((400, 32)) < chance.random((400, 1)))).astype(np.int32)
+    idf, basis = np.append(0, chance.uniform(1, 5, 149)).astype(np.float32), chance.random((150, 4), np.float32)
+    bands = latent.gram_bands([pa.record_batch({"passage": [row.tobytes() for row in rows]})], idf, n_dense)
+    [part] = latent.partial_product(bands, SimpleNamespace(value=basis))
+    product = np.frombuffer(part["product"][0].as_py(), np.float32).reshape(basis.shape)
+    np.testing.assert_allclose(product, latent.gram_product(rows, idf, basis), rtol=1e-4)
+
+
 @pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 40_000])
 def test_recall_against_comparing_every_text_with_every_item(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
