@@ -1,7 +1,6 @@
 """The per-block arithmetic of latent Dirichlet allocation.
 
-Matrices have one row per topic. A *slot* is a term's column. Models that are fitted together use separate
-slots, so the arithmetic never needs to know which model an article belongs to.
+Matrices have one row per topic. A *slot* is a term's column.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ STATE_SCHEMA = "block binary, sums binary"
 FOLD_IN_SCHEMA = "shares array<double>, n_known int, mass double, log_likelihood double"
 # A block's working matrices should stay within the processor's cache.
 BLOCK_CELLS = 200_000
+# The Dirichlet prior on a topic's terms, 1.1, less the 1 that MAP estimation takes off.
+TERM_SMOOTHING = 0.1
 
 
 class Block(NamedTuple):
@@ -59,6 +60,12 @@ def article_smoothing(n_topics: int) -> float:
     return 50 / n_topics
 
 
+def smoothed(totals: np.ndarray) -> np.ndarray:
+    """Each topic's distribution over the terms under the prior, which gives every term some chance."""
+    padded = totals + TERM_SMOOTHING
+    return padded / padded.sum(axis=1, keepdims=True)
+
+
 def vectorise(
     texts: pa.Array, models: np.ndarray, lexicon: Lexicon, n_topics: int
 ) -> Iterator[tuple[np.ndarray, Block]]:
@@ -90,7 +97,7 @@ def em_start(batches: Batches, shared: Broadcast) -> Batches:
     """
     lexicon, leanings = shared.value
     sums = np.zeros(leanings.shape)
-    for n_topics, batch in _grouped(batches, "n_topics"):
+    for n_topics, batch in grouped(batches, "n_topics"):
         for rows, block in vectorise(batch["text"], batch["model"].to_numpy(), lexicon, n_topics):
             if "first_topic" in batch.schema.names:
                 article_side = np.eye(n_topics)[:, batch["first_topic"].to_numpy()[rows]]
@@ -221,7 +228,7 @@ def add_up(batches: Batches, shape: tuple[int, int]) -> Batches:
 
 
 def _sums_row(sums: np.ndarray) -> pa.RecordBatch:
-    """Only the span of slots that the task touched is sent: with many models, that is a small part."""
+    """Only the span of slots that the task touched is sent."""
     touched = np.flatnonzero(sums.any(axis=0))
     span = (touched[0], sums[:, touched[0] : touched[-1] + 1]) if len(touched) else None
     return pa.record_batch({"block": _packed(None), "sums": _packed(span)})
@@ -246,7 +253,7 @@ def _unpacked(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple]
     return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch[column] if cell.is_valid)
 
 
-def _grouped(batches: Batches, column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+def grouped(batches: Batches, column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         for value in pc.unique(batch[column]):
             yield value.as_py(), batch.filter(pc.equal(batch[column], value))

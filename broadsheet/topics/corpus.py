@@ -15,7 +15,7 @@ from broadsheet.functions.dates import month_start
 from broadsheet.functions.tokens import sql_is_among
 from broadsheet.operators.articles import dated, with_body
 from broadsheet.operators.vocabulary import MAX_TERMS, Vocabulary
-from broadsheet.runtime import scratch_folder
+from broadsheet.runtime import scratch_folder, tuned
 
 WHOLE = "whole"
 N_SHELVES = 4096
@@ -88,7 +88,8 @@ class Corpus:
 
     def fetch(self, groups: Iterable[str]) -> dict[str, GroupTerms]:
         """The capped vocabularies of a few groups, without those that have no positive TF-IDF."""
-        table = self.terms.where(sql_is_among("`group`", set(groups))).drop("term_id").toArrow()
+        with tuned(self.spark, {"spark.sql.execution.arrow.compression.codec": "zstd"}):
+            table = self.terms.where(sql_is_among("`group`", set(groups))).drop("term_id").toArrow()
         table = table.sort_by([("group", "ascending"), ("term", "ascending")])
         fetched, offset = {}, 0
         for tally in table["group"].value_counts().to_pylist():

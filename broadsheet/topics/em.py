@@ -2,7 +2,8 @@
 
 The articles stay on the executors as packed sparse blocks, together with their own topic totals. Each iteration
 broadcasts the topics, splits every block anew and adds up the tasks' term totals, so no iteration shuffles an
-article and no term or group can overload a task. Many models, such as one for each month, share the same iterations.
+article and no term or group can overload a task. Several models, such as one for each month, are fitted in
+``shards`` instead, so that their topics never leave the executors.
 
 The random start belongs to the terms rather than to the rows, so the topics do not depend on the data's layout.
 """
@@ -14,11 +15,9 @@ import time
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate, chain, islice
+from itertools import chain, islice
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,10 +25,11 @@ from pyspark.sql.types import StructType
 from broadsheet.kernels import lda
 from broadsheet.operators.vocabulary import number_documents
 from broadsheet.options import DEFAULT_SIZES, require_size
-from broadsheet.runtime import local_frame, materialize, tuned
+from broadsheet.runtime import materialize, tuned
 from broadsheet.sources.store import Store
 from broadsheet.topics.corpus import WHOLE, Corpus, GroupTerms
-from broadsheet.topics.model import FittedTopics, TopicModel, smoothed
+from broadsheet.topics.model import FittedTopics, TopicModel
+from broadsheet.topics.shards import fit_in_shards
 from broadsheet.topics.table_model import TableModel, fit_as_table
 from broadsheet.topics.tasks import BLOCK_TRANSFER, task_count, total
 
@@ -124,109 +124,55 @@ def _waves(sized_fits: Iterable[tuple[Fit, int]]) -> Iterator[tuple[list[Fit], i
         yield wave, n_slots * n_topics
 
 
-def fit_together(corpus: Corpus, fits: Sequence[Fit], iterations: int = ITERATIONS) -> dict[Fit, TopicModel]:
+def fit_together(corpus: Corpus, fits: Sequence[Fit], iterations: int = ITERATIONS) -> dict[Fit, FittedTopics]:
     """Fit a few models in the same passes over the articles. Groups without positive TF-IDF get none."""
     vocabularies = corpus.fetch(fit.group for fit in fits)
     members = {fit: vocabularies[fit.group] for fit in fits if fit.group in vocabularies}
     if not members:
         return {}
     started = time.perf_counter()
-    layout = _Layout(members)
-    totals = _iterate(corpus, layout, iterations)
+    if len(members) > 1:
+        models = fit_in_shards(corpus, members, iterations)
+    else:
+        [(fit, terms)] = members.items()
+        totals = _iterate(corpus, fit, terms, iterations)
+        models = {fit: TopicModel(terms.terms, terms.idf, totals, terms.n_docs, time.perf_counter() - started)}
     seconds = time.perf_counter() - started
     n_articles = sum(terms.n_docs for terms in vocabularies.values())
     logger.info("Trained %d topic model(s) on %d articles in %.2f s", len(members), n_articles, seconds)
-    return {
-        fit: TopicModel(terms.terms, terms.idf, totals[cells], terms.n_docs, seconds)
-        for (fit, terms), cells in zip(members.items(), layout.cells, strict=True)
-    }
-
-
-class _Layout:
-    """Places the models of a wave side by side in one topics-by-slots matrix."""
-
-    def __init__(self, members: dict[Fit, GroupTerms]) -> None:
-        self.members = members
-        ends = np.cumsum([len(terms.terms) for terms in members.values()])
-        self.shape = (max(fit.n_topics for fit in members), int(ends[-1]))
-        self.cells = [
-            np.s_[: fit.n_topics, end - len(terms.terms) : end]
-            for (fit, terms), end in zip(members.items(), ends, strict=True)
-        ]
-        self.idf = np.concatenate([terms.idf for terms in members.values()])
-        self.work = [fit.n_topics * terms.n_entries for fit, terms in members.items()]
-
-    def articles(self, corpus: Corpus, n_tasks: int) -> DataFrame:
-        """Each article once for every model of its group. Stop words need no removing: no vocabulary has any.
-
-        Several models are laid end to end and cut into equal tasks, so that a large one is split among many tasks,
-        small ones share a task, and each task returns the totals of its own few models only.
-        """
-        rows = [
-            (fit.group, number, fit.n_topics, end - work, work)
-            for number, (fit, work, end) in enumerate(zip(self.members, self.work, accumulate(self.work), strict=True))
-        ]
-        joined = _with_models(corpus.articles, rows)
-        if len(rows) > 1:
-            place = (F.col("before") + F.pmod(F.xxhash64("id"), "work")) / sum(self.work)
-            joined = joined.repartitionById(n_tasks, F.floor(place * n_tasks).cast("int"))
-        start = ["first_topic"] if "first_topic" in joined.columns else []
-        return joined.select("model", "n_topics", F.lower("body_text").alias("text"), *start)
-
-    def lexicon(self) -> lda.Lexicon:
-        vocabularies = [terms.terms for terms in self.members.values()]
-        listed = pa.concat_arrays(vocabularies)
-        distinct = listed.unique().sort()
-        model = np.repeat(np.arange(len(vocabularies)), [len(terms) for terms in vocabularies])
-        return distinct, model * len(distinct) + pc.index_in(listed, distinct).to_numpy(), self.idf
-
-    def leanings(self) -> np.ndarray:
-        return self._side_by_side(
-            [lda.random_leanings(fit.n_topics, len(terms.terms), fit.seed) for fit, terms in self.members.items()]
-        )
-
-    def smoothed(self, totals: np.ndarray) -> np.ndarray:
-        return self._side_by_side([smoothed(totals[cells]) for cells in self.cells])
-
-    def _side_by_side(self, matrices: list[np.ndarray]) -> np.ndarray:
-        whole = np.zeros(self.shape)
-        for cells, matrix in zip(self.cells, matrices, strict=True):
-            whole[cells] = matrix
-        return whole
-
-
-def _with_models(articles: DataFrame, models: list[tuple]) -> DataFrame:
-    """Pair articles with the models of their group. The models of a single group are constants and need no join."""
-    names = ("model", "n_topics", "before", "work")
-    groups = {group for group, *_ in models}
-    if len(groups) == 1:
-        constants = F.array(*(F.struct(*map(F.lit, numbers)) for _, *numbers in models))
-        return articles.where(F.col("group") == groups.pop()).select("*", F.inline(constants).alias(*names))
-    schema = ", ".join(["`group` string", *(f"{name} bigint" for name in names)])
-    return articles.join(F.broadcast(local_frame(articles.sparkSession, models, schema)), "group")
-
-
-def _iterate(corpus: Corpus, layout: _Layout, iterations: int) -> np.ndarray:
+    return models
+
+
+def _texts(corpus: Corpus, fit: Fit) -> DataFrame:
+    """The articles of a model's group. Stop words need no removing: no vocabulary has any."""
+    articles = corpus.articles.where(F.col("group") == fit.group)
+    start = ["first_topic"] if "first_topic" in articles.columns else []
+    constants = [F.lit(0).alias("model"), F.lit(fit.n_topics).alias("n_topics")]
+    return articles.select(*constants, F.lower("body_text").alias("text"), *start)
+
+
+def _iterate(corpus: Corpus, fit: Fit, terms: GroupTerms, iterations: int) -> np.ndarray:
     """The term totals after the last iteration.
 
     Each iteration's blocks are cached. A lost executor's blocks are recomputed from the last checkpoint, which
     is why the broadcasts are only dropped from the executors and never destroyed.
     """
     spark, schema = corpus.spark, StructType.fromDDL(lda.STATE_SCHEMA)
-    n_tasks = task_count(spark, sum(layout.work))
-    shared = spark.sparkContext.broadcast((layout.lexicon(), layout.leanings()))
-    packed = materialize(layout.articles(corpus, n_tasks).mapInArrow(partial(lda.em_start, shared=shared), schema))
+    n_tasks, shape = task_count(spark, fit.n_topics * terms.n_entries), (fit.n_topics, len(terms.terms))
+    lexicon = terms.terms, np.arange(len(terms.terms)), terms.idf
+    shared = spark.sparkContext.broadcast((lexicon, lda.random_leanings(*shape, fit.seed)))
+    packed = materialize(_texts(corpus, fit).mapInArrow(partial(lda.em_start, shared=shared), schema))
     n_packed = packed.rdd.getNumPartitions()
-    totals = total(packed, n_packed, layout.shape)
+    totals = total(packed, n_packed, shape)
     state = packed.coalesce(n_tasks) if n_tasks <= n_packed else packed.select("block").dropna().repartition(n_tasks)
     with tuned(spark, BLOCK_TRANSFER):
         for iteration in range(1, iterations + 1):
             shared.unpersist()
-            shared = spark.sparkContext.broadcast((layout.idf, layout.smoothed(totals)))
+            shared = spark.sparkContext.broadcast((terms.idf, lda.smoothed(totals)))
             previous, state = state, state.select("block").mapInArrow(partial(lda.em_iteration, shared=shared), schema)
             if iteration < iterations:
                 state = state.persist() if iteration % CHECKPOINT_INTERVAL else materialize(state)
-            totals = total(state, n_tasks, layout.shape)
+            totals = total(state, n_tasks, shape)
             previous.unpersist()
     shared.unpersist()
     return totals

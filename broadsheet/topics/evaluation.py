@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.scores import rounded
 from broadsheet.functions.tokens import terms
+from broadsheet.kernels.lda import TERM_SMOOTHING
 from broadsheet.operators.articles import by_month, with_body
 from broadsheet.operators.topic_reports import coherence
 from broadsheet.options import DEFAULT_SIZES, Period, day_literal
 from broadsheet.runtime import materialize
 from broadsheet.topics.corpus import WHOLE, Corpus
 from broadsheet.topics.em import DEFAULT_SEED, Fit, fit_in_waves, fit_topics
-from broadsheet.topics.model import TERM_SMOOTHING, FittedTopics, TopicModel
+from broadsheet.topics.model import FittedTopics, TopicModel
 from broadsheet.topics.reports import fit_each_group, topic_table, topics_of_waves
 
 

@@ -19,8 +19,6 @@ from broadsheet.runtime import local_frame
 from broadsheet.schemas import TOPIC_SCHEMA
 from broadsheet.sources.store import Store
 
-# The Dirichlet prior on a topic's terms, 1.1, less the 1 that MAP estimation takes off.
-TERM_SMOOTHING = 0.1
 INFERENCE_ITERATIONS = 20
 # Listed weights are rounded here, far above the noise of floating-point sums, so that every run lists the same.
 WEIGHT_DECIMALS = 12
@@ -147,7 +145,7 @@ class TopicModel(FittedTopics):
 
     def apply(self, articles: DataFrame) -> DataFrame:
         """The model is broadcast, so this takes one pass and no shuffle."""
-        shared = articles.sparkSession.sparkContext.broadcast((self.lexicon, smoothed(self.totals)))
+        shared = articles.sparkSession.sparkContext.broadcast((self.lexicon, lda.smoothed(self.totals)))
         kept = articles.drop("body_text")
         schema = StructType([*kept.schema, *StructType.fromDDL(lda.FOLD_IN_SCHEMA)])
         texts = articles.select(*kept.columns, F.lower("body_text").alias("text"))
@@ -159,9 +157,3 @@ class TopicModel(FittedTopics):
         terms, idf, totals = (column.combine_chunks() for column in store.read("model").toArrow().sort_by("term"))
         matrix = totals.flatten().to_numpy().reshape(-1, store.notes["n_topics"]).T.copy()
         return cls(terms, idf.to_numpy(), matrix, store.notes["n_fitted"])
-
-
-def smoothed(totals: np.ndarray) -> np.ndarray:
-    """Each topic's distribution over the terms under the prior, which gives every term some chance."""
-    padded = totals + TERM_SMOOTHING
-    return padded / padded.sum(axis=1, keepdims=True)

@@ -18,11 +18,12 @@ from pyspark.sql.types import StructType
 
 from broadsheet.functions.tokens import term_counts, terms
 from broadsheet.kernels import lda
+from broadsheet.kernels.lda import TERM_SMOOTHING
 from broadsheet.operators.joins import lookup
 from broadsheet.operators.ranking import number_rows, top_per_group
 from broadsheet.runtime import materialize
 from broadsheet.topics.corpus import Corpus
-from broadsheet.topics.model import INFERENCE_ITERATIONS, TERM_SMOOTHING, WEIGHT_DECIMALS, FittedTopics, Topic
+from broadsheet.topics.model import INFERENCE_ITERATIONS, WEIGHT_DECIMALS, FittedTopics, Topic
 
 CELLS_PER_TASK = 4 << 20
 

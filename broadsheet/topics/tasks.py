@@ -23,7 +23,12 @@ BLOCK_TRANSFER = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 def task_count(spark: SparkSession, n_cells: int) -> int:
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_cells / MIN_TASK_CELLS))
-    return max(1, worthwhile, math.ceil(n_cells / MAX_TASK_CELLS))
+    return max(worthwhile, shard_count(n_cells))
+
+
+def shard_count(n_cells: int) -> int:
+    """The fewest tasks that may share this work."""
+    return max(1, math.ceil(n_cells / MAX_TASK_CELLS))
 
 
 def total(state: DataFrame, n_tasks: int, shape: tuple[int, int]) -> np.ndarray:

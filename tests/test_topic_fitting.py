@@ -20,7 +20,7 @@ from broadsheet.topics.model import TopicModel
 from broadsheet.topics.online import fit_online, update_online
 from broadsheet.topics.reports import fit_each_group
 from tests import brute_force
-from tests.helpers import assert_same_rows, grouped, make_articles, records, values
+from tests.helpers import assert_same_rows, grouped, make_articles, records, traffic, values
 
 
 @pytest.fixture
@@ -30,6 +30,14 @@ def planted(spark):
     return make_articles(spark, [(f"id{n}", "2018-05-01", body) for n, body in enumerate(bodies)])
 
 
+@pytest.fixture
+def wordy(spark):
+    """Forty made-up articles in each of two months, over 20,000 terms."""
+    texts = np.random.default_rng(0).integers(0, 20_000, (80, 3000))
+    bodies = [" ".join(f"w{word}" for word in text) for text in texts]
+    return make_articles(spark, [(str(n), f"2018-0{5 + n % 2}-01", body) for n, body in enumerate(bodies)])
+
+
 def dense_em(tfidf: np.ndarray, n_topics: int, seed: int = em.DEFAULT_SEED) -> np.ndarray:
     claims = random_leanings(n_topics, tfidf.shape[1], seed)[:, None, :]
     for _ in range(21):
@@ -81,6 +89,26 @@ def test_groups_fitted_together_equal_groups_fitted_alone(spark, odd_dir, monkey
     assert not models
 
 
+def test_listing_the_topics_of_several_groups_fetches_less_than_their_models(spark, wordy):
+    with traffic(spark) as moved:
+        [wave] = fit_each_group(monthly_corpus(wordy, []), n_topics=5)
+        assert [len(model.topics(7)) for model in wave.values()] == [5, 5]
+    assert moved["fetched"] < sum(8 * model.n_topics * model.n_terms for model in wave.values())
+
+
+def test_a_group_split_into_shards_equals_the_dense_fit(spark, planted, monkeypatch):
+    monkeypatch.setattr(tasks, "MAX_TASK_CELLS", 700)
+    articles = planted.withColumn("published_date", F.add_months("published_date", F.length("id") - 3))
+    [wave] = fit_each_group(monthly_corpus(articles, []), n_topics=3)
+    assert sorted(tasks.shard_count(3 * model.vocabulary.n_entries) for model in wave.values()) == [1, 3]
+    for fit, model in wave.items():
+        matrix = brute_force.Matrix(records(articles.where(F.col("published_date") == fit.group)), set())
+        dense = TopicModel(model.vocabulary.terms, model.vocabulary.idf, dense_em(matrix.tfidf, 3), len(matrix.rows))
+        np.testing.assert_allclose(model.totals, dense.totals, rtol=1e-8)
+        assert [topic.words for topic in model.topics(7)] == [topic.words for topic in dense.topics(7)]
+        assert_same_rows(model.term_weights(spark), dense.term_weights(spark))
+
+
 def test_topics_explain_the_articles_as_well_as_mllib_s(spark, site_dir, tmp_path):
     tables = Tables(spark, site_dir)
     articles = tables.texts.where(TREND_PERIOD.holds())
