@@ -26,6 +26,7 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -89,7 +90,7 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    with tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with tuned(spark, FREE_SHUFFLES):
         rows.write.option("parquet.block.size", 8 << 20).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

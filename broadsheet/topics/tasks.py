@@ -9,12 +9,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.kernels import lda
+from broadsheet.runtime import FREE_SHUFFLES, tuned
 
 # A task is not worth starting for fewer (article, term, topic) cells, and should not work through more.
 MIN_TASK_CELLS = 1_500_000
 MAX_TASK_CELLS = 200_000_000
-# The most that is fetched from the executors at once, and how many matrices one task merges to get below it.
-COLLECT_BYTES = 256 << 20
+# Matrices that together exceed this are merged on the executors before they are fetched, so many by each task.
+COLLECT_BYTES = 1 << 20
 FAN_IN = 16
 
 # Blocks are large rows. Spark copies them to Python several times faster in small Arrow batches.
@@ -32,10 +33,14 @@ def shard_count(n_cells: int) -> int:
 
 
 def total(state: DataFrame, n_tasks: int, shape: tuple[int, int]) -> np.ndarray:
-    """The sum of the tasks' ``sums``, merged on the executors level by level until few enough are left to fetch."""
+    """The sum of the tasks' ``sums``, merged on the executors level by level.
+
+    However many tasks there are, one matrix is fetched, or at most ``COLLECT_BYTES``.
+    """
     sums = state.select("sums")
     while n_tasks > 1 and n_tasks * 8 * math.prod(shape) > COLLECT_BYTES:
         n_tasks = math.ceil(n_tasks / FAN_IN)
         merged = sums.dropna().repartition(n_tasks).mapInArrow(partial(lda.add_up, shape=shape), lda.STATE_SCHEMA)
         sums = merged.select("sums")
-    return lda.summed(sums.toArrow().to_batches(), shape)
+    with tuned(state.sparkSession, FREE_SHUFFLES):
+        return lda.summed(sums.toArrow().to_batches(), shape)

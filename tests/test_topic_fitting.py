@@ -89,6 +89,14 @@ def test_groups_fitted_together_equal_groups_fitted_alone(spark, odd_dir, monkey
     assert not models
 
 
+def test_an_iteration_fetches_one_matrix_however_many_tasks_it_takes(spark, wordy, monkeypatch):
+    monkeypatch.setattr(tasks, "MAX_TASK_CELLS", 150_000)
+    monkeypatch.setattr(em, "ITERATIONS", 3)
+    with traffic(spark) as moved:
+        model = fit_topics(wordy, [])
+    assert moved["fetched"] < 2 * (em.ITERATIONS + 1) * model.totals.nbytes
+
+
 def test_listing_the_topics_of_several_groups_fetches_less_than_their_models(spark, wordy):
     with traffic(spark) as moved:
         [wave] = fit_each_group(monthly_corpus(wordy, []), n_topics=5)
