@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +68,24 @@ def lookup(
     return salted.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_by_demand(facts: DataFrame, table: DataFrame, keys: Sequence[str], demand: str) -> DataFrame:
+    """An inner ``lookup`` of stored ``facts`` in a stored table with one row for each key, of which few are in demand.
+
+    As many of the most demanded rows as fit are broadcast, so only the facts of the other, rare keys are shuffled.
+    """
+    keys = list(keys)
+    # Each doubling of the demand has 16 tiers, so that even equally rare keys fill the broadcast.
+    tier = 16 * F.floor(F.log2(F.greatest(demand, F.lit(1)))) + F.pmod(F.xxhash64(*keys), F.lit(16))
+    tiers = sorted(table.groupBy(tier).agg(F.sum(row_bytes(table))).collect(), reverse=True)
+    n_fitting = sum(map(within_broadcast_limit, accumulate(n_bytes for _, n_bytes in tiers)))
+    if n_fitting == len(tiers):
+        return lookup(facts, table, keys, small=True)
+    is_common = tier > tiers[n_fitting][0]
+    common = F.broadcast(table.where(is_common))
+    rare = lookup(facts.join(common, keys, "left_anti"), table.where(~is_common), keys, small=False, demand=demand)
+    return facts.join(common, keys).unionByName(rare)
+
+
 def _hot_keys(key_rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that need several tasks. The threshold rises with the data, so there are at most ``MAX_HOT_KEYS``."""
     heavy = materialize(key_rows.where(F.col("_rows") > ROWS_PER_SALT))

@@ -7,6 +7,7 @@ since then and rewrites only their months, and the result equals a full rebuild.
 from __future__ import annotations
 
 import hashlib
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
@@ -17,7 +18,7 @@ from broadsheet.functions.scores import idf
 from broadsheet.functions.tokens import sql_is_among, terms
 from broadsheet.operators.articles import by_month
 from broadsheet.operators.index import SearchIndex, counted_bodies, index_articles, postings_of
-from broadsheet.operators.joins import lookup
+from broadsheet.operators.joins import lookup_by_demand
 from broadsheet.operators.retrieval import best_hits, scores
 from broadsheet.operators.searches import Searches
 from broadsheet.operators.vocabulary import MIN_DOC_FREQ, term_statistics, with_article_totals
@@ -26,6 +27,9 @@ from broadsheet.runtime import tuned
 from broadsheet.sources.collection import Changes, Collection, content_version, read_collection
 from broadsheet.sources.store import Store, month_label
 
+# The postings of this much text take about 150 MB while they are sorted.
+TEXT_BYTES_PER_TASK = 8 << 20
+
 
 class CollectionView(ABC):
     """The bookkeeping that all views share. A view whose ``settings`` change is rebuilt at its next refresh."""
@@ -100,7 +104,7 @@ class StoredIndex(CollectionView):
 
     def postings_with_frequencies(self) -> DataFrame:
         index = self.open()
-        joined = lookup(index.postings, index.term_stats.select("term", "df"), ["term"], demand="df")
+        joined = lookup_by_demand(index.postings, index.term_stats.select("term", "df"), ["term"], "df")
         return joined.select("term", "id", "published_date", "tf", "dl", "df")
 
     def term_summary(self) -> DataFrame:
@@ -118,9 +122,15 @@ class StoredIndex(CollectionView):
 
     @staticmethod
     def _postings(articles: DataFrame) -> DataFrame:
-        """Articles are arranged by date before they are tokenised, so their many postings need no shuffle."""
+        """Articles are arranged by date before they are tokenised, so their many postings need no shuffle.
+
+        The tasks are sized by the text, so that each can sort its postings in memory.
+        """
         bodies = articles.select("id", "published_date", "body_text")
-        return postings_of(counted_bodies(bodies.repartitionByRange("published_date", "id")))
+        n_bytes = bodies.agg(F.sum(F.octet_length("body_text"))).first()[0] or 1
+        worthwhile = min(bodies.sparkSession.sparkContext.defaultParallelism, n_bytes >> 20)
+        n_tasks = max(math.ceil(n_bytes / TEXT_BYTES_PER_TASK), worthwhile)
+        return postings_of(counted_bodies(bodies.repartitionByRange(n_tasks, "published_date", "id")))
 
     def _write(self, postings: DataFrame, months: list[str] | None) -> None:
         """Statistics are also kept by month, because a term's last date cannot be found by subtracting."""

@@ -1,14 +1,16 @@
 import pyarrow.parquet as pq
 import pytest
 
+from broadsheet.operators import joins
 from broadsheet.operators.retrieval import related_articles
 from broadsheet.operators.vocabulary import Vocabulary
 from broadsheet.options import TREND_PERIOD
+from broadsheet.plans import views
 from broadsheet.plans.views import RelatedLists, StoredIndex, TermCounts
 from broadsheet.runtime import tuned
 from broadsheet.sources.collection import Collection
 from broadsheet.sources.tables import Tables
-from tests.helpers import assert_same_rows, make_articles, make_topics, plan_of, values
+from tests.helpers import assert_same_rows, make_articles, make_topics, plan_of, records, traffic, values
 
 
 @pytest.fixture
@@ -126,3 +128,21 @@ def test_a_view_that_missed_a_fold_is_rebuilt(spark, news, tmp_path):
     assert news.changes_since(0) is None
     index.refresh(news)
     assert values(index.open(["more", "corrected"]).postings) == ["corrected"]
+
+
+def test_only_rare_postings_are_shuffled_when_the_terms_exceed_a_broadcast(spark, tmp_path, monkeypatch):
+    common = " ".join(f"common{n}" for n in range(50))
+    index = StoredIndex(spark, str(tmp_path))
+    index.rebuild(make_articles(spark, [(str(n), "2018-05-01", f"{common} rare{n} pair{n // 2}") for n in range(200)]))
+    expected = records(index.postings_with_frequencies())
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 4000)
+    with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), traffic(spark) as moved:
+        assert_same_rows(index.postings_with_frequencies(), expected)
+    assert len(expected) == 200 * 52 and moved["shuffled_rows"] < len(expected) / 10
+
+
+def test_more_text_is_indexed_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(views, "TEXT_BYTES_PER_TASK", 100)
+    index = StoredIndex(spark, str(tmp_path))
+    index.rebuild(make_articles(spark, [(str(n), "2018-05-01", "trade news") for n in range(100)]))
+    assert len(index.open().postings.inputFiles()) == 10
