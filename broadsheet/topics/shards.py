@@ -117,8 +117,14 @@ def _term_totals(corpus: Corpus, members: dict[Fit, GroupTerms], iterations: int
 
 
 def _dealt(corpus: Corpus, places: list[tuple], n_tasks: int) -> DataFrame:
-    """Each article once for every model of its group, in the task of its ``shard``."""
-    joined = corpus.articles.join(F.broadcast(local_frame(corpus.spark, places, _PLACE_SCHEMA)), "group")
+    """Each article once for every model of its group, in the task of its ``shard``. A single group needs no join."""
+    groups = {group for group, *_ in places}
+    if len(groups) == 1:
+        constants = F.inline(F.array(*(F.struct(*map(F.lit, numbers)) for _, *numbers in places)))
+        own = corpus.articles.where(F.col("group") == groups.pop())
+        joined = own.select("*", constants.alias("model", "first_shard", "n_shards"))
+    else:
+        joined = corpus.articles.join(F.broadcast(local_frame(corpus.spark, places, _PLACE_SCHEMA)), "group")
     shard = (F.col("first_shard") + F.pmod(F.xxhash64("id"), "n_shards")).cast("int").alias("shard")
     return joined.select(shard, "model", F.lower("body_text").alias("text")).repartitionById(n_tasks, "shard")
 
