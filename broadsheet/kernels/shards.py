@@ -5,16 +5,20 @@ from __future__ import annotations
 import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 
 from broadsheet.kernels import lda
 
 TOTALS_SCHEMA = "model bigint, term string, idf double, totals array<double>"
 
+# A block, and the topic that each of its articles starts in if the start is fixed.
+StartedBlock = tuple[lda.Block, np.ndarray | None]
+
 
 class Plan(NamedTuple):
     """What tasks need to know of a model. All functions here take a broadcast list of these, as plain tuples."""
@@ -25,6 +29,11 @@ class Plan(NamedTuple):
     seed: int
     shards: range
 
+    def slots(self, shard: int) -> slice:
+        """The terms whose totals a shard adds up."""
+        place, n_terms, n_shards = self.shards.index(shard), len(self.terms), len(self.shards)
+        return slice(place * n_terms // n_shards, (place + 1) * n_terms // n_shards)
+
 
 def fit_in_place(batches: lda.Batches, shared: Broadcast, iterations: int) -> lda.Batches:
     """``TOTALS_SCHEMA`` for the models whose articles (``model``, ``text``) are a single shard, and all here."""
@@ -35,74 +44,96 @@ def fit_in_place(batches: lda.Batches, shared: Broadcast, iterations: int) -> ld
         plan, of_terms, of_articles = Plan(*shared.value[model]), None, {}
         for _ in range(iterations + 1):
             of_terms, of_articles = _split_anew(plan, enumerate(own), of_terms, of_articles)
-        yield _term_rows(model, plan, of_terms)
+        yield _term_rows(model, plan, slice(None), of_terms)
 
 
 def pack(batches: lda.Batches, shared: Broadcast) -> lda.Batches:
-    """Pack articles (``shard``, ``model``, ``text``) into blocks that each belong to one shard."""
-    for shard, batch in lda.grouped(batches, "shard"):
-        for model, block in _blocks([batch], shared):
-            yield pa.record_batch({"shard": [shard], "model": [model], "block": [pickle.dumps(tuple(block))]})
+    """Pack articles (``model``, ``text``) into blocks, and deal those to their model's shards in turn."""
+    turns = defaultdict(lambda: count(TaskContext.get().partitionId()))
+    for model, (block, first_topics) in _blocks(batches, shared):
+        own, packed = Plan(*shared.value[model]).shards, pickle.dumps((*block, first_topics))
+        yield pa.record_batch({"shard": [own[next(turns[model]) % len(own)]], "model": [model], "block": [packed]})
 
 
 def by_shard(row: tuple) -> tuple:
+    """A block in the form of everything that a shard receives: ``(shard, ((model, kind), number, value))``."""
     shard, model, block, number = row
-    return shard, (model, number, block)
+    return shard, ((model, "blocks"), number, block)
+
 
+def split_shard(rows: Iterable[tuple], shared: Broadcast) -> Iterator[tuple]:
+    """A shard's new totals, keyed by the shard that adds them up: its articles', and each slice of the terms'.
 
-def split_shard(gathered: tuple, shared: Broadcast) -> Iterator[tuple]:
-    """A shard's new totals, keyed by model and shard: those of its articles, and under shard -1 those of the terms."""
-    shard, (rows, inbox) = gathered
-    if rows := list(rows):
-        model, received = rows[0][0], dict(inbox)
-        blocks = ((number, lda.Block(*pickle.loads(block))) for _, number, block in rows)
-        totals = _split_anew(Plan(*shared.value[model]), blocks, received.get("terms"), received.get("articles"))
-        yield from zip([(model, -1), (model, shard)], totals, strict=True)
+    The previous totals must come before the blocks, which are then read one at a time.
+    """
+    received = defaultdict(dict)
+    for (shard, (model, kind)), own in groupby(rows, lambda row: (row[0], row[1][0])):
+        numbered = (item[1:] for _, item in own)
+        if kind != "blocks":
+            received[kind].update(numbered)
+            continue
+        plan, slices = Plan(*shared.value[model]), received.pop("terms", None)
+        of_terms = np.hstack([slices.pop(owner) for owner in plan.shards]) if slices else None
+        blocks = ((number, _unpacked(packed)) for number, packed in numbered)
+        of_terms, of_articles = _split_anew(plan, blocks, of_terms, received["articles"].get(shard))
+        yield (shard, model, "articles"), of_articles
+        for owner in plan.shards:
+            yield (owner, model, "terms"), of_terms[:, plan.slots(owner)].copy()
 
 
 def addressed(merged: tuple, shared: Broadcast) -> list[tuple]:
-    """Send articles' totals back to their shard, and a model's summed term totals to each of its shards."""
-    (model, shard), totals = merged
-    if shard >= 0:
-        return [(shard, ("articles", totals))]
-    return [(shard, ("terms", totals)) for shard in Plan(*shared.value[model]).shards]
+    """Send articles' totals back to their shard, and each summed slice of term totals to all shards of its model."""
+    (shard, model, kind), totals = merged
+    receivers = Plan(*shared.value[model]).shards if kind == "terms" else [shard]
+    return [(receiver, ((model, kind), shard, totals)) for receiver in receivers]
 
 
 def final_totals(merged: tuple) -> list[tuple]:
-    (model, shard), totals = merged
-    return [(model, totals.tobytes())] if shard < 0 else []
+    (shard, model, kind), totals = merged
+    return [(model, shard, totals.tobytes())] if kind == "terms" else []
 
 
 def unpack_totals(batches: lda.Batches, shared: Broadcast) -> lda.Batches:
     """``TOTALS_SCHEMA`` from the rows of ``final_totals``."""
     for row in (row for batch in batches for row in batch.to_pylist()):
         plan = Plan(*shared.value[row["model"]])
-        yield _term_rows(row["model"], plan, np.frombuffer(row["totals"]).reshape(plan.n_topics, -1))
+        totals = np.frombuffer(row["totals"]).reshape(plan.n_topics, -1)
+        yield _term_rows(row["model"], plan, plan.slots(row["shard"]), totals)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[tuple[int, lda.Block]]:
+def _blocks(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[tuple[int, StartedBlock]]:
     for model, batch in lda.grouped(batches, "model"):
-        plan = Plan(*shared.value[model])
+        plan, is_fixed = Plan(*shared.value[model]), "first_topic" in batch.schema.names
         lexicon = plan.terms, np.arange(len(plan.terms)), plan.idf
-        for _, block in lda.vectorise(batch["text"], np.zeros(len(batch)), lexicon, plan.n_topics):
-            yield model, block
+        for rows, block in lda.vectorise(batch["text"], np.zeros(len(batch)), lexicon, plan.n_topics):
+            yield model, (block, batch["first_topic"].to_numpy()[rows] if is_fixed else None)
+
+
+def _unpacked(packed: bytes) -> StartedBlock:
+    *vectors, first_topics = pickle.loads(packed)
+    return lda.Block(*vectors), first_topics
 
 
 def _split_anew(
-    plan: Plan, blocks: Iterable[tuple[int, lda.Block]], of_terms: np.ndarray | None, of_articles: dict | None
+    plan: Plan, blocks: Iterable[tuple[int, StartedBlock]], of_terms: np.ndarray | None, of_articles: dict | None
 ) -> tuple[np.ndarray, dict]:
-    """The totals of the terms, and of each numbered block's articles, from the previous ones or the random start."""
+    """The totals of the terms, and of each numbered block's articles, from the previous ones or from the start."""
     is_start = of_terms is None
     term_side = lda.random_leanings(plan.n_topics, len(plan.terms), plan.seed) if is_start else lda.smoothed(of_terms)
     sums, totals, smoothing = np.zeros(term_side.shape), {}, lda.article_smoothing(plan.n_topics)
-    for number, block in blocks:
-        article_side = np.ones((plan.n_topics, len(block.lengths))) if is_start else of_articles[number] + smoothing
+    for number, (block, first_topics) in blocks:
+        if not is_start:
+            article_side = of_articles[number] + smoothing
+        elif first_topics is None:
+            article_side = np.ones((plan.n_topics, len(block.lengths)))
+        else:
+            article_side = np.eye(plan.n_topics)[:, first_topics]
         parts = block.split(block.tfidf(plan.idf), article_side, term_side.take(block.slots, axis=1))
         block.add_per_slot(parts, sums)
         totals[number] = block.per_article(parts)
     return sums, totals
 
 
-def _term_rows(model: int, plan: Plan, totals: np.ndarray) -> pa.RecordBatch:
-    vocabulary = {"model": np.full(len(plan.terms), model), "term": plan.terms, "idf": plan.idf}
+def _term_rows(model: int, plan: Plan, slots: slice, totals: np.ndarray) -> pa.RecordBatch:
+    vocabulary = {"model": np.full(totals.shape[1], model), "term": plan.terms[slots], "idf": plan.idf[slots]}
     return pa.record_batch({**vocabulary, "totals": lda.row_lists(totals.T)})

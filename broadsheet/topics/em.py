@@ -2,8 +2,8 @@
 
 The articles stay on the executors as packed sparse blocks, together with their own topic totals. Each iteration
 broadcasts the topics, splits every block anew and adds up the tasks' term totals, so no iteration shuffles an
-article and no term or group can overload a task. Several models, such as one for each month, are fitted in
-``shards`` instead, so that their topics never leave the executors.
+article and no term or group can overload a task. That suits one small model. A larger one, and several models such as
+one for each month, are fitted in ``shards`` instead, where the topics stay on the executors between iterations.
 
 The random start belongs to the terms rather than to the rows, so the topics do not depend on the data's layout.
 """
@@ -42,6 +42,8 @@ CHECKPOINT_INTERVAL = 10
 WAVE_CELLS = 8 << 20
 # A single model may take 128 MB, or 64 topics over a full vocabulary. A larger one is kept as a table.
 MAX_MODEL_CELLS = 16 << 20
+# A model is fetched after every iteration only while that comes to no more than this in all; otherwise just once.
+MAX_FETCHED_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -135,7 +137,10 @@ def fit_together(corpus: Corpus, fits: Sequence[Fit], iterations: int = ITERATIO
         models = fit_in_shards(corpus, members, iterations)
     else:
         [(fit, terms)] = members.items()
-        totals = _iterate(corpus, fit, terms, iterations)
+        if (iterations + 1) * 8 * fit.n_topics * len(terms.terms) > MAX_FETCHED_BYTES:
+            totals = fit_in_shards(corpus, members, iterations)[fit].totals
+        else:
+            totals = _iterate(corpus, fit, terms, iterations)
         models = {fit: TopicModel(terms.terms, terms.idf, totals, terms.n_docs, time.perf_counter() - started)}
     seconds = time.perf_counter() - started
     n_articles = sum(terms.n_docs for terms in vocabularies.values())

@@ -1,4 +1,4 @@
-"""Fit several models at once, with their topics kept on the executors from the first iteration to the stored result.
+"""Fit one or more models, with their topics kept on the executors from the first iteration to the stored result.
 
 A model's articles are dealt into *shards* of bounded work. A model of one shard runs all its iterations in place.
 The shards of a larger one sum their term totals in a shuffle after each iteration, while their articles stay put.
@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, cached_property, partial, reduce
 from itertools import accumulate
-from operator import add
+from operator import add, itemgetter
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -26,14 +26,14 @@ from broadsheet.runtime import local_frame, materialize, stored
 from broadsheet.topics.corpus import Corpus, GroupTerms
 from broadsheet.topics.model import WEIGHT_DECIMALS, Topic, TopicModel
 from broadsheet.topics.table_model import TableModel
-from broadsheet.topics.tasks import shard_count, task_count
+from broadsheet.topics.tasks import lone_shard_count, shard_count, task_count
 
 if TYPE_CHECKING:
     from broadsheet.topics.em import Fit
 
 EXCHANGES_PER_CHECKPOINT = 5
 
-_PLACE_SCHEMA = "`group` string, model bigint, first_shard int, n_shards int"
+_PLACE_SCHEMA = "`group` string, model bigint, first_shard int"
 
 
 @dataclass(frozen=True, eq=False)
@@ -94,55 +94,62 @@ def _term_totals(corpus: Corpus, members: dict[Fit, GroupTerms], iterations: int
     spark, plans, small, large, n_shards = corpus.spark, [], {}, [], 0
     for model, (fit, terms) in enumerate(members.items()):
         work = fit.n_topics * terms.n_entries
-        own = range(n_shards, n_shards + shard_count(work))
+        n_own = shard_count(work) if len(members) > 1 else lone_shard_count(spark, work, fit.n_topics * len(terms.idf))
+        own = range(n_shards, n_shards + n_own)
         plans.append((terms.terms, terms.idf, fit.n_topics, fit.seed, own))
         if len(own) == 1:
             small[fit.group, model] = work
         else:
-            large.append((fit.group, model, own.start, len(own)))
+            large.append((fit.group, model, own.start))
             n_shards = own.stop
     shared, parts = spark.sparkContext.broadcast(plans), []
     if small:
         # Small models are laid end to end and share tasks of about equal work.
         *starts, work = accumulate(small.values(), initial=0)
         n_tasks = task_count(spark, work)
-        places = [(*member, start * n_tasks // work, 1) for member, start in zip(small, starts, strict=True)]
+        places = [(*member, start * n_tasks // work) for member, start in zip(small, starts, strict=True)]
         fit_in_place = partial(shards.fit_in_place, shared=shared, iterations=iterations)
-        parts.append(_dealt(corpus, places, n_tasks).mapInArrow(fit_in_place, shards.TOTALS_SCHEMA))
+        dealt = _paired(corpus, places).repartitionById(n_tasks, "first_shard")
+        parts.append(dealt.mapInArrow(fit_in_place, shards.TOTALS_SCHEMA))
     if large:
-        parts.append(_fit_by_exchange(_dealt(corpus, large, n_shards), n_shards, shared, iterations))
+        parts.append(_fit_by_exchange(_paired(corpus, large), n_shards, shared, iterations))
     table = stored(reduce(DataFrame.union, parts), "topics")
     shared.unpersist()
     return table
 
 
-def _dealt(corpus: Corpus, places: list[tuple], n_tasks: int) -> DataFrame:
-    """Each article once for every model of its group, in the task of its ``shard``. A single group needs no join."""
+def _paired(corpus: Corpus, places: list[tuple]) -> DataFrame:
+    """Each article once for every ``model`` of its group. A single group needs no join."""
     groups = {group for group, *_ in places}
     if len(groups) == 1:
         constants = F.inline(F.array(*(F.struct(*map(F.lit, numbers)) for _, *numbers in places)))
         own = corpus.articles.where(F.col("group") == groups.pop())
-        joined = own.select("*", constants.alias("model", "first_shard", "n_shards"))
+        joined = own.select("*", constants.alias("model", "first_shard"))
     else:
         joined = corpus.articles.join(F.broadcast(local_frame(corpus.spark, places, _PLACE_SCHEMA)), "group")
-    shard = (F.col("first_shard") + F.pmod(F.xxhash64("id"), "n_shards")).cast("int").alias("shard")
-    return joined.select(shard, "model", F.lower("body_text").alias("text")).repartitionById(n_tasks, "shard")
+    start = ["first_topic"] if "first_topic" in joined.columns else []
+    return joined.select("first_shard", "model", F.lower("body_text").alias("text"), *start)
 
 
 def _fit_by_exchange(articles: DataFrame, n_shards: int, shared: Broadcast, iterations: int) -> DataFrame:
-    """Blocks and totals are partitioned alike, so pairing them moves no block. Checkpoints keep the lineage short."""
+    """Totals and blocks are partitioned alike, so their union pairs them shard by shard and moves no block.
+
+    Checkpoints keep the lineage short, and let the shuffle files of the iterations before them go.
+    """
     packed = articles.mapInArrow(partial(shards.pack, shared=shared), "shard bigint, model bigint, block binary")
     packed = materialize(packed.withColumn("number", F.monotonically_increasing_id()))
     blocks = packed.rdd.map(shards.by_shard).partitionBy(n_shards).persist(StorageLevel.DISK_ONLY)
     split, address = (partial(step, shared=shared) for step in (shards.split_shard, shards.addressed))
-    inbox = blocks.context.emptyRDD().partitionBy(n_shards)
+    merged = blocks.context.emptyRDD()
     for iteration in range(iterations + 1):
+        inbox = merged.flatMap(address).partitionBy(n_shards)
         if iteration and iteration % EXCHANGES_PER_CHECKPOINT == 0:
             inbox.checkpoint()
             inbox.count()
-        merged = blocks.cogroup(inbox, n_shards).flatMap(split).reduceByKey(add, n_shards)
-        inbox = merged.flatMap(address).partitionBy(n_shards)
-    totals = articles.sparkSession.createDataFrame(merged.flatMap(shards.final_totals), "model bigint, totals binary")
-    totals = materialize(totals)
+            merged.cleanShuffleDependencies()
+        merged = inbox.union(blocks).mapPartitions(split).reduceByKey(add, n_shards, itemgetter(0))
+    final = merged.flatMap(shards.final_totals)
+    totals = materialize(articles.sparkSession.createDataFrame(final, "model bigint, shard bigint, totals binary"))
     blocks.unpersist()
+    merged.cleanShuffleDependencies()
     return totals.mapInArrow(partial(shards.unpack_totals, shared=shared), shards.TOTALS_SCHEMA)

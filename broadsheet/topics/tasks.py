@@ -14,6 +14,8 @@ from broadsheet.runtime import FREE_SHUFFLES, tuned
 # A task is not worth starting for fewer (article, term, topic) cells, and should not work through more.
 MIN_TASK_CELLS = 1_500_000
 MAX_TASK_CELLS = 200_000_000
+# A shard sends and receives its whole model in each iteration, which pays only for so many times that much work.
+MIN_WORK_PER_MODEL_CELL = 16
 # Matrices that together exceed this are merged on the executors before they are fetched, so many by each task.
 COLLECT_BYTES = 1 << 20
 FAN_IN = 16
@@ -32,6 +34,12 @@ def shard_count(n_cells: int) -> int:
     return max(1, math.ceil(n_cells / MAX_TASK_CELLS))
 
 
+def lone_shard_count(spark: SparkSession, n_cells: int, model_cells: int) -> int:
+    """The shards of a model that has all cores to itself. What they exchange grows no faster than the work."""
+    worthwhile = min(task_count(spark, n_cells), math.ceil(n_cells / (MIN_WORK_PER_MODEL_CELL * model_cells)))
+    return max(worthwhile, shard_count(n_cells))
+
+
 def total(state: DataFrame, n_tasks: int, shape: tuple[int, int]) -> np.ndarray:
     """The sum of the tasks' ``sums``, merged on the executors level by level.
 

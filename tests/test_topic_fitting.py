@@ -97,6 +97,18 @@ def test_an_iteration_fetches_one_matrix_however_many_tasks_it_takes(spark, word
     assert moved["fetched"] < 2 * (em.ITERATIONS + 1) * model.totals.nbytes
 
 
+def test_a_large_model_is_fetched_once_and_keeps_its_empty_term(spark, wordy, monkeypatch):
+    monkeypatch.setattr(tasks, "MAX_TASK_CELLS", 500_000)
+    spaced = wordy.withColumn("body_text", F.replace("body_text", F.lit(" w7 "), F.lit(" w7  ")))
+    with traffic(spark) as moved:
+        model = fit_topics(spaced, [], n_topics=6, keep_empty=True)
+    assert moved["fetched"] < 4 * model.totals.nbytes
+    spelled = spaced.withColumn("body_text", F.replace("body_text", F.lit("  "), F.lit(" empty ")))
+    matrix = brute_force.Matrix(records(spelled), set())
+    assert model.terms.to_pylist() == ["", *matrix.terms[1:]]
+    np.testing.assert_allclose(model.totals, dense_em(matrix.tfidf, 6), rtol=1e-8)
+
+
 def test_listing_the_topics_of_several_groups_fetches_less_than_their_models(spark, wordy):
     with traffic(spark) as moved:
         [wave] = fit_each_group(monthly_corpus(wordy, []), n_topics=5)
