@@ -25,6 +25,7 @@ SINGLE_FITS = [
 # How many matrices of the model's size a query has to fetch: one to apply the model, and one for an update.
 MATRICES_NEEDED = {
     "fit_topic_model": 0,
+    "find_trends": 0,
 }
 
 
