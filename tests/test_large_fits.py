@@ -26,6 +26,7 @@ SINGLE_FITS = [
 MATRICES_NEEDED = {
     "fit_topic_model": 0,
     "find_trends": 0,
+    "section_topics": 0,
 }
 
 
