@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from broadsheet.options import DEFAULT_SIZES
 from broadsheet.runtime import local_frame, materialize
 from broadsheet.topics.corpus import monthly_corpus
-from broadsheet.topics.reports import fit_each_group, topic_table
+from broadsheet.topics.reports import fit_each_group, topic_table, weight_table
 
 _WEIGHT_SCHEMA = "month_start date, topic int, term string, weight double"
 
@@ -28,11 +27,7 @@ def topic_evolution(
     spark = corpus.spark
     topics, weights = topic_table(spark, {}, n_words), local_frame(spark, [], _WEIGHT_SCHEMA)
     for wave in fit_each_group(corpus, n_topics):
-        whole = [
-            model.term_weights(spark).select(F.lit(fit.group).cast("date"), "topic", "term", "weight")
-            for fit, model in wave.items()
-        ]
-        weights = weights.union(materialize(reduce(DataFrame.union, whole).hint("rebalance")))
+        weights = weights.union(weight_table(spark, wave).withColumn("group", F.col("group").cast("date")))
         topics = topics.union(topic_table(spark, wave, n_words))
     traced = trace_topics(topics.withColumn("month_start", F.col("group").cast("date")), weights, min_similarity)
     keywords = F.array_join("words", " ").alias("keywords")

@@ -43,6 +43,14 @@ def fit_each_group(corpus: Corpus, n_topics: int) -> Iterator[dict[Fit, FittedTo
     return fit_in_waves(corpus, ((Fit(group, n_topics), size) for group, size in sizes))
 
 
+def weight_table(spark: SparkSession, wave: Mapping[Fit, FittedTopics]) -> DataFrame:
+    """Every ``group``, ``topic``, ``term`` and ``weight`` of a whole wave: one model, or several stored together."""
+    fit, model = next(iter(wave.items()))
+    if len(wave) > 1:
+        return model.wave_weights()
+    return model.term_weights(spark).select(F.lit(fit.group).alias("group"), "topic", "term", "weight")
+
+
 def word_rows(topics: DataFrame) -> DataFrame:
     """Replace each topic's ``words`` and ``weights`` with one row per ``word_rank``, ``word`` and ``weight``."""
     entries = topics.select("*", F.posexplode("words").alias("place", "word"))

@@ -39,10 +39,14 @@ _PLACE_SCHEMA = "`group` string, model bigint, first_shard int"
 
 @dataclass(frozen=True, eq=False)
 class StoredModel(TableModel):
-    """A model that is small enough to broadcast, but is fetched only when it is applied."""
+    """A model that is small enough to broadcast, but is fetched only when it is applied.
+
+    ``wave_weights`` gives the ``group``, ``topic``, ``term`` and ``weight`` of all models fitted with it, in one scan.
+    """
 
     vocabulary: GroupTerms
     list_topics: Callable[[int], list[Topic]]
+    wave_weights: Callable[[], DataFrame]
 
     @property
     def terms(self) -> pa.Array:
@@ -92,9 +96,17 @@ def fit_in_shards(corpus: Corpus, members: dict[Fit, GroupTerms], iterations: in
     def topics(model: int, n_words: int) -> list[Topic]:
         return list(heaviest(n_words)[model].values())
 
+    def wave_weights() -> DataFrame:
+        groups = [fit.group for fit in members]
+        rows = [(model, place, mass, groups[model]) for model, place, mass in sums]
+        named = local_frame(corpus.spark, rows, "model bigint, place int, mass double, `group` string")
+        topic, weight = (F.col("place") + 1).alias("topic"), (F.col("total") / F.col("mass")).alias("weight")
+        return cells.join(F.broadcast(named), ["model", "place"]).select("group", topic, "term", weight)
+
     def stored_model(model: int, terms: GroupTerms) -> StoredModel:
         own, mass = table.where(F.col("model") == model).drop("model"), np.array(masses[model])
-        return StoredModel(own, mass, len(terms.terms), terms.n_docs, seconds, terms, partial(topics, model))
+        list_topics = partial(topics, model)
+        return StoredModel(own, mass, len(terms.terms), terms.n_docs, seconds, terms, list_topics, wave_weights)
 
     return {fit: stored_model(model, terms) for model, (fit, terms) in enumerate(members.items())}
 

@@ -20,7 +20,7 @@ from broadsheet.topics.model import TopicModel
 from broadsheet.topics.online import fit_online, update_online
 from broadsheet.topics.reports import fit_each_group
 from tests import brute_force
-from tests.helpers import assert_same_rows, grouped, make_articles, records, traffic, values
+from tests.helpers import assert_same_rows, grouped, make_articles, plan_of, records, traffic, values
 
 
 @pytest.fixture
@@ -298,3 +298,18 @@ def test_an_update_adds_new_articles_to_their_own_topic(spark, planted):
 def test_exp_digamma():
     digamma = np.log(exp_digamma(np.array([0.5, 1.0, 100.0])))
     np.testing.assert_allclose(digamma, [-1.96351003, -0.57721566, 4.60016185], atol=1e-5)
+
+
+@pytest.mark.parametrize("n_months", [1, 3])
+def test_the_weights_of_a_wave_are_read_in_one_scan(spark, planted, n_months):
+    month = F.substring("id", 3, 2).cast("int") * n_months / 90
+    articles = planted.withColumn("published_date", F.add_months("published_date", month.cast("int")))
+    [wave] = fit_each_group(monthly_corpus(articles, []), n_topics=3)
+    weights = reports.weight_table(spark, wave)
+    assert len(wave) == n_months and plan_of(weights).count("FileScan") <= 1
+    separately = [
+        {"group": fit.group, **row}
+        for fit, model in wave.items()
+        for row in records(model.term_weights(spark).drop("topic_share"))
+    ]
+    assert_same_rows(weights, separately)
