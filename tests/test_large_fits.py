@@ -27,6 +27,7 @@ MATRICES_NEEDED = {
     "fit_topic_model": 0,
     "find_trends": 0,
     "section_topics": 0,
+    "stream_topic_model": 2,
 }
 
 
