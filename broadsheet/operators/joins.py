@@ -68,8 +68,10 @@ def lookup(
     return salted.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_by_demand(facts: DataFrame, table: DataFrame, keys: Sequence[str], demand: str) -> DataFrame:
-    """An inner ``lookup`` of stored ``facts`` in a stored table with one row for each key, of which few are in demand.
+def lookup_by_demand(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], demand: str, how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` of stored ``facts`` in a stored table with one row for each key, of which few are in demand.
 
     As many of the most demanded rows as fit are broadcast, so only the facts of the other, rare keys are shuffled.
     """
@@ -79,10 +81,10 @@ def lookup_by_demand(facts: DataFrame, table: DataFrame, keys: Sequence[str], de
     tiers = sorted(table.groupBy(tier).agg(F.sum(row_bytes(table))).collect(), reverse=True)
     n_fitting = sum(map(within_broadcast_limit, accumulate(n_bytes for _, n_bytes in tiers)))
     if n_fitting == len(tiers):
-        return lookup(facts, table, keys, small=True)
+        return lookup(facts, table, keys, how, small=True)
     is_common = tier > tiers[n_fitting][0]
     common = F.broadcast(table.where(is_common))
-    rare = lookup(facts.join(common, keys, "left_anti"), table.where(~is_common), keys, small=False, demand=demand)
+    rare = lookup(facts.join(common, keys, "left_anti"), table.where(~is_common), keys, how, small=False, demand=demand)
     return facts.join(common, keys).unionByName(rare)
 
 

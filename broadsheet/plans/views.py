@@ -103,9 +103,11 @@ class StoredIndex(CollectionView):
         return SearchIndex(postings, term_stats, self.store.notes["n_docs"], self.store.notes["avgdl"])
 
     def postings_with_frequencies(self) -> DataFrame:
+        """Every posting with its term's ``df``. Most terms are in a single article, and need no row to say so."""
         index = self.open()
-        joined = lookup_by_demand(index.postings, index.term_stats.select("term", "df"), ["term"], "df")
-        return joined.select("term", "id", "published_date", "tf", "dl", "df")
+        shared = index.term_stats.where(F.col("df") > 1).select("term", "df")
+        joined = lookup_by_demand(index.postings, shared, ["term"], "df", "left")
+        return joined.select("term", "id", "published_date", "tf", "dl", F.coalesce("df", F.lit(1)).alias("df"))
 
     def term_summary(self) -> DataFrame:
         """Each term's statistics beside those of the corpus."""

@@ -141,6 +141,18 @@ def test_only_rare_postings_are_shuffled_when_the_terms_exceed_a_broadcast(spark
     assert len(expected) == 200 * 52 and moved["shuffled_rows"] < len(expected) / 10
 
 
+def test_words_of_a_single_article_cause_no_shuffle_of_postings(spark, tmp_path, monkeypatch):
+    bodies = [" ".join(["common", *(f"own{n}x{place}" for place in range(10))]) for n in range(200)]
+    index = StoredIndex(spark, str(tmp_path))
+    index.rebuild(make_articles(spark, [(str(n), "2018-05-01", body) for n, body in enumerate(bodies)]))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 4000)
+    with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), traffic(spark) as moved:
+        postings = records(index.postings_with_frequencies())
+    expected = [(term, 200 if term == "common" else 1) for body in bodies for term in body.split()]
+    assert sorted((row["term"], row["df"]) for row in postings) == sorted(expected)
+    assert moved["shuffled_rows"] < 10
+
+
 def test_more_text_is_indexed_by_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(views, "TEXT_BYTES_PER_TASK", 100)
     index = StoredIndex(spark, str(tmp_path))
