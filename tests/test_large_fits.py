@@ -28,6 +28,7 @@ MATRICES_NEEDED = {
     "find_trends": 0,
     "section_topics": 0,
     "stream_topic_model": 2,
+    "monthly_topics": 0,
 }
 
 
