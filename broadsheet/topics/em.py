@@ -80,7 +80,7 @@ def fit_from_fixed_start(
     """``fit_topics`` without any randomness: the articles, in order of id, are dealt out to the topics in turn."""
     fit, corpus = Fit(WHOLE, n_topics), Corpus.of(articles, stop_words)
     dealt = number_documents(articles).select("id", (F.col("doc_no") % n_topics).alias("first_topic"))
-    return _fit_whole(replace(corpus, articles=corpus.articles.join(dealt, "id")), fit)
+    return _fit_whole(replace(corpus, articles=corpus.articles.join(dealt.hint("merge"), "id")), fit)
 
 
 def load_topics(store: Store) -> FittedTopics:

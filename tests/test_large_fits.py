@@ -29,6 +29,7 @@ MATRICES_NEEDED = {
     "section_topics": 0,
     "stream_topic_model": 2,
     "monthly_topics": 0,
+    "repeatable_topic_fit": 0,
 }
 
 
