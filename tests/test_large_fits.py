@@ -30,6 +30,7 @@ MATRICES_NEEDED = {
     "stream_topic_model": 2,
     "monthly_topics": 0,
     "repeatable_topic_fit": 0,
+    "article_topic_mixtures": 1,
 }
 
 
