@@ -31,6 +31,7 @@ MATRICES_NEEDED = {
     "monthly_topics": 0,
     "repeatable_topic_fit": 0,
     "article_topic_mixtures": 1,
+    "discover_topics": 0,
 }
 
 
