@@ -32,6 +32,7 @@ MATRICES_NEEDED = {
     "repeatable_topic_fit": 0,
     "article_topic_mixtures": 1,
     "discover_topics": 0,
+    "infer_loaded_topics": 1,
 }
 
 
