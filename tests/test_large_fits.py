@@ -33,6 +33,7 @@ MATRICES_NEEDED = {
     "article_topic_mixtures": 1,
     "discover_topics": 0,
     "infer_loaded_topics": 1,
+    "topic_prevalence": 1,
 }
 
 
