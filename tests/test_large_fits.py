@@ -34,6 +34,7 @@ MATRICES_NEEDED = {
     "discover_topics": 0,
     "infer_loaded_topics": 1,
     "topic_prevalence": 1,
+    "feed_to_trends": 0,
 }
 
 
