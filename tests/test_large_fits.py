@@ -35,6 +35,7 @@ MATRICES_NEEDED = {
     "infer_loaded_topics": 1,
     "topic_prevalence": 1,
     "feed_to_trends": 0,
+    "empty_token_effect": 0,
 }
 
 
