@@ -127,7 +127,9 @@ class Collection:
                 added = {"revision": 1, "n_updates": n_moves, "update_id_bytes": id_bytes}
                 self.store.notes.update({name: self._count(name) + more for name, more in added.items()})
                 self.store.notes["stale_months"] = sorted(set(self._stale_months).union(*month_pairs))
-                updates = incoming.join(ids_of(moves), "id", "left_semi").withColumn("revision", F.lit(self.revision))
+                # If every row changes something, as in a first load, no ids have to be sent around to pick them out.
+                changing = winners if n_moves == n_keyed else winners.join(ids_of(moves), "id", "left_semi")
+                updates = changing.withColumn("revision", F.lit(self.revision))
                 if not self.store.version or (fold_if_due and self._is_fold_due):
                     self._fold(self._updates().unionByName(updates))
                 else:

@@ -15,7 +15,7 @@ from broadsheet.sources.collection import Collection, read_collection
 from broadsheet.sources.tables import Tables
 from broadsheet.sources.topics import read_topics, write_topics
 from tests import brute_force
-from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, make_articles, records, sql, values
+from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, make_articles, records, sql, traffic, values
 
 BATCH = [
     ("b", "2018-05-02", "new"),
@@ -205,3 +205,15 @@ def test_the_folders_of_an_earlier_run_are_listed_rather_than_removed(spark, new
     store._written_in_this_run.pop(news.store.path)
     news.replace(make_articles(spark, [("z", "2019-01-01", "only")]))
     assert (list(published(news)), news.store.unused_folders(), len(rows_on_disk(tmp_path))) == (["z"], earlier, 4)
+
+
+def test_a_first_load_does_not_fetch_its_ids(spark, tmp_path):
+    n_articles, id_bytes = 50_000, 64
+    ids = spark.range(n_articles).select(F.sha2(F.col("id").cast("string"), 256).alias("id"))
+    keyless = make_articles(spark, [(None, "2018-05-02", "new")])
+    collection = Collection(spark, str(tmp_path))
+    with traffic(spark) as moved:
+        collection.upsert(ids.crossJoin(F.broadcast(keyless.drop("id"))).unionByName(keyless))
+    assert published(collection) == dict.fromkeys(values(ids), (date(2018, 5, 2), "new"))
+    assert values(collection.set_aside()) == [None]
+    assert moved["fetched"] < n_articles * id_bytes / 4
