refresh_search_index: stop re-sorting kept postings

Symptom: Refreshing a stored index spilled to disk, although building the same index did not.
Evidence: Unchanged postings were read in splits sized by compressed bytes and sorted again. On 130,000 articles that stage held 269 MB in a task with 16 MB splits; with Spark's default splits the event log shows 404 MB and 362 MB of spill.
Fix: Each task copies one already sorted file without the replaced articles, and only new postings are sorted. Where small files must be merged, or the replaced ids exceed a broadcast, tasks are sized by the number of postings.
Effect: at 1 GB of input CPU 1820 -> 1562 s, shuffle 3.60 -> 3.60 GB, spill 2.52 -> 0.00 GB, read 6.25 -> 6.26 GB, longest task 41 -> 7 s, peak JVM execution memory of a task 856 -> 168 MB; at 6 GB of input CPU 10820 -> 7582 s, shuffle 48.15 -> 29.55 GB, spill 3.12 -> 0.00 GB, read 36.99 -> 35.61 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 1108 -> 436 MB; with hot keys, at 1 GB of input CPU 2013 -> 1596 s, shuffle 3.61 -> 3.60 GB, spill 2.53 -> 0.00 GB, read 6.25 -> 6.26 GB, longest task 55 -> 8 s, peak JVM execution memory of a task 856 -> 168 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from broadsheet.functions.scores import idf
 from broadsheet.functions.tokens import sql_is_among, terms
 from broadsheet.operators.articles import by_month
 from broadsheet.operators.index import SearchIndex, counted_bodies, index_articles, postings_of
-from broadsheet.operators.joins import lookup_by_demand
+from broadsheet.operators.joins import fits_broadcast, lookup_by_demand
 from broadsheet.operators.retrieval import best_hits, scores
 from broadsheet.operators.searches import Searches
 from broadsheet.operators.vocabulary import MIN_DOC_FREQ, term_statistics, with_article_totals
@@ -29,6 +29,10 @@ from broadsheet.sources.store import Store, month_label
 
 # The postings of this much text take about 150 MB while they are sorted.
 TEXT_BYTES_PER_TASK = 8 << 20
+# So many stored postings take about as much, at up to 200 bytes each.
+POSTINGS_PER_TASK = 750_000
+# Every refresh adds files. They are merged once there are this many times more than the postings need.
+MAX_FILE_SURPLUS = 4
 
 
 class CollectionView(ABC):
@@ -116,11 +120,34 @@ class StoredIndex(CollectionView):
         return index.term_stats.select("term", "df", "total_tf", "last_date").withColumns(corpus)
 
     def _build(self, articles: DataFrame) -> None:
-        self._write(self._postings(articles), months=None)
+        self._write(self._postings(articles).sortWithinPartitions("term"), months=None, scan_settings={})
 
     def _apply(self, changes: Changes) -> None:
-        kept = self.store.read("postings", changes.months).join(changes.ids, "id", "left_anti")
-        self._write(self._postings(changes.added).unionByName(kept), changes.months)
+        """Postings are many times larger in memory than in Parquet, so no task may sort a usual split of them.
+
+        A task that reads a single file keeps its order and needs no sort. Where files have to be merged or
+        shuffled, the tasks are sized by the number of postings.
+        """
+        store, months = self.store, changes.months
+        stored, replaced = store.read("postings", months), changes.removed.select("id")
+        n_postings = store.read("monthly_terms", months).agg(F.sum("df")).first()[0] or 1
+        n_tasks = math.ceil(n_postings / POSTINGS_PER_TASK)
+        if fits_broadcast(replaced):
+            kept = stored.join(F.broadcast(replaced), "id", "left_anti")
+            needs_sort = len(stored.inputFiles()) > MAX_FILE_SURPLUS * max(n_tasks, len(months))
+        else:
+            # Articles without tokens have no postings, but their ids take room in the join.
+            n_tasks += replaced.count() // POSTINGS_PER_TASK
+            kept = stored.repartition(n_tasks, "id").join(replaced.hint("shuffle_hash"), "id", "left_anti")
+            needs_sort = True
+
+        added = self._postings(changes.added)
+        if needs_sort:
+            by_postings = {"spark.sql.files.minPartitionNum": str(n_tasks), "spark.sql.files.openCostInBytes": "64k"}
+            self._write(added.unionByName(kept).sortWithinPartitions("term"), months, by_postings)
+        else:
+            by_file = {"spark.sql.files.openCostInBytes": store.spark.conf.get("spark.sql.files.maxPartitionBytes")}
+            self._write(added.sortWithinPartitions("term").unionByName(kept), months, by_file)
 
     @staticmethod
     def _postings(articles: DataFrame) -> DataFrame:
@@ -134,13 +161,13 @@ class StoredIndex(CollectionView):
         n_tasks = max(math.ceil(n_bytes / TEXT_BYTES_PER_TASK), worthwhile)
         return postings_of(counted_bodies(bodies.repartitionByRange(n_tasks, "published_date", "id")))
 
-    def _write(self, postings: DataFrame, months: list[str] | None) -> None:
+    def _write(self, in_term_order: DataFrame, months: list[str] | None, scan_settings: Mapping[str, str]) -> None:
         """Statistics are also kept by month, because a term's last date cannot be found by subtracting."""
         store = self.store
-        in_term_order = postings.sortWithinPartitions("term").withColumn("month", month_label("published_date"))
+        postings = in_term_order.withColumn("month", month_label("published_date"))
         # With a file open for each of a task's few months, Spark does not sort the postings again by month.
-        with tuned(store.spark, {"spark.sql.maxConcurrentOutputFileWriters": "48"}):
-            store.write_parts("postings", in_term_order, "month", months)
+        with tuned(store.spark, {**scan_settings, "spark.sql.maxConcurrentOutputFileWriters": "48"}):
+            store.write_parts("postings", postings, "month", months)
         monthly = (
             store.read("postings", months)
             .groupBy(F.trunc("published_date", "month").alias("month_start"), "term")

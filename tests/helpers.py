@@ -95,7 +95,7 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """The bytes ``fetched`` from tasks, and the bytes and rows ``shuffled`` by them, once the ``with`` block ends."""
+    """The bytes ``fetched`` from tasks, and what they ``shuffled`` and ``spilled``, once the ``with`` block ends."""
     context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -108,4 +108,16 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
         if tracker.getStageInfo(number):
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             moved.update(fetched=stage.resultSize(), shuffled=stage.shuffleWriteBytes())
-            moved.update(shuffled_rows=stage.shuffleWriteRecords())
+            moved.update(shuffled_rows=stage.shuffleWriteRecords(), spilled=stage.diskBytesSpilled())
+
+
+@contextmanager
+def room_to_sort(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Within the ``with`` block, a task that sorts more than ``n_rows`` spills, as if its memory were full."""
+    settings = spark.sparkContext._jsc.sc().env().conf()
+    name = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(name, str(n_rows))
+    try:
+        yield
+    finally:
+        settings.remove(name)

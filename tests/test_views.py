@@ -10,7 +10,7 @@ from broadsheet.plans.views import RelatedLists, StoredIndex, TermCounts
 from broadsheet.runtime import tuned
 from broadsheet.sources.collection import Collection
 from broadsheet.sources.tables import Tables
-from tests.helpers import assert_same_rows, make_articles, make_topics, plan_of, records, traffic, values
+from tests.helpers import assert_same_rows, make_articles, make_topics, plan_of, records, room_to_sort, traffic, values
 
 
 @pytest.fixture
@@ -158,3 +158,54 @@ def test_more_text_is_indexed_by_more_tasks(spark, tmp_path, monkeypatch):
     index = StoredIndex(spark, str(tmp_path))
     index.rebuild(make_articles(spark, [(str(n), "2018-05-01", "trade news") for n in range(100)]))
     assert len(index.open().postings.inputFiles()) == 10
+
+
+def assert_equals_a_rebuild(index: StoredIndex, collection: Collection, path) -> None:
+    rebuilt = StoredIndex(collection.spark, path)
+    rebuilt.rebuild(collection.rows())
+    assert_same_rows(index.open().postings, rebuilt.open().postings)
+    assert_same_rows(index.term_summary(), rebuilt.term_summary())
+    files = [pq.read_table(file)["term"].to_pylist() for file in index.open().postings.inputFiles()]
+    assert all(terms == sorted(terms) for terms in files)
+
+
+@pytest.mark.parametrize("kept", ["copied", "merged", "shuffled"])
+def test_a_refresh_fits_the_memory_in_which_the_index_was_built(spark, tmp_path, monkeypatch, kept):
+    monkeypatch.setattr(views, "TEXT_BYTES_PER_TASK", 4000)
+    monkeypatch.setattr(views, "POSTINGS_PER_TASK", 1000)
+    if kept == "merged":
+        monkeypatch.setattr(views, "MAX_FILE_SURPLUS", 0)
+    if kept == "shuffled":
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    body = " ".join(f"w{n:02}" for n in range(50))
+    collection, index = Collection(spark, tmp_path / "news"), StoredIndex(spark, tmp_path / "index")
+    collection.replace(make_articles(spark, [(str(n), "2018-05-01", body) for n in range(200)]))
+    index.refresh(collection)
+    collection.upsert(make_articles(spark, [("7", "2018-05-01", "corrected w01")]))
+    with tuned(spark, {"spark.sql.files.minPartitionNum": "1"}), room_to_sort(spark, 2000), traffic(spark) as moved:
+        index.refresh(collection)
+    assert moved["spilled"] == 0
+    assert_equals_a_rebuild(index, collection, tmp_path / "rebuilt")
+
+
+def test_the_small_files_of_many_refreshes_are_merged(spark, news, tmp_path, monkeypatch):
+    monkeypatch.setattr(views, "MAX_FILE_SURPLUS", 1)
+    index = StoredIndex(spark, tmp_path / "index")
+    index.refresh(news)
+    for n in range(2):
+        news.upsert(make_articles(spark, [(f"new{n}", "2018-05-03", "a trade zone")]))
+        index.refresh(news)
+    assert len(index.store.read("postings", ["2018-05"]).inputFiles()) == 2
+    assert_equals_a_rebuild(index, news, tmp_path / "rebuilt")
+
+
+def test_a_refresh_copes_with_nulls_repeated_ids_and_moves_between_months(spark, tmp_path):
+    collection, index = Collection(spark, tmp_path / "news"), StoredIndex(spark, tmp_path / "index")
+    stored = [("a", "2018-05-01", "old"), ("b", None, "undated"), ("c", "2018-06-01", None), (None, None, "keyless")]
+    collection.replace(make_articles(spark, stored * 2))
+    index.refresh(collection)
+    loaded = [("a", None, "moved"), ("b", "2018-07-01", None), ("c", "2018-06-01", "filled"), ("d", None, "")]
+    collection.upsert(make_articles(spark, [*loaded, *loaded, (None, "2018-05-01", "ignored")]))
+    index.refresh(collection)
+    assert sorted(values(index.term_summary())) == ["filled", "keyless", "moved"]
+    assert_equals_a_rebuild(index, collection, tmp_path / "rebuilt")
