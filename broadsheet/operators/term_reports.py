monthly_key_phrases: shuffle only pairs that can win

Symptom: Finding each month's key phrases shuffled 271 MB for 0.06 GB of articles.
Evidence: On 130,000 articles, 7.1 million partial pair counts took 151 MB, and summing them again by first and second word took 120 MB.
Fix: Count the words first and score the phrases of the commonest ones. Pairs whose words cannot reach that score are dropped before the shuffle, so results are unchanged. The word list is broadcast only after it measures under the broadcast limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 810 -> 668 s, shuffle 2.27 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 738 -> 168 MB; at 6 GB of input CPU 4963 -> 2495 s, shuffle 15.89 -> 2.36 GB, spill 6.45 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 86 -> 20 s, peak JVM execution memory of a task 1275 -> 201 MB; with hot keys, at 1 GB of input CPU 617 -> 594 s, shuffle 2.27 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 738 -> 168 MB.

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from broadsheet.functions.scores import cross_ratio, rounded
 from broadsheet.functions.tokens import adjacent_pairs, pieces, sql_is_among, terms, tokens, without_stop_words
 from broadsheet.operators.articles import by_month, dated, with_body
-from broadsheet.operators.joins import lookup
+from broadsheet.operators.joins import fits_broadcast, lookup
 from broadsheet.operators.ranking import top_per_group
 from broadsheet.operators.vocabulary import (
     MIN_DOC_FREQ,
@@ -22,6 +22,11 @@ from broadsheet.operators.vocabulary import (
 )
 from broadsheet.runtime import materialize
 
+# So many common words are tried for each phrase wanted. This affects only the cost, never the result.
+TRIAL_WORDS_PER_PHRASE = 20
+# Scores are ranked after rounding, so one that is a little lower can still tie.
+_TIE_MARGIN = 0.001
+
 
 def word_lists(articles: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Add each body's ``words``, and its ``filtered_words`` without the stop words."""
@@ -133,30 +138,65 @@ def bursts(
 
 
 def key_phrases_by_month(articles: DataFrame, stop_words: Collection[str], n_phrases: int) -> DataFrame:
-    """Each month's best two-word phrases, by occurrences times pointwise mutual information."""
-    counted = term_statistics(by_month(articles), adjacent_pairs(tokens(), stop_words), ["month_start"])
-    pairs = materialize(counted.where(~is_article_total())).withColumns(
-        {"first": F.substring_index("term", " ", 1), "second": F.substring_index("term", " ", -1)}
-    )
-    first, second = F.col("first"), F.col("second")
-    margins = materialize(
-        pairs.groupingSets(
-            [["month_start", "first"], ["month_start", "second"], ["month_start"]], "month_start", "first", "second"
-        ).agg(F.sum("term_count").alias("total"), F.count_if(F.col("doc_freq") >= MIN_DOC_FREQ).alias("n_candidates"))
-        .where(F.col("n_candidates") > 0)
+    """Each month's best two-word phrases, by occurrences times pointwise mutual information.
+
+    Most pairs are rare, and their counts are larger than the text. So the words are counted first, the phrases of the
+    commonest ones set a bar, and only the pairs of words that can reach it are shuffled. None of the best is lost.
+    """
+    # Each body is reduced to its pairs once, for all three counts.
+    paired = by_month(articles).select("month_start", adjacent_pairs(tokens(), stop_words).alias("body_text"))
+    paired = materialize(paired)
+    words = materialize(_word_margins(paired))
+    totals = materialize(words.groupBy("month_start").agg(F.sum("n_starting").alias("n_pairs")))
+    uses = F.greatest("n_starting", "n_ending")
+    words = words.where(uses >= MIN_DOC_FREQ)
+
+    n_tried = TRIAL_WORDS_PER_PHRASE * n_phrases
+    commonest = top_per_group(words, ["month_start"], [uses.desc(), "word"], n_tried, "_rank").drop("_rank")
+    trial = _best_phrases(paired, materialize(commonest), totals, n_phrases)
+    bars = trial.where(F.col("phrase_rank") == n_phrases).select("month_start", "n_pairs", F.col("score").alias("bar"))
+
+    # If a word starts (or ends) m of a month's T pairs, none of them can score more than m * ln(T / m).
+    margins = (F.col("n_starting"), F.col("n_ending"))
+    ceiling = F.greatest(*(margin * F.log(F.try_divide("n_pairs", margin)) for margin in margins))
+    can_reach_bar = F.col("bar").isNull() | (ceiling >= F.col("bar") - _TIE_MARGIN)
+    contenders = lookup(words, materialize(bars), ["month_start"], "left").where(can_reach_bar).select(*words.columns)
+    top = _best_phrases(paired, materialize(contenders), totals, n_phrases)
+    return top.select("month_start", "phrase_rank", "phrase", "n_occurrences", "score")
+
+
+def _halves() -> dict[str, Column]:
+    return {"first": F.substring_index("term", " ", 1), "second": F.substring_index("term", " ", -1)}
+
+
+def _word_margins(paired: DataFrame) -> DataFrame:
+    """For each month and ``word``, the pair occurrences that it starts and those that it ends."""
+    pairs = paired.select("month_start", F.explode("body_text").alias("term"))
+    halves = pairs.select("month_start", F.posexplode(F.array(*_halves().values())).alias("place", "word"))
+    starts = F.col("place") == 0
+    return halves.groupBy("month_start", "word").agg(
+        F.count_if(starts).alias("n_starting"), F.count_if(~starts).alias("n_ending")
     )
-    candidates = pairs.where(F.col("doc_freq") >= MIN_DOC_FREQ)
-    for name, keys, is_margin in (
-        ("n_starting", ["month_start", "first"], first.isNotNull()),
-        ("n_ending", ["month_start", "second"], second.isNotNull()),
-        ("n_pairs", ["month_start"], first.isNull() & second.isNull()),
-    ):
-        candidates = lookup(candidates, margins.where(is_margin).select(*keys, F.col("total").alias(name)), keys)
+
+
+def _best_phrases(paired: DataFrame, words: DataFrame, totals: DataFrame, n_phrases: int) -> DataFrame:
+    """Each month's best phrases among those that consist of its ``words``."""
+    counted = term_statistics(paired, F.col("body_text"), ["month_start"])
+    pairs = counted.where(~is_article_total())
+    is_small = fits_broadcast(words)
+    if is_small:
+        # Spark moves a broadcast semi-join below the count, so the other pairs are dropped before the shuffle.
+        wanted = F.broadcast(words.select("month_start", "word"))
+        for word in _halves().values():
+            pairs = pairs.withColumn("word", word).join(wanted, ["month_start", "word"], "left_semi").drop("word")
+    candidates = materialize(pairs).where(F.col("doc_freq") >= MIN_DOC_FREQ).withColumns(_halves())
+    for half, margin in (("first", "n_starting"), ("second", "n_ending")):
+        margins = words.select("month_start", F.col("word").alias(half), margin)
+        candidates = lookup(candidates, margins, ["month_start", half], small=is_small, demand=margin)
 
     count = F.col("term_count")
     score = count * F.log(cross_ratio(count, F.col("n_pairs"), F.col("n_starting"), F.col("n_ending")))
-    scored = candidates.select(
-        "month_start", F.col("term").alias("phrase"), count.alias("n_occurrences"), score.alias("score")
+    scored = lookup(candidates, totals, ["month_start"]).select(
+        "month_start", "n_pairs", F.col("term").alias("phrase"), count.alias("n_occurrences"), score.alias("score")
     )
-    top = top_per_group(scored, ["month_start"], [rounded("score").desc(), "phrase"], n_phrases, "phrase_rank")
-    return top.select("month_start", "phrase_rank", "phrase", "n_occurrences", "score")
+    return top_per_group(scored, ["month_start"], [rounded("score").desc(), "phrase"], n_phrases, "phrase_rank")
