@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,9 @@ from broadsheet.runtime import materialize
 MIN_DOC_FREQ = 2
 MAX_TERMS = 262_144
 
+# So many weights take under 100 MB while they are sorted.
+WEIGHTS_PER_TASK = 500_000
+
 # No real term is a space. Every article is counted under this one too, so its ``doc_freq`` is the number of
 # articles, and that number needs no second pass over the text.
 EVERY_ARTICLE = " "
@@ -124,9 +128,31 @@ class Vocabulary:
         return weighted.select(*self.by, *keep, "term", "term_id", F.col("tf").alias("term_count"), tfidf)
 
 
-def tfidf(articles: DataFrame, stop_words: Collection[str], keep: Sequence[str] = ("id",)) -> DataFrame:
-    """Weigh articles against their own vocabulary."""
-    return Vocabulary.of_articles(articles, stop_words).weigh(articles, terms(stop_words), keep)
+def tfidf(
+    articles: DataFrame, stop_words: Collection[str], keep: Sequence[str] = ("id",), for_ranking: bool = False
+) -> DataFrame:
+    """Weigh articles against their own vocabulary.
+
+    Ranking sorts all of a task's weights, which take about ten times the room of their text. With ``for_ranking``
+    the articles are first shuffled by id into tasks of bounded size, and ``top_keywords`` needs no further shuffle.
+    """
+    vocabulary = Vocabulary.of_articles(articles, stop_words)
+    # A vocabulary that is not broadcast would shuffle the weights again, by term.
+    if for_ranking and vocabulary.is_small:
+        n_weights = vocabulary.terms.agg(F.sum("doc_freq")).first()[0] or 0
+        articles = _in_smaller_tasks(articles, math.ceil(n_weights / WEIGHTS_PER_TASK))
+    return vocabulary.weigh(articles, terms(stop_words), keep)
+
+
+def _in_smaller_tasks(articles: DataFrame, n_tasks: int) -> DataFrame:
+    """Shuffle by id, unless the tasks are that small already or a much repeated id would make a larger one."""
+
+    def most_rows(task: Column) -> int:
+        return articles.groupBy(task).count().agg(F.max("count")).first()[0]
+
+    if n_tasks > 1 and most_rows(F.pmod(F.hash("id"), F.lit(n_tasks))) < most_rows(F.spark_partition_id()):
+        return articles.repartition(n_tasks, "id")
+    return articles
 
 
 def weigh_deliveries(deliveries: DataFrame, vocabulary: Vocabulary, stop_words: Collection[str]) -> DataFrame:

@@ -69,7 +69,7 @@ def refresh_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's seven most telling terms."""
     tables = Tables(spark, data_dir)
-    keywords = top_keywords(tfidf(tables.dated_texts, tables.stop_words), DEFAULT_SIZES.n_words)
+    keywords = top_keywords(tfidf(tables.dated_texts, tables.stop_words, for_ranking=True), DEFAULT_SIZES.n_words)
     return keywords.select("id", "word_rank", "term", "tfidf")
 
 
